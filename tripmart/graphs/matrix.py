@@ -1,0 +1,47 @@
+"""Small graphs as matrices.
+
+However many trips there are, Spark reduces them to at most one edge per pair of zones. For a city's
+few hundred zones that is a matrix of well under a megabyte, on which one step of linear algebra
+replaces dozens of Spark jobs. The size is checked first, and each algorithm has a form made of joins
+for a graph that is larger.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+# A matrix for this many nodes takes 8 MB.
+MAX_MATRIX_NODES = 1_000
+
+
+@dataclass(frozen=True)
+class Matrix:
+    """``weights[i, j]`` belongs to the edge from ``nodes[i]`` to ``nodes[j]``, and is 0 if there is none."""
+
+    nodes: np.ndarray
+    weights: np.ndarray
+
+
+def as_matrix(nodes: DataFrame, edges: DataFrame, max_nodes: int) -> Matrix | None:
+    """The graph as a matrix, or None if it has more than ``max_nodes`` nodes.
+
+    ``nodes`` has the distinct integer column ``node``. ``edges`` has ``src``, ``dst`` and a positive
+    ``weight``, with at most one row per ordered pair of those nodes.
+    """
+    ids = np.sort(nodes.limit(max_nodes + 1).toArrow()["node"].to_numpy())
+    if len(ids) > max_nodes:
+        return None
+    table = edges.toArrow()
+    rows, columns = (np.searchsorted(ids, table[end].to_numpy()) for end in ("src", "dst"))
+    weights = np.zeros((len(ids), len(ids)))
+    weights[rows, columns] = table["weight"].to_numpy()
+    return Matrix(ids, weights)
+
+
+def from_arrays(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """Equally long arrays as the columns of a DataFrame."""
+    return spark.createDataFrame(pa.table(columns))
