@@ -7,6 +7,7 @@ from coarse to fine, a rare or unseen route thus falls back on its zones and are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -41,13 +42,28 @@ class EffectsModel:
         return predicted.select(*rows.columns, sum(terms[1:], terms[0]).alias(output))
 
 
-def fit_effects(rows: DataFrame, target: Column, groupings: Sequence[Grouping]) -> EffectsModel:
-    """Fit a finite target in one scan of ``rows``. Without rows, the model predicts 0."""
+def fit_effects(
+    rows: DataFrame, target: Column, groupings: Sequence[Grouping], logistic: bool = False
+) -> EffectsModel:
+    """Fit a finite target in one scan of ``rows``. Without rows, the model predicts 0.
+
+    A ``logistic`` model takes a target of 0 or 1 and predicts its log odds. Each effect is then one
+    Newton step on the log loss, as in gradient boosting.
+    """
     columns = dict.fromkeys(name for grouping in groupings for name in grouping.columns)
     cells = materialize(rows.groupBy(*columns).agg(F.count("*").alias("size"), F.sum(target).alias("total")))
-    model = EffectsModel(cells.selectExpr("sum(total) / sum(size)").first()[0] or 0.0)
+    total, size = (value or 0 for value in cells.selectExpr("sum(total)", "sum(size)").first())
+    model = EffectsModel(math.log((total + 1) / (size - total + 1)) if logistic else total / max(size, 1))
+
+    expected = probability(F.col("so_far")) if logistic else F.col("so_far")
+    information = F.col("size") * expected * (1 - expected) if logistic else F.col("size")
     for grouping in groupings:
-        effect = F.expr("sum(total - size * so_far)") / (F.sum("size") + grouping.prior_rows)
+        effect = F.sum(F.col("total") - F.col("size") * expected) / (F.sum(information) + grouping.prior_rows)
         table = model.predict(cells, "so_far").groupBy(*grouping.columns).agg(effect.alias("effect"))
         model = EffectsModel(model.mean, (*model.effects, materialize(table)))
     return model
+
+
+def probability(log_odds: Column) -> Column:
+    """The probability that a logistic model's prediction stands for."""
+    return 1 / (1 + F.exp(-log_odds))

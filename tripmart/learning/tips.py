@@ -2,53 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.execution import materialize
 from tripmart.functions.numbers import is_finite
+from tripmart.learning.effects import Grouping, fit_effects, probability
 from tripmart.learning.features import band, split_at, with_trip_features
 from tripmart.periods import Moment
 from tripmart.schemas import ROUTE
 
 CARD = 1
-# Each coefficient is held toward zero about as strongly as twenty trips would pull it away.
-RIDGE_PENALTY = 5.0
 
-_CATEGORIES = ("service_type", "pickup_hour", "pickup_area", "pu_location_id", "dropoff_area", "fare_band")
+TIP_GROUPINGS = (
+    Grouping(("fare_band", "pickup_area"), prior_rows=1),
+    Grouping(("traffic_hour",), prior_rows=5),
+    Grouping(("pu_location_id",), prior_rows=20),
+)
 
 
 def classify_generous_tips(fact: DataFrame, locations: DataFrame, cutoff: Moment) -> DataFrame:
     """Learn before the cutoff which tips reach a fifth of the fare, and score the later card trips."""
     fare, tip = F.col("fare_amount").cast("double"), F.col("tip_amount").cast("double")
     by_card = fact.where((F.col("payment_type") == CARD) & is_finite(fare) & (fare > 0) & is_finite(tip) & (tip >= 0))
-    trips = with_trip_features(by_card, locations).withColumns(
-        {
-            "fare_amount": fare,
-            "generous": _cents(tip) * 5 >= _cents(fare),
-            "pickup_hour": F.hour("pickup_datetime"),
-            "fare_band": band(F.least(F.greatest(fare, F.lit(2.0)), F.lit(128.0)), per_doubling=3),
-        }
+    generous = _cents(tip) * 5 >= _cents(fare)
+    known, later = split_at(with_trip_features(by_card, locations).withColumn("fare_band", band(fare, 2)), cutoff)
+    model = fit_effects(known, generous.cast("int"), TIP_GROUPINGS, logistic=True)
+    return model.predict(later, "log_odds").select(
+        "service_type",
+        "pickup_datetime",
+        *ROUTE,
+        fare.alias("fare_amount"),
+        generous.alias("generous"),
+        probability(F.col("log_odds")).alias("probability"),
     )
-    known, later = split_at(trips, cutoff)
-    scored = _score(materialize(known.groupBy(*_CATEGORIES, "generous").count()), later)
-    return scored.select("service_type", "pickup_datetime", *ROUTE, "fare_amount", "generous", "probability")
-
-
-def _score(counted: DataFrame, trips: DataFrame) -> DataFrame:
-    """Logistic regression on counted examples, which gives the same model as one row per trip would."""
-    total = counted.agg(F.sum("count")).first()[0]
-    if total is None:
-        return trips.withColumn("probability", F.lit(0.5))
-    encoder = FeatureHasher(
-        inputCols=list(_CATEGORIES), categoricalCols=list(_CATEGORIES), numFeatures=2**15, outputCol="features"
-    )
-    learner = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY / total, standardization=False, tol=1e-4)
-    model = learner.fit(encoder.transform(counted.withColumn("label", F.col("generous").cast("double"))))
-    return model.transform(encoder.transform(trips)).withColumn("probability", vector_to_array("probability")[1])
 
 
 def _cents(amount: Column) -> Column:

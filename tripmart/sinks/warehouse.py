@@ -12,7 +12,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -27,6 +27,7 @@ Partition = date | int | None
 
 # Without this table option, overwriting some partitions silently empties all the others.
 _OVERWRITE_MODE, _DYNAMIC = "partitionOverwriteMode", "dynamic"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -141,19 +142,15 @@ class Table:
         """
         self.create(rows.schema)
         self._require_dynamic_overwrite()
-        arranged = self._arranged(self._in_table_order(rows))
-        if not replaced:
-            self._insert(arranged, overwrite=True)
-            return
-
-        # Spark leaves a partition alone if it gets no rows, so the write notes which ones it filled.
-        column, filled = self._layout.column, Observation()
-        label = F.coalesce(F.col(column).cast("string"), F.lit(str(None)))
-        self._insert(arranged.observe(filled, F.collect_set(label).alias("labels")), overwrite=True)
-        labels = set(filled.get["labels"])
-        emptied = [f"PARTITION ({column} = {_literal(value)})" for value in replaced if str(value) not in labels]
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(emptied)}")
+        old_files = self._files_of(replaced)
+        self._insert(self._arranged(self._in_table_order(rows)), overwrite=True)
+
+        # Spark leaves a partition alone if it gets no rows, which shows in its files being the old ones.
+        if left_over := old_files and old_files & self._files_of(replaced):
+            column, folders = self._layout.column, {file.split("/")[-2] for file in left_over}
+            emptied = [value for value in replaced if f"{column}={_NULL_FOLDER if value is None else value}" in folders]
+            listed = ", ".join(f"PARTITION ({column} = {_literal(value)})" for value in emptied)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {listed}")
 
     @property
     def _layout(self) -> Partitioning:
@@ -161,6 +158,9 @@ class Table:
             raise ValueError(f"The table {self.name} is not partitioned")
         return self.partitioning
 
+    def _files_of(self, partitions: Collection[Partition]) -> set[str]:
+        return set(self.read_partitions(partitions).inputFiles()) if partitions else set()
+
     def _visible(self, stored: DataFrame) -> DataFrame:
         hidden = self.partitioning is not None and self.partitioning.derived
         return stored.drop(self.partitioning.column) if hidden else stored
