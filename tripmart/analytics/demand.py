@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.execution import materialize
 from tripmart.functions.times import iso_weekday, month_start, time_slot, trip_date
 from tripmart.functions.trips import base_number
 from tripmart.models.star import join_location
 from tripmart.operators.columns import evaluated_once
+from tripmart.operators.dedup import first_per_key
 from tripmart.operators.filters import filter_not_null
 from tripmart.schemas import ROUTE, TAXI_TYPES, TIME
 
-SWEEP_SECONDS = 30 * 60
+# Divides a day, so that no slot crosses midnight.
+SLOT_SECONDS = 5 * 60
 
 
 def zone_pair_flows(fact: DataFrame, locations: DataFrame) -> DataFrame:
@@ -47,28 +50,29 @@ def hourly_demand_profile(fact: DataFrame) -> DataFrame:
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """Per service and day, the most trips under way at once and the first instant at which they were.
 
-    Starts and ends are swept half an hour at a time, each sweep yielding its net change and its
-    highest point. A day's peak then follows from at most 48 rows, so no task sorts a whole day.
+    Trips are first only counted, in slots of a few minutes. That gives the exact level between slots and
+    a ceiling within each. Just the slots whose ceiling reaches their day's highest known level are
+    then swept instant by instant, so most trips are never shuffled and no task sorts a whole day.
     """
-    day = ["service_type", "service_date"]
-    instant, change, net = F.col("instant"), F.col("change"), F.col("net")
-    in_sweep = Window.partitionBy("sweep", *day).orderBy(instant).rowsBetween(Window.unboundedPreceding, 0)
-    sweeps = (
-        _changes_under_way(trips)
-        .groupBy("service_type", instant)
-        .agg(F.sum(change).alias("change"))
-        .withColumns({"service_date": trip_date(instant), "sweep": time_slot(instant, SWEEP_SECONDS)})
-        .withColumn("depth", -F.sum(change).over(in_sweep))
-        .groupBy("sweep", *day)
-        .agg(F.sum(change).alias("net"), F.min(F.struct("depth", instant)).alias("peak"))
+    day, slot = ["service_type", "service_date"], ["slot", "service_type"]
+    change, instant, net = F.col("change"), F.col("instant"), F.col("net")
+    changes = _changes_under_way(trips).withColumn("slot", time_slot(instant, SLOT_SECONDS))
+    candidates = materialize(
+        changes.groupBy(*slot, trip_date(instant).alias("service_date"))
+        .agg(F.sum(change).alias("net"), F.count_if(change > 0).alias("starts"))
+        .withColumn("opening", F.sum(net).over(Window.partitionBy(*day).orderBy("slot")) - net)
+        .withColumn("known_level", F.max(F.col("opening") + net).over(Window.partitionBy(*day)))
+        .where("opening + starts >= known_level")
+        .select(*slot, "service_date", "opening")
     )
-    # Levels are negated, so that the smallest struct is the highest level at its earliest instant.
-    at_start = F.sum(net).over(Window.partitionBy(*day).orderBy("sweep")) - net
+    so_far = Window.partitionBy(*slot).orderBy(instant).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sweeps.select(*day, (F.col("peak.depth") - at_start).alias("depth"), "peak.instant")
-        .groupBy(*day)
-        .agg(F.min(F.struct("depth", instant)).alias("peak"))
-        .selectExpr(*day, "-peak.depth AS peak_trips", "peak.instant AS peak_at")
+        changes.join(candidates, slot)
+        .groupBy(*candidates.columns, instant)
+        .agg(F.sum(change).alias("change"))
+        .withColumn("level", F.col("opening") + F.sum(change).over(so_far))
+        .transform(first_per_key, day, [F.desc("level"), instant])
+        .selectExpr(*day, "level AS peak_trips", "instant AS peak_at")
     )
 
 

@@ -1,8 +1,12 @@
 """Strict readers for times and numbers that arrive as text.
 
 Spark's casts are too forgiving for source data: they read ``2019`` as a time and ``1d`` or ``NaN``
-as numbers. These readers accept one written form each, ignore spaces around it, and give null for
-everything else.
+as numbers. These readers ignore surrounding spaces, accept the forms below, and give null for all else.
+
+* A time is a real one written ``yyyy-MM-dd HH:mm:ss``, with ``T`` allowed for the space and up to six
+  fraction digits.
+* A double is written in decimal digits with optional sign, point and exponent, and is finite.
+* A bigint is such a number whose value is a 64-bit integer: ``7``, ``7.0`` or ``1e3``, but not ``7.5``.
 """
 
 from __future__ import annotations
@@ -20,32 +24,23 @@ WHOLE_FORM = r"^ *[+-]?\d++(?:\.0*+)? *\z"
 INTEGER_FORM = r"^ *[+-]?\d++ *\z"
 
 
-def read_time(text: Column) -> Column:
-    """A real time written ``yyyy-MM-dd HH:mm:ss``; ``T`` and up to six fraction digits are allowed."""
-    return F.when(text.rlike(TIME_FORM), text.try_cast(TIME))
-
-
-def read_number(text: Column) -> Column:
-    """A finite double written in decimal digits with optional sign, point and exponent."""
-    number = text.try_cast(DOUBLE)
-    return F.when(text.rlike(NUMBER_FORM) & (F.abs(number) < float("inf")), number)
-
-
-def read_whole(text: Column) -> Column:
-    """A number whose value is a 64-bit integer: ``7``, ``7.0`` and ``1e3``, but not ``7.5``."""
-    number = read_number(text)
-    # Plain digits do not pass through a double, which would lose precision beyond 2**53.
-    digits = F.substring_index(text, ".", 1).try_cast(BIGINT)
-    return F.when(text.rlike(WHOLE_FORM), digits).when(number % 1 == 0, text.try_cast(DOUBLE).try_cast(BIGINT))
-
-
-_READERS = {BIGINT: read_whole, DOUBLE: read_number, TIME: read_time}
+def read_as(text: str, data_type: DataType) -> Column:
+    """The column ``text`` as a string, bigint, double or wall-clock time; null if it is unreadable as such."""
+    return F.expr(read_sql(text, data_type))
 
 
-def read_as(text: Column, data_type: DataType) -> Column:
-    """``text`` as a string, bigint, double or wall-clock time; null if it is unreadable as such."""
+def read_sql(text: str, data_type: DataType) -> str:
+    """``read_as`` as SQL."""
+    number, is_number = f"TRY_CAST({text} AS DOUBLE)", f"{text} RLIKE r'{NUMBER_FORM}'"
     if data_type == TEXT:
         return text
-    if data_type not in _READERS:
-        raise TypeError(f"Text cannot be read strictly as {data_type.simpleString()}")
-    return _READERS[data_type](text)
+    if data_type == TIME:
+        return f"IF({text} RLIKE r'{TIME_FORM}', TRY_CAST({text} AS TIMESTAMP_NTZ), NULL)"
+    if data_type == DOUBLE:
+        return f"IF({is_number} AND abs({number}) < double('inf'), {number}, NULL)"
+    if data_type == BIGINT:
+        # Plain digits do not pass through a double, which would lose precision beyond 2**53.
+        digits = f"TRY_CAST(substring_index({text}, '.', 1) AS BIGINT)"
+        by_value = f"IF({is_number} AND {number} % 1 = 0, TRY_CAST({number} AS BIGINT), NULL)"
+        return f"IF({text} RLIKE r'{WHOLE_FORM}', {digits}, {by_value})"
+    raise TypeError(f"Text cannot be read strictly as {data_type.simpleString()}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
@@ -12,7 +12,6 @@ from tripmart.graphs.communities import communities
 from tripmart.graphs.components import connected_components, relabel, with_component
 from tripmart.graphs.paths import shortest_paths
 from tripmart.graphs.rank import page_rank
-from tripmart.operators.ranks import order_statistics
 from tripmart.schemas import ROUTE
 
 
@@ -24,10 +23,16 @@ def zone_flow_rank(fact: DataFrame, locations: DataFrame) -> DataFrame:
 
 def zone_shortest_times(fact: DataFrame, locations: DataFrame, min_trips: int = 3) -> DataFrame:
     """The quickest chain of legs between zones. A leg is a route with enough trips, at its median duration."""
-    timed = fact.where(has_plausible_duration()).where("pu_location_id != do_location_id")
-    trips = F.col("group_rows")
-    medians = order_statistics(timed, ROUTE, "trip_duration", {"weight": F.ceil(trips / 2)})
-    legs = medians.where(trips >= min_trips).select(*ROUTE, "weight").toDF("src", "dst", "weight")
+    # The exact median keeps one count per distinct duration, of which there are under 11,000.
+    median = F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration) AS BIGINT)")
+    legs = (
+        fact.where(has_plausible_duration())
+        .where("pu_location_id != do_location_id")
+        .groupBy(*ROUTE)
+        .agg(median.alias("weight"), F.count("*").alias("trips"))
+        .where(F.col("trips") >= min_trips)
+        .selectExpr("pu_location_id AS src", "do_location_id AS dst", "weight")
+    )
     paths = shortest_paths(_zones(locations), legs)
     return paths.toDF("from_location_id", "to_location_id", "travel_seconds", "leg_count")
 

@@ -45,7 +45,7 @@ def column_as(rows: DataFrame, name: str, data_type: DataType) -> Column:
     value, delivered = F.col(quoted(name)), rows.schema[name].dataType
     if delivered == data_type:
         return value
-    return read_as(value, data_type) if delivered == TEXT else value.cast(data_type)
+    return read_as(quoted(name), data_type) if delivered == TEXT else value.cast(data_type)
 
 
 def stringify_timestamps(rows: DataFrame) -> DataFrame:

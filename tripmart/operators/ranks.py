@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
-from tripmart.operators.joins import join_null_safe
 
 BUCKETS_PER_DOUBLING = 16
 
@@ -19,25 +18,26 @@ def with_positions(
     """Add ``rows_before`` and ``group_rows`` to distinct rows that each stand for ``copies`` rows.
 
     Rows are ordered within their group by ``buckets`` and then by ``order``. Each bucket is numbered
-    on its own and shifted by the sizes of the buckets before it, so no task holds a whole group.
+    on its own, so no task holds a whole group. Its count starts from an opening row that stands for
+    all earlier buckets, which saves joining the offsets on.
     """
     cell = [*groups, *buckets]
-    group = Window.partitionBy(*groups)
-    offsets = (
+    copies, group = F.col("copies"), Window.partitionBy(*groups)
+    openings = (
         counted.groupBy(*cell)
-        .agg(F.sum("copies").alias("_size"))
+        .agg(F.sum(copies).alias("copies"))
         .select(
             *cell,
-            (F.sum("_size").over(group.orderBy(*buckets)) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(group).alias("group_rows"),
+            (F.sum(copies).over(group.orderBy(*buckets)) - copies).alias("copies"),
+            F.sum(copies).over(group).alias("_group_rows"),
         )
     )
-    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = counted.withColumn("rows_before", F.sum("copies").over(so_far) - F.col("copies"))
+    so_far = Window.partitionBy(*cell).orderBy(F.isnull("_group_rows"), *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        join_null_safe(numbered, offsets, cell)
-        .withColumn("rows_before", F.col("rows_before") + F.col("_offset"))
-        .drop("_offset")
+        counted.unionByName(openings, allowMissingColumns=True)
+        .withColumns({"rows_before": F.sum(copies).over(so_far) - copies, "group_rows": F.max("_group_rows").over(so_far)})
+        .where("_group_rows IS NULL")
+        .drop("_group_rows")
     )
 
 

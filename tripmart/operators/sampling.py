@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.execution import materialize
 from tripmart.functions.identity import row_hash
 from tripmart.operators.ranks import with_positions
 
@@ -21,24 +22,26 @@ def stratified_sample(
     This is circular systematic sampling: a stratum is laid out in a ring, sorted by the ``balance``
     columns and then by a hash of the row, and every ``one_in``-th row is taken from a start that the
     seed fixes. Every row has the same chance, the ``balance`` columns keep their shares, and the
-    order of the input does not matter. Identical rows travel as one row with a count.
+    order of the input does not matter. The ring holds only 128-bit hashes, with a count for identical
+    rows; the rows themselves are fetched once they are drawn.
     """
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
+    hashes = {"_hash": row_hash(rows.columns, seed), "_second_hash": row_hash(rows.columns, ~seed)}
+    hashed = rows.withColumns(hashes)
     bucket_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (
-        rows.groupBy(*rows.columns)
+        hashed.groupBy(*hashes, *strata, *balance)
         .agg(F.count("*").alias("copies"))
-        .withColumn("_hash", row_hash(rows.columns, seed))
         .withColumn("_bucket", F.pmod("_hash", F.lit(bucket_count)))
     )
-    placed = with_positions(counted, strata, [*balance, "_bucket"], ["_hash", *rows.columns])
+    ring = with_positions(counted, strata, [*balance, "_bucket"], list(hashes))
 
     size = F.col("group_rows")
     first = F.col("rows_before") + F.pmod(row_hash(strata, seed), size)
     draws = _draws_before(first + F.col("copies"), size, one_in) - _draws_before(first, size, one_in)
-    drawn = placed.select(*rows.columns, size.alias("stratum_rows"), draws.alias("_draws"))
-    return repeat_rows(drawn, "_draws")
+    drawn = materialize(ring.select(*hashes, size.alias("stratum_rows"), draws.alias("_draws")).where("_draws > 0"))
+    return repeat_rows(hashed.join(drawn, list(hashes)).distinct().drop(*hashes), "_draws")
 
 
 def _draws_before(position: Column, size: Column, one_in: int) -> Column:

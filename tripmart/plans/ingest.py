@@ -14,7 +14,7 @@ from tripmart.functions.names import quoted
 from tripmart.functions.times import wall_clock
 from tripmart.operators.columns import column_as, normalize_columns, stringify_timestamps, union_evolving
 from tripmart.periods import Moment, Period
-from tripmart.schemas import INGESTED_TRIPS
+from tripmart.schemas import INGESTED_TRIPS, TEXT
 from tripmart.sinks.warehouse import Table
 from tripmart.sources import monthly
 from tripmart.sources.lines import header_columns, split_lines
@@ -23,6 +23,8 @@ from tripmart.sources.monthly import MonthlyFile
 
 log = logging.getLogger(__name__)
 
+_RAW_TYPES = {field.name: field.dataType for field in INGESTED_TRIPS}
+
 
 @dataclass(frozen=True)
 class Ingestion:
@@ -73,7 +75,8 @@ def read_trips(spark: SparkSession, files: Sequence[MonthlyFile], extracted_at:
     batches = [stringify_timestamps(normalize_columns(rows)) for rows in monthly.read_parquet_files(spark, parquet)]
     if csv := [file for file in files if file.file_format != "parquet"]:
         headers = monthly.read_headers(spark, csv)
-        batches.append(split_lines(headers, monthly.read_lines(spark, csv), header_columns(headers)))
+        types = {name: _RAW_TYPES.get(name, TEXT) for name in header_columns(headers)}
+        batches.append(split_lines(headers, monthly.read_lines(spark, csv), types))
     listing = monthly.as_listing(spark, files)
     return union_evolving([_in_raw_types(add_lineage(batch, listing, extracted_at)) for batch in batches])
 
@@ -87,8 +90,8 @@ def add_lineage(rows: DataFrame, listing: DataFrame, extracted_at: Moment) -> Da
 
 
 def _in_raw_types(rows: DataFrame) -> DataFrame:
-    declared = [column_as(rows, field.name, field.dataType).alias(field.name) for field in INGESTED_TRIPS]
-    return rows.select(*declared, *[quoted(name) for name in rows.columns if name not in INGESTED_TRIPS.names])
+    declared = [column_as(rows, name, data_type).alias(name) for name, data_type in _RAW_TYPES.items()]
+    return rows.select(*declared, *[quoted(name) for name in rows.columns if name not in _RAW_TYPES])
 
 
 def append_text_batches(table: Table, batches: Sequence[DataFrame], lines: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def append_text_batches(table: Table, batches: Sequence[DataFrame], lines: DataF
     first_batch: dict[str, int] = {}
     for batch_no, files in enumerate(batches, start=1):
         if columns := header_columns(files):
-            gained = table.append(split_lines(files, lines, columns).drop("file_id"))
+            gained = table.append(split_lines(files, lines, dict.fromkeys(columns, TEXT)).drop("file_id"))
             first_batch.update(dict.fromkeys(gained, batch_no))
 
     summaries = [

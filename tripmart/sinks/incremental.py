@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.execution import cached, materialize
 from tripmart.functions.identity import fingerprint
 from tripmart.functions.times import in_period
-from tripmart.operators.dedup import keep_newest, times_first
+from tripmart.operators.dedup import first_per_key, keep_newest, times_first
 from tripmart.operators.filters import filter_window
 from tripmart.operators.joins import join_null_safe
 from tripmart.periods import Period
@@ -113,6 +113,7 @@ def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None
     only the fingerprints are read, and one shuffle of the batch serves both steps.
     """
     fields = [batch.schema[name] for name in identity or batch.columns]
-    marked = batch.withColumn("fingerprint", fingerprint(fields)).dropDuplicates(["fingerprint"])
+    others = [F.asc_nulls_last(field.name) for field in batch.schema if field not in fields]
+    marked = first_per_key(batch.withColumn("fingerprint", fingerprint(fields)), ["fingerprint"], others or [F.lit(0)])
     table.create(marked.schema)
     table.append(marked.join(table.read().select("fingerprint"), "fingerprint", "anti"))

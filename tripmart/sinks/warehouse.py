@@ -178,8 +178,8 @@ class Table:
         return rows.withColumns(absent).select(*map(quoted, schema.names))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows for few, large files. Rebalancing splits a partition that is hot."""
-        if self.partitioning is None:
+        """Gather each day's or month's rows for few, large files. Rebalancing splits one that is hot."""
+        if self.partitioning is None or not self.partitioning.derived:
             return rows
         column = self.partitioning.column
         return rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)

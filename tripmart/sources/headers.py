@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import snake_case
-from tripmart.functions.parsing import INTEGER_FORM, read_number, read_time
+from tripmart.functions.parsing import INTEGER_FORM, read_as
 from tripmart.operators.columns import ColumnCollisionError
+from tripmart.schemas import DOUBLE, TIME
 from tripmart.sources.lines import field_count, fields_of, non_blank
 
 # One bit for each kind of value. A column's bits together decide its type.
@@ -39,8 +40,8 @@ def infer_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     value = F.col("value")
     kind = (
         F.when(value.rlike(INTEGER_FORM) & value.try_cast("bigint").isNotNull(), _INTEGER)
-        .when(read_number(value).isNotNull(), _NUMBER)
-        .when(read_time(value).isNotNull(), _TIME)
+        .when(read_as("value", DOUBLE).isNotNull(), _NUMBER)
+        .when(read_as("value", TIME).isNotNull(), _TIME)
         .otherwise(_OTHER)
     )
     seen = (

@@ -12,20 +12,24 @@ never groups lines by file. Fields are not quoted, an empty field is null, and b
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tripmart.functions.names import snake_case
-from tripmart.functions.parsing import read_as
+from tripmart.functions.names import quoted, snake_case
+from tripmart.functions.parsing import read_sql
 from tripmart.operators.columns import evaluated_once, normalized_names
-from tripmart.schemas import TEXT
 
 WRONG_FIELD_COUNT = "field_count"
 UNREADABLE_VALUE = "bad_value"
 
+# Spark generates one JVM method per step. A method for all columns of a line would be too long for the
+# JVM to compile, and would run several times slower.
+COLUMNS_PER_STEP = 6
+
 
 def fields_of(line: str) -> Column:
     """The fields of a line or header, as an array."""
@@ -67,40 +71,21 @@ def type_lines(
     values, ``bad_column`` is the leftmost as the header spells it. ``lines`` may be a stream.
     """
     types = {field.name: field.dataType for schema in schemas.values() for field in schema}
-    wanted = F.create_map(
-        *[
-            part
-            for taxi_type, schema in schemas.items()
-            for part in (F.lit(taxi_type), _names([name.lower() if name in schema.names else None for name in types]))
-        ]
-    )[F.col("taxi_type")]
-    layouts = files.where(F.col("taxi_type").isin(*schemas)).select(
-        "file_id",
-        *carry,
-        fields_of("header_line").alias("_header"),
-        _positions(F.transform(fields_of("header_line"), lambda name: F.lower(name)), wanted),
+    # A column of another taxi type's schema is just an extra column, so its name is struck from the header.
+    own_names = F.coalesce(
+        *[F.when(F.col("taxi_type") == taxi_type, _names(schema.names)) for taxi_type, schema in schemas.items()]
     )
-    kept = [*lines.columns, *carry]
-    texts = _with_fields(lines, layouts).selectExpr(
-        *kept,
-        "_header",
-        "_positions",
-        "size(_fields) = size(_header) AS _complete",
-        *[f"{_field_sql(index)} AS _text_{index}" for index in range(len(types))],
-    )
-    values = {name: read_as(F.col(f"_text_{index}"), types[name]) for index, name in enumerate(types)}
-    unreadable = [
-        f"IF(_text_{index} IS NOT NULL AND {name} IS NULL, _positions[{index}], NULL)"
-        for index, name in enumerate(types)
-        if types[name] != TEXT
-    ]
-    leftmost = F.expr(f"get(_header, array_min(array({', '.join(unreadable)})))")
-    reason = F.when(~F.col("_complete"), WRONG_FIELD_COUNT).when(F.isnotnull("bad_column"), UNREADABLE_VALUE)
-    return (
-        texts.select("*", evaluated_once(values))
-        .withColumn("bad_column", F.when(F.col("_complete"), leftmost))
-        .select(*kept, *types, reason.alias("reason"), "bad_column")
-        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    names = F.transform(F.split(F.lower("header_line"), ","), lambda name: F.when(F.array_contains(own_names, name), name))
+    known = files.where(F.col("taxi_type").isin(*schemas)).withColumn("_header", fields_of("header_line"))
+    complete = "size(_fields) = size(_header)"
+    reason = f"CASE WHEN NOT {complete} THEN '{WRONG_FIELD_COUNT}' WHEN _unreadable >= 0 THEN '{UNREADABLE_VALUE}' END"
+    return _read_fields(known, lines, names, types, [*carry, "_header"]).selectExpr(
+        *[name for name in lines.columns if name != "line_text"],
+        *carry,
+        *_value_columns(types),
+        f"{reason} AS reason",
+        f"IF({complete}, get(_header, _unreadable), NULL) AS bad_column",
+        f"IF({reason} IS NULL, NULL, line_text) AS line_text",
     )
 
 
@@ -120,26 +105,39 @@ def header_columns(files: DataFrame) -> list[str]:
     return list(dict.fromkeys(name for header in headers for name in normalized_names(header.split(","))))
 
 
-def split_lines(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut the lines of sound files into ``file_id`` and text ``columns``, which name headers in snake case."""
-    names = F.transform(fields_of("header_line"), snake_case)
-    layouts = files.select("file_id", _positions(names, _names(columns)))
-    texts = _with_fields(lines, layouts).selectExpr("file_id", *map(_field_sql, range(len(columns))))
-    return texts.toDF("file_id", *columns)
-
-
-def _names(names: Sequence[str | None]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
+def split_lines(files: DataFrame, lines: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Cut the lines of sound files into ``file_id`` and typed columns that are named as headers in snake case.
 
-
-def _positions(header: Column, wanted: Column) -> Column:
-    """Where each wanted name stands in the header, counted from 0; -1 or null if nowhere."""
-    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1).alias("_positions")
-
-
-def _with_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    return non_blank(lines).join(layouts, "file_id").withColumn("_fields", fields_of("line_text"))
+    Unlike in ``type_lines``, no line is rejected: an unreadable value becomes null.
+    """
+    names = F.transform(fields_of("header_line"), snake_case)
+    return _read_fields(files, lines, names, types).selectExpr("file_id", *_value_columns(types))
 
 
-def _field_sql(index: int) -> str:
-    return f"nullif(get(_fields, _positions[{index}]), '')"
+def _read_fields(
+    files: DataFrame, lines: DataFrame, header_names: Column, types: Mapping[str, DataType], carry: Sequence[str] = ()
+) -> DataFrame:
+    """The non-blank lines with a value for each column, and the position of the first ``_unreadable`` field."""
+    positions = F.transform(_names(types), lambda name: F.array_position("_names", name).cast("int") - 1)
+    layouts = files.withColumn("_names", header_names).select("file_id", *carry, positions.alias("_positions"))
+    start = {"_fields": fields_of("line_text"), "_unreadable": F.lit(None).cast("int")}
+    read = non_blank(lines).join(layouts, "file_id").select("*", evaluated_once(start))
+
+    kept = [*lines.columns, *carry, "_positions", "_fields"]
+    for step in batched(enumerate(types.values()), COLUMNS_PER_STEP):
+        texts = [f"nullif(get(_fields, get(_positions, {n})), '') AS _text_{n}" for n, _ in step]
+        values = [f"{read_sql(f'_text_{n}', data_type)} AS _value_{n}" for n, data_type in step]
+        failures = [f"IF(_value_{n} IS NULL AND _text_{n} IS NOT NULL, get(_positions, {n}), NULL)" for n, _ in step]
+        names = [f"_value_{n}" for n, _ in step]
+        outcome = f"struct({', '.join(names)}, least(_unreadable, {', '.join(failures)}) AS _unreadable)"
+        read = read.selectExpr("*", *texts).selectExpr("*", *values).selectExpr(*kept, f"inline(array({outcome}))")
+        kept += names
+    return read
+
+
+def _value_columns(names: Iterable[str]) -> list[str]:
+    return [f"_value_{n} AS {quoted(name)}" for n, name in enumerate(names)]
+
+
+def _names(names: Iterable[str]) -> Column:
+    return F.split(F.lit(",".join(names).lower()), ",")
