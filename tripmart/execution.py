@@ -7,6 +7,7 @@ Whatever must outlive an executor is written to the shared folder that the clust
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,9 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripmart.filesystem import FileSystem, WorkFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_scratch_folders: dict[tuple[str, str], WorkFolder] = {}
+_scratch_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -34,8 +40,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. All paths of one application share a parent."""
-    return f"{shared_folder(spark)}/tripmart-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this process's own part of the shared folder."""
+    place = (spark.sparkContext.applicationId, shared_folder(spark))
+    with _scratch_lock:
+        if place not in _scratch_folders:
+            _scratch_folders[place] = FileSystem(spark).work_folder(shared_folder(spark))
+        return f"{_scratch_folders[place].path}/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the session's scratch files. Results that still read from them become unusable."""
+    with _scratch_lock:
+        for place in [place for place in _scratch_folders if place[0] == spark.sparkContext.applicationId]:
+            _scratch_folders.pop(place).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class WorkFolder:
+    """A folder made by this process, the only kind that can be removed. A ``with`` block removes it at its end."""
+
+    path: str
+    remove: Callable[[], object]
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+
 class FileSystem:
     """The few metadata operations that DataFrames do not offer. File contents are left to Spark."""
 
@@ -88,16 +102,12 @@ class FileSystem:
         if not store.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    @contextmanager
-    def work_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder below ``parent``, and remove that folder when the block ends."""
-        folder = f"{parent}/work-{uuid.uuid4().hex}"
-        store, location = self._locate(folder)
+    def work_folder(self, parent: str) -> WorkFolder:
+        """Make a new folder below ``parent``."""
+        path = f"{parent}/tripmart-{uuid.uuid4().hex}"
+        store, location = self._locate(path)
         store.mkdirs(location)
-        try:
-            yield folder
-        finally:
-            store.delete(location, True)
+        return WorkFolder(path, remove=lambda: store.delete(location, True))
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)

@@ -61,13 +61,16 @@ class Period:
         start = datetime(day.year, day.month, 1)
         return cls(start, (start + timedelta(days=31)).replace(day=1))
 
+    @classmethod
+    def of_days(cls, start: str | date | None, end: str | date | None) -> Period:
+        """The whole days from one date up to but excluding another."""
+        return cls.of(parse_date(start, "start date"), parse_date(end, "end date"))
+
     @classmethod
     def of_months(cls, start: str | date | None, end: str | date | None) -> Period:
         """Every calendar month that the two dates touch, both ends included."""
-        first, last = parse_date(start, "start date"), parse_date(end, "end date")
-        if last < first:
-            raise ValueError(f"The end date {last} lies before the start date {first}")
-        return cls(cls.around(first, "month").start, cls.around(last, "month").end)
+        days = cls.of_days(start, end)
+        return cls(cls.around(days.start, "month").start, cls.around(days.end, "month").end)
 
     @classmethod
     def of_year(cls, year: int) -> Period:

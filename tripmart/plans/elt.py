@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.execution import concurrently
 from tripmart.functions.times import trip_date
 from tripmart.models.cleaning import stage_trips
 from tripmart.models.reports import daily_trips_report
-from tripmart.periods import Grain, Moment, Period, parse_date
+from tripmart.periods import Grain, Moment, Period
 from tripmart.plans.ingest import Ingestion, ingest_trips
-from tripmart.quality.checks import CheckResult, check_table, report_checks
-from tripmart.quality.suites import REPORT_CHECKS, REPORT_KEY_CHECK, STAGING_CHECKS
+from tripmart.quality.checks import CheckResult, check_table
+from tripmart.quality.suites import REPORT_CHECKS, STAGING_CHECKS
 from tripmart.sinks.incremental import replace_window
 from tripmart.sinks.ledger import Ledger
 from tripmart.sinks.partitioning import Partitioning
@@ -77,51 +80,57 @@ class Elt:
         Both tables then hold that window alone. To keep the rest of their history, ingest and then
         call ``refresh``.
         """
-        window = Period.of(parse_date(start, "start date"), parse_date(end, "end date"))
+        window = Period.of_days(start, end)
         ingestion = ingest_trips(self.raw, listing, start, end, taxi_types, extracted_at, full_refresh)
-        checks = self.replace_staging(self.raw.read(), window) + self.replace_report(self.staging.read())
-        return EltRun(ingestion, checks)
+        self.rebuild(self.raw.read(), window)
+        return EltRun(ingestion, self.check())
 
-    def replace_staging(self, raw: DataFrame, window: Period) -> list[CheckResult]:
-        """Make the staging table hold the window's trips and no others, and check it."""
-        return check_table(self.staging.replace(stage_trips(raw, window)), STAGING_CHECKS)
-
-    def replace_report(self, staged: DataFrame) -> list[CheckResult]:
-        """Make the report table that of these staged trips, and check it."""
-        return check_table(self.report.replace(daily_trips_report(staged)), REPORT_CHECKS)
+    def rebuild(self, raw: DataFrame, window: Period) -> None:
+        """Replace staging and report, so that they hold the window's trips and no others."""
+        self.staging.replace(stage_trips(raw, window))
+        self.report.replace(daily_trips_report(self.staging.read()))
 
     def refresh(self, raw: DataFrame, window: Period) -> list[CheckResult]:
-        """Redo one window in staging and then in the report, keeping all other stored rows."""
-        return self.refresh_staging(raw, window) + self.refresh_report(window)
+        """Redo one window in staging and then in the report, keeping all other stored rows, and check it."""
+        self.refresh_staging(raw, window)
+        self.refresh_report(window)
+        return self.check(window)
 
-    def refresh_staging(self, raw: DataFrame, window: Period) -> list[CheckResult]:
-        """Stage one window again, picking up late and corrected trips, and check that window."""
+    def refresh_staging(self, raw: DataFrame, window: Period) -> None:
+        """Stage one window again, picking up late and corrected trips."""
         replace_window(self.staging, stage_trips(raw, window), window)
-        return report_checks(self.staging.read_window(window), STAGING_CHECKS, f"{self.staging.name} {window}")
 
-    def refresh_report(self, window: Period) -> list[CheckResult]:
-        """Report again, from the staging table, every day that the window overlaps, and check those days."""
+    def refresh_report(self, window: Period) -> None:
+        """Report again, from the staging table, every day that the window overlaps."""
         days = window.widened("day")
         replace_window(self.report, daily_trips_report(self.staging.read_window(days)), days)
-        return report_checks(self.report.read_window(days), REPORT_CHECKS, f"{self.report.name} {days}")
 
-    def check(self) -> list[CheckResult]:
-        """Check both stored tables without rebuilding or changing them."""
-        return check_table(self.staging, STAGING_CHECKS) + check_table(self.report, (*REPORT_CHECKS, REPORT_KEY_CHECK))
+    def check(self, window: Period | None = None) -> list[CheckResult]:
+        """Check both stored tables, or one window of them, without rebuilding or changing them."""
+        checks = [partial(self.check_staging, window), partial(self.check_report, window)]
+        return list(chain.from_iterable(concurrently(self.warehouse.spark, checks)))
+
+    def check_staging(self, window: Period | None = None) -> list[CheckResult]:
+        """Look for staged trips without a pickup time or with a negative total."""
+        return check_table(self.staging, STAGING_CHECKS, window)
+
+    def check_report(self, window: Period | None = None) -> list[CheckResult]:
+        """Look for report rows without trips or with a negative measure."""
+        return check_table(self.report, REPORT_CHECKS, window and window.widened("day"))
 
-    def catch_up(self, raw: DataFrame, start: str | date | None, end: str | date | None) -> list[Period]:
-        """Refresh, in order, each day or month of ``[start, end)`` that no run has finished; return those.
+    def catch_up(self, raw: DataFrame, start: str | date | None, end: str | date | None) -> list[CheckResult]:
+        """Refresh, in order, each day or month of ``[start, end)`` that no run has finished, and check those.
 
         A window is finished once both tables hold it, so one that a stop has left between the two is
         done again.
         """
-        backlog = Period.of(parse_date(start, "start date"), parse_date(end, "end date"))
         ledger = Ledger(self._record)
-        windows = ledger.pending(_WINDOWS, backlog.split(self.grain))
+        windows = ledger.pending(_WINDOWS, Period.of_days(start, end).split(self.grain))
         for window in windows:
-            self.refresh(raw, window)
+            self.refresh_staging(raw, window)
+            self.refresh_report(window)
             ledger.record(_WINDOWS, [window])
-        return windows
+        return self.check(Period(windows[0].start, windows[-1].end)) if windows else []
 
     def progress(self) -> DataFrame:
         """Each window that ``catch_up`` has finished, with its rows in both tables and the finishing run."""

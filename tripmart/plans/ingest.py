@@ -70,7 +70,7 @@ def ingest_trips(
 
 
 def read_trips(spark: SparkSession, files: Sequence[MonthlyFile], extracted_at: Moment) -> DataFrame:
-    """The rows of sound files of any format in the raw table's types. Columns that it lacks come along."""
+    """The rows of sound files of any format in the raw table's types. New columns come along as text."""
     parquet = [file for file in files if file.file_format == "parquet"]
     batches = [stringify_timestamps(normalize_columns(rows)) for rows in monthly.read_parquet_files(spark, parquet)]
     if csv := [file for file in files if file.file_format != "parquet"]:
@@ -90,8 +90,8 @@ def add_lineage(rows: DataFrame, listing: DataFrame, extracted_at: Moment) -> Da
 
 
 def _in_raw_types(rows: DataFrame) -> DataFrame:
-    declared = [column_as(rows, name, data_type).alias(name) for name, data_type in _RAW_TYPES.items()]
-    return rows.select(*declared, *[quoted(name) for name in rows.columns if name not in _RAW_TYPES])
+    types = {**_RAW_TYPES, **{name: TEXT for name in rows.columns if name not in _RAW_TYPES}}
+    return rows.select(*[column_as(rows, name, data_type).alias(name) for name, data_type in types.items()])
 
 
 def append_text_batches(table: Table, batches: Sequence[DataFrame], lines: DataFrame) -> DataFrame:

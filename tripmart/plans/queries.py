@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
 from tripmart.functions.times import wall_clock
-from tripmart.models import cleaning, staging, star
+from tripmart.models import cleaning, reports, staging, star
 from tripmart.models.cleaning import FULL_HISTORY
 from tripmart.operators.dedup import keep_newest
 from tripmart.periods import Moment, Period
@@ -91,14 +91,17 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_trips(spark: SparkSession, data_dir: str, window: Period = FULL_HISTORY) -> DataFrame:
     """Replace and check the staging table: the newest copy of each ingested trip in the window."""
     elt = Elt(Warehouse.scratch(spark))
-    elt.replace_staging(SourceTables(spark, data_dir).ingested, window)
+    elt.staging.replace(cleaning.stage_trips(SourceTables(spark, data_dir).ingested, window))
+    elt.check_staging()
     return elt.staging.read()
 
 
 def daily_trips_report(spark: SparkSession, data_dir: str, window: Period = FULL_HISTORY) -> DataFrame:
     """Replace and check the report of trips and takings per day, taxi type and payment type."""
     elt = Elt(Warehouse.scratch(spark))
-    elt.replace_report(cleaning.stage_trips(SourceTables(spark, data_dir).ingested, window))
+    staged = cleaning.stage_trips(SourceTables(spark, data_dir).ingested, window)
+    elt.report.replace(reports.daily_trips_report(staged))
+    elt.check_report()
     return elt.report.read()
 
 
@@ -111,8 +114,10 @@ def stage_trips_incremental(
 ) -> DataFrame:
     """Reprocess one window of the stored staging table and leave the rest alone."""
     raw, elt = SourceTables(spark, data_dir).ingested, Elt(Warehouse.scratch(spark))
-    elt.replace_staging(raw.where(_extracted_before(cutoff)), FULL_HISTORY)
-    elt.refresh_staging(raw, Period.of(start, end))
+    elt.staging.replace(cleaning.stage_trips(raw.where(_extracted_before(cutoff)), FULL_HISTORY))
+    window = Period.of(start, end)
+    elt.refresh_staging(raw, window)
+    elt.check_staging(window)
     return elt.staging.read()
 
 
@@ -125,8 +130,7 @@ def refresh_daily_report(
 ) -> DataFrame:
     """Rebuild a range of dates of the stored daily report after new extractions."""
     raw, elt = SourceTables(spark, data_dir).ingested, Elt(Warehouse.scratch(spark))
-    elt.replace_staging(raw.where(_extracted_before(cutoff)), FULL_HISTORY)
-    elt.replace_report(elt.staging.read())
+    elt.rebuild(raw.where(_extracted_before(cutoff)), FULL_HISTORY)
     elt.refresh(raw, Period.of(start, end))
     return elt.report.read()
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
 from tripmart.operators.filters import all_filled
+from tripmart.periods import Period
 from tripmart.sinks.warehouse import Table, sql_text
 
 log = logging.getLogger(__name__)
@@ -115,15 +116,11 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def check_table(table: Table, checks: Sequence[Check]) -> list[CheckResult]:
-    """Run checks on a stored table now, and log their results."""
-    return report_checks(table.read(), checks, table.name)
-
-
-def report_checks(rows: DataFrame, checks: Sequence[Check], subject: str) -> list[CheckResult]:
-    """Run checks on any rows now, and log their results under ``subject``."""
+def check_table(table: Table, checks: Sequence[Check], window: Period | None = None) -> list[CheckResult]:
+    """Run checks now on a stored table, or on one window of it, and log their results."""
+    rows = table.read() if window is None else table.read_window(window)
     results = [CheckResult(*row) for row in run_checks(rows, checks).collect()]
     for name, checked_rows, violations, passed in results:
         level, verdict = (logging.INFO, "passed") if passed else (logging.WARNING, "failed")
-        log.log(level, "%s: %s %s, %d violations in %d rows", subject, name, verdict, violations, checked_rows)
+        log.log(level, "%s: %s %s, %d violations in %d rows", table.name, name, verdict, violations, checked_rows)
     return results
