@@ -70,7 +70,7 @@ def test_money_is_rounded_as_written(spark):
 )
 def test_money_adds_up_exactly(spark, amounts, total):
     rows = frame(spark, [(amount,) for amount in amounts], "x double")
-    sums = rows.agg(money_sum(F.col("x")), money_sum(money(F.col("x"))))
+    sums = rows.withColumn("exact", money(F.col("x"))).agg(money_sum("x"), money_sum("exact"))
     assert rows_of(sums) == [(total and Decimal(total),) * 2]
 
 

@@ -17,7 +17,7 @@ def quarterly_revenue_growth(fact: DataFrame) -> DataFrame:
     quarters = (
         filter_not_null(fact, "pickup_datetime")
         .groupBy("service_type", F.trunc(trip_date(F.col("pickup_datetime")), "quarter").alias("quarter_start"))
-        .agg(F.count("*").alias("trip_count"), money_sum(F.col("total_amount")).alias("revenue"))
+        .agg(F.count("*").alias("trip_count"), money_sum("total_amount").alias("revenue"))
     )
     same_quarter = Window.partitionBy("service_type", F.quarter("quarter_start"))
     year_before = same_quarter.orderBy(F.year("quarter_start")).rangeBetween(-1, -1)
@@ -49,8 +49,8 @@ def revenue_rollup(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """
     zones = fact.groupBy("service_type", "pu_location_id").agg(
         F.count("*").alias("trip_count"),
-        money_sum(F.col("total_amount")).alias("revenue"),
-        money_sum(F.col("tip_amount")).alias("tips"),
+        money_sum("total_amount").alias("revenue"),
+        money_sum("tip_amount").alias("tips"),
     )
     levels, measures = ("service_type", "borough", "pu_location_id"), ("trip_count", "revenue", "tips")
     depth = len(levels) - F.bit_count(F.grouping_id())
@@ -67,7 +67,7 @@ def rolling_zone_revenue(fact: DataFrame) -> DataFrame:
     days = (
         filter_not_null(fact, "pickup_datetime")
         .groupBy("pu_location_id", trip_date(F.col("pickup_datetime")).alias("pickup_date"))
-        .agg(money_or_zero(money_sum(F.col("total_amount"))).alias("day_revenue"))
+        .agg(money_or_zero(money_sum("total_amount")).alias("day_revenue"))
     )
     week = Window.partitionBy("pu_location_id").orderBy(F.unix_date("pickup_date")).rangeBetween(-6, 0)
     month = Window.partitionBy("pu_location_id", month_start(F.col("pickup_date"))).orderBy("pickup_date")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,15 +34,20 @@ from tripmart.streaming import loads, totals
 from tripmart.streaming.runner import StreamRun, read_stream
 from tripmart.streaming.sessions import BaseSessions
 
+Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[Warehouse, Namespace], Sequence[CheckResult] | None]
 
 QUERY_PACKAGES = ("sources", "plans", "models", "history", "quality", "analytics", "graphs", "learning")
 STREAMS = ("lines", "staging", "daily-report", "zone-revenue", "demand-windows", "base-sessions", "quality")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """Every query that runs on a folder of source tables."""
-    modules = [import_module(f"tripmart.{package}.queries") for package in QUERY_PACKAGES]
+    return queries_in(*[import_module(f"tripmart.{package}.queries") for package in QUERY_PACKAGES])
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules

@@ -39,9 +39,10 @@ class FileSystem:
         store, location = self._locate(path)
         return store.exists(location)
 
-    def is_file(self, path: str) -> bool:
+    def absolute(self, path: str) -> str:
+        """The path with its file system and from its root. A catalog would resolve it against its own folder."""
         store, location = self._locate(path)
-        return store.getFileStatus(location).isFile()
+        return store.makeQualified(location).toString()
 
     def make_folder(self, path: str) -> None:
         store, location = self._locate(path)

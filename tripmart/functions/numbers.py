@@ -35,9 +35,22 @@ def money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
-def money_sum(amount: Column) -> Column:
-    """Aggregate: the exact sum of ``money(amount)``, whatever the order of the rows."""
-    return F.sum(money(amount))
+def money_sum(amount: str) -> Column:
+    """Aggregate: the exact sum of a column's amounts as ``money``, or null if there are none."""
+    return F.expr(money_sum_sql(amount))
+
+
+def money_sum_sql(amount: str) -> str:
+    """``money_sum`` as SQL.
+
+    Wide decimals are slow to make and to add, so ordinary amounts are added as whole cents. They stay
+    below a million cents each, which leaves room in a bigint for nine trillion of them.
+    """
+    cents = f"rint(double({amount}) * 100)"
+    ordinary = f"abs({amount}) < 10000 AND {cents} / 100 = double({amount})"
+    most = f"CAST(sum(IF({ordinary}, bigint({cents}), NULL)) * 0.01 AS {_ADDABLE_MONEY})"
+    rest = f"sum(IF({ordinary}, NULL, TRY_CAST({amount} AS {MONEY})))"
+    return f"coalesce({most} + TRY_CAST({rest} AS {_ADDABLE_MONEY}), CAST({most} + {rest} AS {MONEY}), {most}, {rest})"
 
 
 def money_or_zero(amount: Column) -> Column:

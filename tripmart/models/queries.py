@@ -35,8 +35,7 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and trip count per month, service and pickup zone: the warehouse's main report."""
-    locations = dim_locations(spark, data_dir)
-    return star.monthly_zone_revenue(star.fct_trips(union_trips(spark, data_dir), locations), locations)
+    return star.monthly_zone_revenue(*star.read_star(spark, data_dir))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

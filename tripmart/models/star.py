@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.functions.numbers import money_sum_sql
 from tripmart.functions.trips import trip_duration_sql, vendor_name_sql
 from tripmart.models.staging import AMOUNTS, STAGED_COLUMNS, all_trips
 from tripmart.operators.filters import filter_not_null
-from tripmart.schemas import TAXI_TYPES
+from tripmart.schemas import DOUBLE, TAXI_TYPES
 from tripmart.sources.tables import SourceTables
 
 UNION_TRIPS = "\nUNION ALL\n".join(
@@ -37,18 +38,20 @@ JOIN {{locations}} AS origin ON origin.location_id = pu_location_id
 JOIN {{locations}} AS destination ON destination.location_id = do_location_id
 """
 
-# Zones are named after grouping, so that no zone name is hashed once per trip.
-MONTHLY_ZONE_REVENUE = """
-SELECT revenue_month, service_type, pu_location_id, zone AS pickup_zone,
-       revenue AS revenue_monthly_total_amount, trips AS total_monthly_trips
-FROM (
-    SELECT trunc(CAST(pickup_datetime AS DATE), 'month') AS revenue_month, service_type, pu_location_id,
-           sum(total_amount) AS revenue, count(*) AS trips
-    FROM {fact}
-    GROUP BY ALL
-)
-JOIN {locations} ON location_id = pu_location_id
-"""
+
+def monthly_zone_revenue_sql(revenue: str = "sum(total_amount)") -> str:
+    """The revenue statement. Zones are named after grouping, so that no name is hashed once per trip."""
+    return f"""
+    SELECT revenue_month, service_type, pu_location_id, zone AS pickup_zone,
+           revenue AS revenue_monthly_total_amount, trips AS total_monthly_trips
+    FROM (
+        SELECT trunc(CAST(pickup_datetime AS DATE), 'month') AS revenue_month, service_type, pu_location_id,
+               {revenue} AS revenue, count(*) AS trips
+        FROM {{fact}}
+        GROUP BY ALL
+    )
+    JOIN {{locations}} ON location_id = pu_location_id
+    """
 
 
 def union_trips(yellow: DataFrame, green: DataFrame) -> DataFrame:
@@ -73,7 +76,9 @@ def fct_trips(trips: DataFrame, locations: DataFrame) -> DataFrame:
 
 def monthly_zone_revenue(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Exact revenue and trip count per month, service and pickup zone. Null pickups form a null month."""
-    return fact.sparkSession.sql(MONTHLY_ZONE_REVENUE, fact=fact, locations=locations)
+    unrounded = fact.schema["total_amount"].dataType == DOUBLE
+    statement = monthly_zone_revenue_sql(money_sum_sql("total_amount")) if unrounded else monthly_zone_revenue_sql()
+    return fact.sparkSession.sql(statement, fact=fact, locations=locations)
 
 
 class Star(NamedTuple):

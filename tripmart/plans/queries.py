@@ -80,8 +80,8 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly revenue without the trips that their cars held back, then fold those in."""
-    unrounded, locations = star.read_star(spark, data_dir)
-    fact, revenue = staging.with_exact_money(unrounded), MonthlyRevenue(Warehouse.scratch(spark), locations)
+    fact, locations = star.read_star(spark, data_dir)
+    revenue = MonthlyRevenue(Warehouse.scratch(spark), locations)
     held_back = F.col("store_and_fwd_flag").eqNullSafe("Y")
     revenue.rebuild(fact.where(~held_back))
     revenue.add_late_trips(fact.where(held_back), batch_id="store-and-forward")

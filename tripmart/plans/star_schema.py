@@ -29,7 +29,7 @@ VIEWS = {
     "dim_vendors": (star.DIM_VENDORS, {"trips": "int_trips_unioned"}),
     "dim_locations": (star.DIM_LOCATIONS, {"zones": "taxi_zone_lookup"}),
     "fct_trips": (star.FCT_TRIPS, {"trips": "int_trips_unioned", "locations": "dim_locations"}),
-    "fct_monthly_zone_revenue": (star.MONTHLY_ZONE_REVENUE, {"fact": "fct_trips", "locations": "dim_locations"}),
+    "fct_monthly_zone_revenue": (star.monthly_zone_revenue_sql(), {"fact": "fct_trips", "locations": "dim_locations"}),
     REPORTING_VIEW: ("SELECT * FROM {revenue}", {"revenue": "fct_monthly_zone_revenue"}),
 }
 

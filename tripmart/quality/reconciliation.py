@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import is_finite, money, money_difference, money_or_zero, money_sum
+from tripmart.functions.numbers import is_finite, money, money_difference, money_or_zero
 from tripmart.functions.times import month_start
 from tripmart.models.staging import CHARGES
 from tripmart.operators.columns import evaluated_once
@@ -33,7 +33,7 @@ def reconcile_fact_rows(trips: DataFrame, locations: DataFrame) -> DataFrame:
     return located.groupBy("service_type", month_start(F.col("pickup_datetime")).alias("pickup_month")).agg(
         F.count("*").alias("raw_rows"),
         *[F.count_if(fate == name).alias(name) for name in fates],
-        money_or_zero(money_sum(F.when(fate != "fact_rows", F.col("total_amount")))).alias("lost_amount"),
+        money_or_zero(F.sum(F.when(fate != "fact_rows", money(F.col("total_amount"))))).alias("lost_amount"),
     )
 
 

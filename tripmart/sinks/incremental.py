@@ -95,25 +95,27 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], action_column: st
             raise RepeatedKeyError(f"The batch for {table.name} repeats the key {tuple(repeated)[:-1]}")
         if action_column:
             table.create(batch.withColumn(action_column, F.lit("inserted")).schema)
-            batch = _with_merge_action(table, batch, keys, action_column)
+            stored = _rows_that_may_match(table, batch, keys).select(*keys).distinct()
+            matched = join_null_safe(batch, stored.withColumn(action_column, F.lit("updated")), keys, "left")
+            batch = matched.fillna({action_column: "inserted"})
         delete_insert(table, batch, keys)
 
 
-def _with_merge_action(table: Table, batch: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    aligned = table.partitioning.source in keys
-    stored = table.read_partitions(table.partitions_of(batch)) if aligned else table.read()
-    known = stored.select(*keys).distinct().withColumn(column, F.lit("updated"))
-    return join_null_safe(batch, known, keys, "left").fillna({column: "inserted"})
-
-
 def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None = None) -> None:
     """Append one copy of each row that the table does not hold yet, with its MD5 ``fingerprint``.
 
-    Rows are the same if they agree in the ``identity`` columns, by default all. Of the stored rows
-    only the fingerprints are read, and one shuffle of the batch serves both steps.
+    Rows are the same if they agree in the ``identity`` columns, by default all. Of the stored rows only
+    the fingerprints are read, and one shuffle of the batch serves to drop both its own and stored copies.
     """
-    fields = [batch.schema[name] for name in identity or batch.columns]
-    others = [F.asc_nulls_last(field.name) for field in batch.schema if field not in fields]
-    marked = first_per_key(batch.withColumn("fingerprint", fingerprint(fields)), ["fingerprint"], others or [F.lit(0)])
+    identity = identity or batch.columns
+    marked = batch.withColumn("fingerprint", fingerprint(batch.schema[name] for name in identity))
+    others = [F.asc_nulls_last(name) for name in marked.columns if name not in identity]
     table.create(marked.schema)
-    table.append(marked.join(table.read().select("fingerprint"), "fingerprint", "anti"))
+    stored = _rows_that_may_match(table, batch, identity).select("fingerprint")
+    table.append(first_per_key(marked, ["fingerprint"], others).join(stored, "fingerprint", "anti"))
+
+
+def _rows_that_may_match(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's partitions if equal keys imply equal partitions, and otherwise the whole table."""
+    aligned = table.partitioning is not None and table.partitioning.source in keys
+    return table.read_partitions(table.partitions_of(batch)) if aligned else table.read()

@@ -1,0 +1,48 @@
+"""Session settings that suit tables with many partitions, applied only while such a table is at work."""
+
+from __future__ import annotations
+
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = threading.Lock()
+
+
+@contextmanager
+def tuned_for_partitions(spark: SparkSession) -> Iterator[None]:
+    """Use about one task per core to write and to list partitions. Neither setting affects results.
+
+    Left alone, Spark merges writing tasks below 1 MB although they pay per file, not per byte, and
+    lists every partition in a task of its own.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    with (
+        _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+        _default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+    ):
+        yield
+
+
+@contextmanager
+def _default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value until the last thread that wants it is done, unless the user has chosen one."""
+    setting = (spark, name)
+    with _users_lock:
+        ours = _users[setting] > 0 or spark.conf.get(name, None) is None
+        if ours:
+            _users[setting] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _users_lock:
+            if ours:
+                _users[setting] -= 1
+                if not _users[setting]:
+                    del _users[setting]
+                    spark.conf.unset(name)

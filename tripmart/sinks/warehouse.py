@@ -8,7 +8,8 @@ reader may see a commit that is half done.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripmart.execution import scratch_path
+from tripmart.filesystem import FileSystem
 from tripmart.functions.names import quoted
 from tripmart.operators.filters import filter_window
 from tripmart.periods import Period
 from tripmart.schemas import DATE
-from tripmart.sinks.partitioning import Partitioning, small_write_tasks
+from tripmart.sinks.partitioning import Partitioning
+from tripmart.sinks.tuning import tuned_for_partitions
 
 Partition = date | int | None
 
@@ -36,7 +39,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
         self.name = name
-        place = f"LOCATION {sql_text(location)}" if location else ""
+        place = f"LOCATION {sql_text(FileSystem(spark).absolute(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {place}")
 
     @classmethod
@@ -69,8 +72,12 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    @property
+    def schema(self) -> StructType:
+        return self._visible(self.spark.table(self.name)).schema
+
     def read(self) -> DataFrame:
-        return self._visible(self.spark.table(self.name))
+        return self._opened(self.spark.table(self.name))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. No other partition's files are listed or opened."""
@@ -79,13 +86,13 @@ class Table:
         wanted = F.expr(f"{self._layout.column} IN ({listed})") if listed else F.lit(False)
         if None in partitions:
             wanted |= column.isNull()
-        return self._visible(self.spark.table(self.name).where(wanted))
+        return self._opened(self.spark.table(self.name).where(wanted))
 
     def read_window(self, period: Period) -> DataFrame:
         """The rows of a period. A filter on the time alone would not prune partitions."""
         layout = self._layout
         stored = filter_window(self.spark.table(self.name), layout.column, period.widened(layout.grain))
-        return filter_window(self._visible(stored), layout.source, period)
+        return filter_window(self._opened(stored), layout.source, period)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -108,9 +115,8 @@ class Table:
         writer = self._arranged(rows).write.format("parquet").mode("overwrite")
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.column).option(_OVERWRITE_MODE, _DYNAMIC)
-        with small_write_tasks(rows.sparkSession):
+        with self._writing(rows.sparkSession):
             writer.saveAsTable(self.name)
-        self._refresh_after(rows)
         return self
 
     def append(self, rows: DataFrame) -> list[str]:
@@ -119,7 +125,7 @@ class Table:
         Stored rows stay as they are and read null in new columns. Appending twice doubles the rows.
         """
         if self.exists():
-            stored = {name.lower() for name in self.read().columns}
+            stored = {name.lower() for name in self.schema.names}
             gained = [field for field in rows.schema if field.name.lower() not in stored]
             if gained:
                 self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(gained)})")
@@ -161,13 +167,20 @@ class Table:
     def _files_of(self, partitions: Collection[Partition]) -> set[str]:
         return set(self.read_partitions(partitions).inputFiles()) if partitions else set()
 
+    def _opened(self, stored: DataFrame) -> DataFrame:
+        if self.partitioning:
+            # Spark keeps the listing, so that the queries on these rows need not make it untuned.
+            with tuned_for_partitions(self.spark):
+                stored.inputFiles()
+        return self._visible(stored)
+
     def _visible(self, stored: DataFrame) -> DataFrame:
         hidden = self.partitioning is not None and self.partitioning.derived
         return stored.drop(self.partitioning.column) if hidden else stored
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         """Line the columns up with the table's, because an insert matches them by position."""
-        schema = self.read().schema
+        schema = self.schema
         if rows.columns == schema.names:
             return rows
         given = {name.lower() for name in rows.columns}
@@ -185,13 +198,15 @@ class Table:
         return rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        with small_write_tasks(rows.sparkSession):
+        with self._writing(rows.sparkSession):
             rows.write.insertInto(self.name, overwrite)
-        self._refresh_after(rows)
 
-    def _refresh_after(self, written: DataFrame) -> None:
-        """A stream writes through a session of its own, which leaves this one's list of files stale."""
-        if written.sparkSession is not self.spark:
+    @contextmanager
+    def _writing(self, session: SparkSession) -> Iterator[None]:
+        with tuned_for_partitions(session) if self.partitioning else nullcontext():
+            yield
+        # A stream writes through a session of its own, which leaves this one's list of files stale.
+        if session is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
     def _require_dynamic_overwrite(self) -> None:

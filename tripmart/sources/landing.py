@@ -78,8 +78,9 @@ def replace_external_table(warehouse: Warehouse, taxi_type: str, root: str) -> T
     Its one column is ``line_text``, because a typed table would bind drifting columns by position.
     Replacing or dropping the table leaves the files alone.
     """
-    folder = f"{root}/{LANDING_FOLDER % taxi_type}"
-    FileSystem(warehouse.spark).make_folder(folder)
+    store = FileSystem(warehouse.spark)
+    folder = store.absolute(f"{root}/{LANDING_FOLDER % taxi_type}")
+    store.make_folder(folder)
     table = warehouse.table(f"{taxi_type}_taxi_external")
     options = ", ".join(f"{name} {sql_text(value)}" for name, value in WHOLE_LINE_OPTIONS.items())
     table.drop()

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -128,6 +129,9 @@ def with_file_ids(scan: DataFrame, files: Sequence[MonthlyFile]) -> DataFrame:
     """The rows of a file scan that come from ``files``, each with the ``file_id`` of its file."""
     store = FileSystem(scan.sparkSession)
     parts = [(store.uri(part), file.file_id) for file in files for part in store.parts(file.path)]
+    scanned = {urlsplit(uri).path for uri in scan.inputFiles()}
+    if missed := [uri for uri, _ in parts if urlsplit(uri).path not in scanned]:
+        raise FileNotFoundError(f"The scan does not include {missed[0]}")
     owners = local_frame(scan.sparkSession, parts, schema_of(_part=TEXT, file_id=BIGINT))
     return scan.withColumn("_part", F.col("_metadata.file_path")).join(owners, "_part").drop("_part")
 
