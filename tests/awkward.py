@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -138,13 +139,13 @@ class _Draw(random.Random):
     def fhv_trip(self) -> dict:
         bases = [None, "", "  ", " b1", "b1 ", "straße", "STRASSE", "é1", "É1", "\U0001f695", "～"]
         pickup = self.choice(TRIP_TIMES) + timedelta(seconds=self.choice([0, 1, 1800, 3600, 3600.000001, 5401]))
-        link = self.randrange(40)
+        link, numbers = self.randrange(40), [None, "1", "999", *ODD_NUMBERS]
         return {
             "dispatching_base_num": self.mostly([f"B{link}"], bases, 0.5),
             "affiliated_base_number": self.mostly([f"B{link + 1}"], [None, "", "lone"], 0.7),
             "pickup_datetime": self.time_text(pickup),
             "dropoff_datetime": self.time_text(pickup + timedelta(seconds=self.choice(DURATIONS))),
-            **{name: self.choice([None, "1", "999", *ODD_NUMBERS]) for name in ("pulocationid", "dolocationid", "sr_flag")},
+            **{name: self.choice(numbers) for name in ("pulocationid", "dolocationid", "sr_flag")},
         }
 
     def ingested_trip(self) -> dict:
@@ -168,9 +169,10 @@ class _Draw(random.Random):
     def landed(self) -> tuple[list[dict], list[dict]]:
         files, lines = [], []
         months = [date(2018, 12, 1), date(2019, 1, 1), date(2019, 3, 1), date(2019, 12, 1), date(2021, 1, 1)]
-        slots = [(kind, month, form) for kind in TAXI_LAYOUTS for month in months for form in ("csv.gz", "csv", "parquet")]
+        slots = list(product(TAXI_LAYOUTS, months, ("csv.gz", "csv", "parquet")))
         for file_id, (taxi_type, month, file_format) in enumerate(self.sample(slots, 24)):
-            columns = self.sample(TAXI_LAYOUTS[taxi_type].schema.names, 17) + self.choice([[], ["Airport_fee"], ["Note.x"]])
+            columns = self.sample(TAXI_LAYOUTS[taxi_type].schema.names, 17)
+            columns += self.choice([[], ["Airport_fee"], ["Note.x"]])
             header = ",".join(HEADER_SPELLINGS.get(name, name) for name in columns)
             files.append(
                 {
@@ -184,7 +186,8 @@ class _Draw(random.Random):
                 }
             )
             texts = [self.line(taxi_type, columns) for _ in range(self.choice([0, 3, 25, 25, 25]))]
-            texts += self.choice([[], [None, "", "   "], [header, *texts[:2]], ["1,2", "<html>busy</html>", f"{header},"]])
+            blank, damaged = [None, "", "   "], ["1,2", "<html>busy</html>", f"{header},"]
+            texts += self.choice([[], blank, [header, *texts[:2]], damaged])
             lines += [{"file_id": file_id, "line_text": text} for text in texts]
         lines.append({"file_id": 999, "line_text": "of,no,listed,file"})
         return files, [{**line, "line_id": line_id} for line_id, line in enumerate(lines)]

@@ -50,7 +50,9 @@ def test_from_files_to_the_reporting_view(tripmart, source, tmp_path, capsys):
     zones = write_csv(tmp_path / "zones.csv", "LocationID,Borough,Zone,service_zone", "1,North,Quay,", "2,North,Hill,")
     payments = write_csv(tmp_path / "payments.csv", "payment_type_id,payment_type_name", "1,card")
     assert tripmart("--strict", "load-lookups", zones, payments) == 0
-    tripmart("backfill-files", "--source", source, "--landing", os.path.relpath(tmp_path / "landing"), *DATES)
+    backfill = ("backfill-files", "--source", source, "--landing", os.path.relpath(tmp_path / "landing"), *DATES)
+    tripmart(*backfill)
+    tripmart(*backfill, "--reload")
     assert tripmart("--strict", "build-star") == 0
     tripmart("sql", "SELECT sum(revenue_monthly_total_amount) FROM monthly_revenue_per_location")
     assert "7.500000000" in capsys.readouterr().out
@@ -87,7 +89,7 @@ def test_source_tables_are_copied_to_the_raw_tables(tripmart, warehouse, awkward
         ("daily-report", "daily_trips_report"),
         ("zone-revenue", "live_zone_revenue"),
         ("demand-windows", "demand_windows"),
-        ("base-sessions", "base_bursts"),
+        ("base-sessions", "base_sessions"),
         ("quality", "fetch_checks"),
     ],
 )

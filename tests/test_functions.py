@@ -39,7 +39,8 @@ def test_numbers_are_finite_and_decimal(spark):
 
 
 def test_whole_numbers_keep_all_64_bits(spark):
-    readable = {"7": 7, " 7.00 ": 7, "-0": 0, ".0": 0, "1.5e1": 15, f"{2**63 - 1}.0": 2**63 - 1, f"{-(2**63)}": -(2**63)}
+    readable = {"7": 7, " 7.00 ": 7, "-0": 0, ".0": 0, "1.5e1": 15}
+    readable |= {f"{2**63 - 1}.0": 2**63 - 1, f"{-(2**63)}": -(2**63)}
     unreadable = [None, "12.5", "1e-1", f"{2**63}", "1e19", "n/a"]
     assert_maps(spark, "string", read_as("x", BIGINT), readable | dict.fromkeys(unreadable))
 
@@ -98,7 +99,8 @@ def test_durations_ignore_daylight_saving_and_are_cut_toward_zero(spark):
 def test_months_and_slots_hold_before_1970(spark):
     last, first = datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(1970, 1, 1)
     assert_maps(spark, "timestamp_ntz", month_start(F.col("x")), {last: date(1969, 12, 1), None: None})
-    [(earlier,), (later,)] = rows_of(frame(spark, [(last,), (first,)], "x timestamp_ntz").select(time_slot(F.col("x"), 60)))
+    times = frame(spark, [(last,), (first,)], "x timestamp_ntz")
+    [(earlier,), (later,)] = rows_of(times.select(time_slot(F.col("x"), 60)))
     assert later == earlier + 1
 
 

@@ -57,7 +57,10 @@ def test_corrections_link_versions_that_share_nothing(spark):
     start, versions = datetime(2022, 1, 1), []
     for step in range(30):
         pickup, dropoff, total = ((step + lead) // 3 for lead in (2, 1, 0))
-        times = {"pickup_datetime": start + timedelta(minutes=pickup), "dropoff_datetime": start + timedelta(hours=dropoff)}
+        times = {
+            "pickup_datetime": start + timedelta(minutes=pickup),
+            "dropoff_datetime": start + timedelta(hours=dropoff),
+        }
         versions.append({**times, "total_amount": float(total), "pu_location_id": 1, "do_location_id": 2})
     elsewhere = versions[0] | {"do_location_id": 3}
     linked = link_trip_versions(records(spark, [*versions, versions[7], elsewhere], CLEAN_TRIPS))
@@ -119,4 +122,5 @@ def test_most_trips_of_every_service_area_stay_in_it(spark, request, data, least
     for zone in zones:
         area = zone.community_id
         assert area == min(member for member in area_of if area_of[member] == area)
-        assert (zone.community_trips, zone.internal_share) == (sent[area], kept[area] / sent[area] if sent[area] else None)
+        assert zone.community_trips == sent[area]
+        assert zone.internal_share == (kept[area] / sent[area] if sent[area] else None)

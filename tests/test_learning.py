@@ -101,7 +101,8 @@ def test_the_forecast_covers_every_borough_and_day(spark, data_dir):
     assert len(forecast) == len({row[:2] for row in forecast}) == 28 * boroughs
     assert all(0 <= row[-1] < math.inf for row in forecast)
     actual = """
-        SELECT borough, pickup_datetime::DATE AS day, count(*) FROM defined JOIN taxi_zone_lookup ON locationid = pu_location_id
+        SELECT borough, pickup_datetime::DATE AS day, count(*)
+        FROM defined JOIN taxi_zone_lookup ON locationid = pu_location_id
         WHERE borough IS NOT NULL AND day BETWEEN '2020-12-04' AND '2020-12-31' GROUP BY ALL
     """
     assert_rows([row[:3] for row in forecast if row[2]], defined_rows(data_dir, "unrounded_fact", actual))
@@ -126,7 +127,8 @@ def test_the_forecast_beats_the_long_run_mean_without_seeing_the_future(spark, m
 
 
 def test_zones_lie_nearest_to_their_own_cluster(spark, medium_data):
-    zones, trips, clusters, distances = map(np.array, zip(*sorted(rows_of(queries.cluster_zone_rhythms(spark, medium_data)))))
+    found = sorted(rows_of(queries.cluster_zone_rhythms(spark, medium_data)))
+    zones, trips, clusters, distances = map(np.array, zip(*found, strict=True))
     counts = np.zeros((zones.max() + 1_000, 24))
     for zone, hour in trips_where(medium_data, "pu_location_id, hour(pickup_datetime)", "pickup_datetime IS NOT NULL"):
         counts[zone, hour] += 1
@@ -160,7 +162,7 @@ def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
 
 def test_planted_faults_are_flagged_and_few_other_trips(spark, medium_data):
     fact, locations = read_star(spark, medium_data)
-    ordinary = fact.where("rate_code_id = 1 AND trip_distance BETWEEN 1 AND 5 AND fare_amount > 0 AND trip_duration > 60")
+    ordinary = fact.where(f"rate_code_id = 1 AND trip_distance BETWEEN 1 AND 5 AND {PRICED} AND {TIMED}")
     # Made-up faults within the limits of any fixed check, told apart by a made-up vendor id.
     faults = {"overcharged": "fare_amount * 2", "too_slow": "trip_duration * 8"}
     planted = fact

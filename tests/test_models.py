@@ -67,4 +67,5 @@ def test_payment_types_go_by_code_or_by_name(spark):
     trips = records(spark, [{"payment_type": code} for code in (1, 10, 2, 2, 6, None)], CLEAN_TRIPS)
     names = frame(spark, [(1, "card"), (2, "cash"), (6, "unknown")], PAYMENT_LOOKUP)
     assert rows_of(top_payment_types(daily_trips_report(trips), 3)) == [("2", 2, 1), ("1", 1, 2), ("10", 1, 3)]
-    assert_rows(top_payment_types(daily_trips_report(trips, names)), [("unknown", 3, 1), ("cash", 2, 2), ("card", 1, 3)])
+    by_name = top_payment_types(daily_trips_report(trips, names))
+    assert_rows(by_name, [("unknown", 3, 1), ("cash", 2, 2), ("card", 1, 3)])

@@ -45,7 +45,8 @@ def test_null_keys_match_in_a_null_safe_join(spark):
 
 
 def test_normalizing_refuses_to_merge_columns(spark):
-    assert normalize_columns(frame(spark, [], "VendorID int, DOLocationID int")).columns == ["vendor_id", "do_location_id"]
+    renamed = normalize_columns(frame(spark, [], "VendorID int, DOLocationID int"))
+    assert renamed.columns == ["vendor_id", "do_location_id"]
     with pytest.raises(ColumnCollisionError, match="vendor_id"):
         normalize_columns(frame(spark, [], "VendorID int, vendor_id int"))
 
@@ -113,7 +114,8 @@ def test_a_sample_has_the_exact_size_in_any_row_order(spark):
     population = [(name, number) for name, size in sizes.items() for number in range(size)]
     rows, reordered = (frame(spark, order, "name string, id int") for order in (population, population[::-1]))
     sample = rows_of(stratified_sample(rows, ["name"], 100))
-    assert Counter((name, size) for name, _, size in sample) == {item: math.ceil(item[1] / 100) for item in sizes.items()}
+    drawn = Counter((name, size) for name, _, size in sample)
+    assert drawn == {(name, size): math.ceil(size / 100) for name, size in sizes.items()}
     assert len(set(sample)) == len(sample)
     assert_rows(stratified_sample(reordered.repartition(3), ["name"], 100), sample)
     assert set(rows_of(stratified_sample(rows, ["name"], 100, seed=1))) != set(sample)

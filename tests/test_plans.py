@@ -71,7 +71,8 @@ def test_a_faulty_payment_lookup_is_loaded_and_reported(warehouse, tmp_path):
 
 def test_a_year_includes_its_last_day_and_a_repeat_doubles_it(spark, warehouse):
     last = datetime(2019, 12, 31, 23, 59, 59, 999_999)
-    source = records(spark, [{"tpep_pickup_datetime": time} for time in (last, datetime(2020, 1, 1), None)], YELLOW_TRIPS)
+    trips = [{"tpep_pickup_datetime": time} for time in (last, datetime(2020, 1, 1), None)]
+    source = records(spark, trips, YELLOW_TRIPS)
     load_years(warehouse, {"yellow": source}, [2019, 2019])
     assert_rows(raw_table(warehouse, "yellow").read().select("tpep_pickup_datetime"), [(last,)] * 2)
 
@@ -90,7 +91,10 @@ def test_files_become_monthly_revenue(spark, warehouse, tmp_path):
     built = build_from_files(warehouse, listing, str(tmp_path / "landing"), "2019-01-01", "2019-03-01", zones)
     assert_rows(
         built.report(),
-        [(date(2019, 1, 1), "yellow", 1, "Quay", Decimal(20), 2), (date(2019, 2, 1), "yellow", 1, "Quay", Decimal("10.5"), 2)],
+        [
+            (date(2019, 1, 1), "yellow", 1, "Quay", Decimal(20), 2),
+            (date(2019, 2, 1), "yellow", 1, "Quay", Decimal("10.5"), 2),
+        ],
     )
     assert_rows(
         warehouse.table("yellow_taxi_rejected").read(),
@@ -101,7 +105,8 @@ def test_files_become_monthly_revenue(spark, warehouse, tmp_path):
 def test_a_stopped_backfill_resumes_without_loss_or_doubles(spark, warehouse, monkeypatch):
     trips = [{"tpep_pickup_datetime": datetime(2019, month, 9)} for month in (1, 1, 2, 3, 5)]
     source = records(spark, trips, YELLOW_TRIPS)
-    backfill, table = ResumableBackfill(warehouse, {"yellow": source}, months_per_step=2), raw_table(warehouse, "yellow")
+    backfill = ResumableBackfill(warehouse, {"yellow": source}, months_per_step=2)
+    table = raw_table(warehouse, "yellow")
     stop_at_call(monkeypatch, Ledger, "record", 2)
     with pytest.raises(Stop):
         backfill.run("2019-01-01", "2019-05-31")
@@ -141,7 +146,8 @@ def test_a_redelivered_late_batch_counts_once(spark, warehouse, awkward_data):
 
 def test_ingestion_unites_formats_and_reports_gaps(spark, warehouse, tmp_path):
     write_csv(tmp_path / "yellow_tripdata_2022-01.csv.gz", "VendorID,tpep_pickup_datetime", "n/a, soon ", "2.0,")
-    typed = {"VendorID": [1], "tpep_pickup_datetime": [datetime(2022, 3, 13, 2, 30)], "Airport_fee": [1.25], "NewFee": [3]}
+    pickup = datetime(2022, 3, 13, 2, 30)
+    typed = {"VendorID": [1], "tpep_pickup_datetime": [pickup], "Airport_fee": [1.25], "NewFee": [3]}
     pq.write_table(pa.table(typed), tmp_path / "yellow_tripdata_2022-03.parquet")
     write_csv(tmp_path / "green_tripdata_2022-02.csv", GREEN_HEADER, trip_line("2022-02-01 10:00:00"))
 
@@ -152,7 +158,11 @@ def test_ingestion_unites_formats_and_reports_gaps(spark, warehouse, tmp_path):
     january, march = (file.path for file in ingestion.files)
     assert_rows(
         raw.read().select("vendor_id", "tpep_pickup_datetime", "airport_fee", "new_fee", "_source_url"),
-        [(None, " soon ", None, None, january), (2.0, None, None, None, january), (1.0, "2022-03-13 02:30:00", 1.25, "3", march)],
+        [
+            (None, " soon ", None, None, january),
+            (2.0, None, None, None, january),
+            (1.0, "2022-03-13 02:30:00", 1.25, "3", march),
+        ],
     )
     assert raw.read().select("extracted_at", "taxi_type").distinct().count() == 1
 
@@ -162,7 +172,8 @@ def test_ingestion_unites_formats_and_reports_gaps(spark, warehouse, tmp_path):
 
 
 def test_a_second_run_doubles_the_raw_table_but_not_the_report(spark, warehouse, tmp_path):
-    lines = [trip_line("2022-01-05 10:00:00"), trip_line("2022-01-05 11:00:00", -10.0), trip_line("2022-01-20 00:00:00")]
+    totals = {"2022-01-05 10:00:00": 10.0, "2022-01-05 11:00:00": -10.0, "2022-01-20 00:00:00": 10.0}
+    lines = [trip_line(pickup, total) for pickup, total in totals.items()]
     write_csv(tmp_path / "yellow_tripdata_2022-01.csv", YELLOW_HEADER, *lines)
     elt, listing = Elt(warehouse), list_monthly_files(spark, str(tmp_path))
     for full_refresh, raw_rows in ((False, 3), (False, 6), (True, 3)):
@@ -184,11 +195,14 @@ def test_a_refresh_drops_the_groups_that_corrections_have_emptied(spark, warehou
     elt.rebuild(records(spark, extraction(2, 1.0), INGESTED_TRIPS), Period.of_year(2022))
     raw = records(spark, extraction(2, 1.0) + extraction(3, 2.0), INGESTED_TRIPS)
     elt.refresh(raw, Period.of("2022-01-10 11:00", "2022-01-11 11:00"))
-    assert_rows(elt.report.read().select("trip_date", "payment_type_name"), [(date(2022, 1, 10), "1"), (date(2022, 1, 11), "2")])
+    groups = elt.report.read().select("trip_date", "payment_type_name")
+    assert_rows(groups, [(date(2022, 1, 10), "1"), (date(2022, 1, 11), "2")])
 
 
-@pytest.mark.parametrize(("grain", "start", "end"), [("month", "2022-01-01", "2022-04-01"), ("day", "2022-01-31", "2022-02-03")])
-def test_catching_up_completes_the_window_that_a_stop_broke(spark, warehouse, awkward_data, monkeypatch, grain, start, end):
+@pytest.mark.parametrize(
+    ("grain", "start", "end"), [("month", "2022-01-01", "2022-04-01"), ("day", "2022-01-31", "2022-02-03")]
+)
+def test_catching_up_completes_a_broken_window(spark, warehouse, awkward_data, monkeypatch, grain, start, end):
     raw, elt = SourceTables(spark, awkward_data).ingested, Elt(warehouse, grain)
     stop_at_call(monkeypatch, Elt, "refresh_report", 2)
     with pytest.raises(Stop):

@@ -41,7 +41,8 @@ DIRTY = [(1, -1.0, "a"), (1, 0.0, "A"), (None, -1e-9, None), (None, NAN, None),
 )
 def test_each_check_passes_clean_and_empty_tables_and_counts_violations(spark, check, violations):
     for rows, expected in ((CLEAN, 0), ([], 0), (DIRTY, violations)):
-        assert rows_of(run_checks(frame(spark, rows, SCHEMA), [check])) == [(check.name, len(rows), expected, not expected)]
+        result = run_checks(frame(spark, rows, SCHEMA), [check])
+        assert rows_of(result) == [(check.name, len(rows), expected, expected == 0)]
 
 
 @pytest.mark.parametrize(
@@ -82,6 +83,7 @@ def test_one_failing_row_holds_back_its_whole_day(spark, warehouse):
 def test_a_fare_on_the_fence_is_no_outlier(spark):
     # The quartiles are 10.1 and 10.3, so the fences are 9.8 and 10.6.
     fares = [9.799999999, 9.8, 10.1, 10.1, 10.2, 10.2, 10.3, 10.3, 10.6, 10.600000001]
-    schema = "service_type string, pickup_datetime timestamp_ntz, pu_location_id int, do_location_id int, fare_amount double"
+    route = "pu_location_id int, do_location_id int"
+    schema = f"service_type string, pickup_datetime timestamp_ntz, {route}, fare_amount double"
     outliers = route_fare_outliers(frame(spark, [("green", None, 1, 2, fare) for fare in fares], schema))
     assert sorted(str(row.fare_amount) for row in outliers.collect()) == ["10.600000001", "9.799999999"]

@@ -1,6 +1,5 @@
 """Properties of the plans that decide whether a job still works on a large cluster."""
 
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +12,7 @@ from tripmart.models.cleaning import stage_trips
 from tripmart.periods import Period
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sources.tables import SourceTables
+from tripmart.tuning import overridden
 
 QUERIES = named_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__ != "tripmart.plans.queries"]
@@ -27,15 +27,6 @@ def plan_of(capsys):
     return explain
 
 
-@contextmanager
-def setting(spark, name, value):
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_plan_runs_python_or_joins_without_keys(spark, small_data, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_data))
@@ -63,15 +54,17 @@ def test_a_hot_day_is_written_by_several_tasks(spark, warehouse):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS id", "date_add(DATE '2022-01-01', IF(id % 100 = 0, 1, 0)) AS time"
     )
-    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k"):
+    with overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k"):
         table = warehouse.table("skewed", Partitioning("day", "time", "day")).replace(rows)
     days = [file.split("/")[-2] for file in table.read().inputFiles()]
     assert days.count("day=2022-01-01") > 2 and days.count("day=2022-01-02") == 1
 
 
-@pytest.mark.parametrize("name", ["monthly_zone_revenue", "quarantine_bad_lines", "diff_extractions", "delete_insert_trips"])
+@pytest.mark.parametrize(
+    "name", ["monthly_zone_revenue", "quarantine_bad_lines", "diff_extractions", "delete_insert_trips"]
+)
 def test_results_do_not_depend_on_broadcasting(spark, awkward_data, name):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_definition(name))
 
 

@@ -45,9 +45,8 @@ def test_creating_keeps_an_existing_table(table):
 
 
 def test_appending_matches_by_name_and_adds_columns(spark, table):
-    assert table.append(frame(spark, [(True, "new", at(1))], "`Odd.name` boolean, note string, time timestamp_ntz")) == [
-        "Odd.name"
-    ]
+    batch = frame(spark, [(True, "new", at(1))], "`Odd.name` boolean, note string, time timestamp_ntz")
+    assert table.append(batch) == ["Odd.name"]
     assert_rows(table.read(), [*((*row, None) for row in STORED), (at(1), None, "new", True)])
 
 
@@ -78,7 +77,7 @@ def test_a_table_that_would_lose_its_other_partitions_is_refused(spark, warehous
 
 
 def test_a_failed_update_changes_nothing(spark, table):
-    failing = frame(spark, STORED, SCHEMA).repartition(2).withColumn("note", F.raise_error(F.lit("lost")).cast("string"))
+    failing = frame(spark, STORED, SCHEMA).repartition(2).withColumn("note", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
         replace_window(table, failing, Period(at(1), at(4)))
     assert_rows(table.read(), STORED)

@@ -35,9 +35,8 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path, name):
     lines = ["1,2022-03-13 02:30:00.000001,1, N", '2,2022-01-01T10:00:00,1.5,"a,""b"""', ",,,"]
     rows = scan_auto(spark, str(write_csv(tmp_path / name, "id,time,fare,flag", *lines)))
     assert rows.dtypes == [("id", "bigint"), ("time", "timestamp_ntz"), ("fare", "double"), ("flag", "string")]
-    assert_rows(
-        rows, [(1, datetime(2022, 3, 13, 2, 30, 0, 1), 1.0, " N"), (2, datetime(2022, 1, 1, 10), 1.5, 'a,"b"'), (None,) * 4]
-    )
+    first, second = datetime(2022, 3, 13, 2, 30, 0, 1), datetime(2022, 1, 1, 10)
+    assert_rows(rows, [(1, first, 1.0, " N"), (2, second, 1.5, 'a,"b"'), (None,) * 4])
 
 
 @pytest.mark.parametrize("lines", [("name,id", "1,2"), ("id,name", "1.5,a"), ("id,name", "1")])

@@ -1,6 +1,7 @@
 """Every stream is stopped after each batch and made to repeat it, as a crash before its commit would."""
 
 from collections import Counter
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -20,12 +21,13 @@ from tripmart.streaming.runner import StreamRun, read_stream
 from tripmart.streaming.sessions import BaseSessions
 
 
+@dataclass(frozen=True)
 class CrashingRun(StreamRun):
     """Fails once after writing each batch, before Spark can note that the batch is done."""
 
+    written: Counter = field(default_factory=Counter)
+
     def until_done(self, start):
-        written = Counter()
-        object.__setattr__(self, "written", written)
         while True:
             try:
                 start(self).awaitTermination()
@@ -33,7 +35,7 @@ class CrashingRun(StreamRun):
                 if "made-up crash" not in str(error):
                     raise
             else:
-                assert len(written) > 1 and set(written.values()) == {2}
+                assert len(self.written) > 1 and set(self.written.values()) == {2}
                 return
 
     def start(self, rows, write, mode="append"):
@@ -72,7 +74,10 @@ def test_each_line_is_loaded_or_quarantined_exactly_once(warehouse, source, stre
     loader = loads.LineLoader(warehouse)
     run.until_done(partial(loader.start, stream_of(source.landed_lines), source.landed_files))
     assert_matches_sql(loader.quarantine.read().drop("batch_id"), source.folder, sql_definition("quarantine_bad_lines"))
-    good = "SELECT line_id, source_url, defined.taxi_type, wholes['vendorid'] FROM defined JOIN landed_files USING (file_id)"
+    good = """
+        SELECT line_id, source_url, defined.taxi_type, wholes['vendorid']
+        FROM defined JOIN landed_files USING (file_id)
+    """
     loaded = loader.trips.read().select("line_id", "source_url", "taxi_type", "vendorid")
     assert_rows(loaded, defined_rows(source.folder, "accepted_lines", good))
     assert sum(file.loaded_rows for file in loader.progress().collect()) == loaded.count()
@@ -112,7 +117,8 @@ def test_streamed_revenue_equals_the_batch_result(warehouse, source, stream_of,
 def test_violations_are_counted_per_fetch(spark, warehouse, stream_of, run):
     good = {"lpep_pickup_datetime": "2022-01-05 10:00:00", "_source_url": "a", "payment_type": float("nan")}
     bad = {"_source_url": "b", "total_amount": -1.0, "payment_type": 1.5}
-    raw, table = records(spark, [good, good, bad, bad | {"payment_type": 5.0}], INGESTED_TRIPS), warehouse.table("checks")
+    raw = records(spark, [good, good, bad, bad | {"payment_type": 5.0}], INGESTED_TRIPS)
+    table = warehouse.table("checks")
     run.until_done(partial(totals.start_quality_monitor, table, stream_of(raw)))
     assert_rows(table.read(), [("a", None, 2, 0, 0, 0, True), ("b", None, 2, 2, 2, 1, False)])
 
@@ -131,6 +137,7 @@ def test_each_pickup_counts_in_two_windows(warehouse, source, stream_of, run):
                 pickups[window] += 1
                 passengers[window] += riders or 0
     assert_rows(table.read(), [(*window, count, passengers[window]) for window, count in pickups.items()])
+    assert len(table.read().inputFiles()) == len({(start.year, start.month) for start, *_ in pickups})
 
 
 def test_a_trip_of_another_batch_joins_two_sessions(spark, warehouse, stream_of, run):

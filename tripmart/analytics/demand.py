@@ -43,7 +43,8 @@ def hourly_demand_profile(fact: DataFrame) -> DataFrame:
         filter_not_null(fact, "pickup_datetime")
         .groupBy("pu_location_id", iso_weekday(pickup).alias("iso_weekday"), F.hour(pickup).alias("pickup_hour"))
         .agg(F.count("*").alias("trip_count"))
-        .withColumns({"zone_share": trips / F.sum(trips).over(zone), "is_peak": F.row_number().over(busiest_first) == 1})
+        .withColumn("zone_share", trips / F.sum(trips).over(zone))
+        .withColumn("is_peak", F.row_number().over(busiest_first) == 1)
     )
 
 
@@ -92,8 +93,9 @@ def _changes_under_way(trips: DataFrame) -> DataFrame:
 def service_share_by_zone(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Yellow, green and for-hire pickups per known zone and month, with the for-hire share."""
     counts = {f"{service}_trips": F.count_if(F.col("service_type") == service) for service in (*TAXI_TYPES, "fhv")}
+    pickup = {name: F.col(name) for name in ("pickup_datetime", "pu_location_id")}
     return (
-        trips.select("service_type", evaluated_once({name: F.col(name) for name in ("pickup_datetime", "pu_location_id")}))
+        trips.select("service_type", evaluated_once(pickup))
         .transform(filter_not_null, "pickup_datetime")
         .groupBy(month_start(F.col("pickup_datetime")).alias("pickup_month"), "pu_location_id")
         .agg(

@@ -83,7 +83,8 @@ def load_years(warehouse: Warehouse, options: Namespace) -> None:
 def backfill_files(warehouse: Warehouse, options: Namespace) -> None:
     """Unpack gzipped monthly files and append them to the raw tables."""
     listing = list_monthly_files(warehouse.spark, *options.source)
-    backfill.backfill_files(warehouse, listing, options.landing, options.start, options.end, options.taxi_types)
+    months = (options.start, options.end)
+    backfill.backfill_files(warehouse, listing, options.landing, *months, options.taxi_types, options.reload)
 
 
 def backfill_tables(warehouse: Warehouse, options: Namespace) -> None:
@@ -251,7 +252,9 @@ def build_parser() -> ArgumentParser:
     database.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     add(load_lookups, _shared(("zones", {}), ("payments", {})))
     add(load_years, data).add_argument("years", nargs="+", type=int)
-    add(backfill_files, _monthly_files(TAXI_TYPES), dates).add_argument("--landing", required=True)
+    unpacking = add(backfill_files, _monthly_files(TAXI_TYPES), dates)
+    unpacking.add_argument("--landing", required=True, help="a shared folder for the unpacked files")
+    unpacking.add_argument("--reload", action="store_true", help="replace the months' stored trips")
     add(backfill_tables, data, dates)
     add(build_star).add_argument("--data", help="the folder of source tables")
     add(ingest_files, _monthly_files(DEFAULT_TAXI_TYPES), dates)
@@ -276,7 +279,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
-    # A warehouse's tables must outlive the command, but a query's scratch tables should not.
+    # Tables that outlive the command need a metastore. Two commands leave no such tables.
     catalog = "in-memory" if options.command in (query, load_database) else "hive"
     spark = build_session(options.master, {"spark.sql.catalogImplementation": catalog, **dict(options.conf)})
     try:

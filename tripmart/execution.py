@@ -11,7 +11,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,12 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmart.filesystem import FileSystem, WorkFolder
+from tripmart.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-_scratch_folders: dict[tuple[str, str], WorkFolder] = {}
+
+class _Scratch(NamedTuple):
+    folder: str
+    cleanup: ExitStack
+
+
+_scratch: dict[tuple[str, str], _Scratch] = {}
 _scratch_lock = threading.Lock()
 
 
@@ -41,18 +48,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this process's own part of the shared folder."""
-    place = (spark.sparkContext.applicationId, shared_folder(spark))
-    with _scratch_lock:
-        if place not in _scratch_folders:
-            _scratch_folders[place] = FileSystem(spark).work_folder(shared_folder(spark))
-        return f"{_scratch_folders[place].path}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_of(spark).folder}/{label}-{uuid.uuid4().hex}"
+
+
+def on_release(spark: SparkSession, undo: Callable[[], object]) -> None:
+    """Have ``release_scratch`` also undo something that points into the scratch files."""
+    _scratch_of(spark).cleanup.callback(undo)
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the session's scratch files. Results that still read from them become unusable."""
+    """Remove the session's scratch files and warehouses. Results that still read from them become unusable."""
+    with _scratch_lock:
+        for place in [place for place in _scratch if place[0] == spark.sparkContext.applicationId]:
+            _scratch.pop(place).cleanup.close()
+
+
+def _scratch_of(spark: SparkSession) -> _Scratch:
     with _scratch_lock:
-        for place in [place for place in _scratch_folders if place[0] == spark.sparkContext.applicationId]:
-            _scratch_folders.pop(place).remove()
+        place = (spark.sparkContext.applicationId, shared_folder(spark))
+        if place not in _scratch:
+            cleanup = ExitStack()
+            folder = cleanup.enter_context(FileSystem(spark).work_folder(shared_folder(spark)))
+            _scratch[place] = _Scratch(folder, cleanup)
+        return _scratch[place]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -37,9 +37,19 @@ def trip_duration(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datet
     return F.expr(trip_duration_sql(pickup, dropoff))
 
 
-def has_plausible_duration(duration: str = "trip_duration") -> Column:
+def has_plausible_duration() -> Column:
     """Whether a trip took from one minute to three hours, rather than having a meter left on or off."""
-    return F.col(duration).between(60, 3 * 60 * 60)
+    return F.col("trip_duration").between(60, 3 * 60 * 60)
+
+
+def has_plausible_distance() -> Column:
+    """Whether a trip went somewhere, but no further than a hundred miles."""
+    return (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100)
+
+
+def has_plausible_fare() -> Column:
+    """Whether a fare is a charge, and no more than 500."""
+    return (F.col("fare_amount") > 0) & (F.col("fare_amount") <= 500)
 
 
 def payment_label(payment_type: Column) -> Column:

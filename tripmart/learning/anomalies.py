@@ -9,43 +9,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import concurrently
-from tripmart.functions.trips import has_plausible_duration
+from tripmart.functions.times import trip_date
+from tripmart.functions.trips import has_plausible_distance, has_plausible_duration, has_plausible_fare
 from tripmart.learning.effects import Grouping, fit_effects
 from tripmart.learning.features import band, with_trip_features
-from tripmart.learning.regression import MAX_FARE, MAX_MILES, PACE_GROUPINGS, ROUTE_GROUPINGS
+from tripmart.learning.regression import PACE_GROUPINGS, ROUTE_GROUPINGS
 from tripmart.schemas import ROUTE
 
-# The median absolute deviation of a normal distribution, in standard deviations.
-_NORMAL_MAD = 0.6745
+# The mean absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_MEAN_DEVIATION = 0.8
 # A tariff can be learned almost exactly, but a reading that is a few percent off is still no fault.
 _MIN_SPREAD = 0.05
 
 
 class Reading(NamedTuple):
-    """A meter reading, the range that it is clamped to, what explains it, and the names of its faults."""
+    """A meter reading, what explains it, and the names of its two faults."""
 
     column: str
-    least: float
-    greatest: float
     groupings: tuple[Grouping, ...]
     too_low: str
     too_high: str
 
-    def value(self) -> Column:
-        """Null stays null. Zero and negative readings become tiny, and NaN huge, so that they stand out."""
+    def size(self) -> Column:
+        """The reading as a positive number. Zero and less become tiny and NaN huge, so that they stand out."""
         reading = F.col(self.column).cast("double")
-        return F.when(reading < self.least, self.least).when(reading > self.greatest, self.greatest).otherwise(reading)
+        return F.when(reading < 0.01, 0.01).when(reading > 1e9, 1e9).otherwise(reading)
+
+    def expected(self) -> Column:
+        return F.col(f"expected_{self.column}")
+
+    def deviation(self) -> Column:
+        return F.log(self.size() / self.expected())
 
 
 _METER_GROUPINGS = (
     Grouping(("distance_band",), prior_rows=1),
-    Grouping(("tariff",), prior_rows=1),
-    Grouping(("tariff", "distance_band"), prior_rows=2),
+    Grouping(("tariff", "distance_band"), prior_rows=1),
     Grouping(("tariff", "distance_band", "duration_band"), prior_rows=3),
 )
-DISTANCE = Reading("trip_distance", 0.01, 1e6, ROUTE_GROUPINGS, "short_for_route", "long_for_route")
-DURATION = Reading("trip_duration", 1.0, 1e9, PACE_GROUPINGS, "too_fast", "too_slow")
-FARE = Reading("fare_amount", 0.01, 1e9, _METER_GROUPINGS, "undercharged", "overcharged")
+DISTANCE = Reading("trip_distance", ROUTE_GROUPINGS, "short_for_route", "long_for_route")
+DURATION = Reading("trip_duration", PACE_GROUPINGS, "too_fast", "too_slow")
+FARE = Reading("fare_amount", _METER_GROUPINGS, "undercharged", "overcharged")
 READINGS = (DISTANCE, DURATION, FARE)
 
 
@@ -57,29 +61,13 @@ def score_trip_anomalies(fact: DataFrame, locations: DataFrame, threshold: float
     score counts robust standard deviations of the logarithm. From ``threshold`` on, ``is_anomaly`` is
     true and ``reason`` names the fault. A missing reading adds nothing to the score.
     """
-    miles, fare = F.col("trip_distance"), F.col("fare_amount")
-    plausible = (miles > 0) & (miles <= MAX_MILES) & (fare > 0) & (fare <= MAX_FARE) & has_plausible_duration()
-    trips = with_trip_features(fact, locations).withColumns(
-        {
-            "tariff": F.coalesce("rate_code_id", F.lit(-1)),
-            "distance_band": band(DISTANCE.value(), 4),
-            "duration_band": band(DURATION.value(), 3),
-        }
-    )
-    fits = [partial(fit_effects, trips.where(plausible), F.log(item.value()), item.groupings) for item in READINGS]
-    for reading, model in zip(READINGS, concurrently(fact.sparkSession, fits), strict=True):
-        trips = model.predict(trips, f"log_{reading.column}")
-
-    # Duration and fare are judged by the distance, so without one nothing is expected of them.
-    expected = {item: F.when(F.lit(item is DISTANCE) | miles.isNotNull(), F.col(f"log_{item.column}")) for item in READINGS}
-    gaps = {item: F.log(item.value()) - expected[item] for item in READINGS}
-    typical_gaps = trips.where(plausible).agg(*[F.percentile_approx(F.abs(gap), 0.5, 200) for gap in gaps.values()]).first()
+    trips = _with_expectations(with_trip_features(fact, locations))
     surprises = [
         F.struct(
-            F.coalesce(F.abs(gap) / max((typical or 0.0) / _NORMAL_MAD, _MIN_SPREAD), F.lit(0.0)).alias("score"),
-            F.when(gap < 0, item.too_low).otherwise(item.too_high).alias("reason"),
+            F.coalesce(F.abs(reading.deviation()) / spread, F.lit(0.0)).alias("score"),
+            F.when(reading.size() < reading.expected(), reading.too_low).otherwise(reading.too_high).alias("reason"),
         )
-        for (item, gap), typical in zip(gaps.items(), typical_gaps, strict=True)
+        for reading, spread in zip(READINGS, _normal_spreads(trips), strict=True)
     ]
     flagged = F.col("worst.score") >= threshold
     return trips.withColumn("worst", F.greatest(*surprises)).select(
@@ -87,9 +75,42 @@ def score_trip_anomalies(fact: DataFrame, locations: DataFrame, threshold: float
         "vendor_id",
         "pickup_datetime",
         *ROUTE,
-        *[item.column for item in READINGS],
-        *[F.exp(expected[item]).alias(f"expected_{item.column}") for item in READINGS],
+        *[reading.column for reading in READINGS],
+        *[reading.expected() for reading in READINGS],
         F.col("worst.score").alias("anomaly_score"),
         flagged.alias("is_anomaly"),
         F.when(flagged, F.col("worst.reason")).alias("reason"),
     )
+
+
+def _is_plausible() -> Column:
+    return has_plausible_distance() & has_plausible_duration() & has_plausible_fare()
+
+
+def _with_expectations(trips: DataFrame) -> DataFrame:
+    trips = trips.withColumns(
+        {
+            "tariff": F.coalesce("rate_code_id", F.lit(-1)),
+            "distance_band": band(DISTANCE.size(), per_doubling=4),
+            "duration_band": band(DURATION.size(), per_doubling=3),
+        }
+    )
+    normal = trips.where(_is_plausible())
+    fits = [partial(fit_effects, normal, F.log(reading.size()), reading.groupings) for reading in READINGS]
+    for reading, model in zip(READINGS, concurrently(trips.sparkSession, fits), strict=True):
+        # Duration and fare are judged by the distance, so without one nothing is expected of them.
+        judged = F.lit(reading is DISTANCE) | F.isnotnull(DISTANCE.column)
+        name = f"expected_{reading.column}"
+        trips = model.predict(trips, name).withColumn(name, F.when(judged, F.exp(name)))
+    return trips
+
+
+def _normal_spreads(trips: DataFrame) -> list[float]:
+    """Each reading's usual deviation: the median over all days, so that no day or repeated trip decides it."""
+    daily = (
+        trips.where(_is_plausible())
+        .groupBy(trip_date(F.col("pickup_datetime")))
+        .agg(*[F.avg(F.abs(reading.deviation())).alias(reading.column) for reading in READINGS])
+    )
+    usual = daily.agg(*[F.median(reading.column) for reading in READINGS]).first()
+    return [max((deviation or 0.0) / _NORMAL_MEAN_DEVIATION, _MIN_SPREAD) for deviation in usual]

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
 
+# A combination of categories is averaged over all its rows but weighs like this many at most. One trip
+# that was sent a million times then cannot speak for its whole hour or area.
+MAX_CELL_WEIGHT = 100
+
 
 class Grouping(NamedTuple):
     """Columns whose values each get an effect. With ``prior_rows`` rows, half of the effect is believed."""
@@ -51,7 +55,8 @@ def fit_effects(
     Newton step on the log loss, as in gradient boosting.
     """
     columns = dict.fromkeys(name for grouping in groupings for name in grouping.columns)
-    cells = materialize(rows.groupBy(*columns).agg(F.count("*").alias("size"), F.sum(target).alias("total")))
+    weight = F.least(F.count("*"), F.lit(MAX_CELL_WEIGHT))
+    cells = materialize(rows.groupBy(*columns).agg(weight.alias("size"), (F.avg(target) * weight).alias("total")))
     total, size = (value or 0 for value in cells.selectExpr("sum(total)", "sum(size)").first())
     model = EffectsModel(math.log((total + 1) / (size - total + 1)) if logistic else total / max(size, 1))
 

@@ -17,6 +17,8 @@ LEVEL_HALF_LIFE_WEEKS = 3
 WEEKDAY_HALF_LIFE_WEEKS = 52
 # Every weekday starts with this many trips, which evens out the week of a borough that has few.
 WEEKDAY_PRIOR_TRIPS = 10
+# A day is learned from as if it had at most this many times the trips of the borough's median day.
+SPIKE_FACTOR = 4
 
 
 def forecast_borough_demand(fact: DataFrame, locations: DataFrame, history: Period, days: int = 28) -> DataFrame:
@@ -40,22 +42,24 @@ def forecast_borough_demand(fact: DataFrame, locations: DataFrame, history: Peri
     )
 
     age = F.floor((F.date_diff(F.lit(past.end.date()), "day") - 1) / 7)
+    in_borough = Window.partitionBy("borough")
     level_weights = sum(0.5 ** (week / LEVEL_HALF_LIFE_WEEKS) for week in range(weeks))
     learned = (
         filter_window(daily, "day", past)
+        .withColumn("count", F.least("count", SPIKE_FACTOR * F.median("count").over(in_borough)))
         .groupBy("borough", F.weekday("day").alias("weekday"))
         .agg(
             F.sum(F.col("count") * F.pow(0.5, age / LEVEL_HALF_LIFE_WEEKS) / level_weights).alias("recent"),
             F.sum(F.col("count") * F.pow(0.5, age / WEEKDAY_HALF_LIFE_WEEKS)).alias("usual"),
         )
     )
-    week, usual = Window.partitionBy("borough"), F.col("usual") + WEEKDAY_PRIOR_TRIPS
+    usual = F.col("usual") + WEEKDAY_PRIOR_TRIPS
     return (
         boroughs.select("borough", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
         .distinct()
         .join(learned, ["borough", "weekday"], "left")
         .fillna(0.0)
-        .withColumn("forecast_trips", F.sum("recent").over(week) * usual / F.sum(usual).over(week))
+        .withColumn("forecast_trips", F.sum("recent").over(in_borough) * usual / F.sum(usual).over(in_borough))
         .withColumn("day", F.explode(calendar_days(future)))
         .where("weekday(day) = weekday")
         .join(daily, ["borough", "day"], "left")

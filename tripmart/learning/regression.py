@@ -9,20 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.trips import has_plausible_duration
+from tripmart.functions.trips import has_plausible_distance, has_plausible_duration, has_plausible_fare
 from tripmart.learning.effects import Grouping, fit_effects
 from tripmart.learning.features import band, split_at, with_trip_features
 from tripmart.periods import Moment
 from tripmart.schemas import ROUTE
 
-MAX_MILES = 100
-MAX_FARE = 500
-
 PACE_GROUPINGS = (
     Grouping(("distance_band",), prior_rows=1),
     Grouping(("traffic_hour",), prior_rows=3),
     Grouping(("pickup_area", "dropoff_area"), prior_rows=5),
-    Grouping(("distance_band", "pickup_area"), prior_rows=10),
 )
 ROUTE_GROUPINGS = (
     Grouping(("pickup_area", "dropoff_area", "same_zone"), prior_rows=1),
@@ -35,11 +31,10 @@ FARE_GROUPINGS = (*ROUTE_GROUPINGS, Grouping(("traffic_hour",), prior_rows=20))
 
 def predict_trip_duration(fact: DataFrame, locations: DataFrame, cutoff: Moment) -> DataFrame:
     """Learn the seconds per mile from plausible trips before the cutoff, and predict the later ones."""
-    miles = F.col("trip_distance")
-    plausible = fact.where((miles > 0) & (miles <= MAX_MILES) & has_plausible_duration())
     # Below a tenth of a mile, a trip's time says more about waiting than about driving.
-    driven = F.greatest(miles, F.lit(0.1))
-    known, later = split_at(with_trip_features(plausible, locations).withColumn("distance_band", band(driven, 4)), cutoff)
+    driven = F.greatest("trip_distance", F.lit(0.1))
+    trips = with_trip_features(fact.where(has_plausible_distance() & has_plausible_duration()), locations)
+    known, later = split_at(trips.withColumn("distance_band", band(driven, per_doubling=4)), cutoff)
     model = fit_effects(known, F.log(F.col("trip_duration") / driven), PACE_GROUPINGS)
     return model.predict(later, "log_pace").select(
         "service_type",
@@ -54,7 +49,7 @@ def predict_trip_duration(fact: DataFrame, locations: DataFrame, cutoff: Moment)
 def quote_trip_fare(fact: DataFrame, locations: DataFrame, cutoff: Moment) -> DataFrame:
     """Learn fares from the zones and hours of trips before the cutoff, and quote the later ones."""
     fare = F.col("fare_amount").cast("double")
-    known, later = split_at(with_trip_features(fact.where((fare > 0) & (fare <= MAX_FARE)), locations), cutoff)
+    known, later = split_at(with_trip_features(fact.where(has_plausible_fare()), locations), cutoff)
     quoted = fit_effects(known, F.log(fare), FARE_GROUPINGS).predict(later, "log_fare")
     return quoted.select(
         "service_type", "pickup_datetime", *ROUTE, fare.alias("fare_amount"), F.exp("log_fare").alias("quoted_fare")

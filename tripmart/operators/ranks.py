@@ -32,10 +32,12 @@ def with_positions(
             F.sum(copies).over(group).alias("_group_rows"),
         )
     )
-    so_far = Window.partitionBy(*cell).orderBy(F.isnull("_group_rows"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    opening_first = Window.partitionBy(*cell).orderBy(F.isnull("_group_rows"), *order)
+    so_far = opening_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positions = {"rows_before": F.sum(copies).over(so_far) - copies, "group_rows": F.max("_group_rows").over(so_far)}
     return (
         counted.unionByName(openings, allowMissingColumns=True)
-        .withColumns({"rows_before": F.sum(copies).over(so_far) - copies, "group_rows": F.max("_group_rows").over(so_far)})
+        .withColumns(positions)
         .where("_group_rows IS NULL")
         .drop("_group_rows")
     )

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from tripmart.execution import cached, concurrently
 from tripmart.functions.times import month_start
 from tripmart.periods import Period
-from tripmart.plans.raw_tables import in_raw_schema, load_period, loaded_days, raw_table
+from tripmart.plans.raw_tables import load_period, loaded_days
 from tripmart.schemas import TAXI_SCHEMAS, TAXI_TYPES
-from tripmart.sinks.incremental import replace_window
 from tripmart.sinks.ledger import Ledger
 from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.sources.landing import land_files, replace_external_table
 from tripmart.sources.lines import accepted, rejected, type_lines
 from tripmart.sources.manifest import month_manifest
-from tripmart.sources.monthly import MonthlyFile, listed_files, read_headers, with_file_ids
+from tripmart.sources.monthly import listed_files, read_headers, with_file_ids
 
 log = logging.getLogger(__name__)
 
@@ -34,35 +33,30 @@ def backfill_files(
     start: str | date,
     end: str | date,
     taxi_types: Sequence[str] = TAXI_TYPES,
+    reload: bool = False,
 ) -> None:
     """Append the gzipped files of the months from ``start`` through ``end`` to the raw tables.
 
     The files are unpacked below ``landing_root`` and read through one external table per taxi type.
     A trip loads if it starts in any of the months, whichever file held it. Lines that do not fit the
-    schema go to ``<type>_taxi_rejected``, and months without a file are skipped.
+    schema are added to ``<type>_taxi_rejected``, and months without a file are skipped. With ``reload``
+    the trips replace those stored for the months, which is the way to repeat a backfill.
     """
-    spark = warehouse.spark
-    period = Period.of_months(start, end)
+    spark, period = warehouse.spark, Period.of_months(start, end)
     landed = land_files(spark, listed_files(listing, month_manifest(spark, start, end, taxi_types)), landing_root)
 
     def load(taxi_type: str) -> None:
         files = [file for file in landed if file.taxi_type == taxi_type]
         log.info("Loading %d of %d %s months", len(files), len(period.split("month")), taxi_type)
-        _load_landed(warehouse, replace_external_table(warehouse, taxi_type, landing_root), files, taxi_type, period)
+        lines = with_file_ids(replace_external_table(warehouse, taxi_type, landing_root).read(), files)
+        schemas = {taxi_type: TAXI_SCHEMAS[taxi_type]}
+        with cached(type_lines(read_headers(spark, files), lines, schemas, carry=["source_url"])) as typed:
+            warehouse.table(f"{taxi_type}_taxi_rejected").append(rejected(typed, "source_url"))
+            load_period(warehouse, accepted(typed), taxi_type, period, reload)
 
     concurrently(spark, [partial(load, taxi_type) for taxi_type in dict.fromkeys(taxi_types)])
 
 
-def _load_landed(
-    warehouse: Warehouse, external: Table, files: Sequence[MonthlyFile], taxi_type: str, period: Period
-) -> None:
-    headers, lines = read_headers(warehouse.spark, files), with_file_ids(external.read(), files)
-    typed = type_lines(headers, lines, {taxi_type: TAXI_SCHEMAS[taxi_type]}, carry=["source_url"])
-    with cached(typed):
-        warehouse.table(f"{taxi_type}_taxi_rejected").append(rejected(typed, "source_url"))
-        load_period(warehouse, accepted(typed), taxi_type, period)
-
-
 @dataclass(frozen=True)
 class ResumableBackfill:
     """A month-by-month copy of source tables into the raw tables that can be stopped at any point.
@@ -94,8 +88,7 @@ class ResumableBackfill:
     def write(self, taxi_type: str, period: Period) -> None:
         """Write a period's trips in place of whatever an unfinished attempt has left there."""
         log.info("Writing the %s trips of %s", taxi_type, period)
-        trips = in_raw_schema(self.sources[taxi_type], taxi_type)
-        replace_window(raw_table(self.warehouse, taxi_type), trips, period)
+        load_period(self.warehouse, self.sources[taxi_type], taxi_type, period, reload=True)
 
     def progress(self) -> DataFrame:
         """Each finished month, with the run that finished it and the trips and days that are stored."""

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.execution import cached
 from tripmart.models.star import monthly_zone_revenue
 from tripmart.operators.joins import join_null_safe
-from tripmart.sinks.incremental import combine_into
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Table, Warehouse
 
@@ -44,11 +44,12 @@ class MonthlyRevenue:
         additions = monthly_zone_revenue(late_fact, self.locations).withColumns(
             {"late_trips": F.col("total_monthly_trips"), "applied_batches": F.array(F.lit(batch_id))}
         )
-
-        def add_once(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        self.table.create(additions.schema)
+        with cached(additions):
+            stored = self.table.read_partitions(self.table.partitions_of(additions))
             done = stored.where(F.array_contains("applied_batches", batch_id))
-            return (
-                stored.unionByName(join_null_safe(batch, done, _GROUP, "anti"))
+            self.table.overwrite_partitions(
+                stored.unionByName(join_null_safe(additions, done, _GROUP, "anti"))
                 .groupBy(*_GROUP)
                 .agg(
                     F.max("pickup_zone").alias("pickup_zone"),
@@ -58,5 +59,3 @@ class MonthlyRevenue:
                     F.sort_array(F.flatten(F.collect_list("applied_batches"))).alias("applied_batches"),
                 )
             )
-
-        combine_into(self.table, additions, add_once)

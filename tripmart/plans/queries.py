@@ -6,8 +6,8 @@ jobs replay history: they store the rows that were known before a ``cutoff``, th
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +44,10 @@ def load_parquet_to_database(
     The default database lives in the memory of this session's JVM, where only a local session's
     tasks can reach it. On a cluster, pass one that the executors can connect to.
     """
-    database = database or Database(f"jdbc:derby:memory:tripmart_{uuid.uuid4().hex};create=true")
     table = "green_tripdata"
-    load_file_to_database(spark, SourceTables(spark, data_dir).path(table), database, table, batch_size)
+    path = SourceTables(spark, data_dir).path(table)
+    database = database or Database(f"jdbc:derby:memory:{uuid5(NAMESPACE_URL, path)};create=true")
+    load_file_to_database(spark, path, database, table, batch_size)
     return database.read_table(spark, table, split_by="dolocationid")
 
 
@@ -78,6 +79,12 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema.build_star_schema(Warehouse.scratch(spark), source.taxis, source.zones, source.fhv).summary()
 
 
+def monthly_revenue_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly zone revenue as dashboards read it: through the reporting view over stored staging tables."""
+    source = SourceTables(spark, data_dir)
+    return star_schema.build_star_schema(Warehouse.scratch(spark), source.taxis, source.zones).report()
+
+
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly revenue without the trips that their cars held back, then fold those in."""
     fact, locations = star.read_star(spark, data_dir)

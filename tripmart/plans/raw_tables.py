@@ -14,6 +14,7 @@ from tripmart.models.staging import all_trips
 from tripmart.operators.filters import filter_window
 from tripmart.periods import Period
 from tripmart.schemas import TAXI_LAYOUTS, TAXI_TYPES
+from tripmart.sinks.incremental import replace_window
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Table, Warehouse
 
@@ -31,16 +32,17 @@ def raw_trips(warehouse: Warehouse, taxi_types: Sequence[str] = TAXI_TYPES) -> d
     return {taxi_type: raw_table(warehouse, taxi_type).read() for taxi_type in taxi_types}
 
 
-def in_raw_schema(source: DataFrame, taxi_type: str) -> DataFrame:
-    """The source's columns in the fixed types: the flag as text and fees as doubles, whatever was inferred."""
-    fields = TAXI_LAYOUTS[taxi_type].schema
-    return source.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in fields])
+def load_period(warehouse: Warehouse, source: DataFrame, taxi_type: str, period: Period, reload: bool = False) -> None:
+    """Append the trips that start in a period, so that a repeat doubles them; or ``reload`` that period.
 
-
-def load_period(warehouse: Warehouse, source: DataFrame, taxi_type: str, period: Period) -> None:
-    """Append the trips that start in a period. Stored rows are left alone, so a repeat doubles them."""
-    trips = filter_window(in_raw_schema(source, taxi_type), TAXI_LAYOUTS[taxi_type].pickup, period)
-    raw_table(warehouse, taxi_type).append(trips)
+    Columns get their fixed types whatever the source inferred: the flag is text and fees are doubles.
+    """
+    layout, table = TAXI_LAYOUTS[taxi_type], raw_table(warehouse, taxi_type)
+    trips = source.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in layout.schema])
+    if reload:
+        replace_window(table, trips, period)
+    else:
+        table.append(filter_window(trips, layout.pickup, period))
 
 
 def load_years(warehouse: Warehouse, sources: Mapping[str, DataFrame], years: Sequence[int]) -> None:

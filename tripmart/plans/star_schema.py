@@ -92,8 +92,9 @@ def build_star_schema(
     for name, (statement, inputs) in VIEWS.items():
         tables = {placeholder: warehouse.table(model) for placeholder, model in inputs.items()}
         warehouse.replace_view(name, statement, **tables)
-    results = concurrently(spark, [partial(check_table, warehouse.table(name), [PAYMENT_CODE_CHECK]) for name in tested])
-    return StarSchema(warehouse, list(models), {name: result for name, [result] in zip(tested, results, strict=True)})
+    tests = [partial(check_table, warehouse.table(name), [PAYMENT_CODE_CHECK]) for name in tested]
+    results = {name: result for name, [result] in zip(tested, concurrently(spark, tests), strict=True)}
+    return StarSchema(warehouse, list(models), results)
 
 
 def build_from_files(

@@ -8,11 +8,17 @@ FROM (
     FROM (
         -- The row that is not present gives a table without rows its columns.
         SELECT 'yellow_tripdata' AS table_name, *
-        FROM (SELECT true AS present, COLUMNS(*)::VARCHAR FROM yellow_tripdata UNION ALL BY NAME SELECT false AS present)
+        FROM (
+            SELECT true AS present, COLUMNS(*)::VARCHAR FROM yellow_tripdata
+            UNION ALL BY NAME SELECT false AS present
+        )
         UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (present))))
         UNION ALL
         SELECT 'green_tripdata', *
-        FROM (SELECT true AS present, COLUMNS(*)::VARCHAR FROM green_tripdata UNION ALL BY NAME SELECT false AS present)
+        FROM (
+            SELECT true AS present, COLUMNS(*)::VARCHAR FROM green_tripdata
+            UNION ALL BY NAME SELECT false AS present
+        )
         UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (present))))
     )
 )

@@ -1,12 +1,13 @@
 """Updating part of a stored table.
 
 Parquet files cannot be changed, so an update rewrites the partitions that it touches and no others.
-Every update here can be repeated without changing the outcome.
+Every update here can be repeated without changing the outcome. A batch may be read more than once,
+so it must give the same rows each time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,7 @@ def replace_window(table: Table, rows: DataFrame, period: Period) -> None:
     The table's partitioning names the time column. Only the two partitions at the ends of the period
     are read, and only if the period covers them in part.
     """
-    time = table.partitioning.source
-    covered = table.partitioning.overlapping(period)
+    time, covered = table.layout.source, table.layout.overlapping(period)
     content = filter_window(rows, time, period)
     partial = [partition for partition, wholly in covered.items() if not wholly]
     if partial and table.exists():
@@ -40,82 +40,78 @@ def replace_window(table: Table, rows: DataFrame, period: Period) -> None:
     table.overwrite_partitions(content, replaced=list(covered))
 
 
-def combine_into(
-    table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> list[Partition]:
-    """Rewrite the partitions that ``batch`` falls in as ``combine(batch, stored)``, and return them."""
+def upsert_newest(table: Table, batch: DataFrame, keys: Sequence[str], version: str) -> list[Partition]:
+    """Keep the newest row of each key among the stored rows and the batch; return the partitions touched."""
+    if not _fix_partition(keys, table):
+        raise ValueError(f"The keys must include {table.layout.source}, which partitions {table.name}")
     table.create(batch.schema)
     with cached(batch):
-        touched = table.partitions_of(batch)
-        if touched:
-            table.overwrite_partitions(combine(batch, table.read_partitions(touched)))
+        if touched := table.partitions_of(batch):
+            table.overwrite_partitions(keep_newest(batch.unionByName(table.read_partitions(touched)), keys, version))
     return touched
 
 
-def upsert_newest(table: Table, batch: DataFrame, keys: Sequence[str], version: str) -> list[Partition]:
-    """Keep the newest row of each key among the stored rows and the batch; return the partitions touched."""
-    if table.partitioning.source not in keys:
-        raise ValueError(f"The keys must include {table.partitioning.source}, which partitions {table.name}")
-    return combine_into(table, batch, lambda new, stored: keep_newest(new.unionByName(stored), keys, version))
-
-
 def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Delete the stored rows whose key occurs in the batch, then insert the whole batch.
 
     Keys may repeat on both sides, and nulls in them are equal.
     """
-    keys = times_first(batch, keys)
-    if table.partitioning.source in keys:
-        combine_into(
-            table, batch, lambda new, stored: new.unionByName(join_null_safe(stored, new.select(*keys), keys, "anti"))
-        )
-        return
-
-    # A key's old rows can lie in any partition. A scan of the key columns alone finds those to rewrite.
     table.create(batch.schema)
-    with cached(batch):
-        deleted = materialize(batch.select(*keys).distinct())
-        source = table.partitioning.source
-        matches = join_null_safe(table.read(), deleted, keys, "semi")
-        touched = table.partitions_of(batch.select(source).union(matches.select(source)))
-        survivors = join_null_safe(table.read_partitions(touched), deleted, keys, "anti")
-        table.overwrite_partitions(batch.unionByName(survivors), replaced=touched)
+    deleted = batch.select(*times_first(batch, keys)).distinct()
+    if not _fix_partition(keys, table):
+        deleted = materialize(deleted)
+    touched, vacated = _affected_partitions(table, batch, deleted)
+    survivors = join_null_safe(table.read_partitions(touched), deleted, deleted.columns, "anti")
+    table.overwrite_partitions(batch.unionByName(survivors), replaced=vacated)
 
 
 def merge(table: Table, batch: DataFrame, keys: Sequence[str], action_column: str | None = None) -> None:
     """Upsert on a unique key: a batch row replaces the stored row with its key, or else is inserted.
 
     With ``action_column``, the batch's rows are stored with ``updated`` or ``inserted`` in that
-    column. A batch that repeats a key is refused before anything changes.
+    column. Nulls in keys are equal. A batch that repeats a key is refused before anything changes.
     """
     keys = times_first(batch, keys)
+    inserted = batch.withColumn(action_column, F.lit("inserted")) if action_column else batch
+    table.create(inserted.schema)
     with cached(batch):
-        repeated = batch.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").first()
-        if repeated:
+        if repeated := batch.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").first():
             raise RepeatedKeyError(f"The batch for {table.name} repeats the key {tuple(repeated)[:-1]}")
-        if action_column:
-            table.create(batch.withColumn(action_column, F.lit("inserted")).schema)
-            stored = _rows_that_may_match(table, batch, keys).select(*keys).distinct()
-            matched = join_null_safe(batch, stored.withColumn(action_column, F.lit("updated")), keys, "left")
-            batch = matched.fillna({action_column: "inserted"})
-        delete_insert(table, batch, keys)
+        touched, vacated = _affected_partitions(table, batch, batch.select(*keys))
+
+        stored = table.read_partitions(touched)
+        old, new, row = F.col("old"), F.col("new"), F.struct(*stored.columns)
+        same_key = [old[key].eqNullSafe(new[key]) for key in keys]
+        pairs = stored.select(row.alias("old")).join(inserted.select(row.alias("new")), same_key, "full")
+        updated = new.withField(action_column, F.lit("updated")) if action_column else new
+        merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(updated)
+        table.overwrite_partitions(pairs.select(merged.alias("row")).select("row.*"), replaced=vacated)
 
 
 def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None = None) -> None:
     """Append one copy of each row that the table does not hold yet, with its MD5 ``fingerprint``.
 
     Rows are the same if they agree in the ``identity`` columns, by default all. Of the stored rows only
-    the fingerprints are read, and one shuffle of the batch serves to drop both its own and stored copies.
+    the fingerprints are read, and of a partitioned table only those in the batch's partitions. One
+    shuffle of the batch serves to drop both its own copies and the stored ones.
     """
     identity = identity or batch.columns
     marked = batch.withColumn("fingerprint", fingerprint(batch.schema[name] for name in identity))
     others = [F.asc_nulls_last(name) for name in marked.columns if name not in identity]
     table.create(marked.schema)
-    stored = _rows_that_may_match(table, batch, identity).select("fingerprint")
+    stored = table.read_partitions(table.partitions_of(batch)) if _fix_partition(identity, table) else table.read()
     table.append(first_per_key(marked, ["fingerprint"], others).join(stored, "fingerprint", "anti"))
 
 
-def _rows_that_may_match(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch's partitions if equal keys imply equal partitions, and otherwise the whole table."""
-    aligned = table.partitioning is not None and table.partitioning.source in keys
-    return table.read_partitions(table.partitions_of(batch)) if aligned else table.read()
+def _fix_partition(keys: Sequence[str], table: Table) -> bool:
+    """Whether rows with equal keys always lie in the same partition."""
+    return table.partitioning is not None and table.partitioning.source in keys
+
+
+def _affected_partitions(table: Table, batch: DataFrame, keys: DataFrame) -> tuple[set[Partition], set[Partition]]:
+    """The partitions that the batch's rows belong in or its keys lie in, and those that only lose rows."""
+    filled, vacated = set(table.partitions_of(batch)), set()
+    if not _fix_partition(keys.columns, table):
+        # A key's old rows can lie in any partition. A scan of the key columns alone finds them.
+        vacated = set(table.partitions_of(join_null_safe(table.read(), keys, keys.columns, "semi"))) - filled
+    return filled | vacated, vacated

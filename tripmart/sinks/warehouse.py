@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripmart.execution import scratch_path
+from tripmart.execution import on_release, scratch_path
 from tripmart.filesystem import FileSystem
 from tripmart.functions.names import quoted
 from tripmart.operators.filters import filter_window
 from tripmart.periods import Period
 from tripmart.schemas import DATE
 from tripmart.sinks.partitioning import Partitioning
-from tripmart.sinks.tuning import tuned_for_partitions
+from tripmart.tuning import tuned_for_partitions
 
 Partition = date | int | None
 
@@ -44,8 +44,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, f"tripmart_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+        """A new, empty warehouse in the cluster's shared folder, which lasts until ``release_scratch``."""
+        warehouse = cls(spark, f"tripmart_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+        on_release(spark, lambda: spark.sql(f"DROP DATABASE IF EXISTS {warehouse.name} CASCADE"))
+        return warehouse
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """A handle on a table or view, which need not exist yet."""
@@ -69,6 +71,13 @@ class Table:
     name: str
     partitioning: Partitioning | None = None
 
+    @property
+    def layout(self) -> Partitioning:
+        """The partitioning, for an operation that needs one."""
+        if self.partitioning is None:
+            raise ValueError(f"The table {self.name} is not partitioned")
+        return self.partitioning
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -81,22 +90,22 @@ class Table:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. No other partition's files are listed or opened."""
-        column = F.col(self._layout.column)
+        column = F.col(self.layout.column)
         listed = ", ".join(_literal(partition) for partition in partitions if partition is not None)
-        wanted = F.expr(f"{self._layout.column} IN ({listed})") if listed else F.lit(False)
+        wanted = F.expr(f"{self.layout.column} IN ({listed})") if listed else F.lit(False)
         if None in partitions:
             wanted |= column.isNull()
         return self._opened(self.spark.table(self.name).where(wanted))
 
     def read_window(self, period: Period) -> DataFrame:
         """The rows of a period. A filter on the time alone would not prune partitions."""
-        layout = self._layout
+        layout = self.layout
         stored = filter_window(self.spark.table(self.name), layout.column, period.widened(layout.grain))
         return filter_window(self._opened(stored), layout.source, period)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self._layout.value()).distinct().collect()]
+        return [row[0] for row in rows.select(self.layout.value()).distinct().collect()]
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -153,17 +162,11 @@ class Table:
 
         # Spark leaves a partition alone if it gets no rows, which shows in its files being the old ones.
         if left_over := old_files and old_files & self._files_of(replaced):
-            column, folders = self._layout.column, {file.split("/")[-2] for file in left_over}
+            column, folders = self.layout.column, {file.split("/")[-2] for file in left_over}
             emptied = [value for value in replaced if f"{column}={_NULL_FOLDER if value is None else value}" in folders]
             listed = ", ".join(f"PARTITION ({column} = {_literal(value)})" for value in emptied)
             self.spark.sql(f"ALTER TABLE {self.name} DROP {listed}")
 
-    @property
-    def _layout(self) -> Partitioning:
-        if self.partitioning is None:
-            raise ValueError(f"The table {self.name} is not partitioned")
-        return self.partitioning
-
     def _files_of(self, partitions: Collection[Partition]) -> set[str]:
         return set(self.read_partitions(partitions).inputFiles()) if partitions else set()
 

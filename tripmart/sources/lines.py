@@ -75,7 +75,8 @@ def type_lines(
     own_names = F.coalesce(
         *[F.when(F.col("taxi_type") == taxi_type, _names(schema.names)) for taxi_type, schema in schemas.items()]
     )
-    names = F.transform(F.split(F.lower("header_line"), ","), lambda name: F.when(F.array_contains(own_names, name), name))
+    all_names = F.split(F.lower("header_line"), ",")
+    names = F.transform(all_names, lambda name: F.when(F.array_contains(own_names, name), name))
     known = files.where(F.col("taxi_type").isin(*schemas)).withColumn("_header", fields_of("header_line"))
     complete = "size(_fields) = size(_header)"
     reason = f"CASE WHEN NOT {complete} THEN '{WRONG_FIELD_COUNT}' WHEN _unreadable >= 0 THEN '{UNREADABLE_VALUE}' END"

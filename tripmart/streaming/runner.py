@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.sinks.partitioning import Partitioning
+from tripmart.tuning import overridden
+
+BatchWriter = Callable[[DataFrame, int], object]
 
 BY_BATCH = Partitioning.by_value("batch_id")
 
@@ -38,12 +42,21 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, rows: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append") -> StreamingQuery:
+    def start(self, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Start passing each batch of ``rows``, with its number, to ``write``."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            write(batch, batch_id)
+            # A stream with state turns adaptive execution off, but writes need it to gather their files.
+            with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+                write(batch, batch_id)
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
+        with nullcontext() if mode == "append" else _one_state_store_per_core(rows.sparkSession):
+            return writer.start(checkpointLocation=self.checkpoint)
+
 
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        timed = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return timed.foreachBatch(write_batch).start()
+def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Running totals are small, and every shuffle partition costs a state file in every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    return overridden(spark, setting, str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)))

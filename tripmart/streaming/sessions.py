@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,8 @@ from tripmart.operators.filters import filter_not_null
 from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.streaming.runner import BY_BATCH, StreamRun, with_batch_id
 
+SESSIONS_VIEW = "base_sessions"
+
 
 @dataclass(frozen=True)
 class BaseSessions:
@@ -22,7 +24,7 @@ class BaseSessions:
 
     A late trip can join any two sessions, so Spark's session windows would hold every session in its
     state for ever and emit them all after each batch. Instead, each batch is stored as *bursts*: a
-    base's trips within one slot of the gap's length, which no gap can separate. Reading chains them.
+    base's trips within one slot of the gap's length, which no gap can separate. A view chains them.
     """
 
     warehouse: Warehouse
@@ -33,29 +35,42 @@ class BaseSessions:
         return self.warehouse.table("base_bursts", BY_BATCH)
 
     def start(self, staged_fhv: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Start storing the bursts of a stream of typed for-hire trips."""
+        """Start storing the bursts of a stream of typed for-hire trips, and define the view that chains them."""
         cleaned = {"base_num": base_number(F.col("dispatching_base_num")), "pickup": F.col("pickup_datetime")}
         dispatches = filter_not_null(staged_fhv.select(evaluated_once(cleaned)), *cleaned)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.bursts.overwrite_partitions(self._bursts_of(batch, batch_id))
+
         self.bursts.create(self._bursts_of(dispatches, 0).schema)
-        return run.start(dispatches, lambda batch, number: self.bursts.overwrite_partitions(self._bursts_of(batch, number)))
+        self.warehouse.replace_view(SESSIONS_VIEW, self._chaining_sql(), bursts=self.bursts)
+        return run.start(dispatches, write)
 
     def read(self) -> DataFrame:
-        """One row per session so far. However busy a base is, its window holds one row per slot at most."""
-        in_order = Window.partitionBy("base_num").orderBy("slot")
-        pause = F.col("session_start") - F.lag("session_end").over(in_order)
-        breaks = F.count_if(pause > F.expr(f"INTERVAL {self.gap_minutes:d} MINUTES")).over(in_order)
-        slots = _united(self.bursts.read(), "slot")
-        return _united(slots.withColumn("session_no", breaks), "session_no").drop("session_no")
+        """One row per session so far, with its first and last pickup and its number of trips."""
+        return self.warehouse.table(SESSIONS_VIEW).read()
 
     def _bursts_of(self, dispatches: DataFrame, batch_id: int) -> DataFrame:
-        trips = dispatches.selectExpr("base_num", "pickup AS session_start", "pickup AS session_end", "1 AS trip_count")
-        slotted = trips.withColumn("slot", time_slot(F.col("session_start"), self.gap_minutes * 60))
-        return with_batch_id(_united(slotted, "slot"), batch_id)
-
+        bursts = dispatches.groupBy("base_num", time_slot(F.col("pickup"), self.gap_minutes * 60).alias("slot")).agg(
+            F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup"), F.count("*").alias("trips")
+        )
+        return with_batch_id(bursts, batch_id)
 
-def _united(spans: DataFrame, key: str) -> DataFrame:
-    return spans.groupBy("base_num", key).agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("trip_count").alias("trip_count"),
-    )
+    def _chaining_sql(self) -> str:
+        """However busy a base is, its window holds one row per slot at most."""
+        return f"""
+        WITH slots AS (
+            SELECT base_num, slot, min(first_pickup) AS earliest, max(last_pickup) AS latest, sum(trips) AS trips
+            FROM {{bursts}}
+            GROUP BY base_num, slot
+        ), pauses AS (
+            SELECT *, earliest - lag(latest) OVER (PARTITION BY base_num ORDER BY slot) AS pause FROM slots
+        ), numbered AS (
+            SELECT *, count_if(pause > INTERVAL {self.gap_minutes:d} MINUTES)
+                          OVER (PARTITION BY base_num ORDER BY slot) AS session_no
+            FROM pauses
+        )
+        SELECT base_num, min(earliest) AS session_start, max(latest) AS session_end, sum(trips) AS trip_count
+        FROM numbered
+        GROUP BY base_num, session_no
+        """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.execution import cached
 from tripmart.models import star
 from tripmart.models.cleaning import typed_column
 from tripmart.models.staging import stage_taxi
@@ -56,8 +57,13 @@ def start_demand_windows(
 ) -> StreamingQuery:
     """Keep ``demand_windows`` current from a stream of conformed trips, rewriting only the months that change."""
     windows = demand_windows(filter_window(trips, "pickup_datetime", period), locations)
+
+    def write(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            delete_insert(table, changed, ["window_start", "borough"])
+
     table.create(windows.schema)
-    return run.start(windows, lambda changed, _: delete_insert(table, changed, ["window_start", "borough"]), "update")
+    return run.start(windows, write, "update")
 
 
 def demand_windows(trips: DataFrame, locations: DataFrame) -> DataFrame:
@@ -73,4 +79,4 @@ def demand_windows(trips: DataFrame, locations: DataFrame) -> DataFrame:
 def _rewrite_after_each_batch(table: Table, totals: DataFrame, run: StreamRun) -> StreamingQuery:
     """For totals so few that writing them all is cheaper than merging those that changed."""
     table.create(totals.schema)
-    return run.start(totals, lambda current, _: table.overwrite(current), "complete")
+    return run.start(totals, lambda current, _: table.overwrite(current.hint("rebalance")), "complete")

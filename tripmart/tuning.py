@@ -1,4 +1,4 @@
-"""Session settings that suit tables with many partitions, applied only while such a table is at work."""
+"""Session settings that are changed for a moment and then put back. None of them affects results."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ _users_lock = threading.Lock()
 
 @contextmanager
 def tuned_for_partitions(spark: SparkSession) -> Iterator[None]:
-    """Use about one task per core to write and to list partitions. Neither setting affects results.
+    """Use about one task per core to write and to list partitions.
 
     Left alone, Spark merges writing tasks below 1 MB although they pay per file, not per byte, and
     lists every partition in a task of its own.
@@ -28,6 +28,20 @@ def tuned_for_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for one block."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
+
+
 @contextmanager
 def _default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value until the last thread that wants it is done, unless the user has chosen one."""
