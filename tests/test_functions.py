@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, frame, rows_of
 from tripmart.functions.identity import fingerprint, row_hash
 from tripmart.functions.names import landing_path, snake_case, snake_case_name, source_file_name
-from tripmart.functions.numbers import money, money_difference, money_sum, nearest_int
+from tripmart.functions.numbers import money, money_difference, money_sum, nearest_int_sql
 from tripmart.functions.parsing import read_as
 from tripmart.functions.times import month_start, time_slot
 from tripmart.functions.trips import base_number, payment_label, trip_duration, trip_revenue, vendor_name
@@ -52,7 +52,7 @@ def test_other_types_have_no_strict_reader(spark):
 
 def test_halves_go_to_the_even_integer(spark):
     cases = {1.5: 2, 2.5: 2, 2.7: 3, -0.5: 0, -(2**31) - 0.5: -(2**31), 2**31 - 0.5: None, NAN: None, INF: None}
-    assert_maps(spark, "double", nearest_int(F.col("x")), cases)
+    assert_maps(spark, "double", F.expr(nearest_int_sql("x")), cases)
 
 
 def test_money_is_rounded_as_written(spark):

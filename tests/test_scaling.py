@@ -7,10 +7,12 @@ import pytest
 from tests.support import assert_matches_sql
 from tripmart.cli import named_queries
 from tripmart.definitions import sql_definition
-from tripmart.execution import materialize, shared_folder
+from tripmart.execution import cached, materialize, release_scratch, shared_folder
 from tripmart.models.cleaning import stage_trips
+from tripmart.models.star import dim_locations
 from tripmart.periods import Period
 from tripmart.sinks.partitioning import Partitioning
+from tripmart.sinks.warehouse import Warehouse
 from tripmart.sources.tables import SourceTables
 from tripmart.tuning import overridden
 
@@ -68,11 +70,30 @@ def test_results_do_not_depend_on_broadcasting(spark, awkward_data, name):
         assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_definition(name))
 
 
+def test_a_model_leaves_its_input_cached(spark, small_data):
+    with cached(SourceTables(spark, small_data).zones) as zones:
+        dim_locations(zones)
+        assert zones.storageLevel.useMemory
+    assert not zones.storageLevel.useMemory
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(3).coalesce(1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_releasing_scratch_removes_only_what_the_session_made(spark, tmp_path):
+    (tmp_path / "foreign").mkdir()
+    with overridden(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        with overridden(spark, "spark.checkpoint.dir", str(tmp_path)):
+            warehouse = Warehouse.scratch(spark)
+            warehouse.table("numbers").replace(materialize(spark.range(3)))
+    assert len(list(tmp_path.iterdir())) == 2
+    release_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
+    assert not spark.catalog.databaseExists(warehouse.name)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

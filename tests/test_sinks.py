@@ -142,8 +142,9 @@ def test_an_older_version_never_replaces_a_newer_one(spark, warehouse):
         upsert_newest(table, frame(spark, [], SCHEMA), ["note"], version="id")
 
 
-def test_only_unseen_rows_are_appended(spark, warehouse):
-    table = warehouse.table("seen")
+@pytest.mark.parametrize("partitioning", [None, BY_DAY])
+def test_only_unseen_rows_are_appended(spark, warehouse, partitioning):
+    table = warehouse.table("seen", partitioning)
     append_unseen(table, frame(spark, STORED[:3] * 2, SCHEMA))
     first = rows_of(table.read())
     append_unseen(table, frame(spark, STORED, SCHEMA))

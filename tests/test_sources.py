@@ -152,3 +152,11 @@ def test_landing_unpacks_each_month_once(spark, warehouse, tmp_path):
     replace_external_table(warehouse, "yellow", str(root)).drop()
     assert (root / "taxi_data/yellow/2019/01.csv").read_text().splitlines() == [YELLOW_HEADER, *lines]
     assert not any((root / "_unpacking").iterdir())
+
+
+def test_other_months_of_an_external_table_are_not_read(spark, warehouse, tmp_path):
+    write_csv(tmp_path / "source/green_tripdata_2019-01.csv.gz", GREEN_HEADER, trip_line(JANUARY))
+    wanted = land_files(spark, files_in(spark, tmp_path / "source"), str(tmp_path))
+    (tmp_path / "taxi_data/green/2019/02.csv.gz").write_text("reading this would fail")
+    lines = monthly.with_file_ids(replace_external_table(warehouse, "green", str(tmp_path)).read(), wanted)
+    assert_rows(lines, [(trip_line(JANUARY), 1)])

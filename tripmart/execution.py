@@ -6,16 +6,19 @@ Whatever must outlive an executor is written to the shared folder that the clust
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from py4j.protocol import Py4JError
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,7 +60,7 @@ def on_release(spark: SparkSession, undo: Callable[[], object]) -> None:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the session's scratch files and warehouses. Results that still read from them become unusable."""
+    """Remove the session's scratch files and warehouses now instead of at exit, ending results that read them."""
     with _scratch_lock:
         for place in [place for place in _scratch if place[0] == spark.sparkContext.applicationId]:
             _scratch.pop(place).cleanup.close()
@@ -70,9 +73,16 @@ def _scratch_of(spark: SparkSession) -> _Scratch:
             cleanup = ExitStack()
             folder = cleanup.enter_context(FileSystem(spark).work_folder(shared_folder(spark)))
             _scratch[place] = _Scratch(folder, cleanup)
+            atexit.register(_clean_up_if_possible, cleanup)
         return _scratch[place]
 
 
+def _clean_up_if_possible(cleanup: ExitStack) -> None:
+    """When Python exits, the session or the whole JVM may be gone already."""
+    with suppress(Py4JError, PySparkException, OSError):
+        cleanup.close()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them from there.
 
@@ -89,7 +99,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. A cache that the caller made is left alone."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:
@@ -98,6 +108,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def sql_over(statement: str, **inputs: DataFrame) -> DataFrame:
+    """The result of a SQL statement that names its inputs as ``{placeholders}``."""
+    spark = next(iter(inputs.values())).sparkSession
+    # Spark drops an input's cache along with its temporary view, unless the view's plan differs.
+    return spark.sql(statement, **{placeholder: rows.where("true") for placeholder, rows in inputs.items()})
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of metadata as a relation of known size that needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Text, such as a path, as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def snake_case_name(name: str) -> str:
     """A published column name in snake case: ``PULocationID`` gives ``pu_location_id``."""
     return re.sub(_WORD_START, "_", name.strip(" ")).lower()

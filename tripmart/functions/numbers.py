@@ -24,10 +24,9 @@ def finite_or_null(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def nearest_int(number: Column) -> Column:
-    """A double as a 32-bit integer, halves going to the even neighbour; null if it does not fit."""
-    whole = F.rint(number)
-    return F.when(whole.between(-(2**31), 2**31 - 1), whole.cast("int"))
+def nearest_int_sql(number: str) -> str:
+    """SQL for a double as a 32-bit integer, halves going to the even neighbour; null if it does not fit."""
+    return f"IF(rint({number}) BETWEEN {-(2**31)} AND {2**31 - 1}, int(rint({number})), NULL)"
 
 
 def money(amount: Column) -> Column:

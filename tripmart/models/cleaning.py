@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import nearest_int
-from tripmart.operators.columns import column_as, evaluated_once
+from tripmart.functions.numbers import nearest_int_sql
+from tripmart.operators.columns import column_sql, evaluated_once
 from tripmart.operators.dedup import keep_newest
 from tripmart.operators.filters import filter_not_null, filter_window
 from tripmart.periods import Period
@@ -49,12 +49,7 @@ _TIME_PREFIXES = ("tpep_", "lpep_", "")
 
 def typed_column(raw: DataFrame, name: str) -> Column:
     """One column of ``CLEAN_TRIPS``, from whichever raw columns hold it and in whatever type."""
-    data_type = CLEAN_TRIPS[name].dataType
-    if name in _TRIP_TIMES:
-        return F.coalesce(*[column_as(raw, prefix + name, TIME) for prefix in _TIME_PREFIXES])
-    if data_type == INT:
-        return nearest_int(column_as(raw, name, DOUBLE))
-    return column_as(raw, name, data_type)
+    return F.expr(_typed_sql(raw, name))
 
 
 def clean_trips(raw: DataFrame, window: Period | None = None) -> DataFrame:
@@ -62,12 +57,8 @@ def clean_trips(raw: DataFrame, window: Period | None = None) -> DataFrame:
     candidates = raw if window is None else raw.where(_may_start_in(raw, window))
     dated = candidates.select("*", evaluated_once({"_pickup": typed_column(raw, "pickup_datetime")}))
     kept = filter_not_null(dated, "_pickup") if window is None else filter_window(dated, "_pickup", window)
-    return kept.select(
-        *[
-            (F.col("_pickup") if name == "pickup_datetime" else typed_column(raw, name)).alias(name)
-            for name in CLEAN_TRIPS.names
-        ]
-    )
+    columns = {name: _typed_sql(raw, name) for name in CLEAN_TRIPS.names} | {"pickup_datetime": "_pickup"}
+    return kept.selectExpr(*[f"{value} AS {name}" for name, value in columns.items()])
 
 
 def stage_trips(raw: DataFrame, window: Period) -> DataFrame:
@@ -75,6 +66,15 @@ def stage_trips(raw: DataFrame, window: Period) -> DataFrame:
     return keep_newest(clean_trips(raw, window), TRIP_KEY, "extracted_at")
 
 
+def _typed_sql(raw: DataFrame, name: str) -> str:
+    data_type = CLEAN_TRIPS[name].dataType
+    if name in _TRIP_TIMES:
+        return f"coalesce({', '.join(column_sql(raw, prefix + name, TIME) for prefix in _TIME_PREFIXES)})"
+    if data_type == INT:
+        return nearest_int_sql(column_sql(raw, name, DOUBLE))
+    return column_sql(raw, name, data_type)
+
+
 def _may_start_in(raw: DataFrame, window: Period) -> Column:
     """A test on the unparsed text that no row of the window fails.
 

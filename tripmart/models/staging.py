@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import money
-from tripmart.operators.columns import column_as, union_all
+from tripmart.operators.columns import select_as, union_all
 from tripmart.operators.filters import filter_not_null
-from tripmart.schemas import BIGINT, TAXI_LAYOUTS, TIME
+from tripmart.schemas import BIGINT, TAXI_LAYOUTS, TEXT, TIME
 
 CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge")
 AMOUNTS = (*CHARGES, "total_amount")
@@ -38,6 +38,16 @@ _RAW_NAMES = {
 # A yellow taxi can only be hailed in the street, which is trip type 1, so it has no e-hail fee.
 _IMPLIED_VALUES = {"yellow": {"trip_type": "CAST(1 AS BIGINT)", "ehail_fee": "CAST(NULL AS DOUBLE)"}}
 
+_FHV_TYPES = {
+    "dispatching_base_num": TEXT,
+    "pickup_datetime": TIME,
+    "dropoff_datetime": TIME,
+    "pulocationid": BIGINT,
+    "dolocationid": BIGINT,
+    "sr_flag": BIGINT,
+    "affiliated_base_number": TEXT,
+}
+
 
 def conform_trips(raw: DataFrame, taxi_type: str) -> DataFrame:
     """Every raw row under the staging names, with its ``service_type`` and with amounts still doubles."""
@@ -70,15 +80,7 @@ def stage_taxi(raw: DataFrame, taxi_type: str) -> DataFrame:
 
 def stage_fhv(raw: DataFrame) -> DataFrame:
     """Every for-hire trip with typed times and numbers. Unreadable text becomes null."""
-    return raw.select(
-        "dispatching_base_num",
-        column_as(raw, "pickup_datetime", TIME).alias("pickup_datetime"),
-        column_as(raw, "dropoff_datetime", TIME).alias("dropoff_datetime"),
-        column_as(raw, "pulocationid", BIGINT).alias("pu_location_id"),
-        column_as(raw, "dolocationid", BIGINT).alias("do_location_id"),
-        column_as(raw, "sr_flag", BIGINT).alias("sr_flag"),
-        "affiliated_base_number",
-    )
+    return select_as(raw, _FHV_TYPES).withColumnsRenamed({raw_name: name for name, raw_name in _RAW_NAMES.items()})
 
 
 def all_services(trips: DataFrame, staged_fhv: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.execution import sql_over
 from tripmart.functions.numbers import money_sum_sql
 from tripmart.functions.trips import trip_duration_sql, vendor_name_sql
 from tripmart.models.staging import AMOUNTS, STAGED_COLUMNS, all_trips
@@ -56,29 +57,29 @@ def monthly_zone_revenue_sql(revenue: str = "sum(total_amount)") -> str:
 
 def union_trips(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Staged yellow and green trips together, marked by ``service_type``. Repeats stay."""
-    return yellow.sparkSession.sql(UNION_TRIPS, yellow=yellow, green=green)
+    return sql_over(UNION_TRIPS, yellow=yellow, green=green)
 
 
 def dim_vendors(trips: DataFrame) -> DataFrame:
     """The meter vendors that occur in the trips, with their names."""
-    return trips.sparkSession.sql(DIM_VENDORS, trips=trips)
+    return sql_over(DIM_VENDORS, trips=trips)
 
 
 def dim_locations(zones: DataFrame) -> DataFrame:
     """The zone lookup as a dimension. Ids that share a name stay apart."""
-    return zones.sparkSession.sql(DIM_LOCATIONS, zones=zones)
+    return sql_over(DIM_LOCATIONS, zones=zones)
 
 
 def fct_trips(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """The trips whose two zones are known, with the names of vendor and zones, and the duration."""
-    return trips.sparkSession.sql(FCT_TRIPS, trips=trips, locations=locations)
+    return sql_over(FCT_TRIPS, trips=trips, locations=locations)
 
 
 def monthly_zone_revenue(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Exact revenue and trip count per month, service and pickup zone. Null pickups form a null month."""
     unrounded = fact.schema["total_amount"].dataType == DOUBLE
     statement = monthly_zone_revenue_sql(money_sum_sql("total_amount")) if unrounded else monthly_zone_revenue_sql()
-    return fact.sparkSession.sql(statement, fact=fact, locations=locations)
+    return sql_over(statement, fact=fact, locations=locations)
 
 
 class Star(NamedTuple):

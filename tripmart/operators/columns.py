@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NullType, NumericType, TimestampNTZType, TimestampType
 
 from tripmart.functions.names import quoted, snake_case_name
-from tripmart.functions.parsing import read_as
+from tripmart.functions.parsing import read_sql
 from tripmart.schemas import BIGINT, DOUBLE, TEXT
 
 
@@ -38,14 +38,18 @@ def cast_columns(rows: DataFrame, types: Mapping[str, DataType | str]) -> DataFr
     return rows.withColumns({name: F.col(quoted(name)).cast(data_type) for name, data_type in types.items()})
 
 
-def column_as(rows: DataFrame, name: str, data_type: DataType) -> Column:
-    """A column in the wanted type however it was delivered: read from text, cast, or null if absent."""
+def column_sql(rows: DataFrame, name: str, data_type: DataType) -> str:
+    """SQL for a column in the wanted type however it was delivered: read from text, cast, or null if absent."""
     if name not in rows.columns:
-        return F.lit(None).cast(data_type)
-    value, delivered = F.col(quoted(name)), rows.schema[name].dataType
-    if delivered == data_type:
-        return value
-    return read_as(quoted(name), data_type) if delivered == TEXT else value.cast(data_type)
+        return f"CAST(NULL AS {data_type.simpleString()})"
+    if rows.schema[name].dataType == TEXT:
+        return read_sql(quoted(name), data_type)
+    return f"CAST({quoted(name)} AS {data_type.simpleString()})"
+
+
+def select_as(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Just the named columns, in these types and this order. Absent ones and unreadable text become null."""
+    return rows.selectExpr(*[f"{column_sql(rows, name, kind)} AS {quoted(name)}" for name, kind in types.items()])
 
 
 def stringify_timestamps(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
 from tripmart.functions.times import wall_clock
-from tripmart.operators.columns import column_as, normalize_columns, stringify_timestamps, union_evolving
+from tripmart.operators.columns import normalize_columns, select_as, stringify_timestamps, union_evolving
 from tripmart.periods import Moment, Period
 from tripmart.schemas import INGESTED_TRIPS, TEXT
 from tripmart.sinks.warehouse import Table
@@ -90,8 +90,7 @@ def add_lineage(rows: DataFrame, listing: DataFrame, extracted_at: Moment) -> Da
 
 
 def _in_raw_types(rows: DataFrame) -> DataFrame:
-    types = {**_RAW_TYPES, **{name: TEXT for name in rows.columns if name not in _RAW_TYPES}}
-    return rows.select(*[column_as(rows, name, data_type).alias(name) for name, data_type in types.items()])
+    return select_as(rows, _RAW_TYPES | {name: TEXT for name in rows.columns if name not in _RAW_TYPES})
 
 
 def append_text_batches(table: Table, batches: Sequence[DataFrame], lines: DataFrame) -> DataFrame:

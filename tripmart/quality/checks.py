@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.names import quoted
+from tripmart.execution import sql_over
+from tripmart.functions.names import quoted, sql_text
 from tripmart.operators.filters import all_filled
 from tripmart.periods import Period
-from tripmart.sinks.warehouse import Table, sql_text
+from tripmart.sinks.warehouse import Table
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ class QueryCheck:
         value, expected = F.col("value"), F.lit(self.expected)
         off_by = F.ceil(F.abs(value.cast("string").try_cast("double") - expected.try_cast("double")))
         count = F.when(value.eqNullSafe(expected), 0).otherwise(F.greatest(off_by, F.lit(1)))
-        return rows.sparkSession.sql(self.query, table=rows).toDF("value").select(count).scalar()
+        return sql_over(self.query, table=rows).toDF("value").select(count).scalar()
 
 
 Check = RowCheck | KeyCheck | QueryCheck

@@ -2,45 +2,38 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType, StructField
+from pyspark.sql.types import DataType, NumericType
 
 from tripmart.execution import local_frame
 from tripmart.functions.names import quoted
 from tripmart.functions.numbers import finite_or_null
 from tripmart.operators.columns import union_all
-from tripmart.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, schema_of
-
-# Cells of all columns share one relation, with a slot for each type that can be compared as it is.
-_SLOTS = {"whole": BIGINT, "number": DOUBLE, "time": TIME, "text": TEXT}
+from tripmart.schemas import INT, TEXT, schema_of
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls and distinct values, and for numbers the range and mean of the finite ones.
 
-    Each table is scanned once. Every task counts the values of each column, and the statistics follow
-    from those counts, so only distinct values are shuffled.
+    The columns of one type are scanned together. Every task counts their values, and the statistics
+    follow from those counts, so each column is read once and only its distinct values are shuffled.
     """
-    spark = next(iter(tables.values())).sparkSession
-    names = [(table_name, column) for table_name, rows in tables.items() for column in rows.columns]
-    columns = local_frame(
-        spark,
-        [(number, *name) for number, name in enumerate(names)],
-        schema_of(column_no=INT, table_name=TEXT, column_name=TEXT),
-    )
-    cells = union_all(
-        rows.select(F.inline(F.array(*[_cell(field, names.index((table_name, field.name))) for field in rows.schema])))
-        for table_name, rows in tables.items()
-    )
-
-    copies, number = F.col("count"), finite_or_null(F.col("number"))
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
+    columns: list[tuple[int, str, str]] = []
+    cells_by_type: dict[DataType, list[DataFrame]] = defaultdict(list)
+    for table_name, rows in tables.items():
+        for data_type in dict.fromkeys(field.dataType for field in rows.schema):
+            names = [field.name for field in rows.schema if field.dataType == data_type]
+            cells = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, names))}))")
+            cells_by_type[data_type].append(cells.selectExpr(f"pos + {len(columns)} AS column_no", "col AS value"))
+            columns += [(number, table_name, name) for number, name in enumerate(names, start=len(columns))]
+
+    copies, number, is_null = F.col("count"), F.col("number"), F.col("is_null")
     statistics = (
-        cells.groupBy("column_no", *_SLOTS)
-        .count()
+        union_all(_count_values(union_all(cells)) for cells in cells_by_type.values())
         .groupBy("column_no")
         .agg(
             F.sum(copies).alias("row_count"),
@@ -51,19 +44,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             (F.sum(number * copies) / F.sum(F.when(number.isNotNull(), copies))).alias("mean_value"),
         )
     )
-    profile = columns.join(statistics, "column_no", "left").drop("column_no")
+    named = local_frame(statistics.sparkSession, columns, schema_of(column_no=INT, table_name=TEXT, column_name=TEXT))
+    profile = named.join(statistics, "column_no", "left").drop("column_no")
     return profile.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
-def _cell(field: StructField, column_no: int) -> Column:
-    value, used = F.col(quoted(field.name)), _slots_for(field.dataType)
-    slots = [(value if slot in used else F.lit(None)).cast(kind).alias(slot) for slot, kind in _SLOTS.items()]
-    return F.struct(F.lit(column_no).alias("column_no"), *slots)
-
-
-def _slots_for(data_type: DataType) -> set[str]:
-    if isinstance(data_type, DoubleType | FloatType):
-        return {"number"}
-    if isinstance(data_type, NumericType):
-        return {"number", "whole" if isinstance(data_type, IntegralType) else "text"}
-    return {"time" if data_type == TIME else "text"}
+def _count_values(cells: DataFrame) -> DataFrame:
+    value = F.col("value")
+    numeric = isinstance(cells.schema["value"].dataType, NumericType)
+    number = finite_or_null(value.cast("double")) if numeric else F.lit(None).cast("double")
+    counted = cells.groupBy("column_no", "value").count()
+    return counted.select("column_no", "count", value.isNull().alias("is_null"), number.alias("number"))

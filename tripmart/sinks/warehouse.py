@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tripmart.execution import on_release, scratch_path
 from tripmart.filesystem import FileSystem
-from tripmart.functions.names import quoted
+from tripmart.functions.names import quoted, sql_text
 from tripmart.operators.filters import filter_window
 from tripmart.periods import Period
 from tripmart.schemas import DATE
@@ -218,11 +218,6 @@ class Table:
             raise ValueError(f"The table {self.name} must be created with {_OVERWRITE_MODE} '{_DYNAMIC}'")
 
 
-def sql_text(text: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _literal(partition: Partition) -> str:
     if partition is None:
         return "NULL"

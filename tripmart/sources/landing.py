@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.execution import local_frame
 from tripmart.filesystem import FileSystem
-from tripmart.functions.names import LANDING_FOLDER, LANDING_PATH, landing_path
+from tripmart.functions.names import LANDING_FOLDER, LANDING_PATH, landing_path, sql_text
 from tripmart.functions.times import month_start
 from tripmart.operators.columns import union_all
-from tripmart.schemas import INT, TAXI_LAYOUTS, TEXT, TIME, schema_of
-from tripmart.sinks.warehouse import Table, Warehouse, sql_text
+from tripmart.schemas import TAXI_LAYOUTS, TIME, schema_of
+from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.sources.lines import type_lines
-from tripmart.sources.monthly import WHOLE_LINE_OPTIONS, MonthlyFile, read_headers, with_file_ids
+from tripmart.sources.monthly import FILE_OPTIONS, WHOLE_LINE_OPTIONS, MonthlyFile, read_headers, with_file_ids
 
 
 def land_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) -> list[MonthlyFile]:
@@ -31,45 +30,29 @@ def land_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) ->
         for file in files
         if file.file_format == "csv.gz"
     }
-    pending = {file: store.parts(file.path) for file, target in targets.items() if not store.exists(target)}
-    if pending:
+    if pending := [file for file, target in targets.items() if not store.exists(target)]:
         with store.work_folder(f"{root}/_unpacking") as work:
-            unpacked = _unpack(spark, [part for parts in pending.values() for part in parts], f"{work}/parts")
-            for file, parts in pending.items():
-                texts = [unpacked[part] for part in parts if part in unpacked]
-                store.move(_assemble(store, texts, f"{work}/{file.file_id}"), targets[file])
+            _unpack(spark, pending, f"{work}/text")
+            for file in pending:
+                store.make_folder(month := f"{work}/text/file_id={file.file_id}")
+                parts = store.parts(month)
+                if len(parts) > len(store.parts(file.path)):
+                    raise RuntimeError(f"A part of {file.path} was unpacked in pieces, which would lack its header")
+                store.move(parts[0] if len(parts) == 1 else month, targets[file])
     return [file._replace(path=target) for file, target in targets.items()]
 
 
-def _unpack(spark: SparkSession, parts: Sequence[str], folder: str) -> dict[str, str]:
-    """Unpack gzipped files in one job, line order kept; return each non-empty one's copy."""
-    store = FileSystem(spark)
-    numbers = [(store.uri(part), number) for number, part in enumerate(parts)]
+def _unpack(spark: SparkSession, files: Sequence[MonthlyFile], folder: str) -> None:
+    """Copy all parts in one job, each to a plain file of its own with its lines in order."""
+    lines = spark.read.options(**FILE_OPTIONS).text([file.path for file in files])
     (
-        spark.read.text(list(parts), recursiveFileLookup=True)
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-        .join(local_frame(spark, numbers, schema_of(file_path=TEXT, part=INT)), "file_path")
-        .sortWithinPartitions("part", "position")
-        .select("part", "value")
-        .write.partitionBy("part")
+        with_file_ids(lines.withColumn("position", F.monotonically_increasing_id()), files, number_parts=True)
+        .sortWithinPartitions("file_id", "part_no", "position")
+        .drop("position")
+        .write.partitionBy("file_id", "part_no")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    copies = {}
-    for number, part in enumerate(parts):
-        if store.exists(written := f"{folder}/part={number}"):
-            [copies[part]] = store.parts(written)
-    return copies
-
-
-def _assemble(store: FileSystem, texts: Sequence[str], folder: str) -> str:
-    """One path for a month's unpacked parts: the only part itself, or else a folder of them."""
-    if len(texts) == 1:
-        return texts[0]
-    store.make_folder(folder)
-    for number, text in enumerate(texts):
-        store.move(text, f"{folder}/part-{number:05d}.csv")
-    return folder
 
 
 def replace_external_table(warehouse: Warehouse, taxi_type: str, root: str) -> Table:

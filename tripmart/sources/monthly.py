@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tripmart.execution import concurrently, local_frame
 from tripmart.filesystem import FileSystem
-from tripmart.schemas import BIGINT, DATE, TAXI_SCHEMAS, TEXT, schema_of
+from tripmart.functions.names import sql_text
+from tripmart.schemas import BIGINT, DATE, INT, TAXI_SCHEMAS, TEXT, schema_of
 from tripmart.sinks.warehouse import Table
 from tripmart.sources.lines import accepted, audit_files, rejected, type_lines
 from tripmart.sources.manifest import FILE_FORMATS, FILE_KEY
@@ -39,8 +40,10 @@ _LISTING_COLUMNS = {
 }
 _FILE_NAME = re.compile(r"(\w+)_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.(csv\.gz|csv|parquet)")
 
+# Whatever the cluster's default, a damaged file must fail rather than yield a part of its rows.
+FILE_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
 # The CSV reader as a line reader that skips each file's header: no line can hold the separator.
-WHOLE_LINE_OPTIONS = {"header": "true", "sep": "\r", "quote": "", "recursiveFileLookup": "true"}
+WHOLE_LINE_OPTIONS = {**FILE_OPTIONS, "header": "true", "sep": "\r", "quote": ""}
 
 # What Spark and Hadoop say when a file's bytes are at fault, rather than the cluster.
 _DAMAGE = re.compile(
@@ -125,15 +128,23 @@ def read_parquet_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> lis
     return [with_file_ids(_scan_parquet(spark, group), group) for group in alike.values()]
 
 
-def with_file_ids(scan: DataFrame, files: Sequence[MonthlyFile]) -> DataFrame:
-    """The rows of a file scan that come from ``files``, each with the ``file_id`` of its file."""
+def with_file_ids(scan: DataFrame, files: Sequence[MonthlyFile], number_parts: bool = False) -> DataFrame:
+    """The rows of a file scan that come from ``files``, with their ``file_id`` and, if asked, a ``part_no``.
+
+    Any other files of the scan are not read.
+    """
     store = FileSystem(scan.sparkSession)
-    parts = [(store.uri(part), file.file_id) for file in files for part in store.parts(file.path)]
+    owners = {store.uri(part): file.file_id for file in files for part in store.parts(file.path)}
     scanned = {urlsplit(uri).path for uri in scan.inputFiles()}
-    if missed := [uri for uri, _ in parts if urlsplit(uri).path not in scanned]:
+    if missed := [uri for uri in owners if urlsplit(uri).path not in scanned]:
         raise FileNotFoundError(f"The scan does not include {missed[0]}")
-    owners = local_frame(scan.sparkSession, parts, schema_of(_part=TEXT, file_id=BIGINT))
-    return scan.withColumn("_part", F.col("_metadata.file_path")).join(owners, "_part").drop("_part")
+    if len(scanned) > len(owners):
+        scan = scan.where(f"_metadata.file_path IN ({', '.join(map(sql_text, owners)) or 'NULL'})")
+
+    parts = [(uri, file_id, number) for number, (uri, file_id) in enumerate(owners.items())]
+    known = local_frame(scan.sparkSession, parts, schema_of(_uri=TEXT, file_id=BIGINT, part_no=INT))
+    located = scan.withColumn("_uri", F.col("_metadata.file_path"))
+    return located.join(known if number_parts else known.drop("part_no"), "_uri").drop("_uri")
 
 
 def first_sound_files(spark: SparkSession, candidates: Sequence[MonthlyFile]) -> list[MonthlyFile]:
@@ -186,4 +197,4 @@ def _sound_parquet_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> l
 
 
 def _scan_parquet(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
-    return spark.read.parquet(*[file.path for file in files], recursiveFileLookup=True)
+    return spark.read.options(**FILE_OPTIONS).parquet(*[file.path for file in files])
