@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, rows_of
 from tripmart.cli import named_queries
 from tripmart.definitions import sql_definition
 from tripmart.execution import cached, materialize, release_scratch, shared_folder
 from tripmart.models.cleaning import stage_trips
 from tripmart.models.star import dim_locations
+from tripmart.operators import joins
 from tripmart.periods import Period
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Warehouse
@@ -62,12 +63,35 @@ def test_a_hot_day_is_written_by_several_tasks(spark, warehouse):
     assert days.count("day=2022-01-01") > 2 and days.count("day=2022-01-02") == 1
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Every join takes the way that it would take if its lookup were huge."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+@pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
-    "name", ["monthly_zone_revenue", "quarantine_bad_lines", "diff_extractions", "delete_insert_trips"]
+    "name",
+    ["monthly_zone_revenue", "quarantine_bad_lines", "diff_extractions", "delete_insert_trips", "link_trip_versions"],
 )
-def test_results_do_not_depend_on_broadcasting(spark, awkward_data, name):
-    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_definition(name))
+def test_results_do_not_depend_on_broadcasting(spark, awkward_data, plan_of, name):
+    result = QUERIES[name](spark, awkward_data)
+    assert "Broadcast" not in plan_of(result)
+    assert_matches_sql(result, awkward_data, sql_definition(name))
+
+
+def test_a_sample_too_large_to_broadcast_is_the_same(spark, awkward_data, request):
+    by_broadcast = rows_of(QUERIES["sample_trips_stratified"](spark, awkward_data))
+    request.getfixturevalue("nothing_is_small")
+    assert_rows(QUERIES["sample_trips_stratified"](spark, awkward_data), by_broadcast)
+
+
+def test_only_what_is_known_to_be_small_is_broadcast(spark):
+    few_of_many = spark.range(10**7).where("id < 3")
+    assert not joins.is_small(few_of_many)
+    assert joins.is_small(materialize(few_of_many))
 
 
 def test_a_model_leaves_its_input_cached(spark, small_data):

@@ -61,6 +61,7 @@ def test_a_window_opens_only_its_partitions(table):
     window = table.read_window(Period(at(1, 12), at(3)))
     assert_rows(window, STORED[1:3])
     assert {file.split("/")[-2] for file in window.inputFiles()} == {"day=2022-01-01", "day=2022-01-02"}
+    assert len(table.read_partitions([at(3).date(), None, at(1).date()]).inputFiles()) == 3
 
 
 def test_writing_leaves_the_session_settings_alone(spark, table):
@@ -80,9 +81,28 @@ def test_a_failed_update_changes_nothing(spark, table):
     failing = frame(spark, STORED, SCHEMA).repartition(2).withColumn("note", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
         replace_window(table, failing, Period(at(1), at(4)))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing)
+    assert_rows(table.read(), STORED)
+
+
+def test_a_failed_replacement_keeps_the_old_table_and_can_be_run_again(spark, warehouse):
+    table, rows = warehouse.table("plain"), frame(spark, STORED, SCHEMA)
+    failing = rows.repartition(2).withColumn("note", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing)
+    table.replace(rows)
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing)
     assert_rows(table.read(), STORED)
 
 
+def test_a_table_can_be_replaced_by_a_part_of_itself_and_then_updated(spark, table):
+    table.replace(table.read().where("id < 4"))
+    replace_window(table, frame(spark, [], SCHEMA), Period(at(1), at(2)))
+    assert_rows(table.read(), [STORED[2]])
+
+
 def test_a_window_keeps_the_rest_of_a_partly_covered_day(spark, table):
     untouched = table.read_window(Period(at(3), at(4))).inputFiles()
     batch = frame(spark, [(at(1, 12), 7, "new"), (at(1, 11), 8, "too early"), (at(3), 9, "too late")], SCHEMA)

@@ -12,6 +12,7 @@ from tripmart.models.star import join_location
 from tripmart.operators.columns import evaluated_once
 from tripmart.operators.dedup import first_per_key
 from tripmart.operators.filters import filter_not_null
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import ROUTE, TAXI_TYPES, TIME
 
 # Divides a day, so that no slot crosses midnight.
@@ -68,7 +69,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*slot).orderBy(instant).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        changes.join(candidates, slot)
+        changes.join(broadcast_if_small(candidates), slot)
         .groupBy(*candidates.columns, instant)
         .agg(F.sum(change).alias("change"))
         .withColumn("level", F.col("opening") + F.sum(change).over(so_far))

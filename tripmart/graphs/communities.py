@@ -27,7 +27,7 @@ def communities(
         partners = materialize(_best_partners(edges))
         if partners.isEmpty():
             return labels
-        merged = materialize(connected_components(partners))
+        merged = connected_components(partners)
         labels = materialize(compose(labels, merged))
         nodes = labels.selectExpr("component AS node").distinct()
         edges = relabel(edges, merged).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))

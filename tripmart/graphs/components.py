@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
+from tripmart.operators.joins import broadcast_if_small
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,17 +15,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. Each pass merges every node into the neighbour, or
     itself, that comes first in a pseudo-random order. That shrinks even a chain by a constant factor,
     so the passes grow with the logarithm of a component's size, not with its diameter (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). No node's neighbours are ever gathered.
+    and Todor, "In-database connected component analysis", 2020). No node's neighbours are ever gathered,
+    and both sides of each join are stored, which lets Spark split the edges of a hub among tasks.
     """
     remaining = materialize(_simplified(edges))
-    merges = [_leaders(remaining)]
-    while not (remaining := materialize(_simplified(relabel(remaining, merges[-1])))).isEmpty():
-        merges.append(_leaders(remaining))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = compose(earlier, labels)
-    return labels
+    labels = leaders = materialize(_leaders(remaining))
+    while not (remaining := materialize(_simplified(relabel(remaining, leaders)))).isEmpty():
+        leaders = materialize(_leaders(remaining))
+        labels = compose(labels, leaders)
+    return materialize(labels)
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def compose(labels: DataFrame, later: DataFrame) -> DataFrame:
 def with_component(rows: DataFrame, labels: DataFrame, node: str, output: str = "component") -> DataFrame:
     """Set ``output`` to the component of the column ``node``, which is the node itself if it has no label."""
     lookup = labels.selectExpr("node AS _node", "component AS _label")
-    labelled = rows.join(lookup, F.expr(f"{node} = _node"), "left")
+    labelled = rows.join(broadcast_if_small(lookup), F.expr(f"{node} = _node"), "left")
     return labelled.withColumn(output, F.coalesce("_label", node)).drop("_node", "_label")
 
 

@@ -12,6 +12,7 @@ from tripmart.graphs.communities import communities
 from tripmart.graphs.components import connected_components, relabel, with_component
 from tripmart.graphs.paths import shortest_paths
 from tripmart.graphs.rank import page_rank
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import ROUTE
 
 
@@ -83,7 +84,7 @@ def base_affiliation_groups(fhv: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("base_num").alias("group_base"), F.count("*").alias("group_size"), F.sum("trips").alias("group_trips")
     )
-    return members.join(groups, "component").drop("component", "trips")
+    return members.join(broadcast_if_small(materialize(groups)), "component").drop("component", "trips")
 
 
 def _zones(locations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tripmart.functions.numbers import is_finite
 from tripmart.graphs.components import connected_components, with_component
 from tripmart.operators.dedup import first_per_key, times_first
 from tripmart.operators.filters import filter_not_null
-from tripmart.operators.joins import join_null_safe
+from tripmart.operators.joins import broadcast_if_small, join_null_safe
 from tripmart.schemas import ROUTE, TRIP_KEY
 
 TRACKED_COLUMNS = ("dropoff_datetime", "passenger_count", "payment_type", "tip_amount")
@@ -42,7 +42,7 @@ def diff_extractions(clean: DataFrame) -> DataFrame:
     )
     values = [name for name in clean.columns if name not in _FETCH]
     marked = (
-        clean.join(fetches, _FETCH)
+        clean.join(broadcast_if_small(fetches), _FETCH)
         .selectExpr("source", *values, f"stack(2, extracted_at, {_NOW}, next_extracted_at, {_BEFORE}) AS (fetch, mark)")
         .where("fetch IS NOT NULL")
     )
@@ -117,4 +117,5 @@ def _correction_links(versions: DataFrame) -> DataFrame:
     pattern = [*CORRECTABLE_COLUMNS, *ROUTE]
     patterns = versions.select(F.col("version_id").alias("src"), *ROUTE, F.inline(F.array(*blanked)))
     shared = patterns.groupBy(*pattern).agg(F.min("src").alias("dst"), F.count("*").alias("versions"))
-    return join_null_safe(patterns, shared.where("versions > 1"), pattern).select("src", "dst")
+    firsts = broadcast_if_small(materialize(shared.where("versions > 1")))
+    return join_null_safe(patterns, firsts, pattern).select("src", "dst")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
+from tripmart.operators.joins import broadcast_if_small
 
 # A combination of categories is averaged over all its rows but weighs like this many at most. One trip
 # that was sent a million times then cannot speak for its whole hour or area.
@@ -65,7 +66,7 @@ def fit_effects(
     for grouping in groupings:
         effect = F.sum(F.col("total") - F.col("size") * expected) / (F.sum(information) + grouping.prior_rows)
         table = model.predict(cells, "so_far").groupBy(*grouping.columns).agg(effect.alias("effect"))
-        model = EffectsModel(model.mean, (*model.effects, materialize(table)))
+        model = EffectsModel(model.mean, (*model.effects, broadcast_if_small(materialize(table))))
     return model
 
 

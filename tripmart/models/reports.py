@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import trip_date
 from tripmart.functions.trips import payment_label, trip_revenue
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ranks import first_rows
 
 REPORT_KEY = ("trip_date", "taxi_type", "payment_type_name")
@@ -24,7 +25,7 @@ REPORT_MEASURES = (
 
 def join_payment_names(staged: DataFrame, payments: DataFrame) -> DataFrame:
     """Every trip with its ``payment_type_name``, which is ``unknown`` for a null or unlisted code."""
-    named = staged.join(payments, F.col("payment_type") == F.col("payment_type_id"), "left")
+    named = staged.join(broadcast_if_small(payments), F.col("payment_type") == F.col("payment_type_id"), "left")
     return named.select(*staged.columns, payment_label(F.col("payment_type_name")).alias("payment_type_name"))
 
 

@@ -15,6 +15,7 @@ from tripmart.functions.numbers import money_sum_sql
 from tripmart.functions.trips import trip_duration_sql, vendor_name_sql
 from tripmart.models.staging import AMOUNTS, STAGED_COLUMNS, all_trips
 from tripmart.operators.filters import filter_not_null
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import DOUBLE, TAXI_TYPES
 from tripmart.sources.tables import SourceTables
 
@@ -72,14 +73,14 @@ def dim_locations(zones: DataFrame) -> DataFrame:
 
 def fct_trips(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """The trips whose two zones are known, with the names of vendor and zones, and the duration."""
-    return sql_over(FCT_TRIPS, trips=trips, locations=locations)
+    return sql_over(FCT_TRIPS, trips=trips, locations=broadcast_if_small(locations))
 
 
 def monthly_zone_revenue(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Exact revenue and trip count per month, service and pickup zone. Null pickups form a null month."""
     unrounded = fact.schema["total_amount"].dataType == DOUBLE
     statement = monthly_zone_revenue_sql(money_sum_sql("total_amount")) if unrounded else monthly_zone_revenue_sql()
-    return sql_over(statement, fact=fact, locations=locations)
+    return sql_over(statement, fact=fact, locations=broadcast_if_small(locations))
 
 
 class Star(NamedTuple):
@@ -98,14 +99,14 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 def join_vendor(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """Add ``vendor_name`` from a vendor dimension, such as one that is kept by hand."""
-    return trips.join(vendors.select("vendor_id", "vendor_name"), "vendor_id")
+    return trips.join(broadcast_if_small(vendors.select("vendor_id", "vendor_name")), "vendor_id")
 
 
 def join_location(rows: DataFrame, locations: DataFrame, id_column: str, **attributes: str) -> DataFrame:
     """The rows whose ``id_column`` is a known location, with some of its attributes under new names."""
     renamed = [f"{attribute} AS {name}" for name, attribute in attributes.items()]
     known = locations.selectExpr(f"location_id AS {id_column}", *renamed)
-    return rows.join(known, id_column).select(*rows.columns, *attributes)
+    return rows.join(broadcast_if_small(known), id_column).select(*rows.columns, *attributes)
 
 
 def starter_ids(spark: SparkSession) -> DataFrame:

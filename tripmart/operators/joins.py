@@ -1,4 +1,4 @@
-"""Joins on composite keys that may hold nulls."""
+"""Joins with lookups of a checked size, and joins on keys that may hold nulls."""
 
 from __future__ import annotations
 
@@ -7,6 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 10 * 2**20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files or local rows behind ``rows`` are small enough to send to every executor.
+
+    No job is run. Spark assumes that filters and aggregates keep all rows, so a small result of a
+    large table counts as small only once it is materialized.
+    """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The lookup, marked for broadcasting if it is small. A large one is left to a shuffle join."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The keys appear once."""

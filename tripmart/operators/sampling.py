@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
 from tripmart.functions.identity import row_hash
+from tripmart.operators.dedup import first_per_key
+from tripmart.operators.joins import is_small
 from tripmart.operators.ranks import with_positions
 
 COPIES_PER_CHUNK = 10_000
@@ -41,7 +43,11 @@ def stratified_sample(
     first = F.col("rows_before") + F.pmod(row_hash(strata, seed), size)
     draws = _draws_before(first + F.col("copies"), size, one_in) - _draws_before(first, size, one_in)
     drawn = materialize(ring.select(*hashes, size.alias("stratum_rows"), draws.alias("_draws")).where("_draws > 0"))
-    return repeat_rows(hashed.join(drawn, list(hashes)).distinct().drop(*hashes), "_draws")
+    if is_small(drawn):
+        fetched = hashed.join(F.broadcast(drawn), list(hashes)).distinct()
+    else:
+        fetched = first_per_key(hashed, list(hashes), [F.col("_hash")]).join(drawn, list(hashes))
+    return repeat_rows(fetched.select(*rows.columns, "stratum_rows", "_draws"), "_draws")
 
 
 def _draws_before(position: Column, size: Column, one_in: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.names import quoted
 from tripmart.functions.times import wall_clock
 from tripmart.operators.columns import normalize_columns, select_as, stringify_timestamps, union_evolving
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.periods import Moment, Period
 from tripmart.schemas import INGESTED_TRIPS, TEXT
 from tripmart.sinks.warehouse import Table
@@ -86,7 +87,8 @@ def add_lineage(rows: DataFrame, listing: DataFrame, extracted_at: Moment) -> Da
     origins = listing.select(
         "file_id", wall_clock(extracted_at).alias("extracted_at"), F.col("source_url").alias("_source_url"), "taxi_type"
     )
-    return rows.drop("extracted_at", "_source_url", "taxi_type").join(origins, "file_id").drop("file_id")
+    trips = rows.drop("extracted_at", "_source_url", "taxi_type")
+    return trips.join(broadcast_if_small(origins), "file_id").drop("file_id")
 
 
 def _in_raw_types(rows: DataFrame) -> DataFrame:

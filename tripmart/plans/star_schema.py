@@ -15,6 +15,7 @@ from tripmart.models import star
 from tripmart.models.staging import stage_fhv, stage_taxi
 from tripmart.operators.columns import union_all
 from tripmart.operators.filters import filter_equals
+from tripmart.operators.joins import is_small
 from tripmart.plans.backfill import backfill_files
 from tripmart.plans.raw_tables import raw_trips
 from tripmart.quality.checks import CheckResult, check_table
@@ -89,9 +90,7 @@ def build_star_schema(
         models[_staging_name("fhv")] = stage_fhv(fhv)
 
     concurrently(spark, [partial(warehouse.table(name).replace, rows) for name, rows in models.items()])
-    for name, (statement, inputs) in VIEWS.items():
-        tables = {placeholder: warehouse.table(model) for placeholder, model in inputs.items()}
-        warehouse.replace_view(name, statement, **tables)
+    _define_views(warehouse)
     tests = [partial(check_table, warehouse.table(name), [PAYMENT_CODE_CHECK]) for name in tested]
     results = {name: result for name, [result] in zip(tested, concurrently(spark, tests), strict=True)}
     return StarSchema(warehouse, list(models), results)
@@ -110,5 +109,14 @@ def build_from_files(
     return build_star_schema(warehouse, raw_trips(warehouse), zones)
 
 
+def _define_views(warehouse: Warehouse) -> None:
+    locations = "{locations}"
+    if is_small(warehouse.table("taxi_zone_lookup").read()):
+        locations = "(SELECT /*+ BROADCAST(small) */ * FROM {locations} AS small)"
+    for name, (statement, inputs) in VIEWS.items():
+        tables = {placeholder: warehouse.table(model) for placeholder, model in inputs.items()}
+        warehouse.replace_view(name, statement.replace("{locations}", locations), **tables)
+
+
 def _staging_name(service: str) -> str:
     return f"stg_{service}_tripdata"

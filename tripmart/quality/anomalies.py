@@ -13,6 +13,7 @@ from tripmart.execution import materialize
 from tripmart.functions.numbers import money
 from tripmart.functions.times import calendar_days, trip_date
 from tripmart.operators.filters import filter_window
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ranks import order_statistics
 from tripmart.periods import Period
 from tripmart.schemas import ROUTE, TAXI_TYPES
@@ -58,7 +59,7 @@ def route_fare_outliers(fact: DataFrame, min_trips: int = 5) -> DataFrame:
     positions = {"q1": F.ceil(size / 4), "q3": F.ceil(size * 3 / 4)}
     quartiles = order_statistics(paid, ROUTE, "fare_amount", positions).where(size >= min_trips)
     return (
-        paid.join(materialize(quartiles), list(ROUTE))
+        paid.join(broadcast_if_small(materialize(quartiles)), list(ROUTE))
         .where(~fare.between(q1, q3))
         .select("service_type", "pickup_datetime", *ROUTE, fare, q1, q3)
         .withColumns({name: money(F.col(name)) for name in ("fare_amount", "q1", "q3")})

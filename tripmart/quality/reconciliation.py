@@ -12,6 +12,7 @@ from tripmart.functions.numbers import is_finite, money, money_difference, money
 from tripmart.functions.times import month_start
 from tripmart.models.staging import CHARGES
 from tripmart.operators.columns import evaluated_once
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import ROUTE
 
 _BILLED_CHARGES = (*CHARGES, "congestion_surcharge")
@@ -22,7 +23,7 @@ def reconcile_fact_rows(trips: DataFrame, locations: DataFrame) -> DataFrame:
     located = trips
     for id_column in ROUTE:
         known = locations.selectExpr(f"location_id AS {id_column}", f"true AS {id_column}_known")
-        located = located.join(known, id_column, "left")
+        located = located.join(broadcast_if_small(known), id_column, "left")
     fate = (
         F.when(F.isnull("vendor_id"), "no_vendor")
         .when(F.isnull("pu_location_id") | F.isnull("do_location_id"), "null_location")

@@ -17,7 +17,7 @@ from tripmart.functions.identity import fingerprint
 from tripmart.functions.times import in_period
 from tripmart.operators.dedup import first_per_key, keep_newest, times_first
 from tripmart.operators.filters import filter_window
-from tripmart.operators.joins import join_null_safe
+from tripmart.operators.joins import broadcast_if_small, join_null_safe
 from tripmart.periods import Period
 from tripmart.sinks.warehouse import Partition, Table
 
@@ -59,7 +59,7 @@ def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     table.create(batch.schema)
     deleted = batch.select(*times_first(batch, keys)).distinct()
     if not _fix_partition(keys, table):
-        deleted = materialize(deleted)
+        deleted = broadcast_if_small(materialize(deleted))
     touched, vacated = _affected_partitions(table, batch, deleted)
     survivors = join_null_safe(table.read_partitions(touched), deleted, deleted.columns, "anti")
     table.overwrite_partitions(batch.unionByName(survivors), replaced=vacated)

@@ -53,7 +53,7 @@ class Warehouse:
         """A handle on a table or view, which need not exist yet."""
         if not name:
             raise ValueError("A table name is required")
-        return Table(self.spark, f"{quoted(self.name)}.{quoted(name)}", partitioning)
+        return Table(self.spark, self.name, name, partitioning)
 
     def replace_view(self, name: str, query: str, **inputs: Table) -> Table:
         """Store a query as a view that follows its inputs, which the query names as ``{placeholders}``."""
@@ -68,9 +68,15 @@ class Table:
     """A stored table. A derived partition column is added on writing and hidden on reading."""
 
     spark: SparkSession
-    name: str
+    database: str
+    short_name: str
     partitioning: Partitioning | None = None
 
+    @property
+    def name(self) -> str:
+        """The qualified name, ready for use in SQL."""
+        return f"{quoted(self.database)}.{quoted(self.short_name)}"
+
     @property
     def layout(self) -> Partitioning:
         """The partitioning, for an operation that needs one."""
@@ -90,11 +96,13 @@ class Table:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. No other partition's files are listed or opened."""
-        column = F.col(self.layout.column)
-        listed = ", ".join(_literal(partition) for partition in partitions if partition is not None)
-        wanted = F.expr(f"{self.layout.column} IN ({listed})") if listed else F.lit(False)
+        column, wanted = self.layout.column, "false"
+        if listed := [_literal(partition) for partition in sorted(set(partitions) - {None})]:
+            # The metastore is given only the range, because a long list of values makes it fail.
+            wanted = f"{column} >= {listed[0]} AND {column} <= {listed[-1]}"
+            wanted += f" AND array_contains(array({', '.join(listed)}), {column})"
         if None in partitions:
-            wanted |= column.isNull()
+            wanted += f" OR {column} IS NULL"
         return self._opened(self.spark.table(self.name).where(wanted))
 
     def read_window(self, period: Period) -> DataFrame:
@@ -120,12 +128,22 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def replace(self, rows: DataFrame) -> Table:
-        """Make the table anew from ``rows``. Nothing of its old columns or rows remains."""
-        writer = self._arranged(rows).write.format("parquet").mode("overwrite")
-        if self.partitioning:
-            writer = writer.partitionBy(self.partitioning.column).option(_OVERWRITE_MODE, _DYNAMIC)
-        with self._writing(rows.sparkSession):
-            writer.saveAsTable(self.name)
+        """Make ``rows`` the table. Nothing of its old columns or rows remains.
+
+        A failure leaves the old table in place, except where a partitioned table changes its columns.
+        """
+        if not self.exists():
+            self._save(rows)
+        elif self.partitioning is None:
+            successor = Table(self.spark, self.database, f"{self.short_name}_{uuid.uuid4().hex}")
+            successor._save(rows)
+            self.drop()
+            self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
+        elif (stored := self.spark.table(self.name)).dtypes == self._arranged(rows).dtypes:
+            partitions = [row[0] for row in stored.select(self.partitioning.column).distinct().collect()]
+            self.overwrite_partitions(rows, replaced=partitions)
+        else:
+            self._save(rows)
         return self
 
     def append(self, rows: DataFrame) -> list[str]:
@@ -159,13 +177,19 @@ class Table:
         self._require_dynamic_overwrite()
         old_files = self._files_of(replaced)
         self._insert(self._arranged(self._in_table_order(rows)), overwrite=True)
-
-        # Spark leaves a partition alone if it gets no rows, which shows in its files being the old ones.
-        if left_over := old_files and old_files & self._files_of(replaced):
-            column, folders = self.layout.column, {file.split("/")[-2] for file in left_over}
-            emptied = [value for value in replaced if f"{column}={_NULL_FOLDER if value is None else value}" in folders]
-            listed = ", ".join(f"PARTITION ({column} = {_literal(value)})" for value in emptied)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {listed}")
+        if old_files:
+            # Spark leaves a partition alone if it gets no rows, which shows in its files being the old ones.
+            self._drop_partitions(replaced, holding=old_files & self._files_of(replaced))
+
+    def _drop_partitions(self, partitions: Collection[Partition], holding: Collection[str]) -> None:
+        column, folders = self.layout.column, {file.split("/")[-2] for file in holding}
+        dropped = [
+            f"PARTITION ({column} = {_literal(partition)})"
+            for partition in partitions
+            if f"{column}={_NULL_FOLDER if partition is None else partition}" in folders
+        ]
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
 
     def _files_of(self, partitions: Collection[Partition]) -> set[str]:
         return set(self.read_partitions(partitions).inputFiles()) if partitions else set()
@@ -200,6 +224,13 @@ class Table:
         column = self.partitioning.column
         return rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
 
+    def _save(self, rows: DataFrame) -> None:
+        writer = self._arranged(rows).write.format("parquet").mode("overwrite")
+        if self.partitioning:
+            writer = writer.partitionBy(self.partitioning.column).option(_OVERWRITE_MODE, _DYNAMIC)
+        with self._writing(rows.sparkSession):
+            writer.saveAsTable(self.name)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with self._writing(rows.sparkSession):
             rows.write.insertInto(self.name, overwrite)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.names import snake_case
 from tripmart.functions.parsing import INTEGER_FORM, read_as
 from tripmart.operators.columns import ColumnCollisionError
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import DOUBLE, TIME
 from tripmart.sources.lines import field_count, fields_of, non_blank
 
@@ -46,7 +47,7 @@ def infer_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     seen = (
         non_blank(lines)
-        .join(files.select("file_id", field_count("header_line").alias("width")), "file_id")
+        .join(broadcast_if_small(files.select("file_id", field_count("header_line").alias("width"))), "file_id")
         .where(field_count("line_text") == F.col("width"))
         .select("file_id", F.posexplode(fields_of("line_text")).alias("position", "value"))
         .where(value != "")

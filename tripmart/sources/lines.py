@@ -22,6 +22,7 @@ from pyspark.sql.types import DataType, StructType
 from tripmart.functions.names import quoted, snake_case
 from tripmart.functions.parsing import read_sql
 from tripmart.operators.columns import evaluated_once, normalized_names
+from tripmart.operators.joins import broadcast_if_small
 
 WRONG_FIELD_COUNT = "field_count"
 UNREADABLE_VALUE = "bad_value"
@@ -122,7 +123,7 @@ def _read_fields(
     positions = F.transform(_names(types), lambda name: F.array_position("_names", name).cast("int") - 1)
     layouts = files.withColumn("_names", header_names).select("file_id", *carry, positions.alias("_positions"))
     start = {"_fields": fields_of("line_text"), "_unreadable": F.lit(None).cast("int")}
-    read = non_blank(lines).join(layouts, "file_id").select("*", evaluated_once(start))
+    read = non_blank(lines).join(broadcast_if_small(layouts), "file_id").select("*", evaluated_once(start))
 
     kept = [*lines.columns, *carry, "_positions", "_fields"]
     for step in batched(enumerate(types.values()), COLUMNS_PER_STEP):

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tripmart.execution import concurrently, local_frame
 from tripmart.filesystem import FileSystem
 from tripmart.functions.names import sql_text
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import BIGINT, DATE, INT, TAXI_SCHEMAS, TEXT, schema_of
 from tripmart.sinks.warehouse import Table
 from tripmart.sources.lines import accepted, audit_files, rejected, type_lines
@@ -144,7 +145,7 @@ def with_file_ids(scan: DataFrame, files: Sequence[MonthlyFile], number_parts: b
     parts = [(uri, file_id, number) for number, (uri, file_id) in enumerate(owners.items())]
     known = local_frame(scan.sparkSession, parts, schema_of(_uri=TEXT, file_id=BIGINT, part_no=INT))
     located = scan.withColumn("_uri", F.col("_metadata.file_path"))
-    return located.join(known if number_parts else known.drop("part_no"), "_uri").drop("_uri")
+    return located.join(broadcast_if_small(known if number_parts else known.drop("part_no")), "_uri").drop("_uri")
 
 
 def first_sound_files(spark: SparkSession, candidates: Sequence[MonthlyFile]) -> list[MonthlyFile]:
