@@ -68,8 +68,9 @@ def test_a_failed_check_changes_the_status_only_on_request(tripmart, warehouse,
     assert warehouse.table("published_days").read().count() == 2
 
 
-def test_a_query_can_be_saved(spark, tripmart, awkward_data, tmp_path):
-    tripmart("query", "dim_locations", "--data", awkward_data, "--output", tmp_path / "result")
+def test_a_query_takes_parameters_and_can_be_saved(spark, tripmart, awkward_data, tmp_path):
+    query = ("query", "preview_trips", "--parameters", '{"count": 7}')
+    tripmart(*query, "--data", awkward_data, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 7
 
 

@@ -20,6 +20,7 @@ from tripmart.operators.joins import join_null_safe
 from tripmart.operators.ranks import exact_percentiles, preview
 from tripmart.operators.sampling import COPIES_PER_CHUNK, repeat_rows, stratified_sample
 from tripmart.periods import Period
+from tripmart.tuning import overridden
 
 OLD, NEW = datetime(2022, 1, 1), datetime(2022, 1, 1, microsecond=1)
 
@@ -117,7 +118,8 @@ def test_a_sample_has_the_exact_size_in_any_row_order(spark):
     drawn = Counter((name, size) for name, _, size in sample)
     assert drawn == {(name, size): math.ceil(size / 100) for name, size in sizes.items()}
     assert len(set(sample)) == len(sample)
-    assert_rows(stratified_sample(reordered.repartition(3), ["name"], 100), sample)
+    with overridden(spark, "spark.sql.shuffle.partitions", "3"):
+        assert_rows(stratified_sample(reordered.repartition(3), ["name"], 100), sample)
     assert set(rows_of(stratified_sample(rows, ["name"], 100, seed=1))) != set(sample)
 
 

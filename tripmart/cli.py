@@ -170,7 +170,7 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
 
 def query(warehouse: Warehouse, options: Namespace) -> None:
     """Run a named query on a folder of source tables, and show or save its result."""
-    _deliver(named_queries()[options.name](warehouse.spark, options.data), options)
+    _deliver(named_queries()[options.name](warehouse.spark, options.data, **options.parameters), options)
 
 
 def sql(warehouse: Warehouse, options: Namespace) -> None:
@@ -191,7 +191,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _argument[T](parse: Callable[[str], T], text: str) -> T:
+def _argument(parse: Callable[[str], object], text: str) -> object:
     try:
         return parse(text)
     except ValueError as error:
@@ -266,7 +266,9 @@ def build_parser() -> ArgumentParser:
     streaming = add(stream, _shared(("job", {"choices": STREAMS})), data)
     streaming.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")
     streaming.add_argument("--interval", help='such as "1 minute"; without it, stop when all files are read')
-    add(query, _shared(("name", {"choices": named_queries(), "metavar": "NAME", "help": "%(choices)s"})), data, output)
+    named = add(query, data, output)
+    named.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
+    named.add_argument("--parameters", type=json.loads, default={}, help="the query's own parameters, as JSON")
     add(sql, _shared(("statement", {})), output)
     return parser
 

@@ -16,7 +16,8 @@ from tripmart.periods import Period
 from tripmart.schemas import DOUBLE, INT, TEXT, TIME, TRIP_KEY, schema_of
 
 # The window of a run that reprocesses everything.
-FULL_HISTORY = Period.of("2019-01-01", "2025-11-30")
+HISTORY_START, HISTORY_END = "2019-01-01", "2025-11-30"
+FULL_HISTORY = Period.of(HISTORY_START, HISTORY_END)
 
 CLEAN_TRIPS = schema_of(
     vendor_id=INT,

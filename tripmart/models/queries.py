@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models import cleaning, reports, staging, star
+from tripmart.models.cleaning import HISTORY_END, HISTORY_START
 from tripmart.operators import columns
 from tripmart.operators.filters import filter_between, filter_equals, filter_not_null
 from tripmart.operators.ranks import preview
@@ -43,23 +44,27 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(SourceTables(spark, data_dir).ingested)
 
 
-def join_payment_names(spark: SparkSession, data_dir: str, window: Period = cleaning.FULL_HISTORY) -> DataFrame:
+def join_payment_names(
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
+) -> DataFrame:
     """Every staged trip with the name of its payment method."""
     source = SourceTables(spark, data_dir)
-    return reports.join_payment_names(cleaning.stage_trips(source.ingested, window), source.payments)
+    return reports.join_payment_names(cleaning.stage_trips(source.ingested, Period.of(start, end)), source.payments)
 
 
 def daily_report_by_payment_name(
-    spark: SparkSession, data_dir: str, window: Period = cleaning.FULL_HISTORY
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
 ) -> DataFrame:
     """The daily report with payment methods under their names instead of their codes."""
     source = SourceTables(spark, data_dir)
-    return reports.daily_trips_report(cleaning.stage_trips(source.ingested, window), source.payments)
+    return reports.daily_trips_report(cleaning.stage_trips(source.ingested, Period.of(start, end)), source.payments)
 
 
-def top_payment_types(spark: SparkSession, data_dir: str, window: Period = cleaning.FULL_HISTORY) -> DataFrame:
+def top_payment_types(
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
+) -> DataFrame:
     """The ten payment types with the most trips in the daily report."""
-    staged = cleaning.stage_trips(SourceTables(spark, data_dir).ingested, window)
+    staged = cleaning.stage_trips(SourceTables(spark, data_dir).ingested, Period.of(start, end))
     return reports.top_payment_types(reports.daily_trips_report(staged))
 
 

@@ -31,11 +31,12 @@ def stratified_sample(
         raise ValueError(f"one_in must be at least 1, not {one_in}")
     hashes = {"_hash": row_hash(rows.columns, seed), "_second_hash": row_hash(rows.columns, ~seed)}
     hashed = rows.withColumns(hashes)
-    bucket_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Buckets are ranges of the hash, so their number changes the parallelism but not the sample.
+    bucket_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     counted = (
         hashed.groupBy(*hashes, *strata, *balance)
         .agg(F.count("*").alias("copies"))
-        .withColumn("_bucket", F.pmod("_hash", F.lit(bucket_count)))
+        .withColumn("_bucket", F.shiftright("_hash", 64 - bucket_bits))
     )
     ring = with_positions(counted, strata, [*balance, "_bucket"], list(hashes))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.execution import materialize
 from tripmart.functions.times import wall_clock
 from tripmart.models import cleaning, reports, staging, star
-from tripmart.models.cleaning import FULL_HISTORY
+from tripmart.models.cleaning import FULL_HISTORY, HISTORY_END, HISTORY_START
 from tripmart.operators.dedup import keep_newest
 from tripmart.periods import Moment, Period
 from tripmart.plans import star_schema
@@ -95,18 +95,22 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.read()
 
 
-def stage_trips(spark: SparkSession, data_dir: str, window: Period = FULL_HISTORY) -> DataFrame:
+def stage_trips(
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
+) -> DataFrame:
     """Replace and check the staging table: the newest copy of each ingested trip in the window."""
     elt = Elt(Warehouse.scratch(spark))
-    elt.staging.replace(cleaning.stage_trips(SourceTables(spark, data_dir).ingested, window))
+    elt.staging.replace(cleaning.stage_trips(SourceTables(spark, data_dir).ingested, Period.of(start, end)))
     elt.check_staging()
     return elt.staging.read()
 
 
-def daily_trips_report(spark: SparkSession, data_dir: str, window: Period = FULL_HISTORY) -> DataFrame:
+def daily_trips_report(
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
+) -> DataFrame:
     """Replace and check the report of trips and takings per day, taxi type and payment type."""
     elt = Elt(Warehouse.scratch(spark))
-    staged = cleaning.stage_trips(SourceTables(spark, data_dir).ingested, window)
+    staged = cleaning.stage_trips(SourceTables(spark, data_dir).ingested, Period.of(start, end))
     elt.report.replace(reports.daily_trips_report(staged))
     elt.check_report()
     return elt.report.read()

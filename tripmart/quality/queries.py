@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.cleaning import FULL_HISTORY, clean_trips, stage_trips
+from tripmart.models.cleaning import HISTORY_END, HISTORY_START, clean_trips, stage_trips
 from tripmart.models.reports import daily_trips_report
 from tripmart.models.staging import all_services, all_trips, stage_fhv
 from tripmart.models.star import dim_locations, read_star
@@ -23,16 +23,20 @@ def check_payment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.offending_payment_codes(filter_not_null(trips, "vendor_id"))
 
 
-def check_staged_trips(spark: SparkSession, data_dir: str, window: Period = FULL_HISTORY) -> DataFrame:
+def check_staged_trips(
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
+) -> DataFrame:
     """Store the staged trips, then run the staging checks on the stored table."""
-    staged = stage_trips(SourceTables(spark, data_dir).ingested, window)
+    staged = stage_trips(SourceTables(spark, data_dir).ingested, Period.of(start, end))
     stored = Warehouse.scratch(spark).table("staged_trips").replace(staged)
     return run_checks(stored.read(), suites.STAGING_CHECKS)
 
 
-def check_daily_report(spark: SparkSession, data_dir: str, window: Period = FULL_HISTORY) -> DataFrame:
+def check_daily_report(
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
+) -> DataFrame:
     """Store the daily report, then run its column checks and test its key on the stored table."""
-    report = daily_trips_report(stage_trips(SourceTables(spark, data_dir).ingested, window))
+    report = daily_trips_report(stage_trips(SourceTables(spark, data_dir).ingested, Period.of(start, end)))
     stored = Warehouse.scratch(spark).table("daily_trips_report").replace(report)
     return run_checks(stored.read(), (*suites.REPORT_CHECKS, suites.REPORT_KEY_CHECK))
 
@@ -57,10 +61,12 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.quarantine_invalid_trips(raw, warehouse.table("valid_trips"), warehouse.table("invalid_trips"))
 
 
-def publish_checked_report(spark: SparkSession, data_dir: str, window: Period = FULL_HISTORY) -> DataFrame:
+def publish_checked_report(
+    spark: SparkSession, data_dir: str, start: Moment = HISTORY_START, end: Moment = HISTORY_END
+) -> DataFrame:
     """Publish the days of the daily report that pass its checks, and hold back the rest."""
     warehouse = Warehouse.scratch(spark)
-    report = daily_trips_report(stage_trips(SourceTables(spark, data_dir).ingested, window))
+    report = daily_trips_report(stage_trips(SourceTables(spark, data_dir).ingested, Period.of(start, end)))
     return gates.publish_checked_days(report, warehouse.table("published_days"), warehouse.table("held_back_days"))
 
 

@@ -13,7 +13,6 @@ never groups lines by file. Fields are not quoted, an empty field is null, and b
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,20 +124,29 @@ def _read_fields(
     start = {"_fields": fields_of("line_text"), "_unreadable": F.lit(None).cast("int")}
     read = non_blank(lines).join(broadcast_if_small(layouts), "file_id").select("*", evaluated_once(start))
 
-    kept = [*lines.columns, *carry, "_positions", "_fields"]
-    for step in batched(enumerate(types.values()), COLUMNS_PER_STEP):
-        texts = [f"nullif(get(_fields, get(_positions, {n})), '') AS _text_{n}" for n, _ in step]
-        values = [f"{read_sql(f'_text_{n}', data_type)} AS _value_{n}" for n, data_type in step]
-        failures = [f"IF(_value_{n} IS NULL AND _text_{n} IS NOT NULL, get(_positions, {n}), NULL)" for n, _ in step]
-        names = [f"_value_{n}" for n, _ in step]
-        outcome = f"struct({', '.join(names)}, least(_unreadable, {', '.join(failures)}) AS _unreadable)"
-        read = read.selectExpr("*", *texts).selectExpr("*", *values).selectExpr(*kept, f"inline(array({outcome}))")
-        kept += names
+    columns = list(enumerate(types.values()))
+    for first in range(0, len(columns), COLUMNS_PER_STEP):
+        read = _read_step(read, columns[first : first + COLUMNS_PER_STEP])
     return read
 
 
+def _read_step(read: DataFrame, columns: Sequence[tuple[int, DataType]]) -> DataFrame:
+    """Add the values of a few numbered columns, and lower ``_unreadable`` to any of them that fails."""
+    texts, values, names, failures = [], [], [], []
+    for number, data_type in columns:
+        position, text, value = f"get(_positions, {number})", f"_text_{number}", f"_value_{number}"
+        texts.append(f"nullif(get(_fields, {position}), '') AS {text}")
+        values.append(f"{read_sql(text, data_type)} AS {value}")
+        names.append(value)
+        failures.append(f"IF({value} IS NULL AND {text} IS NOT NULL, {position}, NULL)")
+    outcome = f"struct({', '.join(names)}, least(_unreadable, {', '.join(failures)}) AS _unreadable)"
+    # As in ``evaluated_once``, the generator keeps later filters from parsing the fields again.
+    kept = [name for name in read.columns if name != "_unreadable"]
+    return read.selectExpr("*", *texts).selectExpr("*", *values).selectExpr(*kept, f"inline(array({outcome}))")
+
+
 def _value_columns(names: Iterable[str]) -> list[str]:
-    return [f"_value_{n} AS {quoted(name)}" for n, name in enumerate(names)]
+    return [f"_value_{number} AS {quoted(name)}" for number, name in enumerate(names)]
 
 
 def _names(names: Iterable[str]) -> Column:
