@@ -23,6 +23,7 @@ from tripmart.plans.raw_tables import load_years, raw_table
 from tripmart.plans.star_schema import build_from_files, build_star_schema, staging_table
 from tripmart.schemas import INGESTED_TRIPS, YELLOW_TRIPS, ZONE_LOOKUP
 from tripmart.sinks.ledger import Ledger
+from tripmart.sinks.warehouse import Warehouse
 from tripmart.sources.manifest import NoUsableSourceError
 from tripmart.sources.monthly import list_monthly_files
 from tripmart.sources.tables import SourceTables
@@ -191,10 +192,9 @@ def test_a_refresh_drops_the_groups_that_corrections_have_emptied(spark, warehou
         trip = {"payment_type": payment, "extracted_at": datetime(2022, month, 1), "taxi_type": "yellow"}
         return [trip | {"tpep_pickup_datetime": f"2022-01-{day} 10:00:00"} for day in (10, 11)]
 
-    elt = Elt(warehouse)
-    elt.rebuild(records(spark, extraction(2, 1.0), INGESTED_TRIPS), Period.of_year(2022))
-    raw = records(spark, extraction(2, 1.0) + extraction(3, 2.0), INGESTED_TRIPS)
-    elt.refresh(raw, Period.of("2022-01-10 11:00", "2022-01-11 11:00"))
+    Elt(warehouse, raw_rows=records(spark, extraction(2, 1.0), INGESTED_TRIPS)).rebuild(Period.of_year(2022))
+    elt = Elt(warehouse, raw_rows=records(spark, extraction(2, 1.0) + extraction(3, 2.0), INGESTED_TRIPS))
+    elt.refresh(Period.of("2022-01-10 11:00", "2022-01-11 11:00"))
     groups = elt.report.read().select("trip_date", "payment_type_name")
     assert_rows(groups, [(date(2022, 1, 10), "1"), (date(2022, 1, 11), "2")])
 
@@ -204,11 +204,12 @@ def test_a_refresh_drops_the_groups_that_corrections_have_emptied(spark, warehou
 )
 def test_catching_up_completes_a_broken_window(spark, warehouse, awkward_data, monkeypatch, grain, start, end):
     raw, elt = SourceTables(spark, awkward_data).ingested, Elt(warehouse, grain)
+    elt.raw.append(raw)
     stop_at_call(monkeypatch, Elt, "refresh_report", 2)
     with pytest.raises(Stop):
-        elt.catch_up(raw, start, end)
-    assert elt.catch_up(raw, start, end)
-    assert not elt.catch_up(raw, start, end)
+        elt.catch_up(start, end)
+    assert elt.catch_up(start, end)
+    assert not elt.catch_up(start, end)
 
     staged = stage_trips(raw, Period.of(start, end))
     assert_rows(elt.staging.read(), staged)
@@ -218,6 +219,17 @@ def test_catching_up_completes_a_broken_window(spark, warehouse, awkward_data, m
     assert all(window.staged_rows == window.reported_trips for window in progress)
 
 
+def test_a_refresh_reads_no_other_months_of_the_raw_table(spark, tmp_path):
+    elt = Elt(Warehouse(spark, "pruned_refresh", str(tmp_path)))
+    trips = [{"lpep_pickup_datetime": f"2022-0{month}-10 10:00:00"} for month in (1, 2)]
+    elt.raw.append(records(spark, trips, INGESTED_TRIPS))
+    elt.raw.append(frame(spark, [("2022-01-11 10:00:00",)], "pickup_datetime string"))
+    [february] = tmp_path.glob("ingested_trips/pickup_month=2022-02-01/*.parquet")
+    february.write_text("made-up damage that would fail any read")
+    elt.refresh(Period.of("2022-01-01", "2022-02-01"))
+    assert elt.staging.read().count() == 2
+
+
 def test_overlapping_loads_store_each_distinct_trip_once(spark, data_dir):
     stored = rows_of(queries.load_new_by_fingerprint(spark, data_dir))
     assert_rows([row[:-1] for row in stored], defined_rows(data_dir, "distinct_trips_by_load"))

@@ -105,8 +105,8 @@ def build_star(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
 
 def ingest_files(warehouse: Warehouse, options: Namespace) -> None:
     """Append each month's first sound file to the table of ingested trips."""
-    listing = list_monthly_files(warehouse.spark, *options.source)
-    ingest.ingest_trips(Elt(warehouse).raw, listing, options.start, options.end, options.taxi_types)
+    elt, listing = Elt(warehouse, options.grain), list_monthly_files(warehouse.spark, *options.source)
+    ingest.ingest_trips(elt.raw, listing, options.start, options.end, options.taxi_types)
 
 
 def run_window(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
@@ -117,14 +117,12 @@ def run_window(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
 
 def refresh(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
     """Redo one window of staging and the daily report, keeping all other rows."""
-    elt = Elt(warehouse, options.grain)
-    return elt.refresh(elt.raw.read(), Period(options.start, options.end))
+    return Elt(warehouse, options.grain).refresh(Period(options.start, options.end))
 
 
 def catch_up(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
     """Refresh every scheduled window of a backlog that is not finished yet."""
-    elt = Elt(warehouse, options.grain)
-    return elt.catch_up(elt.raw.read(), options.start, options.end)
+    return Elt(warehouse, options.grain).catch_up(options.start, options.end)
 
 
 def check(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:

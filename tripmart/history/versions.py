@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
 from tripmart.functions.numbers import is_finite
-from tripmart.graphs.components import connected_components, with_component
+from tripmart.graphs.components import connected_components
 from tripmart.operators.dedup import first_per_key, times_first
 from tripmart.operators.filters import filter_not_null
 from tripmart.operators.joins import broadcast_if_small, join_null_safe
@@ -95,8 +95,10 @@ def link_trip_versions(clean: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.max("extracted_at").alias("last_extracted_at"))
         .withColumn("version_id", F.monotonically_increasing_id())
     )
-    return (
-        with_component(versions, connected_components(_correction_links(versions)), "version_id")
+    labels = connected_components(_correction_links(versions)).withColumnRenamed("node", "version_id")
+    labelled = versions.join(broadcast_if_small(labels), "version_id", "left")
+    corrected = (
+        labelled.where("component IS NOT NULL")
         .groupBy("component")
         .agg(
             F.min(F.struct(*ROUTE, *CORRECTABLE_COLUMNS)).alias("smallest"),
@@ -106,6 +108,9 @@ def link_trip_versions(clean: DataFrame) -> DataFrame:
         )
         .select("smallest.*", "version_count", "row_count", "last_extracted_at")
     )
+    # Most trips were never corrected and need no grouping.
+    uncorrected = labelled.where("component IS NULL").withColumn("version_count", F.lit(1))
+    return corrected.union(uncorrected.select(*corrected.columns))
 
 
 def _correction_links(versions: DataFrame) -> DataFrame:

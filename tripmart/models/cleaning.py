@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import nearest_int_sql
+from tripmart.functions.parsing import read_sql
 from tripmart.operators.columns import column_sql, evaluated_once
 from tripmart.operators.dedup import keep_newest
 from tripmart.operators.filters import filter_not_null, filter_window
 from tripmart.periods import Period
-from tripmart.schemas import DOUBLE, INT, TEXT, TIME, TRIP_KEY, schema_of
+from tripmart.schemas import DOUBLE, INT, TAXI_LAYOUTS, TEXT, TIME, TRIP_KEY, schema_of
 
 # The window of a run that reprocesses everything.
 HISTORY_START, HISTORY_END = "2019-01-01", "2025-11-30"
@@ -43,6 +44,9 @@ CLEAN_TRIPS = schema_of(
     taxi_type=TEXT,
 )
 
+# SQL for the pickup time of a row of the raw table.
+INGESTED_PICKUP = f"coalesce({', '.join(read_sql(layout.pickup, TIME) for layout in TAXI_LAYOUTS.values())})"
+
 _TRIP_TIMES = ("pickup_datetime", "dropoff_datetime")
 # Yellow files, green files and files with plain names, in the order in which their times are tried.
 _TIME_PREFIXES = ("tpep_", "lpep_", "")
@@ -79,8 +83,8 @@ def _typed_sql(raw: DataFrame, name: str) -> str:
 def _may_start_in(raw: DataFrame, window: Period) -> Column:
     """A test on the unparsed text that no row of the window fails.
 
-    A readable time starts with its date, unless it is padded. Unlike a test on the parsed time, this
-    one reaches the Parquet scan, so that a short window skips most of a long raw table.
+    A readable time starts with its date, unless it is padded. This spares parsing the rows of other
+    days and, unlike a test on the parsed time, lets the Parquet scan skip row groups.
     """
     columns = [name for prefix in _TIME_PREFIXES if (name := f"{prefix}pickup_datetime") in raw.columns]
     if not columns or any(raw.schema[name].dataType != TEXT for name in columns):

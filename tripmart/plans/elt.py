@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.execution import concurrently
 from tripmart.functions.times import trip_date
-from tripmart.models.cleaning import stage_trips
+from tripmart.models.cleaning import INGESTED_PICKUP, stage_trips
 from tripmart.models.reports import daily_trips_report
 from tripmart.periods import Grain, Moment, Period
 from tripmart.plans.ingest import Ingestion, ingest_trips
@@ -40,16 +40,18 @@ class EltRun:
 class Elt:
     """The three tables of the windowed load and the steps that write them. Failed checks remove no rows.
 
-    ``grain`` sizes the partitions of staging and report, and so the least that a refresh rewrites.
-    Choose that of the schedule, and keep it for as long as the tables live.
+    All three are partitioned by pickup, so a refresh reads and rewrites only its own days or months.
+    Choose the ``grain`` of the schedule, and keep it for as long as the tables live. Rows that were
+    ingested elsewhere can be given as ``raw_rows``, to be staged in place of the raw table.
     """
 
     warehouse: Warehouse
     grain: Grain = "month"
+    raw_rows: DataFrame | None = None
 
     @property
     def raw(self) -> Table:
-        return self.warehouse.table("ingested_trips")
+        return self.warehouse.table("ingested_trips", self._by(INGESTED_PICKUP))
 
     @property
     def staging(self) -> Table:
@@ -66,6 +68,12 @@ class Elt:
     def _by(self, time: str) -> Partitioning:
         return Partitioning(f"pickup_{self.grain}", time, self.grain)
 
+    def _staged(self, window: Period) -> DataFrame:
+        if self.raw_rows is not None:
+            return stage_trips(self.raw_rows, window)
+        # Rows whose pickup stands in a column of another name lie in the null partition.
+        return stage_trips(self.raw.read_partitions([*self.raw.layout.overlapping(window), None]), window)
+
     def run(
         self,
         listing: DataFrame,
@@ -82,23 +90,23 @@ class Elt:
         """
         window = Period.of_days(start, end)
         ingestion = ingest_trips(self.raw, listing, start, end, taxi_types, extracted_at, full_refresh)
-        self.rebuild(self.raw.read(), window)
+        self.rebuild(window)
         return EltRun(ingestion, self.check())
 
-    def rebuild(self, raw: DataFrame, window: Period) -> None:
+    def rebuild(self, window: Period) -> None:
         """Replace staging and report, so that they hold the window's trips and no others."""
-        self.staging.replace(stage_trips(raw, window))
+        self.staging.replace(self._staged(window))
         self.report.replace(daily_trips_report(self.staging.read()))
 
-    def refresh(self, raw: DataFrame, window: Period) -> list[CheckResult]:
+    def refresh(self, window: Period) -> list[CheckResult]:
         """Redo one window in staging and then in the report, keeping all other stored rows, and check it."""
-        self.refresh_staging(raw, window)
+        self.refresh_staging(window)
         self.refresh_report(window)
         return self.check(window)
 
-    def refresh_staging(self, raw: DataFrame, window: Period) -> None:
+    def refresh_staging(self, window: Period) -> None:
         """Stage one window again, picking up late and corrected trips."""
-        replace_window(self.staging, stage_trips(raw, window), window)
+        replace_window(self.staging, self._staged(window), window)
 
     def refresh_report(self, window: Period) -> None:
         """Report again, from the staging table, every day that the window overlaps."""
@@ -118,7 +126,7 @@ class Elt:
         """Look for report rows without trips or with a negative measure."""
         return check_table(self.report, REPORT_CHECKS, window and window.widened("day"))
 
-    def catch_up(self, raw: DataFrame, start: str | date | None, end: str | date | None) -> list[CheckResult]:
+    def catch_up(self, start: str | date | None, end: str | date | None) -> list[CheckResult]:
         """Refresh, in order, each day or month of ``[start, end)`` that no run has finished, and check those.
 
         A window is finished once both tables hold it, so one that a stop has left between the two is
@@ -127,7 +135,7 @@ class Elt:
         ledger = Ledger(self._record)
         windows = ledger.pending(_WINDOWS, Period.of_days(start, end).split(self.grain))
         for window in windows:
-            self.refresh_staging(raw, window)
+            self.refresh_staging(window)
             self.refresh_report(window)
             ledger.record(_WINDOWS, [window])
         return self.check(Period(windows[0].start, windows[-1].end)) if windows else []

@@ -124,10 +124,10 @@ def stage_trips_incremental(
     end: Moment = "2022-05-15 12:00",
 ) -> DataFrame:
     """Reprocess one window of the stored staging table and leave the rest alone."""
-    raw, elt = SourceTables(spark, data_dir).ingested, Elt(Warehouse.scratch(spark))
+    raw, window = SourceTables(spark, data_dir).ingested, Period.of(start, end)
+    elt = Elt(Warehouse.scratch(spark), raw_rows=raw)
     elt.staging.replace(cleaning.stage_trips(raw.where(_extracted_before(cutoff)), FULL_HISTORY))
-    window = Period.of(start, end)
-    elt.refresh_staging(raw, window)
+    elt.refresh_staging(window)
     elt.check_staging(window)
     return elt.staging.read()
 
@@ -140,9 +140,10 @@ def refresh_daily_report(
     end: Moment = "2022-06-01",
 ) -> DataFrame:
     """Rebuild a range of dates of the stored daily report after new extractions."""
-    raw, elt = SourceTables(spark, data_dir).ingested, Elt(Warehouse.scratch(spark))
-    elt.rebuild(raw.where(_extracted_before(cutoff)), FULL_HISTORY)
-    elt.refresh(raw, Period.of(start, end))
+    raw, warehouse = SourceTables(spark, data_dir).ingested, Warehouse.scratch(spark)
+    Elt(warehouse, raw_rows=raw.where(_extracted_before(cutoff))).rebuild(FULL_HISTORY)
+    elt = Elt(warehouse, raw_rows=raw)
+    elt.refresh(Period.of(start, end))
     return elt.report.read()
 
 

@@ -14,7 +14,7 @@ from tripmart.periods import Grain, Period
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Partitions named ``column``: the day or month of the column ``source``, or its plain value."""
+    """Partitions named ``column``: the day or month of ``source``, a column or SQL expression, or its value."""
 
     column: str
     source: str
@@ -31,7 +31,7 @@ class Partitioning:
 
     def value(self) -> Column:
         """The partition of a row."""
-        source = F.col(self.source)
+        source = F.expr(self.source)
         if self.grain is None:
             return source
         return trip_date(source) if self.grain == "day" else month_start(source)

@@ -46,7 +46,7 @@ FILE_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
 # The CSV reader as a line reader that skips each file's header: no line can hold the separator.
 WHOLE_LINE_OPTIONS = {**FILE_OPTIONS, "header": "true", "sep": "\r", "quote": ""}
 
-# What Spark and Hadoop say when a file's bytes are at fault, rather than the cluster.
+# How Spark and Hadoop report a file that no retry could read. Any other error stops the run.
 _DAMAGE = re.compile(
     r"FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|io\.compress\.DecompressorStream"
 )
