@@ -15,7 +15,7 @@ from tripmart.periods import Period
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Warehouse
 from tripmart.sources.tables import SourceTables
-from tripmart.tuning import overridden
+from tripmart.tuning import MAX_PIECE_BYTES, MIN_PIECE_BYTES, overridden, tuned_for_writing
 
 QUERIES = named_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__ != "tripmart.plans.queries"]
@@ -54,15 +54,25 @@ def test_staging_filters_in_the_scan_and_drops_copies_before_its_only_shuffle(sp
 
 
 def test_a_hot_day_is_written_by_several_tasks(spark, warehouse):
-    rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
+    rows = spark.range(0, 500_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS id", "date_add(DATE '2022-01-01', IF(id % 100 = 0, 1, 0)) AS time"
     )
-    with overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k"):
-        table = warehouse.table("skewed", Partitioning("day", "time", "day")).replace(rows)
+    table = warehouse.table("skewed", Partitioning("day", "time", "day")).replace(rows)
     days = [file.split("/")[-2] for file in table.read().inputFiles()]
     assert days.count("day=2022-01-01") > 2 and days.count("day=2022-01-02") == 1
 
 
+def test_a_small_write_does_not_shrink_the_tasks_of_a_large_one(spark):
+    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with tuned_for_writing(spark.range(10)):
+        with tuned_for_writing(spark.range(10**12)), tuned_for_writing(spark.range(10)):
+            assert int(spark.conf.get(task_size)) == MAX_PIECE_BYTES
+        assert int(spark.conf.get(task_size)) == MIN_PIECE_BYTES
+    assert spark.conf.get(task_size, None) is None
+    with overridden(spark, task_size, "1g"), tuned_for_writing(spark.range(10)):
+        assert spark.conf.get(task_size) == "1g"
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Every join takes the way that it would take if its lookup were huge."""

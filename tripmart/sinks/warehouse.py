@@ -24,13 +24,15 @@ from tripmart.operators.filters import filter_window
 from tripmart.periods import Period
 from tripmart.schemas import DATE
 from tripmart.sinks.partitioning import Partitioning
-from tripmart.tuning import tuned_for_partitions
+from tripmart.tuning import tuned_for_listing, tuned_for_writing
 
 Partition = date | int | None
 
 # Without this table option, overwriting some partitions silently empties all the others.
 _OVERWRITE_MODE, _DYNAMIC = "partitionOverwriteMode", "dynamic"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Enough for years of days to get a shuffle bucket each, so that splitting a hot one leaves the others whole.
+_WRITE_BUCKETS = 1_999
 
 
 class Warehouse:
@@ -197,7 +199,7 @@ class Table:
     def _opened(self, stored: DataFrame) -> DataFrame:
         if self.partitioning:
             # Spark keeps the listing, so that the queries on these rows need not make it untuned.
-            with tuned_for_partitions(self.spark):
+            with tuned_for_listing(self.spark):
                 stored.inputFiles()
         return self._visible(stored)
 
@@ -222,25 +224,25 @@ class Table:
         if self.partitioning is None or not self.partitioning.derived:
             return rows
         column = self.partitioning.column
-        return rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+        return rows.withColumn(column, self.partitioning.value()).hint("rebalance", _WRITE_BUCKETS, column)
 
     def _save(self, rows: DataFrame) -> None:
         writer = self._arranged(rows).write.format("parquet").mode("overwrite")
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.column).option(_OVERWRITE_MODE, _DYNAMIC)
-        with self._writing(rows.sparkSession):
+        with self._writing(rows):
             writer.saveAsTable(self.name)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        with self._writing(rows.sparkSession):
+        with self._writing(rows):
             rows.write.insertInto(self.name, overwrite)
 
     @contextmanager
-    def _writing(self, session: SparkSession) -> Iterator[None]:
-        with tuned_for_partitions(session) if self.partitioning else nullcontext():
+    def _writing(self, rows: DataFrame) -> Iterator[None]:
+        with tuned_for_writing(rows) if self.partitioning else nullcontext():
             yield
         # A stream writes through a session of its own, which leaves this one's list of files stale.
-        if session is not self.spark:
+        if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
     def _require_dynamic_overwrite(self) -> None:

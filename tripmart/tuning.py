@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 import threading
-from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_users: Counter[tuple[SparkSession, str]] = Counter()
-_users_lock = threading.Lock()
+MIN_WRITE_PIECES = 64
+MIN_PIECE_BYTES, MAX_PIECE_BYTES = 2**20, 64 * 2**20
+
+_wanted: WeakKeyDictionary[SparkSession, dict[str, list[int]]] = WeakKeyDictionary()
+_wanted_lock = threading.Lock()
+
+
+def tuned_for_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List a table's partitions in one task per core instead of one task per partition."""
+    cores = spark.sparkContext.defaultParallelism
+    return _lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 @contextmanager
-def tuned_for_partitions(spark: SparkSession) -> Iterator[None]:
-    """Use about one task per core to write and to list partitions.
+def tuned_for_writing(rows: DataFrame) -> Iterator[None]:
+    """Keep all cores busy in a write to partitions that is too small for Spark's usual task sizes.
 
-    Left alone, Spark merges writing tasks below 1 MB although they pay per file, not per byte, and
-    lists every partition in a task of its own.
+    Left alone, Spark merges tasks below 1 MB although they pay per file, not per byte, and leaves a
+    hot partition to one task until it passes 64 MB.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
+    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    piece_bytes = min(max(input_bytes // MIN_WRITE_PIECES, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
     with (
-        _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
-        _default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        _lowered(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1024),
+        _lowered(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece_bytes),
     ):
         yield
 
@@ -36,27 +47,29 @@ def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        _restore(spark, name, previous)
 
 
 @contextmanager
-def _default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value until the last thread that wants it is done, unless the user has chosen one."""
-    setting = (spark, name)
-    with _users_lock:
-        ours = _users[setting] > 0 or spark.conf.get(name, None) is None
+def _lowered(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Lower a setting that the user has not chosen. Among concurrent jobs the largest value holds."""
+    with _wanted_lock:
+        wanted = _wanted.setdefault(spark, {}).setdefault(name, [])
+        ours = bool(wanted) or spark.conf.get(name, None) is None
         if ours:
-            _users[setting] += 1
-            spark.conf.set(name, value)
+            wanted.append(value)
+            spark.conf.set(name, str(max(wanted)))
     try:
         yield
     finally:
-        with _users_lock:
-            if ours:
-                _users[setting] -= 1
-                if not _users[setting]:
-                    del _users[setting]
-                    spark.conf.unset(name)
+        if ours:
+            with _wanted_lock:
+                wanted.remove(value)
+                _restore(spark, name, str(max(wanted)) if wanted else None)
+
+
+def _restore(spark: SparkSession, name: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
