@@ -1,9 +1,11 @@
 """Every stream is stopped after each batch and made to repeat it, as a crash before its commit would."""
 
+import threading
 from collections import Counter
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
+from time import sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,6 +72,20 @@ def source(spark, awkward_data):
     return SourceTables(spark, awkward_data)
 
 
+def test_a_stop_lets_the_running_write_finish(spark, warehouse, stream_of, tmp_path):
+    table, writing = warehouse.table("numbers"), threading.Event()
+
+    def write_slowly(batch, _):
+        writing.set()
+        sleep(1)
+        table.append(batch)
+
+    running = StreamRun(str(tmp_path / "checkpoint")).start(stream_of(spark.range(10)), write_slowly)
+    assert writing.wait(60)
+    running.stop()
+    assert (table.read().count(), running.exception()) == (5, None)
+
+
 def test_each_line_is_loaded_or_quarantined_exactly_once(warehouse, source, stream_of, run):
     loader = loads.LineLoader(warehouse)
     run.until_done(partial(loader.start, stream_of(source.landed_lines), source.landed_files))

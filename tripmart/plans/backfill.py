@@ -16,7 +16,7 @@ from tripmart.functions.times import month_start
 from tripmart.periods import Period
 from tripmart.plans.raw_tables import load_period, loaded_days
 from tripmart.schemas import TAXI_SCHEMAS, TAXI_TYPES
-from tripmart.sinks.ledger import Ledger
+from tripmart.sinks.ledger import Ledger, finished_periods
 from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.sources.landing import land_files, replace_external_table
 from tripmart.sources.lines import accepted, rejected, type_lines
@@ -98,7 +98,7 @@ class ResumableBackfill:
             .groupBy("taxi_type", month_start(F.col("pickup_date")).alias("load_month"))
             .agg(F.sum("trip_count").alias("trip_count"), F.count("*").alias("day_count"))
         )
-        finished = self._record.read().selectExpr(
+        finished = finished_periods(self._record).selectExpr(
             "subject AS taxi_type", "CAST(period_start AS DATE) AS load_month", "finished_in_run"
         )
         return finished.join(stored, month, "left").select(*stored.columns, "finished_in_run").fillna(0)

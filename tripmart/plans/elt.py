@@ -20,7 +20,7 @@ from tripmart.plans.ingest import Ingestion, ingest_trips
 from tripmart.quality.checks import CheckResult, check_table
 from tripmart.quality.suites import REPORT_CHECKS, STAGING_CHECKS
 from tripmart.sinks.incremental import replace_window
-from tripmart.sinks.ledger import Ledger
+from tripmart.sinks.ledger import Ledger, finished_periods
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.sources.manifest import DEFAULT_TAXI_TYPES
@@ -153,7 +153,7 @@ class Elt:
             .agg(F.count("*").alias("report_rows"), F.sum("trip_count").alias("reported_trips"))
         )
         first, after = trip_date(F.col("period_start")), trip_date(F.col("period_end"))
-        days = self._record.read().select(
+        days = finished_periods(self._record).select(
             first.alias("window_start"),
             "period_end",
             "finished_in_run",

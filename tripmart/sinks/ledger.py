@@ -5,6 +5,9 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tripmart.execution import local_frame
 from tripmart.periods import Period
 from tripmart.schemas import INT, TEXT, TIME, schema_of
@@ -38,3 +41,9 @@ class Ledger:
         with self._lock:
             self._table.append(local_frame(self._table.spark, entries, LEDGER_SCHEMA).coalesce(1))
             self._finished.update((subject, period) for period in periods)
+
+
+def finished_periods(table: Table) -> DataFrame:
+    """A ledger's entries, one per subject and period even if a killed run has left one that was made again."""
+    periods = table.read().groupBy("subject", "period_start", "period_end")
+    return periods.agg(F.max("finished_in_run").alias("finished_in_run"))

@@ -239,11 +239,15 @@ class Table:
 
     @contextmanager
     def _writing(self, rows: DataFrame) -> Iterator[None]:
-        with tuned_for_writing(rows) if self.partitioning else nullcontext():
-            yield
-        # A stream writes through a session of its own, which leaves this one's list of files stale.
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.name)
+        """Spark renews its list of files only after success, and a stream does so only in its own session."""
+        renewed = False
+        try:
+            with tuned_for_writing(rows) if self.partitioning else nullcontext():
+                yield
+            renewed = rows.sparkSession is self.spark
+        finally:
+            if not renewed and self.exists():
+                self.spark.catalog.refreshTable(self.name)
 
     def _require_dynamic_overwrite(self) -> None:
         statement = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0][0]

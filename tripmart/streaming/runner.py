@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmart.execution import concurrently
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.tuning import overridden
 
@@ -43,12 +45,11 @@ class StreamRun:
     interval: str | None = None
 
     def start(self, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
-        """Start passing each batch of ``rows``, with its number, to ``write``."""
+        """Start passing each batch of ``rows``, with its number, to ``write``. A stop lets a write finish."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # A stream with state turns adaptive execution off, but writes need it to gather their files.
-            with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
-                write(batch, batch_id)
+            # A stop interrupts the stream's own thread, which must not be the one that is swapping files.
+            concurrently(batch.sparkSession, [partial(_write_to_the_end, write, batch, batch_id)])
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
@@ -56,6 +57,16 @@ class StreamRun:
             return writer.start(checkpointLocation=self.checkpoint)
 
 
+def _write_to_the_end(write: BatchWriter, batch: DataFrame, batch_id: int) -> None:
+    spark = batch.sparkSession
+    # A stop also cancels the jobs of the stream's group.
+    stream_group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+    spark.sparkContext.setJobGroup(f"{stream_group}-writes", f"Writing batch {batch_id}")
+    # A stream with state turns adaptive execution off, but writes need it to gather their files.
+    with overridden(spark, "spark.sql.adaptive.enabled", "true"):
+        write(batch, batch_id)
+
+
 def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Running totals are small, and every shuffle partition costs a state file in every batch."""
     setting = "spark.sql.shuffle.partitions"
