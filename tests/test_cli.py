@@ -66,6 +66,8 @@ def test_a_failed_check_changes_the_status_only_on_request(tripmart, warehouse,
     assert tripmart("--strict", "check") == 1
     tripmart("publish")
     assert warehouse.table("published_days").read().count() == 2
+    tripmart("quarantine")
+    assert warehouse.table("invalid_trips").read().first().reason == "negative_amount"
 
 
 def test_a_query_takes_parameters_and_can_be_saved(spark, tripmart, awkward_data, tmp_path):

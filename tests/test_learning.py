@@ -1,4 +1,4 @@
-"""Each model is judged on trips that it has not learned from."""
+"""Each model is measured on trips that it has not learned from."""
 
 import math
 from datetime import datetime

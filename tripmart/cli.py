@@ -22,7 +22,7 @@ from tripmart.periods import Period, parse_date, parse_moment
 from tripmart.plans import backfill, file_loads, ingest, raw_tables, star_schema
 from tripmart.plans.elt import Elt
 from tripmart.quality.checks import CheckResult
-from tripmart.quality.gates import publish_checked_days
+from tripmart.quality.gates import publish_checked_days, quarantine_invalid_trips
 from tripmart.schemas import TAXI_TYPES
 from tripmart.session import build_session
 from tripmart.sinks.database import DEFAULT_BATCH_SIZE, Database
@@ -130,6 +130,12 @@ def check(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
     return Elt(warehouse, options.grain).check()
 
 
+def quarantine(warehouse: Warehouse, options: Namespace) -> None:
+    """Split the ingested rows into a table of valid trips and one of the others, with their reasons."""
+    raw = Elt(warehouse, options.grain).raw.read()
+    quarantine_invalid_trips(raw, warehouse.table("valid_trips"), warehouse.table("invalid_trips")).show()
+
+
 def publish(warehouse: Warehouse, options: Namespace) -> None:
     """Publish the days of the daily report that pass its checks, and hold back the rest."""
     report = Elt(warehouse, options.grain).report.read()
@@ -260,6 +266,7 @@ def build_parser() -> ArgumentParser:
     add(refresh, _bounds(parse_moment, "yyyy-MM-dd, with or without a time"))
     add(catch_up, dates)
     add(check)
+    add(quarantine)
     add(publish)
     streaming = add(stream, _shared(("job", {"choices": STREAMS})), data)
     streaming.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")

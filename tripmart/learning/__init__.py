@@ -1,5 +1,5 @@
 """Models learned from the trip fact.
 
-Every model reads its training trips once, to reduce them to counts and sums per combination of zones,
+Each fit scans its training trips once, to reduce them to counts and sums per combination of zones,
 hours and the like. All further fitting runs on that table, whose size does not follow the trips'.
 """

@@ -98,10 +98,10 @@ def _with_expectations(trips: DataFrame) -> DataFrame:
     normal = trips.where(_is_plausible())
     fits = [partial(fit_effects, normal, F.log(reading.size()), reading.groupings) for reading in READINGS]
     for reading, model in zip(READINGS, concurrently(trips.sparkSession, fits), strict=True):
-        # Duration and fare are judged by the distance, so without one nothing is expected of them.
-        judged = F.lit(reading is DISTANCE) | F.isnotnull(DISTANCE.column)
+        # Duration and fare follow from the distance, so without one nothing is expected of them.
+        predictable = F.lit(reading is DISTANCE) | F.isnotnull(DISTANCE.column)
         name = f"expected_{reading.column}"
-        trips = model.predict(trips, name).withColumn(name, F.when(judged, F.exp(name)))
+        trips = model.predict(trips, name).withColumn(name, F.when(predictable, F.exp(name)))
     return trips
 
 

@@ -33,13 +33,13 @@ def trip_outcome(raw: DataFrame) -> Column:
 
 def quarantine_invalid_trips(raw: DataFrame, valid: Table, quarantine: Table) -> DataFrame:
     """Store valid rows typed, and all others raw with their ``reason``; return the counts as stored."""
-    judged = raw.select("*", evaluated_once({"reason": trip_outcome(raw)}))
+    marked = raw.select("*", evaluated_once({"reason": trip_outcome(raw)}))
     passes = F.col("reason") == VALID
     concurrently(
         raw.sparkSession,
         [
-            lambda: valid.replace(clean_trips(judged.where(passes))),
-            lambda: quarantine.replace(judged.where(~passes)),
+            lambda: valid.replace(clean_trips(marked.where(passes))),
+            lambda: quarantine.replace(marked.where(~passes)),
         ],
     )
     outcomes = valid.read().select("taxi_type", F.lit(VALID).alias("outcome"))
@@ -54,12 +54,12 @@ def publish_checked_days(report: DataFrame, published: Table, held_back: Table)
     """Publish the report's days whose rows all pass, hold back the others, and return each day's fate."""
     fails = reduce(or_, [check.violated() for check in REPORT_CHECKS])
     # Both tables come from one computation, so that no day can pass for one and fail for the other.
-    judged = materialize(report.withColumn("_held", F.bool_or(fails).over(Window.partitionBy("trip_date"))))
+    marked = materialize(report.withColumn("_held", F.bool_or(fails).over(Window.partitionBy("trip_date"))))
     concurrently(
         report.sparkSession,
         [
-            lambda: published.replace(judged.where("NOT _held").drop("_held")),
-            lambda: held_back.replace(judged.where("_held").drop("_held")),
+            lambda: published.replace(marked.where("NOT _held").drop("_held")),
+            lambda: held_back.replace(marked.where("_held").drop("_held")),
         ],
     )
     stored = published.read().withColumn("published", F.lit(True))
