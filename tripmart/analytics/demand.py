@@ -13,10 +13,13 @@ from tripmart.operators.columns import evaluated_once
 from tripmart.operators.dedup import first_per_key
 from tripmart.operators.filters import filter_not_null
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.ranks import with_positions
 from tripmart.schemas import ROUTE, TAXI_TYPES, TIME
 
 # Divides a day, so that no slot crosses midnight.
 SLOT_SECONDS = 5 * 60
+# The most time that one task sweeps, however many trips crowd into a slot.
+STRETCH_SECONDS = 10
 
 
 def zone_pair_flows(fact: DataFrame, locations: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
 
     Trips are first only counted, in slots of a few minutes. That gives the exact level between slots and
     a ceiling within each. Just the slots whose ceiling reaches their day's highest known level are
-    then swept instant by instant, so most trips are never shuffled and no task sorts a whole day.
+    then swept instant by instant, so most trips are never shuffled and no task sorts a whole slot.
     """
     day, slot = ["service_type", "service_date"], ["slot", "service_type"]
     change, instant, net = F.col("change"), F.col("instant"), F.col("net")
@@ -67,12 +70,15 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
         .where("opening + starts >= known_level")
         .select(*slot, "service_date", "opening")
     )
-    so_far = Window.partitionBy(*slot).orderBy(instant).rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    instants = (
         changes.join(broadcast_if_small(candidates), slot)
         .groupBy(*candidates.columns, instant)
-        .agg(F.sum(change).alias("change"))
-        .withColumn("level", F.col("opening") + F.sum(change).over(so_far))
+        .agg(F.sum(change).alias("copies"))
+        .withColumn("stretch", time_slot(instant, STRETCH_SECONDS))
+    )
+    return (
+        with_positions(instants, slot, ["stretch"], ["instant"])
+        .withColumn("level", F.expr("opening + rows_before + copies"))
         .transform(first_per_key, day, [F.desc("level"), instant])
         .selectExpr(*day, "level AS peak_trips", "instant AS peak_at")
     )

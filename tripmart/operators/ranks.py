@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
 
-BUCKETS_PER_DOUBLING = 16
+# A bucket spans 0.07% of its values' size, so that even a narrow crowd of values is split among tasks.
+BUCKETS_PER_DOUBLING = 1_024
 
 
 def with_positions(
@@ -19,7 +20,8 @@ def with_positions(
 
     Rows are ordered within their group by ``buckets`` and then by ``order``. Each bucket is numbered
     on its own, so no task holds a whole group. Its count starts from an opening row that stands for
-    all earlier buckets, which saves joining the offsets on.
+    all earlier buckets, which saves joining the offsets on. Any running total can be had this way, as
+    ``copies`` may also be negative.
     """
     cell = [*groups, *buckets]
     copies, group = F.col("copies"), Window.partitionBy(*groups)
