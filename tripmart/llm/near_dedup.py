@@ -13,23 +13,17 @@ search for components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import groupby
-from typing import NamedTuple
-
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.graphs.components import connected_components, with_component
-from tripmart.llm.batches import Columns, map_batches, map_texts, text_slices
+from tripmart.llm.batches import Columns, map_texts
 from tripmart.llm.corpus import identity, keep_listed, keyed_texts, look_up, seniority, store, store_numbered
 from tripmart.llm.signatures import band_hashes, band_width, shingle_sets, super_min_hash
-from tripmart.llm.words import CASELESS, Words, ranges
+from tripmart.llm.verification import confirmed_links
+from tripmart.llm.words import CASELESS, Words
 from tripmart.operators.joins import broadcast_if_small
 
 _SIGNED = pa.schema(
@@ -41,8 +35,6 @@ _SIGNED = pa.schema(
         "bands": pa.list_(pa.int64()),
     }
 )
-_LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64()})
-_LINKS_PER_BATCH = 10_000
 
 
 def find_near_copies(
@@ -86,11 +78,13 @@ def find_near_copies(
     nodes = store(nodes.withColumn("node", F.col("row")))
 
     members = _bucket_members(nodes)
-    verifier = _Verifier(shingle_words, Fraction(threshold).limit_denominator(10**6), tile_shingles)
     candidates = _candidate_texts(corpus, nodes, members)
-    around_leaders = connected_components(verifier.links(_leader_cells(members), candidates))
-    open_cells = _open_cells(with_component(members, around_leaders, "node"))
-    across = connected_components(verifier.links(open_cells, candidates))
+
+    def connect(cells: DataFrame) -> DataFrame:
+        return connected_components(store(confirmed_links(store(cells), candidates, shingle_words, threshold, tile_shingles)))
+
+    around_leaders = connect(_leader_cells(members))
+    across = connect(_open_cells(with_component(members, around_leaders, "node")))
 
     placed = with_component(with_component(nodes.drop("bands"), around_leaders, "node"), across, "component")
     keepers = placed.groupBy("component").agg(F.min(seniority()).alias("keeper"))
@@ -138,112 +132,3 @@ def _open_cells(members: DataFrame) -> DataFrame:
     return members.join(buckets.where("parts > 1"), "bucket").selectExpr(
         "bucket AS cell", "node", "n_shingles", "component", "component != main AS probe"
     )
-
-
-class _Member(NamedTuple):
-    cell: int
-    tile: int
-    component: int
-    probe: bool
-    target: bool
-    shingles: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Verifier:
-    shingle_words: int
-    threshold: Fraction
-    tile_shingles: int
-
-    def links(self, cells: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Compare each ``probe`` with all nodes of its ``cell``, and link the components of those that are similar."""
-        tiles = self._tiles(store(cells)).join(candidates, "node").repartition("cell", "tile")
-        return map_batches(tiles.sortWithinPartitions("cell", "tile"), self._link_tiles, _LINKS)
-
-    def _tiles(self, cells: DataFrame) -> DataFrame:
-        """Lay a grid over each cell. A probe is sent along one of its rows, and every node down one of its columns."""
-        grids = cells.groupBy("cell").agg(
-            F.expr(f"ceil(sum(if(probe, n_shingles, 0)) / {self.tile_shingles}) AS height"),
-            F.expr(f"ceil(sum(n_shingles) / {self.tile_shingles}) AS width"),
-        )
-        place = {"y": F.expr("pmod(xxhash64(node, 1), height)"), "x": F.expr("pmod(xxhash64(node, 2), width)")}
-        column, row = "sequence(x, x + (height - 1) * width, width)", "sequence(y * width, y * width + width - 1)"
-        placed = cells.join(grids, "cell").withColumns(place)
-        spread = placed.withColumn("tile", F.expr(f"explode(if(probe, array_union({column}, {row}), {column}))"))
-        return spread.selectExpr(
-            "cell", "tile", "node", "component", "probe AND tile div width = y AS probe", "tile % width = x AS target"
-        )
-
-    def _link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        links = {"src": [], "dst": []}
-        for _, tile in groupby(self._members(batches), lambda member: member[:2]):
-            for name, ends in zip(links, self._link_tile(list(tile)), strict=True):
-                links[name] += ends.tolist()
-            if len(links["src"]) >= _LINKS_PER_BATCH:
-                yield links
-                links = {"src": [], "dst": []}
-        yield links
-
-    def _members(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
-        for batch in text_slices(batches):
-            columns = [batch[name].to_pylist() for name in _Member._fields[:-1]]
-            yield from map(_Member, *columns, shingle_sets(Words(batch["text"], CASELESS), self.shingle_words))
-
-    def _link_tile(self, members: list[_Member]) -> tuple[np.ndarray, np.ndarray]:
-        """A forest that connects the same components as all the similar pairs of a probe and a target."""
-        components, slots = np.unique([member.component for member in members], return_inverse=True)
-        probe_slots = slots[[member.probe for member in members]]
-        forest = UnionFind(len(components))
-        if len(probe_slots):
-            probes = _SetIndex([member.shingles for member in members if member.probe])
-            for slot, member in zip(slots, members, strict=True):
-                if member.target and (forest.roots(probe_slots) != forest.roots(slot)).any():
-                    shared, united = probes.overlaps(member.shingles)
-                    similar = shared * self.threshold.denominator >= united * self.threshold.numerator
-                    forest.unite(np.append(probe_slots[similar], slot))
-        roots = components[forest.roots(np.arange(len(components)))]
-        return components[roots != components], roots[roots != components]
-
-
-class _SetIndex:
-    """Exact overlaps with many sets at once.
-
-    Only their differences from the first set are indexed. Those are small among near copies, and
-    they differ from each other in the same elements as the sets do.
-    """
-
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self._origin = sets[0]
-        differences = [np.setxor1d(elements, self._origin, assume_unique=True) for elements in sets]
-        self._sizes = np.array(list(map(len, sets)))
-        self._distances = np.array(list(map(len, differences)))
-        elements = np.concatenate(differences)
-        order = np.argsort(elements)
-        self._elements, self._holders = elements[order], np.repeat(np.arange(len(sets)), self._distances)[order]
-
-    def overlaps(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sizes of the intersection and of the union with each set."""
-        difference = np.setxor1d(elements, self._origin, assume_unique=True)
-        starts, ends = (np.searchsorted(self._elements, difference, side) for side in ("left", "right"))
-        in_both = np.bincount(self._holders[ranges(starts, ends - starts)], minlength=len(self._sizes))
-        apart = self._distances + len(difference) - 2 * in_both
-        shared = (self._sizes + len(elements) - apart) // 2
-        return shared, shared + apart
-
-
-class UnionFind:
-    """Disjoint sets of the numbers below ``size``, with path compression, handled many numbers at a time."""
-
-    def __init__(self, size: int) -> None:
-        self._parents = np.arange(size)
-
-    def roots(self, items: np.ndarray) -> np.ndarray:
-        roots = self._parents[items]
-        while ((above := self._parents[roots]) != roots).any():
-            roots = above
-        self._parents[items] = roots
-        return roots
-
-    def unite(self, items: np.ndarray) -> None:
-        roots = self.roots(items)
-        self._parents[roots] = roots.min()

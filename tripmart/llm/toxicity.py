@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress, pairwise
 
 import numpy as np
@@ -56,19 +57,13 @@ class ToxicityModel:
         Each row is scored on its own and whole, whatever its ``doc_id``, and nothing is shuffled. A null or
         empty text is one empty window. Other columns are ignored, and no rows give no rows.
         """
-        return map_batches(keyed_texts(docs), self._score_batches, _SCORES)
+        dictionaries = [self.toxic_dictionary, self.ordinary_dictionary]
+        return map_batches(keyed_texts(docs), partial(_score_batches, dictionaries, self.weights), _SCORES)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """The rows that score below the threshold, with all their columns."""
         return drop_listed(docs, self.score(docs).where(F.col("score") >= threshold))
 
-    def _score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        compressors = _compressors([self.toxic_dictionary, self.ordinary_dictionary])
-        for batch in text_slices(batches):
-            evidence, peaks = _evidence(batch, compressors)
-            scores = sigmoid(evidence @ self.weights)
-            yield {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "score": scores, "peak_gain": peaks}
-
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT_BOUND) -> ToxicityModel:
     """Train on a ``labelled_sample``, in which ``label`` 1 marks toxic text. Without any, every score is 0.5."""
@@ -86,6 +81,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAUL
     return ToxicityModel(*_dictionaries(vocabularies, toxic), _logistic_weights(evidence, toxic))
 
 
+def _score_batches(dictionaries: list[bytes], weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    compressors = _compressors(dictionaries)
+    for batch in text_slices(batches):
+        evidence, peaks = _evidence(batch, compressors)
+        scores = sigmoid(evidence @ weights)
+        yield {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "score": scores, "peak_gain": peaks}
+
+
 def _terms(words: Words) -> np.ndarray:
     """Two hashes for each word: that of its stem and its own."""
     return np.column_stack([~words.prefix_hashes(STEM_BYTES), words.hashes()])
