@@ -7,11 +7,10 @@ from itertools import pairwise
 import pytest
 
 from tests.support import assert_rows, defined_rows, frame, records, rows_of
-from tripmart.graphs import queries
+from tripmart.graphs import queries, rank
 from tripmart.graphs.communities import communities
 from tripmart.graphs.components import connected_components
 from tripmart.graphs.paths import shortest_paths
-from tripmart.graphs.rank import page_rank
 from tripmart.history.versions import link_trip_versions
 from tripmart.models.cleaning import CLEAN_TRIPS
 
@@ -80,10 +79,13 @@ def test_zone_scores_solve_their_equations(spark, data_dir):
     assert scores == pytest.approx(solved, rel=1e-10)
 
 
-def test_page_rank_by_joins_equals_that_by_matrix(spark):
-    nodes, edges = graph(spark, 5, [(0, 0, 2), (0, 1, 6), (1, 2, 1), (2, 0, 1), (2, 3, 3)])
-    by_joins = page_rank(nodes, edges, damping=0.4, tolerance=1e-7, max_matrix_nodes=4)
-    assert dict(rows_of(by_joins)) == pytest.approx(dict(rows_of(page_rank(nodes, edges, damping=0.4))), abs=1e-7)
+def test_page_rank_stops_once_it_has_converged(spark, monkeypatch):
+    distances, measure = [], rank._distance
+    monkeypatch.setattr(rank, "_distance", lambda *states: distances.append(measure(*states)) or distances[-1])
+    # Node 1 can only jump, so score(0) = 0.25 + 0.25 * score(1).
+    scores = rank.page_rank(*graph(spark, 2, [(0, 1, 7)]), damping=0.5, tolerance=1e-7)
+    assert dict(rows_of(scores)) == pytest.approx({0: 0.4, 1: 0.6}, abs=1e-7)
+    assert distances[-1] <= 1e-7 < min(distances[:-1])
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "no_trips"])
@@ -92,23 +94,27 @@ def test_travel_times_equal_those_of_dijkstra(spark, request, data):
     assert_rows(queries.zone_shortest_times(spark, data_dir), dijkstra(defined_rows(data_dir, "zone_legs")))
 
 
-@pytest.mark.parametrize("max_matrix_nodes", [0, 100])
-def test_equally_short_paths_go_to_the_fewest_hops(spark, max_matrix_nodes):
+def test_equally_short_paths_go_to_the_fewest_hops(spark):
     draw = random.Random(2)
     pairs = {(draw.randrange(20), draw.randrange(20)) for _ in range(60)}
     edges = [(src, dst, draw.randint(1, 3)) for src, dst in sorted(pairs)]
-    assert_rows(shortest_paths(*graph(spark, 22, edges), max_matrix_nodes), dijkstra(edges))
+    assert_rows(shortest_paths(graph(spark, 22, edges)[1]), dijkstra(edges))
 
 
-@pytest.mark.parametrize("max_matrix_nodes", [0, 15, 100])
-def test_planted_communities_are_found(spark, max_matrix_nodes):
+def test_planted_communities_are_found(spark):
     draw = random.Random(3)
     inside = [(src, dst, draw.randint(5, 9)) for src in range(24) for dst in range(24) if src // 8 == dst // 8]
     nodes, edges = graph(spark, 25, [*inside, (0, 8, 2), (9, 16, 2), (17, 1, 2)])
-    found = groups_of(rows_of(communities(nodes, edges, max_matrix_nodes=max_matrix_nodes)))
+    found = groups_of(rows_of(communities(nodes, edges)))
     assert found == [[*range(8)], [*range(8, 16)], [*range(16, 24)], [24]]
 
 
+def test_a_community_that_keeps_too_little_joins_its_main_outlet(spark):
+    nodes, edges = graph(spark, 3, [(0, 0, 100), (1, 1, 100), (2, 2, 5), (2, 0, 2), (2, 1, 3)])
+    assert groups_of(rows_of(communities(nodes, edges, min_kept_share=0.4))) == [[0], [1], [2]]
+    assert groups_of(rows_of(communities(nodes, edges))) == [[0], [1, 2]]
+
+
 @pytest.mark.parametrize(("data", "least_areas"), [("medium_data", 3), ("awkward_data", 1), ("no_trips", 0)])
 def test_most_trips_of_every_service_area_stay_in_it(spark, request, data, least_areas):
     data_dir = request.getfixturevalue(data)

@@ -2,40 +2,29 @@
 
 from __future__ import annotations
 
-import numpy as np
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
 from tripmart.graphs.components import compose, connected_components, relabel
-from tripmart.graphs.matrix import MAX_MATRIX_NODES, as_matrix, from_arrays
 
 
-def communities(
-    nodes: DataFrame, edges: DataFrame, min_kept_share: float = 0.5, max_matrix_nodes: int = MAX_MATRIX_NODES
-) -> DataFrame:
-    """A ``component`` label for each ``node``, chosen for high modularity.
+def communities(nodes: DataFrame, edges: DataFrame, min_kept_share: float = 0.5) -> DataFrame:
+    """A ``component`` label for each ``node``, given at most one ``weight`` for each ``src`` and ``dst``.
 
-    A graph that is too large for a matrix is first coarsened by joins, every node merging with its
-    best partner, until it fits or no merge gains anything. On the matrix, the Louvain method (Blondel
-    and others, 2008) runs, and then any community that keeps no more than ``min_kept_share`` of its
-    outgoing weight joins the one that gets most of the rest.
+    In each pass every community merges with the partner that adds the most modularity, until no merge
+    adds any. Then each community that keeps no more than ``min_kept_share`` of its outgoing weight joins
+    the one that gets most of the rest, until all keep more.
     """
-    labels = nodes.selectExpr("node", "node AS component")
-    while (matrix := as_matrix(nodes, edges, max_matrix_nodes)) is None:
-        edges = materialize(edges)
-        partners = materialize(_best_partners(edges))
-        if partners.isEmpty():
-            return labels
-        merged = connected_components(partners)
-        labels = materialize(compose(labels, merged))
-        nodes = labels.selectExpr("component AS node").distinct()
-        edges = relabel(edges, merged).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-
-    groups = _absorb_leaky_groups(matrix.weights, _louvain(matrix.weights + matrix.weights.T), min_kept_share)
-    _, first_members, group_of = np.unique(groups, return_index=True, return_inverse=True)
-    found = from_arrays(nodes.sparkSession, node=matrix.nodes, component=matrix.nodes[first_members][group_of])
-    return compose(labels, found)
+    labels, edges = nodes.selectExpr("node", "node AS component"), materialize(edges)
+    for choose_partners in (_best_partners, partial(_main_outlets, min_kept_share=min_kept_share)):
+        while not (partners := materialize(choose_partners(edges))).isEmpty():
+            merged = connected_components(partners)
+            labels = materialize(compose(labels, merged))
+            edges = materialize(relabel(edges, merged).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return labels
 
 
 def _best_partners(edges: DataFrame) -> DataFrame:
@@ -54,43 +43,10 @@ def _best_partners(edges: DataFrame) -> DataFrame:
     )
 
 
-def _louvain(links: np.ndarray) -> np.ndarray:
-    groups = np.arange(len(links))
-    while True:
-        kept, moved = np.unique(_move_nodes(links), return_inverse=True)
-        if len(kept) == len(links):
-            return groups
-        groups, links = moved[groups], _between_groups(links, moved)
-
-
-def _move_nodes(links: np.ndarray) -> np.ndarray:
-    """Move one node at a time to the group where it adds the most modularity, until none gains by moving."""
-    size, total = len(links), links.sum()
-    groups, degrees = np.arange(size), links.sum(axis=1)
-    settled = False
-    while not settled:
-        settled = True
-        for node in np.flatnonzero(degrees):
-            surplus = links[node] - degrees * (degrees[node] / total)
-            surplus[node] = 0
-            gains = np.bincount(groups, surplus, size)
-            if gains.max() - gains[groups[node]] > 1e-9 * degrees[node]:
-                groups[node], settled = gains.argmax(), False
-    return groups
-
-
-def _absorb_leaky_groups(weights: np.ndarray, groups: np.ndarray, min_kept_share: float) -> np.ndarray:
-    while True:
-        flows = _between_groups(weights, groups)
-        sent, kept = flows.sum(axis=1), flows.diagonal().copy()
-        leaky = np.flatnonzero((kept <= min_kept_share * sent) & (kept < sent))
-        if not len(leaky):
-            return groups
-        worst = leaky[np.argmin(kept[leaky] / sent[leaky])]
-        flows[worst, worst] = 0
-        groups = np.where(groups == worst, flows[worst].argmax(), groups)
-
-
-def _between_groups(weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    membership = np.eye(groups.max(initial=-1) + 1)[groups]
-    return membership.T @ weights @ membership
+def _main_outlets(edges: DataFrame, min_kept_share: float) -> DataFrame:
+    """For each node that keeps too little of its weight, the other node that gets the most of it."""
+    totals = edges.groupBy("src").agg(
+        F.expr("sum(IF(src = dst, weight, 0)) / sum(weight) AS kept_share"),
+        F.expr("max(IF(src != dst, struct(weight, dst), NULL)).dst AS dst"),
+    )
+    return totals.where((F.col("kept_share") <= min_kept_share) & F.isnotnull("dst")).select("src", "dst")

@@ -22,7 +22,7 @@ def zone_flow_rank(fact: DataFrame, locations: DataFrame) -> DataFrame:
     return locations.join(scores, "location_id").select("location_id", "zone", "score")
 
 
-def zone_shortest_times(fact: DataFrame, locations: DataFrame, min_trips: int = 3) -> DataFrame:
+def zone_shortest_times(fact: DataFrame, min_trips: int = 3) -> DataFrame:
     """The quickest chain of legs between zones. A leg is a route with enough trips, at its median duration."""
     # The exact median keeps one count per distinct duration, of which there are under 11,000.
     median = F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration) AS BIGINT)")
@@ -34,8 +34,7 @@ def zone_shortest_times(fact: DataFrame, locations: DataFrame, min_trips: int =
         .where(F.col("trips") >= min_trips)
         .selectExpr("pu_location_id AS src", "do_location_id AS dst", "weight")
     )
-    paths = shortest_paths(_zones(locations), legs)
-    return paths.toDF("from_location_id", "to_location_id", "travel_seconds", "leg_count")
+    return shortest_paths(legs).toDF("from_location_id", "to_location_id", "travel_seconds", "leg_count")
 
 
 def zone_communities(fact: DataFrame, locations: DataFrame) -> DataFrame:

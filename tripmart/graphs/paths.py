@@ -2,38 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
-from tripmart.graphs.matrix import MAX_MATRIX_NODES, as_matrix, from_arrays
 
 
-def shortest_paths(nodes: DataFrame, edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``src`` and other ``dst`` that it reaches: the least ``length`` and the fewest ``hops`` with it.
 
-    Edge weights must be positive integers.
+    Each edge's ``weight`` must be a positive integer. This is Bellman-Ford from all nodes at once. A pass
+    extends only the paths that the last one found, and the first pass that finds none is the end.
     """
-    matrix = as_matrix(nodes, edges, max_matrix_nodes)
-    if matrix is None:
-        return _relax_until_stable(materialize(edges.where("src != dst")))
-
-    # Floyd-Warshall on length * base + hops, which orders paths by length and then by hops.
-    base = 2 * len(matrix.nodes) + 1
-    cost = np.where(matrix.weights > 0, matrix.weights * base + 1, np.inf)
-    for via in range(len(matrix.nodes)):
-        cost = np.minimum(cost, cost[:, [via]] + cost[[via], :])
-    np.fill_diagonal(cost, np.inf)
-    src, dst = np.nonzero(np.isfinite(cost))
-    length, hops = np.divmod(cost[src, dst].astype(np.int64), base)
-    return from_arrays(
-        nodes.sparkSession, src=matrix.nodes[src], dst=matrix.nodes[dst], length=length, hops=hops.astype(np.int32)
-    )
-
-
-def _relax_until_stable(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford from all nodes at once, extending only the paths that the last pass found."""
+    edges = materialize(edges.where("src != dst"))
     onward = edges.selectExpr("src AS dst", "dst AS further", "weight")
     best = edges.selectExpr("src", "dst", "CAST(weight AS BIGINT) AS length", "1 AS hops")
     hops = 1

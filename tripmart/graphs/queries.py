@@ -21,7 +21,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_shortest_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest travel time between zones, including pairs without direct trips."""
-    return networks.zone_shortest_times(*read_star(spark, data_dir))
+    return networks.zone_shortest_times(read_star(spark, data_dir).fact)
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,51 +2,50 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
-from tripmart.graphs.matrix import MAX_MATRIX_NODES, as_matrix, from_arrays
+from tripmart.operators.joins import broadcast_if_small, join_null_safe
 
 STEPS_PER_PLAN = 8
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
-) -> DataFrame:
-    """Each ``node`` with its ``score``. The scores add up to 1.
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """Each ``node`` with its ``score``, given edges (``src``, ``dst``) with a positive ``weight``. The scores add up to 1.
 
-    A node without edges passes its score evenly to all nodes, just as the random jump does. Both
-    therefore only scale the solution of ``visits = 1 + damping * inflow(visits)``, which is solved
-    here and then normalised.
+    A walker is moved along until several steps together shift no more than ``tolerance`` of its chances.
+    Random jumps pass through one extra node, the null *hub*, so a step is one join and one sum.
     """
-    matrix = as_matrix(nodes, edges, max_matrix_nodes)
-    if matrix is None:
-        visits = _iterate_visits(nodes, edges, damping, tolerance)
-        return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
-
-    size = len(matrix.nodes)
-    outflow = matrix.weights.sum(axis=1, keepdims=True)
-    shares = matrix.weights / np.where(outflow > 0, outflow, 1)
-    solved = np.linalg.solve(np.eye(size) - damping * shares.T, np.ones(size))
-    return from_arrays(nodes.sparkSession, node=matrix.nodes, score=solved / solved.sum())
-
-
-def _iterate_visits(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(edges.join(outflow, "src").selectExpr("src AS node", "dst", "weight / outflow AS share"))
-    visits = jumps = nodes.select("node", F.lit(1.0).alias("visits"))
-    # Every step shrinks the error by the factor ``damping``.
-    for step in range(1, math.ceil(math.log(tolerance, damping)) + 1):
-        inflow = shares.join(visits, "node").select("dst", damping * F.col("share") * F.col("visits"))
-        visits = jumps.union(inflow).groupBy("node").agg(F.sum("visits").alias("visits"))
-        if step % STEPS_PER_PLAN == 0:
-            visits = materialize(visits)
-    return materialize(visits)
+    if not 0 <= damping < 1 or tolerance < 1e-14:
+        raise ValueError("The damping must lie in [0, 1), and the tolerance above the error of doubles")
+    moves = broadcast_if_small(materialize(_moves(nodes, materialize(edges), damping)))
+    chances = moves.where("node IS NULL").selectExpr("dst AS node", "share AS chance")
+    while True:
+        before = chances
+        for _ in range(STEPS_PER_PLAN):
+            arriving = join_null_safe(chances, moves, ["node"]).groupBy(F.col("dst").alias("node"))
+            chances = arriving.agg(F.expr("sum(chance * share) AS chance"))
+        chances = materialize(chances)
+        if _distance(before, chances) <= tolerance:
+            real = chances.where("node IS NOT NULL")
+            return real.select("node", (F.col("chance") / real.agg(F.sum("chance")).scalar()).alias("score"))
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of each ``node`` that goes to each ``dst``. A node without edges can only jump."""
+    hub = F.lit(None).cast(nodes.schema["node"].dataType)
+    outflows = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))
+    share = damping * F.col("weight") / F.col("outflow")
+    along_edges = edges.join(outflows, F.expr("src = node")).select("node", "dst", share.alias("share"))
+    jumping = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
+    to_hub = nodes.join(outflows, "node", "left").select("node", hub, jumping)
+    # The hub holds half of its share back, or the walker could swing between it and the nodes for ever.
+    from_hub = nodes.select(hub, "node", F.try_divide(F.lit(0.5), nodes.agg(F.count("*")).scalar()))
+    held_back = nodes.limit(1).select(hub, hub, F.lit(0.5))
+    return along_edges.union(to_hub).union(from_hub).union(held_back)
+
+
+def _distance(before: DataFrame, after: DataFrame) -> float:
+    shifts = after.union(before.selectExpr("node", "-chance")).groupBy("node").agg(F.sum("chance").alias("shift"))
+    return shifts.agg(F.sum(F.abs("shift"))).first()[0] or 0.0
