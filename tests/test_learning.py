@@ -11,7 +11,7 @@ from tests.support import assert_rows, defined_rows, frame, rows_of
 from tripmart.learning import queries
 from tripmart.learning.anomalies import score_trip_anomalies
 from tripmart.learning.effects import Grouping, fit_effects
-from tripmart.learning.forecast import forecast_borough_demand
+from tripmart.learning.forecast import LEVEL_HALF_LIFE_WEEKS, forecast_borough_demand
 from tripmart.learning.regression import predict_trip_duration, quote_trip_fare
 from tripmart.learning.rhythms import cluster_zone_rhythms
 from tripmart.learning.tips import classify_generous_tips
@@ -38,6 +38,12 @@ def test_an_unseen_value_falls_back_on_the_coarser_grouping(spark):
     assert_rows(model.predict(asked, "guess").drop("y"), [("a", 1, 11.0), ("a", 9, 12.0), ("c", 9, 6.0)])
 
 
+def test_every_row_weighs_the_same_however_busy_its_cell_is(spark):
+    known = spark.range(10_100).selectExpr("id < 10000 AS busy")
+    model = fit_effects(known, F.col("busy").cast("double"), [Grouping(("busy",), prior_rows=1)])
+    assert model.mean == pytest.approx(10_000 / 10_100)
+
+
 @pytest.mark.parametrize(
     ("query", "columns", "kept", "greatest"),
     [
@@ -126,6 +132,15 @@ def test_the_forecast_beats_the_long_run_mean_without_seeing_the_future(spark, m
     assert_rows(blind.drop("actual_trips"), forecast.drop("actual_trips"))
 
 
+def test_the_forecast_learns_from_the_first_day_and_from_days_without_trips(spark):
+    locations = frame(spark, [(1, "North")], "location_id bigint, borough string")
+    fact = frame(spark, [(1, datetime(2019, 1, 1))] * 900, "pu_location_id bigint, pickup_datetime timestamp_ntz")
+    week = rows_of(forecast_borough_demand(fact, locations, Period.of("2019-01-01", "2019-01-09"), days=7))
+    # Of the history's two Tuesdays the later has no trips, and the earlier has faded for a week.
+    faded = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
+    assert sum(row[-1] for row in week) == pytest.approx(900 * faded / (1 + faded))
+
+
 def test_zones_lie_nearest_to_their_own_cluster(spark, medium_data):
     found = sorted(rows_of(queries.cluster_zone_rhythms(spark, medium_data)))
     zones, trips, clusters, distances = map(np.array, zip(*found, strict=True))

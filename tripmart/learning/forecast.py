@@ -17,51 +17,40 @@ LEVEL_HALF_LIFE_WEEKS = 3
 WEEKDAY_HALF_LIFE_WEEKS = 52
 # Every weekday starts with this many trips, which evens out the week of a borough that has few.
 WEEKDAY_PRIOR_TRIPS = 10
-# A day is learned from as if it had at most this many times the trips of the borough's median day.
-SPIKE_FACTOR = 4
 
 
 def forecast_borough_demand(fact: DataFrame, locations: DataFrame, history: Period, days: int = 28) -> DataFrame:
     """Forecast each borough's pickups for the days after ``history``, beside the pickups that came.
 
     A forecast is the borough's recent trips per week times the weekday's usual share of a week. Both
-    are means over whole weeks whose weight fades with age: quickly for the level, which follows slumps
-    and recoveries, and slowly for the shares.
+    are means over every day of the history, with or without trips, whose weight fades with age: quickly
+    for the level, which follows slumps and recoveries, and slowly for the shares.
     """
-    weeks = (history.end - history.start).days // 7
-    if weeks < 1 or days < 1:
+    if (history.end - history.start).days < 7 or days < 1:
         raise ValueError("A forecast needs at least a week of history and a day to forecast")
-    past = Period(history.end - timedelta(weeks=weeks), history.end)
-    future = Period(history.end, history.end + timedelta(days=days))
+    whole = Period(history.start, history.end + timedelta(days=days))
     boroughs = filter_not_null(locations, "borough")
-    daily = materialize(
-        filter_window(fact, "pickup_datetime", Period(past.start, future.end))
+    pickups = (
+        filter_window(fact, "pickup_datetime", whole)
         .transform(join_location, boroughs, "pu_location_id", borough="borough")
-        .groupBy("borough", trip_date(F.col("pickup_datetime")).alias("day"))
-        .count()
+        .select("borough", trip_date(F.col("pickup_datetime")).alias("day"), F.lit(1).alias("trips"))
     )
-
-    age = F.floor((F.date_diff(F.lit(past.end.date()), "day") - 1) / 7)
-    in_borough = Window.partitionBy("borough")
-    level_weights = sum(0.5 ** (week / LEVEL_HALF_LIFE_WEEKS) for week in range(weeks))
+    calendar = boroughs.select("borough").distinct().select("borough", F.explode(calendar_days(whole)), F.lit(0))
+    daily = materialize(pickups.union(calendar).groupBy("borough", "day").agg(F.sum("trips").alias("trips")))
+    daily = daily.withColumn("weekday", F.weekday("day"))
+
+    weeks_ago = F.floor((F.date_diff(F.lit(history.end.date()), "day") - 1) / 7)
+    quickly, slowly = (F.pow(0.5, weeks_ago / weeks) for weeks in (LEVEL_HALF_LIFE_WEEKS, WEEKDAY_HALF_LIFE_WEEKS))
+    trips, in_borough = F.col("trips"), Window.partitionBy("borough")
+    weekday_share = F.col("usual") / F.sum("usual").over(in_borough)
     learned = (
-        filter_window(daily, "day", past)
-        .withColumn("count", F.least("count", SPIKE_FACTOR * F.median("count").over(in_borough)))
-        .groupBy("borough", F.weekday("day").alias("weekday"))
+        daily.where(weeks_ago >= 0)
+        .groupBy("borough", "weekday")
         .agg(
-            F.sum(F.col("count") * F.pow(0.5, age / LEVEL_HALF_LIFE_WEEKS) / level_weights).alias("recent"),
-            F.sum(F.col("count") * F.pow(0.5, age / WEEKDAY_HALF_LIFE_WEEKS)).alias("usual"),
+            (F.sum(trips * quickly) / F.sum(quickly)).alias("recent"),
+            ((F.sum(trips * slowly) + WEEKDAY_PRIOR_TRIPS) / F.sum(slowly)).alias("usual"),
         )
+        .withColumn("forecast_trips", F.sum("recent").over(in_borough) * weekday_share)
     )
-    usual = F.col("usual") + WEEKDAY_PRIOR_TRIPS
-    return (
-        boroughs.select("borough", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
-        .distinct()
-        .join(learned, ["borough", "weekday"], "left")
-        .fillna(0.0)
-        .withColumn("forecast_trips", F.sum("recent").over(in_borough) * usual / F.sum(usual).over(in_borough))
-        .withColumn("day", F.explode(calendar_days(future)))
-        .where("weekday(day) = weekday")
-        .join(daily, ["borough", "day"], "left")
-        .selectExpr("borough", "day AS forecast_date", "coalesce(count, 0) AS actual_trips", "forecast_trips")
-    )
+    ahead = daily.where(weeks_ago < 0).join(learned, ["borough", "weekday"])
+    return ahead.selectExpr("borough", "day AS forecast_date", "trips AS actual_trips", "forecast_trips")
