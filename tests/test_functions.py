@@ -42,6 +42,8 @@ def test_whole_numbers_keep_all_64_bits(spark):
     readable = {"7": 7, " 7.00 ": 7, "-0": 0, ".0": 0, "1.5e1": 15}
     readable |= {f"{2**63 - 1}.0": 2**63 - 1, f"{-(2**63)}": -(2**63)}
     unreadable = [None, "12.5", "1e-1", f"{2**63}", "1e19", "n/a"]
+    readable |= {"9007199254740993e0": 2**53 + 1, "-1200e-2": -12, "0e999999999999": 0, f"{10**60}e-59": 10}
+    unreadable += ["7.00000000000000000001", "9.223372036854775808e18", "1e-999999999", "1e999999999", "0.5", "0.95"]
     assert_maps(spark, "string", read_as("x", BIGINT), readable | dict.fromkeys(unreadable))
 
 

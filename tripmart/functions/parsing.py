@@ -39,8 +39,10 @@ def read_sql(text: str, data_type: DataType) -> str:
     if data_type == DOUBLE:
         return f"IF({is_number} AND abs({number}) < double('inf'), {number}, NULL)"
     if data_type == BIGINT:
-        # Plain digits do not pass through a double, which would lose precision beyond 2**53.
-        digits = f"TRY_CAST(substring_index({text}, '.', 1) AS BIGINT)"
-        by_value = f"IF({is_number} AND {number} % 1 = 0, TRY_CAST({number} AS BIGINT), NULL)"
-        return f"IF({text} RLIKE r'{WHOLE_FORM}', {digits}, {by_value})"
+        plain = f"TRY_CAST(substring_index({text}, '.', 1) AS BIGINT)"
+        # Any other number is whole if rounding it keeps its significant digits. A double would lose some.
+        rounded = f"TRY_CAST(TRY_CAST(IF(abs({number}) < 0.5, '0', {text}) AS DECIMAL(19)) AS BIGINT)"
+        digits = rf"btrim(regexp_replace({text}, r'[eE].*|\D', ''), '0')"
+        by_digits = f"IF({is_number} AND {digits} = btrim(string({rounded}), '-0'), {rounded}, NULL)"
+        return f"IF({text} RLIKE r'{WHOLE_FORM}', {plain}, {by_digits})"
     raise TypeError(f"Text cannot be read strictly as {data_type.simpleString()}")
