@@ -55,12 +55,12 @@ def score_fluency(docs: DataFrame, reference: DataFrame | None = None, order: in
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive, and backoff above 0 and at most 1")
-    scored, scored_words = _chunked(docs)
-    counted, counted_words = (scored, scored_words) if reference is None else _chunked(reference)
+    (scored, scored_words), leave_out = _chunked(docs), reference is None
+    counted, counted_words = (scored, scored_words) if leave_out else _chunked(reference)
     buckets = max(max(scored_words, counted_words) // BUCKET_WORDS, MIN_BUCKETS)
 
     def joined_counts(size: int) -> DataFrame:
-        if reference is None:
+        if leave_out:
             entries = _entries(scored, size, buckets, probing=[False, True])
         else:
             entries = _entries(counted, size, buckets, probing=[False])
@@ -73,7 +73,7 @@ def score_fluency(docs: DataFrame, reference: DataFrame | None = None, order: in
     counts = reduce(DataFrame.union, map(joined_counts, range(order, 0, -1)))
 
     def score(chunk: pa.Table, joined: pa.Table) -> pa.Table:
-        return _score_chunk(chunk, joined, order, backoff, counted_words, leave_out=reference is None)
+        return _score_chunk(chunk, joined, order, backoff, counted_words, leave_out)
 
     scores = scored.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, from_arrow_schema(_SCORES))
     return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))

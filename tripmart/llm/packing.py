@@ -74,7 +74,7 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
 
 
 def improve(bins: list[Bin], capacity: int) -> list[Bin]:
-    """Exchange lengths between the bins until no exchange raises the squared fill. Returns those left in use."""
+    """Exchange lengths until no bin can gain tokens from an emptier one. Returns the bins left in use."""
     underfull = bins
     while True:
         underfull = sorted((held for held in underfull if 0 < sum(held) < capacity), key=sum, reverse=True)

@@ -11,16 +11,14 @@ from tripmart.llm.identifiers import KINDS
 from tripmart.llm.language_model import score_fluency
 from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.near_dedup import find_near_copies
-from tripmart.llm.packing import pack_sequences
 from tripmart.llm.privacy import sanitise
 from tripmart.llm.quality import fit_quality
+from tripmart.llm.recipe import TOXICITY_THRESHOLD, held_out_from_toxicity, packing_plan, toxicity_model
 from tripmart.llm.substrings import remove_repeated_passages
-from tripmart.llm.tables import CorpusTables, default_tokenizer_file
-from tripmart.llm.tokens import tokenize_pieces
-from tripmart.llm.toxicity import ToxicityModel, fit_toxicity
+from tripmart.llm.tables import CorpusTables
 from tripmart.llm.training import fold
 
-QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.3, 0.7
+QUALITY_THRESHOLD = 0.3
 # The plain names of three licences, whose exact occurrences are counted apart from all other matches.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
 
@@ -113,22 +111,7 @@ def near_copies(spark: SparkSession, data_dir: str, shingle_words: int = 3, thre
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic. A third of the labels is ``held_out`` from training."""
     tables = CorpusTables(spark, data_dir)
-    return _predictions(toxicity_model(tables).score(tables.documents), _held_out_from_toxicity(), TOXICITY_THRESHOLD)
-
-
-def toxicity_model(tables: CorpusTables) -> ToxicityModel:
-    """The model whose accuracy ``toxicity_scores`` lets one measure."""
-    return fit_toxicity(tables.documents, tables.labels("toxic").where(~_held_out_from_toxicity()))
-
-
-def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The packed pieces of the documents, each with a checksum of its ids in place of the ids."""
-    pieces = tokenize_pieces(docs, tokenizer_file or default_tokenizer_file())
-    return pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
-def _held_out_from_toxicity() -> Column:
-    return fold(3) == 1
+    return _predictions(toxicity_model(tables).score(tables.documents), held_out_from_toxicity(), TOXICITY_THRESHOLD)
 
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
