@@ -14,7 +14,7 @@ from tripmart.llm.corpus import store
 from tripmart.llm.decontamination import drop_contaminated
 from tripmart.llm.exact_dedup import drop_copies
 from tripmart.llm.near_dedup import drop_near_copies
-from tripmart.llm.queries import TOXICITY_THRESHOLD, packing_plan, toxicity_model
+from tripmart.llm.recipe import TOXICITY_THRESHOLD, packing_plan, toxicity_model
 from tripmart.llm.tables import CorpusTables
 
 
