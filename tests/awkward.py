@@ -186,7 +186,7 @@ class _Draw(random.Random):
                 }
             )
             texts = [self.line(taxi_type, columns) for _ in range(self.choice([0, 3, 25, 25, 25]))]
-            blank, damaged = [None, "", "   "], ["1,2", "<html>busy</html>", f"{header},"]
+            blank, damaged = [None, "", "   "], ["1,2", "<html>busy</html>", f"{header},", "\t"]
             texts += self.choice([[], blank, [header, *texts[:2]], damaged])
             lines += [{"file_id": file_id, "line_text": text} for text in texts]
         lines.append({"file_id": 999, "line_text": "of,no,listed,file"})

@@ -37,9 +37,10 @@ def assert_gapless(packed, capacity):
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, vocabulary):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 500)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 10_000)
     draw, file = random.Random(0), os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
-    bits = ["It", "'s", " ", " ", "\n", "^", "!", "12", "e", "́", "Σ", "İ", " ", "\x1c", "<|endoftext|>", "😀"]
+    bits = ["It", "'s", " ", " ", "\n", "\a", "!", "12", "e", "́", "Σ", "İ", " ", "\x1c", "<|endoftext|>", "😀"]
     texts = ["".join(draw.choices(bits, k=30)) for _ in range(200)]
     rows = [*enumerate([*texts, prose(0, 200_000), *ODD_TEXTS]), (None, "one"), (0, texts[0])]
     assert_rows(tokenize_pieces(documents(spark, rows).coalesce(2), file, 64), pieces_of(rows, file, 64))

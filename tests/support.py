@@ -6,11 +6,13 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.definitions import sql_definition
 from tripmart.execution import local_frame
+from tripmart.sinks.warehouse import Table
 from tripmart.sources.tables import SOURCE_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -75,3 +77,24 @@ def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(found) and math.isnan(expected)
     return found == expected
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+def stop_at_call(monkeypatch: pytest.MonkeyPatch, owner: object, method: str, call_no: int) -> None:
+    """Make one call of a method raise ``Stop`` instead of running."""
+    original, calls = getattr(owner, method), []
+
+    def stopping(*arguments: object) -> object:
+        calls.append(arguments)
+        if len(calls) == call_no:
+            raise Stop
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
+def files_of(*tables: Table) -> set[str]:
+    return {file for table in tables for file in table.read().inputFiles()}

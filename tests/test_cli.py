@@ -2,9 +2,11 @@ import os
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.monthly_files import GREEN_HEADER, YELLOW_HEADER, trip_line, write_csv
+from tests.monthly_files import GREEN_HEADER, YELLOW_HEADER, cut_short, trip_line, write_csv
 from tripmart.cli import main
 
 
@@ -102,3 +104,32 @@ def test_each_stream_fills_its_table(tripmart, warehouse, awkward_data, tmp_path
         shutil.copy(file, tmp_path / file.name)
     tripmart("stream", job, "--data", tmp_path, "--checkpoint", tmp_path / "checkpoint")
     assert not warehouse.table(table).read().isEmpty()
+
+
+@pytest.mark.parametrize(("window", "staged"), [((), 2), (("--start", "2020-01-01"), 1), (("--end", "2010-01-01"), 0)])
+def test_a_stream_takes_trips_of_any_year_unless_told_otherwise(tripmart, warehouse, tmp_path, window, staged):
+    (tmp_path / "ingested_trips.parquet").mkdir()
+    trips = pa.table({"tpep_pickup_datetime": ["2012-01-05 10:00:00", "2027-01-05 10:00:00"]})
+    pq.write_table(trips, tmp_path / "ingested_trips.parquet/first.parquet")
+    tripmart("stream", "staging", "--data", tmp_path, "--checkpoint", tmp_path / "checkpoint", *window)
+    assert warehouse.table("staged_trips").read().count() == staged
+
+
+def test_single_steps_can_be_compacted_refreshed_and_rebuilt(tripmart, warehouse, source):
+    raw, report = warehouse.table("ingested_trips"), warehouse.table("daily_trips_report")
+    for _ in range(2):
+        tripmart("ingest-files", "--source", source, *DATES)
+    tripmart("compact", "ingested_trips")
+    assert (raw.read().count(), len(raw.read().inputFiles())) == (2, 1)
+    tripmart("ingest-files", "--source", source, *DATES, "--full-refresh", "--quoted")
+    assert raw.read().count() == 1
+    tripmart("rebuild", "staging", *DATES, "--full-refresh")
+    assert not report.exists()
+    tripmart("rebuild", "staging", *DATES, "--downstream")
+    assert report.read().count() == 1
+
+
+def test_a_failed_month_changes_the_status_while_the_others_load(tripmart, warehouse, source, tmp_path):
+    cut_short(source / "green_tripdata_2019-02.csv.gz")
+    assert tripmart("--strict", "sync-files", "--source", source, "--landing", tmp_path / "landing") == 1
+    assert warehouse.table("published_trips").read().count() == 1

@@ -1,3 +1,4 @@
+import logging
 import re
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.monthly_files import GREEN_HEADER, YELLOW_HEADER, trip_line, write_csv
-from tests.support import assert_rows, defined_rows, frame, records, rows_of
-from tripmart.models.cleaning import stage_trips
+from tests.support import Stop, assert_rows, defined_rows, files_of, frame, records, rows_of, stop_at_call
+from tripmart.models.cleaning import CLEAN_TRIPS, stage_trips
 from tripmart.models.reports import daily_trips_report
 from tripmart.models.staging import with_exact_money
 from tripmart.models.star import monthly_zone_revenue, read_star
@@ -29,23 +30,6 @@ from tripmart.sources.monthly import list_monthly_files
 from tripmart.sources.tables import SourceTables
 
 
-class Stop(Exception):
-    """Stands for the job being killed."""
-
-
-def stop_at_call(monkeypatch, owner, method, call_no):
-    """Make one call of a method raise ``Stop`` instead of running."""
-    original, calls = getattr(owner, method), []
-
-    def stopping(*arguments):
-        calls.append(arguments)
-        if len(calls) == call_no:
-            raise Stop
-        return original(*arguments)
-
-    monkeypatch.setattr(owner, method, stopping)
-
-
 def test_loading_a_file_twice_gives_the_same_table(warehouse, tmp_path):
     pq.write_table(pa.table({"other": ["x"]}), tmp_path / "old.parquet")
     assert load_file(warehouse, str(tmp_path / "old.parquet"), "trips").row_count == 1
@@ -98,8 +82,8 @@ def test_files_become_monthly_revenue(spark, warehouse, tmp_path):
         ],
     )
     assert_rows(
-        warehouse.table("yellow_taxi_rejected").read(),
-        [(f"{source}/yellow_tripdata_2019-01.csv.gz", "field_count", None, "cut")],
+        warehouse.table("yellow_taxi_rejected").read().drop("month"),
+        [(date(2019, 1, 1), f"{source}/yellow_tripdata_2019-01.csv.gz", "field_count", None, "cut")],
     )
 
 
@@ -234,3 +218,58 @@ def test_overlapping_loads_store_each_distinct_trip_once(spark, data_dir):
     stored = rows_of(queries.load_new_by_fingerprint(spark, data_dir))
     assert_rows([row[:-1] for row in stored], defined_rows(data_dir, "distinct_trips_by_load"))
     assert len({row[-1] for row in stored if re.fullmatch("[0-9a-f]{32}", row[-1])}) == len(stored)
+
+
+def test_a_quoted_file_gives_the_same_report_as_its_plain_twin(spark, tmp_path):
+    lines = [YELLOW_HEADER, trip_line("2022-01-05 10:00:00"), trip_line("2022-01-06 10:00:00", 12.5, 2)]
+    reports = []
+    for quote in ("", '"'):
+        folder, elt = tmp_path / f"quotes{len(quote)}", Elt(Warehouse.scratch(spark))
+        written = [",".join(f"{quote}{field}{quote}" for field in line.split(",")) for line in lines]
+        write_csv(folder / "yellow_tripdata_2022-01.csv", *written)
+        elt.run(list_monthly_files(spark, str(folder)), "2022-01-01", "2022-01-31", quoted_csv=bool(quote))
+        reports.append(rows_of(elt.report.read()))
+    assert len(reports[0]) == 2
+    assert_rows(*reports)
+
+
+def test_a_refresh_reports_faults_outside_its_window(spark, warehouse):
+    elt = Elt(warehouse, raw_rows=records(spark, [], INGESTED_TRIPS))
+    planted = [{"total_amount": 1.0}, {"pickup_datetime": datetime(2021, 6, 1), "total_amount": -1.0, "tip_amount": -1.0}]
+    elt.staging.replace(records(spark, planted, CLEAN_TRIPS))
+    elt.refresh_report(Period.of_year(2021))
+    failed = [result.check_name for result in elt.refresh(Period.of_year(2022)) if not result.passed]
+    assert failed == ["pickup_datetime_not_null", "non_negative_total_amount", "total_tips_non_negative"]
+
+
+@pytest.mark.parametrize(
+    ("query", "staging_checks", "report_checks"),
+    [
+        (queries.stage_trips, 2, 0),
+        (queries.daily_trips_report, 0, 9),
+        (queries.stage_trips_incremental, 2, 0),
+        (queries.refresh_daily_report, 2, 9),
+    ],
+)
+def test_jobs_check_all_that_they_have_stored(spark, awkward_data, caplog, query, staging_checks, report_checks):
+    with caplog.at_level(logging.INFO, "tripmart.quality.checks"):
+        stored_rows = query(spark, awkward_data).count()
+    on_staging, on_report = ([it for it in caplog.messages if name in it] for name in ("staged_trips", "trips_report"))
+    assert (len(on_staging), len(on_report)) == (staging_checks, report_checks)
+    assert all(message.endswith(f" in {stored_rows} rows") for message in on_report or on_staging)
+
+
+def test_building_one_step_leaves_the_other_tables_alone(spark, warehouse):
+    elt, january = Elt(warehouse), Period.of("2022-01-01", "2022-02-01")
+    for step, refusal in (("summary", "must be one of"), ("staging", "does not exist"), ("report", "does not exist")):
+        with pytest.raises(ValueError, match=refusal):
+            elt.build(step, january, downstream=True)
+    assert not spark.catalog.listTables(warehouse.name)
+
+    elt.raw.append(records(spark, [{"tpep_pickup_datetime": f"2022-0{n}-10 10:00:00"} for n in (1, 2)], INGESTED_TRIPS))
+    assert len(elt.build("staging", Period.of_year(2022), downstream=True)) == 11
+    untouched = files_of(elt.raw, elt.report)
+    for full_refresh, staged in ((False, 2), (True, 1)):
+        results = elt.build("staging", january, full_refresh=full_refresh)
+        assert [result.checked_rows for result in results] == [staged, staged]
+    assert files_of(elt.raw, elt.report) == untouched

@@ -98,6 +98,11 @@ def test_a_sample_too_large_to_broadcast_is_the_same(spark, awkward_data, reques
     assert_rows(QUERIES["sample_trips_stratified"](spark, awkward_data), by_broadcast)
 
 
+def test_a_sample_drops_other_rows_before_it_shuffles_any(spark, small_data, plan_of, request):
+    request.getfixturevalue("nothing_is_small")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(QUERIES["sample_trips_stratified"](spark, small_data))
+
+
 def test_only_what_is_known_to_be_small_is_broadcast(spark):
     few_of_many = spark.range(10**7).where("id < 3")
     assert not joins.is_small(few_of_many)
@@ -128,7 +133,8 @@ def test_releasing_scratch_removes_only_what_the_session_made(spark, tmp_path):
     assert not spark.catalog.databaseExists(warehouse.name)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -3,8 +3,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, frame, rows_of
+from tests.support import INF, NAN, Stop, assert_rows, files_of, frame, rows_of, stop_at_call
+from tripmart.filesystem import FileSystem
 from tripmart.periods import Period
+from tripmart.sinks import compaction
 from tripmart.sinks.database import Database
 from tripmart.sinks.incremental import (
     RepeatedKeyError,
@@ -16,6 +18,7 @@ from tripmart.sinks.incremental import (
 )
 from tripmart.sinks.ledger import Ledger
 from tripmart.sinks.partitioning import Partitioning
+from tripmart.sinks.warehouse import Table, Warehouse
 
 SCHEMA = "time timestamp_ntz, id int, note string"
 BY_DAY = Partitioning("day", "time", "day")
@@ -162,6 +165,83 @@ def test_an_older_version_never_replaces_a_newer_one(spark, warehouse):
         upsert_newest(table, frame(spark, [], SCHEMA), ["note"], version="id")
 
 
+@pytest.mark.parametrize(
+    "upsert",
+    [lambda table, batch: merge(table, batch, ["time"]), lambda table, batch: upsert_newest(table, batch, ["time"], "id")],
+    ids=["merge", "newest"],
+)
+def test_one_row_rewrites_only_the_day_in_which_it_replaces_another(spark, warehouse, upsert):
+    rows = [(datetime(2022, month, day), 1, "old") for month in (1, 2, 3) for day in (1, 2)]
+    table = warehouse.table("months", BY_DAY).replace(frame(spark, rows, SCHEMA))
+    before = files_of(table)
+    upsert(table, frame(spark, [(at(1, 5), 1, "added")], SCHEMA))
+    assert before < files_of(table)
+    upsert(table, frame(spark, [(at(2), 2, "changed")], SCHEMA))
+    assert [file.split("/")[-2] for file in before - files_of(table)] == ["day=2022-01-02"]
+    assert_rows(table.read(), [rows[0], (at(1, 5), 1, "added"), (at(2), 2, "changed"), *rows[2:]])
+
+
+def test_copies_that_are_no_newer_cause_no_write(spark, table):
+    before = files_of(table)
+    upsert_newest(table, frame(spark, [STORED[0], (at(2), 2, "older")], SCHEMA), ["time"], version="id")
+    assert files_of(table) == before
+
+
+def test_an_emptied_partition_is_dropped_wherever_the_table_lies(spark, tmp_path):
+    table = Warehouse(spark, "odd_place", str(tmp_path / "100% odd name")).table("events", BY_DAY)
+    table.replace(frame(spark, STORED, SCHEMA)).replace(frame(spark, STORED[:1], SCHEMA))
+    assert_rows(table.read(), STORED[:1])
+
+
+@pytest.fixture
+def crowded(spark, table):
+    """All days but the third have a second file."""
+    table.append(frame(spark, [*STORED[1:3], STORED[4]], SCHEMA))
+    return table
+
+
+def test_compaction_rewrites_only_partitions_with_too_many_files(crowded):
+    rows, before = rows_of(crowded.read()), files_of(crowded)
+    report = compaction.compact(crowded, step_bytes=4_000).drop("bytes_before")
+    assert_rows(report, [(at(3).date(), 1, 1, False), *((day, 2, 1, True) for day in (at(1).date(), at(2).date(), None))])
+    assert_rows(crowded.read(), rows)
+    assert len(before & files_of(crowded)) == 1
+    assert not any(row.rewritten for row in compaction.compact(crowded).collect())
+
+
+def test_a_large_partition_of_equal_rows_is_compacted_into_equal_files(spark, warehouse):
+    table = warehouse.table("equal", Partitioning.by_value("part"))
+    table.replace(spark.range(900, numPartitions=9).selectExpr("'same' AS note", "1 AS part"))
+    [whole] = compaction.compact(table, target_bytes=1).collect()
+    [report] = compaction.compact(table, whole.bytes_before // 3 + 1).collect()
+    assert (report.files_before, report.files_after) == (9, 3)
+    assert all(290 < count < 310 for _, count in rows_of(table.read().groupBy(F.input_file_name()).count()))
+
+
+@pytest.mark.parametrize(
+    ("owner", "method", "call_no"),
+    [(Table, "replace", 2), (Table, "drop_partitions", 1), (FileSystem, "move_content", 2), (Table, "add_partitions", 1)],
+)
+def test_a_stopped_compaction_loses_and_doubles_nothing(spark, crowded, monkeypatch, owner, method, call_no):
+    rows = rows_of(crowded.read())
+    stop_at_call(monkeypatch, owner, method, call_no)
+    with pytest.raises(Stop):
+        compaction.compact(crowded)
+    crowded.append(frame(spark, STORED, SCHEMA))
+    compaction.compact(crowded)
+    assert_rows(crowded.read(), rows + STORED)
+    assert len(files_of(crowded)) == 4
+    assert [table.name for table in spark.catalog.listTables(crowded.database)] == ["events"]
+
+
+def test_a_copy_that_lacks_rows_is_never_swapped_in(crowded, monkeypatch):
+    before, replace = files_of(crowded), Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: replace(table, rows.where("id != 1")))
+    with pytest.raises(RuntimeError, match="other row counts"):
+        compaction.compact(crowded)
+    assert files_of(crowded) == before
+
+
 @pytest.mark.parametrize("partitioning", [None, BY_DAY])
 def test_only_unseen_rows_are_appended(spark, warehouse, partitioning):
     table = warehouse.table("seen", partitioning)
@@ -197,6 +277,12 @@ def test_a_database_table_is_made_anew(spark, database, batch_size):
         assert_rows(stored, [*rows[:2], (None, None, "", None), (90, time, None, None)])
 
 
+def test_a_far_outlier_does_not_unbalance_a_split_read(spark, database):
+    database.replace_table(spark.range(801).selectExpr("IF(id = 800, 99999, id) AS id"), "trips")
+    shares = rows_of(database.read_table(spark, "trips", "id").groupBy(F.spark_partition_id()).count())
+    assert len(shares) == 8 and all(70 < count < 130 for _, count in shares)
+
+
 def test_a_load_that_a_retried_task_has_doubled_is_done_again(spark, database, monkeypatch):
     counts = [4, 2]
     monkeypatch.setattr(Database, "row_count", lambda *_: counts.pop(0))

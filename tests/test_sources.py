@@ -5,17 +5,22 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.monthly_files import GREEN_HEADER, YELLOW_HEADER, cut_short, trip_line, write_csv
 from tests.support import assert_rows, frame, records, rows_of
 from tripmart.operators.columns import ColumnCollisionError
 from tripmart.schemas import BIGINT, LANDED_FILES, LANDED_LINES, TAXI_SCHEMAS, TEXT, schema_of
 from tripmart.sources import monthly
+from tripmart.sources.choice import first_sound_files
+from tripmart.sources.csv_files import read_records, scan_csv_typed, survey_csv
+from tripmart.sources.damage import read_undamaged
 from tripmart.sources.files import scan_auto, scan_csv, scan_seed
 from tripmart.sources.headers import column_spellings, infer_column_types
-from tripmart.sources.landing import audit_landed_months, land_files, replace_external_table
+from tripmart.sources.landing import audit_landed_months, land_files, landed_lines, replace_external_table
 from tripmart.sources.lines import accepted, audit_files, rejected, type_lines
 from tripmart.sources.manifest import NoUsableSourceError, month_manifest, resolve_sources
+from tripmart.tuning import overridden
 
 JANUARY = "2019-01-05 10:00:00"
 
@@ -117,7 +122,7 @@ def test_damaged_files_give_way_to_the_next_format(spark, tmp_path):
     path(5, "parquet").write_bytes(intact[:4] + bytes(1_000) + intact[1_004:])
     path(6, "parquet").write_bytes(intact[:-100] + b"PAR1")
 
-    chosen = monthly.first_sound_files(spark, files_in(spark, tmp_path))
+    chosen = [found.file for found in first_sound_files(spark, files_in(spark, tmp_path))]
     assert [(file.file_month.month, file.file_format) for file in chosen] == [(1, "csv"), (2, "parquet"), (3, "csv.gz")]
 
 
@@ -126,21 +131,21 @@ def test_typed_scans_keep_bad_lines_aside(spark, warehouse, tmp_path):
     write_csv(folder / "green_tripdata_2019-01.csv.gz", "VendorID,extra", "1,0.5", "#,0.5")
     (folder / "green_tripdata_2019-02.csv").write_bytes(b"\xef\xbb\xbfextra,VendorID\r\n1.5,2\r\n")
     listing, quarantine = monthly.list_monthly_files(spark, str(folder)), warehouse.table("bad")
-    assert_rows(monthly.scan_csv_typed(listing, "green", quarantine).select("vendorid", "extra"), [(1, 0.5), (2, 1.5)])
+    assert_rows(scan_csv_typed(listing, "green", quarantine).select("vendorid", "extra"), [(1, 0.5), (2, 1.5)])
     assert_rows(quarantine.read(), [(1, "bad_value", "VendorID", "#,0.5")])
-    assert monthly.scan_csv_typed(listing, "yellow", quarantine).isEmpty()
+    assert scan_csv_typed(listing, "yellow", quarantine).isEmpty()
 
 
-def test_landing_unpacks_each_month_once(spark, warehouse, tmp_path):
+def test_landing_unpacks_a_month_again_only_if_it_has_changed(spark, warehouse, tmp_path):
     source, root = tmp_path / "source", tmp_path / "landing zone"
     lines = [trip_line(JANUARY, total) for total in range(500)]
-    write_csv(source / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER, *lines)
+    write_csv(source / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER)
     for part in ("a", "b"):
         write_csv(source / f"yellow_tripdata_2019-02.csv.gz/{part}.gz", YELLOW_HEADER, lines[0], "cut")
     write_csv(source / "green_tripdata_2018-12.csv.gz", GREEN_HEADER)
 
-    land_files(spark, files_in(spark, source), str(root))
-    write_csv(source / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER)
+    land_files(spark, survey_csv(spark, files_in(spark, source))[0], str(root))
+    write_csv(source / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER, *lines)
     assert_rows(
         audit_landed_months(warehouse, files_in(spark, source), str(root)),
         [
@@ -152,11 +157,75 @@ def test_landing_unpacks_each_month_once(spark, warehouse, tmp_path):
     replace_external_table(warehouse, "yellow", str(root)).drop()
     assert (root / "taxi_data/yellow/2019/01.csv").read_text().splitlines() == [YELLOW_HEADER, *lines]
     assert not any((root / "_unpacking").iterdir())
+    [superseded] = root.glob("_superseded/*/taxi_data/*/*/*.csv")
+    assert superseded.read_text().splitlines() == [YELLOW_HEADER]
 
 
 def test_other_months_of_an_external_table_are_not_read(spark, warehouse, tmp_path):
     write_csv(tmp_path / "source/green_tripdata_2019-01.csv.gz", GREEN_HEADER, trip_line(JANUARY))
-    wanted = land_files(spark, files_in(spark, tmp_path / "source"), str(tmp_path))
+    wanted = land_files(spark, survey_csv(spark, files_in(spark, tmp_path / "source"))[0], str(tmp_path))
     (tmp_path / "taxi_data/green/2019/02.csv.gz").write_text("reading this would fail")
-    lines = monthly.with_file_ids(replace_external_table(warehouse, "green", str(tmp_path)).read(), wanted)
-    assert_rows(lines, [(trip_line(JANUARY), 1)])
+    assert_rows(landed_lines(warehouse, "green", str(tmp_path), wanted), [(1, trip_line(JANUARY))])
+
+
+def test_a_line_of_tabs_is_not_blank(spark, warehouse, tmp_path):
+    source = tmp_path / "source"
+    write_csv(source / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER, trip_line(JANUARY), "\t", "  ")
+    write_csv(source / "yellow_tripdata_2019-01.csv", "  ", YELLOW_HEADER, trip_line(JANUARY))
+    files, quarantine = files_in(spark, source), warehouse.table("bad")
+
+    assert not audit_files(*landed(spark, YELLOW_HEADER, trip_line(JANUARY), "\t")).first().sound
+    assert [found.file.file_format for found in first_sound_files(spark, files)] == ["csv"]
+    audit = audit_landed_months(warehouse, files, str(tmp_path / "landing"))
+    assert_rows(audit.select("line_count", "undated_lines"), [(2, 1)])
+    assert scan_csv_typed(monthly.as_listing(spark, files), "yellow", quarantine).count() == 2
+    assert_rows(quarantine.read().select("reason", "line_text"), [("field_count", "\t")])
+
+
+def test_only_the_first_line_of_each_part_is_its_header(spark, tmp_path):
+    write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz/a.gz", "a,b", "1,2", "a,b", "a,b")
+    write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz/deeper/b.gz", "a,b", "3,4")
+    surveyed, _ = survey_csv(spark, files_in(spark, tmp_path))
+    assert_rows(read_records(spark, surveyed), [(1, line) for line in ("1,2", "3,4", "a,b", "a,b")])
+
+
+def test_one_gzip_file_is_typed_by_several_tasks(spark, tmp_path):
+    write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER, *(trip_line(JANUARY, n) for n in range(20_000)))
+    lines = read_records(spark, survey_csv(spark, files_in(spark, tmp_path))[0])
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        per_task = rows_of(lines.groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in per_task) <= 20_000 / 2
+
+
+@pytest.mark.parametrize("file_format", ["csv.gz", "parquet"])
+def test_a_fault_of_the_storage_is_not_taken_for_damage(spark, tmp_path, file_format):
+    path = tmp_path / f"yellow_tripdata_2019-01.{file_format}"
+    if file_format == "parquet":
+        pq.write_table(pa.table({"id": [1]}), path)
+    else:
+        write_csv(path, YELLOW_HEADER)
+
+    def read_as_it_vanishes(_):
+        scan = spark.read.load(str(path), "parquet" if file_format == "parquet" else "text")
+        path.unlink()
+        return scan.collect()
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_undamaged(spark, files_in(spark, tmp_path), read_as_it_vanishes)
+
+
+def test_quoted_fields_keep_their_commas_quotes_and_line_breaks(spark, tmp_path):
+    lines = ['" É,x ","say ""hi""\n\n  \nbye\\"', "   ", "", '"",""', '"a","b"', "1,\t"]
+    write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz", " ", '"a","b"', *lines)
+    [found], _ = survey_csv(spark, files_in(spark, tmp_path), quoted=True)
+    assert (found.header_line, found.sound) == ("a,b", True)
+    expected = [[" É,x ", 'say "hi"\n\n  \nbye\\'], ["", ""], ["a", "b"], ["1", "\t"]]
+    assert_rows(read_records(spark, [found]), [(1, fields) for fields in expected])
+
+
+def test_a_misshapen_quoted_record_makes_its_file_unsound(spark, tmp_path):
+    records = [['"1"'], ['"1","2","3"'], ['" "'], ["\t"], ['"1","2'], ['"1","2', '"3","4'], ['"1","2"']]
+    for month, lines in enumerate(records, start=1):
+        write_csv(tmp_path / f"yellow_tripdata_2019-{month:02d}.csv", '"a","b"', '"1","2"', *lines)
+    chosen = first_sound_files(spark, files_in(spark, tmp_path), quoted=True)
+    assert [found.file.file_month.month for found in chosen] == [len(records)]

@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, defined_rows, frame, records, rows_of
 from tripmart.definitions import sql_definition
+from tripmart.models.cleaning import FULL_HISTORY
 from tripmart.models.staging import conform_trips, stage_fhv
 from tripmart.models.star import dim_locations
 from tripmart.periods import Period
@@ -21,6 +22,7 @@ from tripmart.sources.tables import SourceTables
 from tripmart.streaming import loads, totals
 from tripmart.streaming.runner import StreamRun, read_stream
 from tripmart.streaming.sessions import BaseSessions
+from tripmart.tuning import overridden
 
 
 @dataclass(frozen=True)
@@ -101,13 +103,13 @@ def test_each_line_is_loaded_or_quarantined_exactly_once(warehouse, source, stre
 
 def test_streamed_staging_equals_the_batch_result(warehouse, source, stream_of, run):
     elt = Elt(warehouse)
-    run.until_done(partial(loads.start_staging, elt, stream_of(source.ingested)))
+    run.until_done(partial(loads.start_staging, elt, stream_of(source.ingested), window=FULL_HISTORY))
     assert_matches_sql(elt.staging.read(), source.folder, sql_definition("stage_trips"))
 
 
 def test_the_streamed_report_equals_the_batch_result(warehouse, source, stream_of, run):
     elt = Elt(warehouse, "day")
-    run.until_done(partial(loads.start_daily_report, elt, stream_of(source.ingested), source.payments))
+    run.until_done(partial(loads.start_daily_report, elt, stream_of(source.ingested), source.payments, window=FULL_HISTORY))
     assert_matches_sql(elt.report.read(), source.folder, sql_definition("daily_report_by_payment_name"))
 
 
@@ -173,3 +175,21 @@ def test_a_trip_of_another_batch_joins_two_sessions(spark, warehouse, stream_of,
             ("B2", at("02:00:00"), at("02:00:00"), 1),
         ],
     )
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_bursts_do_not_pile_up_and_are_joined_across_partitions(spark, warehouse, stream_of, tmp_path, grain):
+    pickups = [datetime(2019, 1, 31, 23) + timedelta(minutes=20 * step) for step in range(6)] + [datetime(2019, 2, 1, 9)]
+    rows = records(spark, [{"dispatching_base_num": "B1", "pickup_datetime": str(time)} for time in pickups], FHV_TRIPS)
+    sessions = BaseSessions(warehouse, grain=grain)
+    sessions.start(stage_fhv(stream_of(rows, batches=3)), StreamRun(str(tmp_path))).awaitTermination()
+    assert_rows(sessions.read(), [("B1", pickups[0], pickups[5], 6), ("B1", pickups[6], pickups[6], 1)])
+    assert (sessions.bursts.read().count(), len(sessions.bursts.read().inputFiles())) == (3, 2)
+
+
+def test_state_is_partitioned_as_the_session_says(spark, warehouse, stream_of, tmp_path):
+    partitions = spark.sparkContext.defaultParallelism + 3
+    raw = stream_of(records(spark, [{"_source_url": "a"}], INGESTED_TRIPS), batches=1)
+    with overridden(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        totals.start_quality_monitor(warehouse.table("checks"), raw, StreamRun(str(tmp_path))).awaitTermination()
+    assert len(list(tmp_path.glob("state/0/[0-9]*"))) == partitions

@@ -15,20 +15,22 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.execution import release_scratch
-from tripmart.models.cleaning import FULL_HISTORY
 from tripmart.models.staging import conform_trips, stage_fhv
 from tripmart.models.star import dim_locations
-from tripmart.periods import Period, parse_date, parse_moment
+from tripmart.periods import ALL_TIME, Period, parse_date, parse_moment
 from tripmart.plans import backfill, file_loads, ingest, raw_tables, star_schema
-from tripmart.plans.elt import Elt
+from tripmart.plans.editions import FAILED, MonthLoad
+from tripmart.plans.elt import STEPS, Elt
+from tripmart.plans.republished import PublishedTrips
 from tripmart.quality.checks import CheckResult
 from tripmart.quality.gates import publish_checked_days, quarantine_invalid_trips
 from tripmart.schemas import TAXI_TYPES
 from tripmart.session import build_session
+from tripmart.sinks import compaction
 from tripmart.sinks.database import DEFAULT_BATCH_SIZE, Database
 from tripmart.sinks.warehouse import Warehouse
 from tripmart.sources.manifest import DEFAULT_TAXI_TYPES
-from tripmart.sources.monthly import list_monthly_files
+from tripmart.sources.monthly import Month, list_monthly_files
 from tripmart.sources.tables import SOURCE_SCHEMAS, SourceTables
 from tripmart.streaming import loads, totals
 from tripmart.streaming.runner import StreamRun, read_stream
@@ -38,7 +40,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[Warehouse, Namespace], Sequence[CheckResult] | None]
 
 QUERY_PACKAGES = ("sources", "plans", "models", "history", "quality", "analytics", "graphs", "learning")
-STREAMS = ("lines", "staging", "daily-report", "zone-revenue", "demand-windows", "base-sessions", "quality")
+WINDOWED_STREAMS = ("staging", "daily-report", "demand-windows")
+STREAMS = ("lines", *WINDOWED_STREAMS, "zone-revenue", "base-sessions", "quality")
 
 
 def named_queries() -> dict[str, Query]:
@@ -80,11 +83,16 @@ def load_years(warehouse: Warehouse, options: Namespace) -> None:
     raw_tables.load_years(warehouse, SourceTables(warehouse.spark, options.data).taxis, options.years)
 
 
-def backfill_files(warehouse: Warehouse, options: Namespace) -> None:
-    """Unpack gzipped monthly files and append them to the raw tables."""
+def backfill_files(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
+    """Load the gzipped monthly files that are new, unfinished or corrected into the raw tables."""
     listing = list_monthly_files(warehouse.spark, *options.source)
-    months = (options.start, options.end)
-    backfill.backfill_files(warehouse, listing, options.landing, *months, options.taxi_types, options.reload)
+    job = backfill.FileBackfill(warehouse, options.landing)
+    return _as_check(job.run(listing, options.start, options.end, options.taxi_types, options.reload))
+
+
+def sync_files(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
+    """Keep the table of published trips in step with a folder of gzipped monthly files."""
+    return _as_check(PublishedTrips(warehouse).sync(options.source, options.landing))
 
 
 def backfill_tables(warehouse: Warehouse, options: Namespace) -> None:
@@ -106,13 +114,21 @@ def build_star(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
 def ingest_files(warehouse: Warehouse, options: Namespace) -> None:
     """Append each month's first sound file to the table of ingested trips."""
     elt, listing = Elt(warehouse, options.grain), list_monthly_files(warehouse.spark, *options.source)
-    ingest.ingest_trips(elt.raw, listing, options.start, options.end, options.taxi_types)
+    switches = {"full_refresh": options.full_refresh, "quoted_csv": options.quoted}
+    ingest.ingest_trips(elt.raw, listing, options.start, options.end, options.taxi_types, **switches)
 
 
 def run_window(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
     """Ingest a window's files, then replace staging and the daily report by that window."""
     elt, listing = Elt(warehouse, options.grain), list_monthly_files(warehouse.spark, *options.source)
-    return elt.run(listing, options.start, options.end, options.taxi_types, options.full_refresh).checks
+    switches = {"full_refresh": options.full_refresh, "quoted_csv": options.quoted}
+    return elt.run(listing, options.start, options.end, options.taxi_types, **switches).checks
+
+
+def rebuild(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
+    """Build staging or the daily report for a window from the table before it, without ingesting again."""
+    window = Period(options.start, options.end)
+    return Elt(warehouse, options.grain).build(options.step, window, options.downstream, options.full_refresh)
 
 
 def refresh(warehouse: Warehouse, options: Namespace) -> list[CheckResult]:
@@ -143,10 +159,18 @@ def publish(warehouse: Warehouse, options: Namespace) -> None:
     days.groupBy("published").count().show()
 
 
+def compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small files of a partitioned table's partitions, without changing its rows."""
+    partitions = compaction.compact(warehouse.stored_table(options.table), options.target_mb * 2**20)
+    partitions.groupBy("rewritten").sum("files_before", "files_after").show()
+
+
 def stream(warehouse: Warehouse, options: Namespace) -> None:
     """Keep a table current from the files that arrive in the folders of the source tables."""
     source, elt = SourceTables(warehouse.spark, options.data), Elt(warehouse, options.grain)
-    run = StreamRun(options.checkpoint, options.interval)
+    run, window = StreamRun(options.checkpoint, options.interval), Period(options.start, options.end)
+    if window != ALL_TIME and options.job not in WINDOWED_STREAMS:
+        raise ValueError(f"Only the streams {', '.join(WINDOWED_STREAMS)} take a start or an end")
 
     def arriving(table: str) -> DataFrame:
         return read_stream(warehouse.spark, source.path(table), SOURCE_SCHEMAS[table])
@@ -155,18 +179,18 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
         case "lines":
             running = loads.LineLoader(warehouse).start(arriving("landed_lines"), source.landed_files, run)
         case "staging":
-            running = loads.start_staging(elt, arriving("ingested_trips"), run)
+            running = loads.start_staging(elt, arriving("ingested_trips"), run, window)
         case "daily-report":
-            running = loads.start_daily_report(elt, arriving("ingested_trips"), source.payments, run)
+            running = loads.start_daily_report(elt, arriving("ingested_trips"), source.payments, run, window)
         case "zone-revenue":
             table, locations = warehouse.table("live_zone_revenue"), dim_locations(source.zones)
             yellow, green = arriving("yellow_tripdata"), arriving("green_tripdata")
             running = totals.start_zone_revenue(table, yellow, green, locations, run)
         case "demand-windows":
             table, trips = totals.demand_table(warehouse), conform_trips(arriving("yellow_tripdata"), "yellow")
-            running = totals.start_demand_windows(table, trips, dim_locations(source.zones), FULL_HISTORY, run)
+            running = totals.start_demand_windows(table, trips, dim_locations(source.zones), window, run)
         case "base-sessions":
-            running = BaseSessions(warehouse).start(stage_fhv(arriving("fhv_tripdata")), run)
+            running = BaseSessions(warehouse, grain=options.grain).start(stage_fhv(arriving("fhv_tripdata")), run)
         case _:
             running = totals.start_quality_monitor(warehouse.table("fetch_checks"), arriving("ingested_trips"), run)
     running.awaitTermination()
@@ -188,6 +212,11 @@ def sql(warehouse: Warehouse, options: Namespace) -> None:
         catalog.setCurrentDatabase(previous)
 
 
+def _as_check(months: dict[Month, MonthLoad]) -> list[CheckResult]:
+    failed = sum(load.status == FAILED for load in months.values())
+    return [CheckResult("months_loaded", len(months), failed, not failed)]
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -233,7 +262,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--warehouse", default="tripmart", help="the catalog database to work in")
     parser.add_argument("--location", help="where a new warehouse keeps its files")
     parser.add_argument("--grain", choices=("day", "month"), default="month", help="the schedule of windowed loads")
-    parser.add_argument("--strict", action="store_true", help="exit with status 1 if a check fails")
+    parser.add_argument("--strict", action="store_true", help="exit with status 1 if a check or the load of a month fails")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -247,7 +276,11 @@ def build_parser() -> ArgumentParser:
     file_and_table = _shared(("path", {}), ("table", {}))
     data = _shared(("--data", {"required": True, "help": "the folder of source tables"}))
     output = _shared(("--output", {"help": "a new folder to save the result in, as Parquet"}))
-    dates = _bounds(parse_date, "yyyy-MM-dd")
+    dates, times = _bounds(parse_date, "yyyy-MM-dd"), _bounds(parse_moment, "yyyy-MM-dd, with or without a time")
+    moment = partial(_argument, parse_moment)
+    landing = _shared(("--landing", {"required": True, "help": "a shared folder for the unpacked files"}))
+    full_refresh = _shared(("--full-refresh", {"action": "store_true", "help": "start the table anew"}))
+    quoted = _shared(("--quoted", {"action": "store_true", "help": "fields of CSV files may stand in double quotes"}))
 
     add(load_file, file_and_table)
     database = add(load_database, file_and_table)
@@ -256,21 +289,27 @@ def build_parser() -> ArgumentParser:
     database.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     add(load_lookups, _shared(("zones", {}), ("payments", {})))
     add(load_years, data).add_argument("years", nargs="+", type=int)
-    unpacking = add(backfill_files, _monthly_files(TAXI_TYPES), dates)
-    unpacking.add_argument("--landing", required=True, help="a shared folder for the unpacked files")
-    unpacking.add_argument("--reload", action="store_true", help="replace the months' stored trips")
+    unpacking = add(backfill_files, _monthly_files(TAXI_TYPES), dates, landing)
+    unpacking.add_argument("--reload", action="store_true", help="load the months again even if they are unchanged")
+    add(sync_files, landing).add_argument("--source", required=True, help="the folder of monthly files")
     add(backfill_tables, data, dates)
     add(build_star).add_argument("--data", help="the folder of source tables")
-    add(ingest_files, _monthly_files(DEFAULT_TAXI_TYPES), dates)
-    add(run_window, _monthly_files(DEFAULT_TAXI_TYPES), dates).add_argument("--full-refresh", action="store_true")
-    add(refresh, _bounds(parse_moment, "yyyy-MM-dd, with or without a time"))
+    add(ingest_files, _monthly_files(DEFAULT_TAXI_TYPES), dates, full_refresh, quoted)
+    add(run_window, _monthly_files(DEFAULT_TAXI_TYPES), dates, full_refresh, quoted)
+    building = add(rebuild, _shared(("step", {"choices": STEPS})), times, full_refresh)
+    building.add_argument("--downstream", action="store_true", help="also build the steps after it")
+    add(refresh, times)
     add(catch_up, dates)
     add(check)
     add(quarantine)
     add(publish)
+    merging = add(compact, _shared(("table", {})))
+    merging.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20, help="per file")
     streaming = add(stream, _shared(("job", {"choices": STREAMS})), data)
     streaming.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")
     streaming.add_argument("--interval", help='such as "1 minute"; without it, stop when all files are read')
+    streaming.add_argument("--start", type=moment, default=ALL_TIME.start, help="leave out earlier pickups")
+    streaming.add_argument("--end", type=moment, default=ALL_TIME.end, help="leave out this and later pickups")
     named = add(query, data, output)
     named.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
     named.add_argument("--parameters", type=json.loads, default={}, help="the query's own parameters, as JSON")

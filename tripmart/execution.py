@@ -29,6 +29,8 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# How much input a long job takes on at once.
+STEP_BYTES = 32 * 2**30
 
 
 class _Scratch(NamedTuple):
@@ -45,9 +47,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tripmart-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    spark.sparkContext.setCheckpointDir(own_folder.name)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -92,10 +96,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     at the size by the true size, so a join broadcasts the result if it is below
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block, so that a job that runs for ever leaves no files behind."""
+    with FileSystem(rows.sparkSession).work_folder(_scratch_of(rows.sparkSession).folder) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -128,3 +141,16 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def in_steps(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """The items in order, in groups whose sizes add up to at most ``limit``. A larger item is a group alone."""
+    step, filled = [], 0
+    for item in items:
+        if step and filled + size_of(item) > limit:
+            yield step
+            step, filled = [], 0
+        step.append(item)
+        filled += size_of(item)
+    if step:
+        yield step

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -53,19 +53,23 @@ class FileSystem:
         store, location = self._locate(folder)
         return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
-    def parts(self, path: str) -> list[str]:
-        """The data files at or below ``path``, without the hidden ones that Spark skips too."""
+    def is_file(self, path: str) -> bool:
         store, location = self._locate(path)
-        found = []
-        for entry in store.listStatus(location):
+        return store.getFileStatus(location).isFile()
+
+    def parts(self, path: str) -> Iterator[str]:
+        """The data files at or below ``path``, without the hidden ones that Spark skips too, fetched one by one."""
+        store, location = self._locate(path)
+        entries = store.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
             child = entry.getPath().toString()
             if not child.rpartition("/")[2].startswith(("_", ".")):
-                found.extend([child] if entry.isFile() else self.parts(child))
-        return sorted(found)
+                yield from [child] if entry.isFile() else self.parts(child)
 
-    def uri(self, part: str) -> str:
-        """One of ``parts`` as Spark spells it in ``_metadata.file_path``."""
-        return self._path(part).toUri().toString()
+    def uri(self, path: str) -> str:
+        """A path as Spark spells it in ``_metadata.file_path``."""
+        return self._path(self.absolute(path)).toUri().toString()
 
     def first_line(self, part: str) -> str | None:
         """The first non-blank line of a plain or compressed text file, if it has one."""
@@ -78,7 +82,7 @@ class FileSystem:
             reader, line = self._line_reader(stream), self._text()
             while reader.readLine(line):
                 text = line.toString().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-                if text.strip():
+                if text.strip(" "):
                     return text
             return None
         finally:
@@ -103,6 +107,14 @@ class FileSystem:
         if not store.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_content(self, source: str, target: str) -> None:
+        """Move a folder's data files into another, by a single rename if that does not exist yet."""
+        if not self.exists(target):
+            self.move(source, target)
+            return
+        for part in list(self.parts(source)):
+            self.move(part, f"{target}/{part.rpartition('/')[2]}")
+
     def work_folder(self, parent: str) -> WorkFolder:
         """Make a new folder below ``parent``."""
         path = f"{parent}/tripmart-{uuid.uuid4().hex}"

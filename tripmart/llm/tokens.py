@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,13 +17,14 @@ from tripmart.llm.corpus import texts
 from tripmart.llm.words import VERBATIM, Words, offsets_of, ranges
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
+MAX_REMEMBERED_BYTES = 48 * 2**20
 
-_WORDS_PER_CALL = 256
-# Most tokenizers give this word one id, by which the ids of many words encoded at once can be told apart.
-_DIVIDER = "^"
+_WORDS_PER_CALL, _WORDS_PER_TEXT = 2_048, 16
+# Byte-level tokenizers give this rare word one id, by which the ids of words encoded together can be told apart.
+_DIVIDER = "\a"
 _PROBE = " It's 42  words,\n(or\tless) naïve. "
+_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -41,12 +43,14 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048
     if max_tokens < 1:
         raise ValueError(f"max_tokens must be positive, not {max_tokens}")
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = _Encoder(definition.value)
-        for batch in text_slices(batches):
-            ids, bounds = encoder.encode(batch["text"])
+        # A worker keeps a broadcast value from task to task, and so the words that it has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        for batch in text_slices(batches, SLICE_BYTES):
+            ids, bounds = shared.value["encoder"].encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
     return map_batches(texts(docs), tokenize, _PIECES)
@@ -77,8 +81,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._drops_space = np.array_equal(self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0])
         self._divider = self._encode_each([_DIVIDER])[0]
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = _KNOWN_WORDS.empty_table()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text among them."""
@@ -87,28 +90,33 @@ class _Encoder:
         words = Words(column, VERBATIM)
         joined, spaces = words.single_spaced()
         coded = pack(np.frombuffer(joined, np.uint8), spaces).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_REMEMBERED_WORDS or self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        ids, bounds = unpack(pa.array(map(self._known.get, distinct), pa.large_binary()).take(coded.indices), TOKEN_ID)
+        ids, bounds = unpack(self._ids_of(coded.dictionary).take(coded.indices), TOKEN_ID)
         return ids, bounds[words.bounds]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words, each with a leading space, as one text, or one by one if the divider proves ambiguous."""
-        divided = f" {_DIVIDER}".encode().join([*words, b""])
-        ids = self._encode_each([divided.decode(errors="replace")])[0]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, each of which has a leading space."""
+        if self._known.nbytes > MAX_REMEMBERED_BYTES:
+            # The words that came first are, on the whole, the frequent ones.
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(self._known["word"], value_set=distinct)
+        recalled = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), recalled)
+        new = distinct.take(unknown)
+        learned = [self._learn(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL)]
+        found = pa.chunked_array([*self._known["ids"].filter(places.is_valid()).chunks, *learned], pa.binary())
+        if learned:
+            self._known = pa.concat_tables([self._known, pa.table([new, pa.concat_arrays(learned)], schema=_KNOWN_WORDS)])
+        return found.combine_chunks().take(np.argsort(np.concatenate([recalled, unknown])))
+
+    def _learn(self, words: list[bytes]) -> pa.Array:
+        """Encode the words in short texts, which is fastest, or one by one if the divider proves ambiguous."""
+        divider = f" {_DIVIDER}".encode()
+        divided = (divider.join(words[at : at + _WORDS_PER_TEXT]) + divider for at in range(0, len(words), _WORDS_PER_TEXT))
+        ids = self._encode_each([text.decode(errors="replace") for text in divided])[0]
         ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
         if len(ends) == len(words):
-            ids, bounds = np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
-        else:
-            ids, bounds = self._encode_each([word.decode(errors="replace") for word in words])
-        data = ids.tobytes()
-        encoded = [data[start:end] for start, end in pairwise((bounds * TOKEN_ID.itemsize).tolist())]
-        self._known.update(zip(words, encoded, strict=True))
-        self._known_bytes += len(divided)
+            return pack(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return pack(*self._encode_each([word.decode(errors="replace") for word in words]))
 
     def _encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]

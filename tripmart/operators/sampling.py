@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize
 from tripmart.functions.identity import row_hash
-from tripmart.operators.dedup import first_per_key
-from tripmart.operators.joins import is_small
+from tripmart.operators.joins import broadcast_if_small, join_null_safe
 from tripmart.operators.ranks import with_positions
 
 COPIES_PER_CHUNK = 10_000
+# The hashes are cut into 2**18 ranges, so a list of ranges takes 2 MB at most.
+RANGE_BITS = 18
 
 
 def stratified_sample(
@@ -21,36 +22,43 @@ def stratified_sample(
 ) -> DataFrame:
     """From each stratum of n rows draw n / ``one_in``, rounded up, and add n as ``stratum_rows``.
 
-    This is circular systematic sampling: a stratum is laid out in a ring, sorted by the ``balance``
-    columns and then by a hash of the row, and every ``one_in``-th row is taken from a start that the
-    seed fixes. Every row has the same chance, the ``balance`` columns keep their shares, and the
-    order of the input does not matter. The ring holds only 128-bit hashes, with a count for identical
-    rows; the rows themselves are fetched once they are drawn.
+    A *cell* holds a stratum's rows that agree in the ``balance`` columns and in their number of identical
+    copies. Circular systematic sampling gives each cell its number of draws, which go in turn to its
+    distinct rows in the order of their 128-bit hashes. Every row has the same chance, the ``balance``
+    columns keep their shares, and the order of the input does not matter.
+
+    Only hashes are shuffled for the draw. The drawn ones crowd into the lowest ranges, so the scan
+    that fetches their rows drops nearly all others at once.
     """
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
     hashes = {"_hash": row_hash(rows.columns, seed), "_second_hash": row_hash(rows.columns, ~seed)}
-    hashed = rows.withColumns(hashes)
+    hashed, cell = rows.withColumns(hashes), [*strata, *balance, "_times"]
+    distinct = materialize(hashed.groupBy(*hashes, *strata, *balance).agg(F.count("*").alias("_times")))
+    quotas = materialize(_quotas(distinct.groupBy(*cell).agg(F.sum("_times").alias("_rows")), strata, one_in, seed))
+
     # Buckets are ranges of the hash, so their number changes the parallelism but not the sample.
     bucket_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
-    counted = (
-        hashed.groupBy(*hashes, *strata, *balance)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_bucket", F.shiftright("_hash", 64 - bucket_bits))
-    )
-    ring = with_positions(counted, strata, [*balance, "_bucket"], list(hashes))
-
-    size = F.col("group_rows")
-    first = F.col("rows_before") + F.pmod(row_hash(strata, seed), size)
-    draws = _draws_before(first + F.col("copies"), size, one_in) - _draws_before(first, size, one_in)
-    drawn = materialize(ring.select(*hashes, size.alias("stratum_rows"), draws.alias("_draws")).where("_draws > 0"))
-    if is_small(drawn):
-        fetched = hashed.join(F.broadcast(drawn), list(hashes)).distinct()
-    else:
-        fetched = first_per_key(hashed, list(hashes), [F.col("_hash")]).join(drawn, list(hashes))
+    bucketed = distinct.withColumns({"copies": F.lit(1), "_bucket": F.shiftright("_hash", 64 - bucket_bits)})
+    ranked = join_null_safe(with_positions(bucketed, cell, ["_bucket"], list(hashes)), broadcast_if_small(quotas), cell)
+    draws = "_quota div group_rows + int(rows_before < _quota % group_rows) AS _draws"
+    drawn = materialize(ranked.selectExpr(*hashes, "stratum_rows", draws).where("_draws > 0"))
+
+    hash_range = F.shiftright("_hash", 64 - RANGE_BITS).alias("_range")
+    likely = hashed.select("*", hash_range).join(F.broadcast(drawn.select(hash_range).distinct()), "_range", "semi")
+    fetched = likely.distinct().join(drawn, list(hashes))
     return repeat_rows(fetched.select(*rows.columns, "stratum_rows", "_draws"), "_draws")
 
 
+def _quotas(cells: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """Lay each stratum's cells out in a ring, and count every ``one_in``-th row from a start that the seed fixes."""
+    stratum, size = Window.partitionBy(*strata), F.col("stratum_rows")
+    end = F.sum("_rows").over(stratum.orderBy(*cells.columns)) + F.pmod(row_hash(strata, seed), size)
+    quota = _draws_before(F.col("_end"), size, one_in) - _draws_before(F.expr("_end - _rows"), size, one_in)
+    placed = cells.withColumn("stratum_rows", F.sum("_rows").over(stratum)).withColumn("_end", end)
+    return placed.withColumn("_quota", quota).drop("_end", "_rows")
+
+
 def _draws_before(position: Column, size: Column, one_in: int) -> Column:
     """How many of the ring's first ``position`` places are drawn, going at most twice around."""
     return F.ceil(F.least(position, size) / one_in) + F.ceil(F.greatest(position - size, F.lit(0)) / one_in)

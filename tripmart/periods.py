@@ -90,3 +90,7 @@ class Period:
         """The whole days or months that the period overlaps."""
         last = self.end - timedelta.resolution
         return Period(Period.around(self.start, grain).start, Period.around(last, grain).end)
+
+
+# The window of a job that is given none.
+ALL_TIME = Period(datetime.min, datetime.combine(date.max, time.min))

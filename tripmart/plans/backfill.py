@@ -11,50 +11,131 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.execution import cached, concurrently
+from tripmart.execution import STEP_BYTES, cached, concurrently
+from tripmart.functions.numbers import money_sum
 from tripmart.functions.times import month_start
+from tripmart.operators.columns import union_all
 from tripmart.periods import Period
-from tripmart.plans.raw_tables import load_period, loaded_days
-from tripmart.schemas import TAXI_SCHEMAS, TAXI_TYPES
+from tripmart.plans.editions import MISSING, WAITING, LoadRecord, MonthLoad, load_editions, month_loads
+from tripmart.plans.raw_tables import load_period, loaded_days, raw_table
+from tripmart.schemas import DATE, TAXI_LAYOUTS, TAXI_SCHEMAS, TAXI_TYPES, TEXT, schema_of
+from tripmart.sinks.incremental import replace_where
 from tripmart.sinks.ledger import Ledger, finished_periods
+from tripmart.sinks.partitioning import BY_FILE_MONTH, Partitioning
 from tripmart.sinks.warehouse import Table, Warehouse
-from tripmart.sources.landing import land_files, replace_external_table
+from tripmart.sources.csv_files import CsvFile, headers_of
+from tripmart.sources.landing import landed_lines
 from tripmart.sources.lines import accepted, rejected, type_lines
-from tripmart.sources.manifest import month_manifest
-from tripmart.sources.monthly import listed_files, read_headers, with_file_ids
+from tripmart.sources.manifest import MONTH_KEY
+from tripmart.sources.monthly import Month, listed_files
 
 log = logging.getLogger(__name__)
 
+_REJECTS = schema_of(file_month=DATE, source_url=TEXT, reason=TEXT, bad_column=TEXT, line_text=TEXT)
 
-def backfill_files(
-    warehouse: Warehouse,
-    listing: DataFrame,
-    landing_root: str,
-    start: str | date,
-    end: str | date,
-    taxi_types: Sequence[str] = TAXI_TYPES,
-    reload: bool = False,
-) -> None:
-    """Append the gzipped files of the months from ``start`` through ``end`` to the raw tables.
-
-    The files are unpacked below ``landing_root`` and read through one external table per taxi type.
-    A trip loads if it starts in any of the months, whichever file held it. Lines that do not fit the
-    schema are added to ``<type>_taxi_rejected``, and months without a file are skipped. With ``reload``
-    the trips replace those stored for the months, which is the way to repeat a backfill.
+
+@dataclass(frozen=True)
+class FileBackfill:
+    """Loads gzipped monthly files into the raw tables. It can be repeated, widened and stopped at will.
+
+    The files are unpacked below ``landing_root`` and read through one external table per taxi type. Each
+    stored row names its ``file_month``, so a corrected file replaces exactly its own rows.
+
+    A trip loads if it starts in any month that a run has asked for, whichever file held it. Other
+    trips wait in ``<type>_taxi_waiting`` until their month is asked for, so the order of runs does not
+    matter. Lines that do not fit the schema go to ``<type>_taxi_rejected``.
     """
-    spark, period = warehouse.spark, Period.of_months(start, end)
-    landed = land_files(spark, listed_files(listing, month_manifest(spark, start, end, taxi_types)), landing_root)
-
-    def load(taxi_type: str) -> None:
-        files = [file for file in landed if file.taxi_type == taxi_type]
-        log.info("Loading %d of %d %s months", len(files), len(period.split("month")), taxi_type)
-        lines = with_file_ids(replace_external_table(warehouse, taxi_type, landing_root).read(), files)
-        schemas = {taxi_type: TAXI_SCHEMAS[taxi_type]}
-        with cached(type_lines(read_headers(spark, files), lines, schemas, carry=["source_url"])) as typed:
-            warehouse.table(f"{taxi_type}_taxi_rejected").append(rejected(typed, "source_url"))
-            load_period(warehouse, accepted(typed), taxi_type, period, reload)
-
-    concurrently(spark, [partial(load, taxi_type) for taxi_type in dict.fromkeys(taxi_types)])
+
+    warehouse: Warehouse
+    landing_root: str
+    step_bytes: int = STEP_BYTES
+
+    @property
+    def _record(self) -> Table:
+        return self.warehouse.table("file_loads")
+
+    def rejects(self, taxi_type: str) -> Table:
+        return self.warehouse.table(f"{taxi_type}_taxi_rejected", BY_FILE_MONTH)
+
+    def _waiting(self, taxi_type: str) -> Table:
+        return self.warehouse.table(f"{taxi_type}_taxi_waiting", BY_FILE_MONTH)
+
+    def run(
+        self,
+        listing: DataFrame,
+        start: str | date,
+        end: str | date,
+        taxi_types: Sequence[str] = TAXI_TYPES,
+        reload: bool = False,
+    ) -> dict[Month, MonthLoad]:
+        """Load the months from ``start`` through ``end`` that are new, unfinished or corrected; with ``reload``, all.
+
+        A damaged or missing month is reported while the others load. Returns how each month stands.
+        """
+        firsts = [month.start.date() for month in Period.of_months(start, end).split("month")]
+        wanted = [(taxi_type, first) for taxi_type in dict.fromkeys(taxi_types) for first in firsts]
+        files = [file for file in listed_files(listing) if file.file_format == "csv.gz" and file.month in wanted]
+        delivered, record = {file.month for file in files}, LoadRecord(self._record)
+        for taxi_type in dict.fromkeys(taxi_types):
+            self._open_months(taxi_type, [first for first in firsts if (taxi_type, first) not in record.months])
+        for month in wanted:
+            if record.of(month).status == MISSING:
+                record.change(month, status=WAITING if month in delivered else MISSING)
+
+        load_editions(record, files, self.landing_root, partial(self._write, record), reload, self.step_bytes)
+        if missing := [month for month in wanted if record.of(month).status == MISSING]:
+            log.warning("No file for %s", ", ".join(f"{taxi_type} {first:%Y-%m}" for taxi_type, first in missing))
+        return {month: record.of(month) for month in wanted}
+
+    def outcomes(self, taxi_types: Sequence[str] = TAXI_TYPES) -> DataFrame:
+        """Per month: its status after the first run and now, and its file's stored trips, rejects and revenue."""
+        stored = []
+        for taxi_type in taxi_types:
+            origin = (f"'{taxi_type}' AS taxi_type", "file_month")
+            stored.append(raw_table(self.warehouse, taxi_type).read().selectExpr(*origin, "true AS trip", "total_amount"))
+            stored.append(self.rejects(taxi_type).read().selectExpr(*origin, "false AS trip", "NULL AS total_amount"))
+        totals = union_all(stored).groupBy(*MONTH_KEY).agg(
+            F.count_if("trip").alias("trip_count"),
+            F.count_if(~F.col("trip")).alias("rejected_lines"),
+            money_sum("total_amount").alias("revenue"),
+        )
+        first = month_loads(self._record, after_run=1).selectExpr(*MONTH_KEY, "status AS first_status")
+        final = month_loads(self._record).selectExpr(*MONTH_KEY, "status AS final_status")
+        months = first.join(final.where(F.col("taxi_type").isin(*taxi_types)), MONTH_KEY, "right")
+        return months.join(totals, MONTH_KEY, "left").fillna(0, ["trip_count", "rejected_lines"])
+
+    def _open_months(self, taxi_type: str, firsts: Sequence[date]) -> None:
+        """Take in the trips that have been waiting for months that no run has asked for before."""
+        table, waiting = raw_table(self.warehouse, taxi_type), self._waiting(taxi_type)
+        table.extend(schema_of(file_month=DATE))
+        self.rejects(taxi_type).create(_REJECTS)
+        if firsts and waiting.exists():
+            opened = _by_pickup_month(taxi_type).lies_in(firsts)
+            replace_where(table, waiting.read().where(opened), opened & F.isnotnull("file_month"))
+
+    def _write(self, record: LoadRecord, landed: Sequence[CsvFile], stored: Sequence[Month]) -> None:
+        spark = self.warehouse.spark
+
+        def write_type(taxi_type: str) -> None:
+            lines = landed_lines(self.warehouse, taxi_type, self.landing_root, landed)
+            schema, origin = TAXI_SCHEMAS[taxi_type], ["file_month", "source_url"]
+            is_open = _by_pickup_month(taxi_type).lies_in([first for own, first in record.months if own == taxi_type])
+            replaced = [first for own, first in stored if own == taxi_type]
+            outdated = F.col("file_month").isin(replaced) if replaced else None
+            with cached(type_lines(headers_of(spark, landed), lines, {taxi_type: schema}, origin)) as typed:
+                trips = accepted(typed).select(*schema.names, "file_month")
+                shares = {
+                    raw_table(self.warehouse, taxi_type): trips.where(is_open),
+                    self._waiting(taxi_type): trips.where(~is_open),
+                    self.rejects(taxi_type): rejected(typed, *origin),
+                }
+                concurrently(spark, [partial(replace_where, table, rows, outdated) for table, rows in shares.items()])
+
+        concurrently(spark, [partial(write_type, taxi_type) for taxi_type in {it.file.taxi_type for it in landed}])
+
+
+def _by_pickup_month(taxi_type: str) -> Partitioning:
+    return Partitioning("pickup_month", TAXI_LAYOUTS[taxi_type].pickup, "month")
 
 
 @dataclass(frozen=True)

@@ -20,11 +20,13 @@ from tripmart.plans.ingest import Ingestion, ingest_trips
 from tripmart.quality.checks import CheckResult, check_table
 from tripmart.quality.suites import REPORT_CHECKS, STAGING_CHECKS
 from tripmart.sinks.incremental import replace_window
-from tripmart.sinks.ledger import Ledger, finished_periods
+from tripmart.sinks.ledger import LEDGER_SCHEMA, Ledger, finished_periods
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.sources.manifest import DEFAULT_TAXI_TYPES
 
+# The steps that build a table from the one before it, in the order of their dependencies.
+STEPS = ("staging", "report")
 _WINDOWS = "staging and report"
 
 
@@ -65,6 +67,10 @@ class Elt:
     def _record(self) -> Table:
         return self.warehouse.table("finished_windows")
 
+    @property
+    def _builds(self) -> Table:
+        return self.warehouse.table("finished_builds")
+
     def _by(self, time: str) -> Partitioning:
         return Partitioning(f"pickup_{self.grain}", time, self.grain)
 
@@ -82,6 +88,7 @@ class Elt:
         taxi_types: Sequence[str] = DEFAULT_TAXI_TYPES,
         full_refresh: bool = False,
         extracted_at: Moment | None = None,
+        quoted_csv: bool = False,
     ) -> EltRun:
         """Ingest the months that the dates touch, then rebuild staging and report for ``[start, end)``.
 
@@ -89,45 +96,88 @@ class Elt:
         call ``refresh``.
         """
         window = Period.of_days(start, end)
-        ingestion = ingest_trips(self.raw, listing, start, end, taxi_types, extracted_at, full_refresh)
+        ingestion = ingest_trips(self.raw, listing, start, end, taxi_types, extracted_at, full_refresh, quoted_csv)
         self.rebuild(window)
         return EltRun(ingestion, self.check())
 
     def rebuild(self, window: Period) -> None:
         """Replace staging and report, so that they hold the window's trips and no others."""
-        self.staging.replace(self._staged(window))
-        self.report.replace(daily_trips_report(self.staging.read()))
+        self.refresh_staging(window, full_refresh=True)
+        self.refresh_report(window, full_refresh=True)
+
+    def build(
+        self, step: str, window: Period, downstream: bool = False, full_refresh: bool = False
+    ) -> list[CheckResult]:
+        """Build one of ``STEPS`` from its stored upstream table, alone or with the steps ``downstream`` of it.
+
+        With ``full_refresh`` a table then holds the window alone; otherwise its other rows stay. No source
+        file is read and no other table changes, even if it is stale. Each built table is checked whole.
+        """
+        if step not in STEPS:
+            raise ValueError(f"The step must be one of {', '.join(STEPS)}, not {step!r}")
+        upstream = self.raw if step == "staging" else self.staging
+        if not (upstream.exists() or step == "staging" and self.raw_rows is not None):
+            raise ValueError(f"The step {step} needs the table {upstream.name}, which does not exist")
+
+        ledger, results = Ledger(self._builds), []
+        for selected in STEPS[STEPS.index(step) :] if downstream else [step]:
+            if selected == "staging":
+                self.refresh_staging(window, full_refresh)
+                results += self.check_staging()
+            else:
+                self.refresh_report(window, full_refresh)
+                results += self.check_report()
+            ledger.record(selected, [window])
+        return results
+
+    def contents(self) -> DataFrame:
+        """Per step, taxi type and day: the stored rows, trips and passengers, and the last ``build``, or 0."""
+        staged = self.staging.read().selectExpr(
+            "'staging' AS table_name",
+            "taxi_type",
+            "CAST(pickup_datetime AS DATE) AS trip_date",
+            "1 AS trips",
+            "passenger_count",
+        )
+        reported = self.report.read().selectExpr("'report'", "taxi_type", "trip_date", "trip_count", "total_passengers")
+        self._builds.create(LEDGER_SCHEMA)
+        builds = self._builds.read().groupBy("subject").agg(F.max("finished_in_run")).toDF("table_name", "built_in_run")
+        days = staged.union(reported).groupBy("table_name", "taxi_type", "trip_date").agg(
+            F.count("*").alias("row_count"),
+            F.sum("trips").alias("trip_count"),
+            F.sum("passenger_count").alias("total_passengers"),
+        )
+        return days.join(builds, "table_name", "left").fillna({"built_in_run": 0})
 
     def refresh(self, window: Period) -> list[CheckResult]:
-        """Redo one window in staging and then in the report, keeping all other stored rows, and check it."""
+        """Redo one window in staging and then in the report, keeping all other stored rows, and check both tables."""
         self.refresh_staging(window)
         self.refresh_report(window)
-        return self.check(window)
+        return self.check()
 
-    def refresh_staging(self, window: Period) -> None:
-        """Stage one window again, picking up late and corrected trips."""
-        replace_window(self.staging, self._staged(window), window)
+    def refresh_staging(self, window: Period, full_refresh: bool = False) -> None:
+        """Stage one window again, picking up late and corrected trips. A ``full_refresh`` drops all others."""
+        _store(self.staging, self._staged(window), window, full_refresh)
 
-    def refresh_report(self, window: Period) -> None:
-        """Report again, from the staging table, every day that the window overlaps."""
+    def refresh_report(self, window: Period, full_refresh: bool = False) -> None:
+        """Report again, from staging, every day that the window overlaps. A ``full_refresh`` drops all others."""
         days = window.widened("day")
-        replace_window(self.report, daily_trips_report(self.staging.read_window(days)), days)
+        _store(self.report, daily_trips_report(self.staging.read_window(days)), days, full_refresh)
 
-    def check(self, window: Period | None = None) -> list[CheckResult]:
-        """Check both stored tables, or one window of them, without rebuilding or changing them."""
-        checks = [partial(self.check_staging, window), partial(self.check_report, window)]
-        return list(chain.from_iterable(concurrently(self.warehouse.spark, checks)))
+    def check(self) -> list[CheckResult]:
+        """Check both stored tables whole, without rebuilding or changing them."""
+        return list(chain.from_iterable(concurrently(self.warehouse.spark, [self.check_staging, self.check_report])))
 
-    def check_staging(self, window: Period | None = None) -> list[CheckResult]:
+    def check_staging(self) -> list[CheckResult]:
         """Look for staged trips without a pickup time or with a negative total."""
-        return check_table(self.staging, STAGING_CHECKS, window)
+        return check_table(self.staging, STAGING_CHECKS)
 
-    def check_report(self, window: Period | None = None) -> list[CheckResult]:
+    def check_report(self) -> list[CheckResult]:
         """Look for report rows without trips or with a negative measure."""
-        return check_table(self.report, REPORT_CHECKS, window and window.widened("day"))
+        return check_table(self.report, REPORT_CHECKS)
 
     def catch_up(self, start: str | date | None, end: str | date | None) -> list[CheckResult]:
-        """Refresh, in order, each day or month of ``[start, end)`` that no run has finished, and check those.
+        """Refresh, in order, each day or month of ``[start, end)`` that no run has finished, then check.
 
         A window is finished once both tables hold it, so one that a stop has left between the two is
         done again.
@@ -138,7 +188,7 @@ class Elt:
             self.refresh_staging(window)
             self.refresh_report(window)
             ledger.record(_WINDOWS, [window])
-        return self.check(Period(windows[0].start, windows[-1].end)) if windows else []
+        return self.check() if windows else []
 
     def progress(self) -> DataFrame:
         """Each window that ``catch_up`` has finished, with its rows in both tables and the finishing run."""
@@ -167,3 +217,10 @@ class Elt:
             .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
             .select("window_start", *counts, "finished_in_run")
         )
+
+
+def _store(table: Table, rows: DataFrame, window: Period, full_refresh: bool) -> None:
+    if full_refresh:
+        table.replace(rows)
+    else:
+        replace_window(table, rows, window)

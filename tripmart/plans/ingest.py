@@ -18,6 +18,8 @@ from tripmart.periods import Moment, Period
 from tripmart.schemas import INGESTED_TRIPS, TEXT
 from tripmart.sinks.warehouse import Table
 from tripmart.sources import monthly
+from tripmart.sources.choice import ParquetFile, first_sound_files, read_parquet_files
+from tripmart.sources.csv_files import CsvFile, headers_of, read_records
 from tripmart.sources.lines import header_columns, split_lines
 from tripmart.sources.manifest import DEFAULT_TAXI_TYPES, NoUsableSourceError, month_manifest
 from tripmart.sources.monthly import MonthlyFile
@@ -43,16 +45,21 @@ def ingest_trips(
     taxi_types: Sequence[str] = DEFAULT_TAXI_TYPES,
     extracted_at: Moment | None = None,
     full_refresh: bool = False,
+    quoted_csv: bool = False,
 ) -> Ingestion:
     """Append the first sound file of every month from ``start`` through ``end``, with lineage.
 
     Earlier rows stay, so a second run adds a second copy, which staging then prefers for its later
     ``extracted_at`` (by default the current time in UTC). With ``full_refresh`` the table starts anew.
     Months without a usable file are reported and skipped; if that is all of them, nothing is written.
+
+    With ``quoted_csv``, fields of CSV files may stand in double quotes, with inner quotes doubled, and then
+    hold commas and line breaks. A quote that never closes makes a file unsound.
     """
     spark = raw.spark
     candidates = monthly.listed_files(listing, month_manifest(spark, start, end, taxi_types))
-    files = monthly.first_sound_files(spark, candidates)
+    chosen = first_sound_files(spark, candidates, quoted_csv)
+    files = [found.file for found in chosen]
     if not files:
         raise NoUsableSourceError(f"No month from {start} through {end} has a usable file")
 
@@ -62,7 +69,7 @@ def ingest_trips(
     if missing:
         log.warning("No usable file for %s", ", ".join(f"{taxi_type} {month:%Y-%m}" for taxi_type, month in missing))
 
-    rows = read_trips(spark, files, extracted_at or datetime.now(UTC).replace(tzinfo=None))
+    rows = read_trips(spark, chosen, extracted_at or datetime.now(UTC).replace(tzinfo=None))
     if full_refresh:
         raw.replace(rows)
     else:
@@ -70,15 +77,15 @@ def ingest_trips(
     return Ingestion(files, missing)
 
 
-def read_trips(spark: SparkSession, files: Sequence[MonthlyFile], extracted_at: Moment) -> DataFrame:
+def read_trips(spark: SparkSession, chosen: Sequence[CsvFile | ParquetFile], extracted_at: Moment) -> DataFrame:
     """The rows of sound files of any format in the raw table's types. New columns come along as text."""
-    parquet = [file for file in files if file.file_format == "parquet"]
-    batches = [stringify_timestamps(normalize_columns(rows)) for rows in monthly.read_parquet_files(spark, parquet)]
-    if csv := [file for file in files if file.file_format != "parquet"]:
-        headers = monthly.read_headers(spark, csv)
-        types = {name: _RAW_TYPES.get(name, TEXT) for name in header_columns(headers)}
-        batches.append(split_lines(headers, monthly.read_lines(spark, csv), types))
-    listing = monthly.as_listing(spark, files)
+    parquet = [found for found in chosen if isinstance(found, ParquetFile)]
+    batches = [stringify_timestamps(normalize_columns(rows)) for rows in read_parquet_files(spark, parquet)]
+    if csv := [found for found in chosen if isinstance(found, CsvFile)]:
+        headers = headers_of(spark, csv)
+        types = {name: _RAW_TYPES.get(name, TEXT) for name in header_columns(found.header_line for found in csv)}
+        batches.append(split_lines(headers, read_records(spark, csv), types))
+    listing = monthly.as_listing(spark, [found.file for found in chosen])
     return union_evolving([_in_raw_types(add_lineage(batch, listing, extracted_at)) for batch in batches])
 
 
@@ -103,7 +110,7 @@ def append_text_batches(table: Table, batches: Sequence[DataFrame], lines: DataF
     """
     first_batch: dict[str, int] = {}
     for batch_no, files in enumerate(batches, start=1):
-        if columns := header_columns(files):
+        if columns := header_columns(row.header_line for row in files.select("header_line").distinct().collect()):
             gained = table.append(split_lines(files, lines, dict.fromkeys(columns, TEXT)).drop("file_id"))
             first_batch.update(dict.fromkeys(gained, batch_no))
 

@@ -16,6 +16,7 @@ from tripmart.execution import materialize
 from tripmart.functions.times import wall_clock
 from tripmart.models import cleaning, reports, staging, star
 from tripmart.models.cleaning import FULL_HISTORY, HISTORY_END, HISTORY_START
+from tripmart.operators.columns import union_all
 from tripmart.operators.dedup import keep_newest
 from tripmart.periods import Moment, Period
 from tripmart.plans import star_schema
@@ -27,7 +28,7 @@ from tripmart.plans.raw_tables import load_years, loaded_days
 from tripmart.schemas import COMPOSITE_KEY
 from tripmart.sinks.database import DEFAULT_BATCH_SIZE, Database
 from tripmart.sinks.incremental import append_unseen, delete_insert, merge
-from tripmart.sinks.partitioning import Partitioning
+from tripmart.sinks.partitioning import BY_PICKUP_DAY, Partitioning
 from tripmart.sinks.warehouse import Warehouse
 from tripmart.sources.lines import audit_files
 from tripmart.sources.tables import SourceTables
@@ -128,7 +129,7 @@ def stage_trips_incremental(
     elt = Elt(Warehouse.scratch(spark), raw_rows=raw)
     elt.staging.replace(cleaning.stage_trips(raw.where(_extracted_before(cutoff)), FULL_HISTORY))
     elt.refresh_staging(window)
-    elt.check_staging(window)
+    elt.check_staging()
     return elt.staging.read()
 
 
@@ -147,10 +148,33 @@ def refresh_daily_report(
     return elt.report.read()
 
 
+def rebuild_selected_steps(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: Moment = CUTOFF,
+    runs: Sequence[tuple[str, Moment, Moment, bool]] = (
+        ("staging", "2022-02-01", "2022-06-01", False),
+        ("report", HISTORY_START, HISTORY_END, False),
+        ("staging", "2022-01-01", "2022-02-01", True),
+    ),
+) -> DataFrame:
+    """Fully refresh one step after another, and sum up both tables after each run.
+
+    A run names its step, the start and end of its window, and whether the steps downstream follow.
+    """
+    raw, warehouse = SourceTables(spark, data_dir).ingested, Warehouse.scratch(spark)
+    Elt(warehouse, raw_rows=raw.where(_extracted_before(cutoff))).rebuild(FULL_HISTORY)
+    elt, contents = Elt(warehouse, raw_rows=raw), []
+    for run_no, (step, start, end, downstream) in enumerate(runs, start=1):
+        elt.build(step, Period.of(start, end), downstream, full_refresh=True)
+        contents.append(materialize(elt.contents().select(F.lit(run_no).alias("run_no"), "*")))
+    return union_all(contents)
+
+
 def merge_trips(spark: SparkSession, data_dir: str, cutoff: Moment = CUTOFF) -> DataFrame:
     """Upsert newly extracted trips into a stored table on the composite key, noting each row's fate."""
     known, new = (keep_newest(trips, COMPOSITE_KEY) for trips in _split_history(spark, data_dir, cutoff))
-    target = Warehouse.scratch(spark).table("trips", _BY_PICKUP_MONTH)
+    target = Warehouse.scratch(spark).table("trips", BY_PICKUP_DAY)
     target.replace(known.withColumn("merge_action", F.lit("kept")))
     merge(target, new, COMPOSITE_KEY, action_column="merge_action")
     return target.read()

@@ -16,7 +16,7 @@ from tripmart.models.staging import stage_fhv, stage_taxi
 from tripmart.operators.columns import union_all
 from tripmart.operators.filters import filter_equals
 from tripmart.operators.joins import is_small
-from tripmart.plans.backfill import backfill_files
+from tripmart.plans.backfill import FileBackfill
 from tripmart.plans.raw_tables import raw_trips
 from tripmart.quality.checks import CheckResult, check_table
 from tripmart.quality.suites import PAYMENT_CODE_CHECK
@@ -105,7 +105,7 @@ def build_from_files(
     zones: DataFrame | None = None,
 ) -> StarSchema:
     """Backfill the raw tables from gzipped monthly files, then build the star schema on them."""
-    backfill_files(warehouse, listing, landing_root, start, end)
+    FileBackfill(warehouse, landing_root).run(listing, start, end)
     return build_star_schema(warehouse, raw_trips(warehouse), zones)
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tripmart.execution import sql_over
 from tripmart.functions.names import quoted, sql_text
 from tripmart.operators.filters import all_filled
-from tripmart.periods import Period
 from tripmart.sinks.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -117,10 +116,9 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def check_table(table: Table, checks: Sequence[Check], window: Period | None = None) -> list[CheckResult]:
-    """Run checks now on a stored table, or on one window of it, and log their results."""
-    rows = table.read() if window is None else table.read_window(window)
-    results = [CheckResult(*row) for row in run_checks(rows, checks).collect()]
+def check_table(table: Table, checks: Sequence[Check]) -> list[CheckResult]:
+    """Run checks now on a whole stored table, and log their results."""
+    results = [CheckResult(*row) for row in run_checks(table.read(), checks).collect()]
     for name, checked_rows, violations, passed in results:
         level, verdict = (logging.INFO, "passed") if passed else (logging.WARNING, "failed")
         log.log(level, "%s: %s %s, %d violations in %d rows", table.name, name, verdict, violations, checked_rows)

@@ -1,25 +1,26 @@
 """Updating part of a stored table.
 
-Parquet files cannot be changed, so an update rewrites the partitions that it touches and no others.
+Parquet files cannot be changed, so an update rewrites the partitions in which it replaces a row.
 Every update here can be repeated without changing the outcome. A batch may be read more than once,
 so it must give the same rows each time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.execution import cached, materialize
+from tripmart.execution import materialize, materialized
 from tripmart.functions.identity import fingerprint
 from tripmart.functions.times import in_period
 from tripmart.operators.dedup import first_per_key, keep_newest, times_first
 from tripmart.operators.filters import filter_window
 from tripmart.operators.joins import broadcast_if_small, join_null_safe
 from tripmart.periods import Period
-from tripmart.sinks.warehouse import Partition, Table
+from tripmart.sinks.partitioning import Partition
+from tripmart.sinks.warehouse import Table
 
 
 class RepeatedKeyError(ValueError):
@@ -36,18 +37,37 @@ def replace_window(table: Table, rows: DataFrame, period: Period) -> None:
     content = filter_window(rows, time, period)
     partial = [partition for partition, wholly in covered.items() if not wholly]
     if partial and table.exists():
-        content = content.unionByName(table.read_partitions(partial).where(~in_period(F.col(time), period)))
+        outside = table.read_partitions(partial).where(~in_period(F.col(time), period))
+        content = content.unionByName(outside, allowMissingColumns=True)
     table.overwrite_partitions(content, replaced=list(covered))
 
 
+def replace_where(table: Table, rows: DataFrame, outdated: Column | None) -> None:
+    """Delete the stored rows that are ``outdated``, in whichever partition, and add ``rows``. None deletes nothing."""
+    if outdated is None:
+        table.append(rows)
+        return
+    table.extend(rows.schema)
+    vacated = table.partitions_of(table.read().where(outdated))
+    _write_changes(table, rows, vacated, lambda stored: stored.where(~outdated.eqNullSafe(True)))
+
+
 def upsert_newest(table: Table, batch: DataFrame, keys: Sequence[str], version: str) -> list[Partition]:
-    """Keep the newest row of each key among the stored rows and the batch; return the partitions touched."""
+    """Keep the newest row of each key among the stored rows and the batch; return the batch's partitions.
+
+    Only stored rows with a key of the batch are compared. A batch row that loses causes no write, and
+    one with a new key is appended.
+    """
     if not _fix_partition(keys, table):
         raise ValueError(f"The keys must include {table.layout.source}, which partitions {table.name}")
     table.create(batch.schema)
-    with cached(batch):
-        if touched := table.partitions_of(batch):
-            table.overwrite_partitions(keep_newest(batch.unionByName(table.read_partitions(touched)), keys, version))
+    with materialized(keep_newest(batch, keys, version)) as newest:
+        touched = table.partitions_of(newest)
+        rivals = _matching(table.read_partitions(touched), newest, keys, "semi")
+        contest = rivals.withColumn("_new", F.lit(False)).unionByName(newest.withColumn("_new", F.lit(True)))
+        contested = contest.withColumn("_replaces", ~F.bool_and("_new").over(Window.partitionBy(*times_first(batch, keys))))
+        with materialized(keep_newest(contested, keys, version).where("_new").drop("_new")) as winners:
+            _upsert(table, winners, keys)
     return touched
 
 
@@ -72,20 +92,15 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str], action_column: st
     column. Nulls in keys are equal. A batch that repeats a key is refused before anything changes.
     """
     keys = times_first(batch, keys)
-    inserted = batch.withColumn(action_column, F.lit("inserted")) if action_column else batch
-    table.create(inserted.schema)
-    with cached(batch):
-        if repeated := batch.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").first():
+    action = {action_column: F.expr("IF(_replaces, 'updated', 'inserted')")} if action_column else {}
+    table.create(batch.withColumns(dict.fromkeys(action, F.lit(""))).schema)
+    with materialized(batch) as rows:
+        if repeated := rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").first():
             raise RepeatedKeyError(f"The batch for {table.name} repeats the key {tuple(repeated)[:-1]}")
-        touched, vacated = _affected_partitions(table, batch, batch.select(*keys))
-
-        stored = table.read_partitions(touched)
-        old, new, row = F.col("old"), F.col("new"), F.struct(*stored.columns)
-        same_key = [old[key].eqNullSafe(new[key]) for key in keys]
-        pairs = stored.select(row.alias("old")).join(inserted.select(row.alias("new")), same_key, "full")
-        updated = new.withField(action_column, F.lit("updated")) if action_column else new
-        merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(updated)
-        table.overwrite_partitions(pairs.select(merged.alias("row")).select("row.*"), replaced=vacated)
+        stored = table.read_partitions(table.partitions_of(rows)) if _fix_partition(keys, table) else table.read()
+        known = _matching(stored.select(*keys), rows, keys, "semi").distinct().withColumn("_replaces", F.lit(True))
+        with materialized(join_null_safe(rows, known, keys, "left").withColumns(action)) as marked:
+            _upsert(table, marked, keys)
 
 
 def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None = None) -> None:
@@ -103,6 +118,31 @@ def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None
     table.append(first_per_key(marked, ["fingerprint"], others).join(stored, "fingerprint", "anti"))
 
 
+def _matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join with a batch's keys, in which a small batch spares the stored rows a shuffle."""
+    return join_null_safe(stored, broadcast_if_small(batch.select(*keys)), times_first(batch, keys), how)
+
+
+def _upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Write rows of distinct keys, of which those with ``_replaces`` take the place of a stored row."""
+    replacing = rows.where("_replaces")
+    replaced = replacing if _fix_partition(keys, table) else _matching(table.read(), replacing, keys, "semi")
+    vacated = table.partitions_of(replaced)
+    _write_changes(table, rows.drop("_replaces"), vacated, lambda stored: _matching(stored, replacing, keys, "anti"))
+
+
+def _write_changes(
+    table: Table, rows: DataFrame, vacated: Collection[Partition], survivors: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Rewrite the partitions that lose rows, from their ``survivors`` and their new rows. Append to the others."""
+    if vacated:
+        inside = table.layout.lies_in(vacated)
+        content = rows.where(inside).unionByName(survivors(table.read_partitions(vacated)), allowMissingColumns=True)
+        table.overwrite_partitions(content, replaced=vacated)
+        rows = rows.where(~inside)
+    table.append(rows)
+
+
 def _fix_partition(keys: Sequence[str], table: Table) -> bool:
     """Whether rows with equal keys always lie in the same partition."""
     return table.partitioning is not None and table.partitioning.source in keys

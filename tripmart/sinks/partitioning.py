@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import month_start, trip_date
 from tripmart.periods import Grain, Period
 
+Partition = date | int | None
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -36,9 +39,25 @@ class Partitioning:
             return source
         return trip_date(source) if self.grain == "day" else month_start(source)
 
+    def lies_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of the partitions. This is never null."""
+        listed = F.expr(f"array({', '.join(map(partition_literal, partitions))})")
+        return F.coalesce(F.array_contains(listed, self.value()), self.value().isNull() & F.lit(None in partitions))
+
     def overlapping(self, period: Period) -> dict[date, bool]:
         """The partitions that a period touches, each with whether the period covers all of it."""
         if self.grain is None:
             raise ValueError(f"Partitions by {self.column} are no periods of time")
         wholes = {piece: Period.around(piece.start, self.grain) for piece in period.split(self.grain)}
         return {whole.start.date(): piece == whole for piece, whole in wholes.items()}
+
+
+BY_PICKUP_DAY = Partitioning("pickup_day", "pickup_datetime", "day")
+BY_FILE_MONTH = Partitioning("month", "file_month", "month")
+
+
+def partition_literal(partition: Partition) -> str:
+    """A partition's value in SQL."""
+    if partition is None:
+        return "NULL"
+    return f"DATE '{partition}'" if isinstance(partition, date) else f"{partition:d}"

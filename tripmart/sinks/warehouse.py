@@ -7,11 +7,11 @@ reader may see a commit that is half done.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,9 @@ from tripmart.functions.names import quoted, sql_text
 from tripmart.operators.filters import filter_window
 from tripmart.periods import Period
 from tripmart.schemas import DATE
-from tripmart.sinks.partitioning import Partitioning
+from tripmart.sinks.partitioning import Partition, Partitioning, partition_literal
 from tripmart.tuning import tuned_for_listing, tuned_for_writing
 
-Partition = date | int | None
-
 # Without this table option, overwriting some partitions silently empties all the others.
 _OVERWRITE_MODE, _DYNAMIC = "partitionOverwriteMode", "dynamic"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -57,6 +55,11 @@ class Warehouse:
             raise ValueError("A table name is required")
         return Table(self.spark, self.name, name, partitioning)
 
+    def stored_table(self, name: str) -> Table:
+        """A handle on an existing table, partitioned as the catalog says. Its partition column is not hidden."""
+        columns = self.spark.catalog.listColumns(self.table(name).name)
+        return self.table(name, next((Partitioning.by_value(it.name) for it in columns if it.isPartition), None))
+
     def replace_view(self, name: str, query: str, **inputs: Table) -> Table:
         """Store a query as a view that follows its inputs, which the query names as ``{placeholders}``."""
         view = self.table(name)
@@ -93,25 +96,32 @@ class Table:
     def schema(self) -> StructType:
         return self._visible(self.spark.table(self.name)).schema
 
+    def beside(self, suffix: str, partitioning: Partitioning | None = None) -> Table:
+        """A handle on a table that serves this one."""
+        return Table(self.spark, self.database, f"{self.short_name}_{suffix}", partitioning)
+
     def read(self) -> DataFrame:
-        return self._opened(self.spark.table(self.name))
+        return self._visible(self.read_with_partition())
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. No other partition's files are listed or opened."""
-        column, wanted = self.layout.column, "false"
-        if listed := [_literal(partition) for partition in sorted(set(partitions) - {None})]:
-            # The metastore is given only the range, because a long list of values makes it fail.
-            wanted = f"{column} >= {listed[0]} AND {column} <= {listed[-1]}"
-            wanted += f" AND array_contains(array({', '.join(listed)}), {column})"
-        if None in partitions:
-            wanted += f" OR {column} IS NULL"
-        return self._opened(self.spark.table(self.name).where(wanted))
+        return self._visible(self.read_with_partition(partitions))
+
+    def read_with_partition(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of all or some partitions as they are stored, even with a derived partition column."""
+        stored = self.spark.table(self.name)
+        return self._listed(stored if partitions is None else stored.where(self._among(partitions)))
 
     def read_window(self, period: Period) -> DataFrame:
         """The rows of a period. A filter on the time alone would not prune partitions."""
         layout = self.layout
         stored = filter_window(self.spark.table(self.name), layout.column, period.widened(layout.grain))
-        return filter_window(self._opened(stored), layout.source, period)
+        return filter_window(self._visible(self._listed(stored)), layout.source, period)
+
+    def folders_of(self, partitions: Collection[Partition]) -> dict[Partition, str]:
+        """Where the partitions' files lie, or would."""
+        start = f"{self._details()['location']}/{self.layout.column}="
+        return {partition: start + (_NULL_FOLDER if partition is None else str(partition)) for partition in partitions}
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -137,7 +147,7 @@ class Table:
         if not self.exists():
             self._save(rows)
         elif self.partitioning is None:
-            successor = Table(self.spark, self.database, f"{self.short_name}_{uuid.uuid4().hex}")
+            successor = self.beside(uuid.uuid4().hex)
             successor._save(rows)
             self.drop()
             self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
@@ -153,15 +163,18 @@ class Table:
 
         Stored rows stay as they are and read null in new columns. Appending twice doubles the rows.
         """
-        if self.exists():
-            stored = {name.lower() for name in self.schema.names}
-            gained = [field for field in rows.schema if field.name.lower() not in stored]
-            if gained:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(gained)})")
-        else:
-            gained = list(rows.schema)
-            self.create(rows.schema)
+        gained = self.extend(rows.schema)
         self._insert(self._arranged(self._in_table_order(rows)), overwrite=False)
+        return gained
+
+    def extend(self, schema: StructType) -> list[str]:
+        """Give the table, which is created if need be, those of the columns that it lacks, and return them."""
+        if not self.exists():
+            self.create(schema)
+            return schema.names
+        stored = {name.lower() for name in self.schema.names}
+        if gained := [field for field in schema if field.name.lower() not in stored]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(gained)})")
         return [field.name for field in gained]
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -176,32 +189,44 @@ class Table:
         ``rows`` may read from this table: the old files stay until the new ones are complete.
         """
         self.create(rows.schema)
-        self._require_dynamic_overwrite()
-        old_files = self._files_of(replaced)
+        if self._details().get("storage_properties", {}).get(_OVERWRITE_MODE, "").lower() != _DYNAMIC:
+            raise ValueError(f"The table {self.name} must be created with {_OVERWRITE_MODE} '{_DYNAMIC}'")
+        store, old_files = FileSystem(self.spark), {}
+        for partition, folder in self.folders_of(replaced).items() if replaced else ():
+            if store.exists(folder):
+                old_files[partition] = next(store.parts(folder), None)
         self._insert(self._arranged(self._in_table_order(rows)), overwrite=True)
-        if old_files:
-            # Spark leaves a partition alone if it gets no rows, which shows in its files being the old ones.
-            self._drop_partitions(replaced, holding=old_files & self._files_of(replaced))
-
-    def _drop_partitions(self, partitions: Collection[Partition], holding: Collection[str]) -> None:
-        column, folders = self.layout.column, {file.split("/")[-2] for file in holding}
-        dropped = [
-            f"PARTITION ({column} = {_literal(partition)})"
-            for partition in partitions
-            if f"{column}={_NULL_FOLDER if partition is None else partition}" in folders
-        ]
-        if dropped:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
-
-    def _files_of(self, partitions: Collection[Partition]) -> set[str]:
-        return set(self.read_partitions(partitions).inputFiles()) if partitions else set()
-
-    def _opened(self, stored: DataFrame) -> DataFrame:
+        # Spark leaves a partition alone if it gets no rows, which shows in one of its old files still being there.
+        self.drop_partitions([partition for partition, file in old_files.items() if file and store.exists(file)])
+
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specified(partitions))}")
+
+    def add_partitions(self, partitions: Collection[Partition]) -> None:
+        """Take in partitions whose files have been put in their folders."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._specified(partitions))}")
+
+    def _specified(self, partitions: Collection[Partition]) -> list[str]:
+        return [f"PARTITION ({self.layout.column} = {partition_literal(partition)})" for partition in partitions]
+
+    def _among(self, partitions: Collection[Partition]) -> str:
+        column, wanted = self.layout.column, "false"
+        if listed := [partition_literal(partition) for partition in sorted(set(partitions) - {None})]:
+            # The metastore is given only the range, because a long list of values makes it fail.
+            wanted = f"{column} >= {listed[0]} AND {column} <= {listed[-1]}"
+            wanted += f" AND array_contains(array({', '.join(listed)}), {column})"
+        return f"{wanted} OR {column} IS NULL" if None in partitions else wanted
+
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
+    def _listed(self, stored: DataFrame) -> DataFrame:
+        """Have Spark list the files now, in few tasks. It keeps the listing, and no path leaves the JVM."""
         if self.partitioning:
-            # Spark keeps the listing, so that the queries on these rows need not make it untuned.
             with tuned_for_listing(self.spark):
-                stored.inputFiles()
-        return self._visible(stored)
+                stored._jdf.inputFiles()
+        return stored
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         hidden = self.partitioning is not None and self.partitioning.derived
@@ -249,17 +274,6 @@ class Table:
             if not renewed and self.exists():
                 self.spark.catalog.refreshTable(self.name)
 
-    def _require_dynamic_overwrite(self) -> None:
-        statement = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0][0]
-        if f"'{_OVERWRITE_MODE}' = '{_DYNAMIC}'".lower() not in statement.lower():
-            raise ValueError(f"The table {self.name} must be created with {_OVERWRITE_MODE} '{_DYNAMIC}'")
-
-
-def _literal(partition: Partition) -> str:
-    if partition is None:
-        return "NULL"
-    return f"DATE '{partition}'" if isinstance(partition, date) else f"{partition:d}"
-
 
 def _columns(fields: Collection[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)

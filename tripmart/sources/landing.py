@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,42 +14,47 @@ from tripmart.functions.times import month_start
 from tripmart.operators.columns import union_all
 from tripmart.schemas import TAXI_LAYOUTS, TIME, schema_of
 from tripmart.sinks.warehouse import Table, Warehouse
+from tripmart.sources.csv_files import CsvFile, below_headers, headers_of, intact_csv
 from tripmart.sources.lines import type_lines
-from tripmart.sources.monthly import FILE_OPTIONS, WHOLE_LINE_OPTIONS, MonthlyFile, read_headers, with_file_ids
+from tripmart.sources.monthly import FILE_OPTIONS, MonthlyFile, with_file_ids
 
 
-def land_files(spark: SparkSession, files: Sequence[MonthlyFile], root: str) -> list[MonthlyFile]:
-    """Unpack the gzipped ones of ``files`` to ``<root>/taxi_data/<type>/<yyyy>/<MM>.csv`` and return those.
+def land_files(spark: SparkSession, surveyed: Sequence[CsvFile], root: str) -> list[CsvFile]:
+    """Unpack gzipped files to ``<root>/taxi_data/<type>/<yyyy>/<MM>.csv``, and return them as they lie there.
 
     Gzip cannot be split, so each part is unpacked by one task; whatever reads the plain text later
-    splits it freely. A month appears by one rename, whole or not at all. A month that has landed
-    before is left as it is.
+    splits it freely. A month appears by one rename, whole or not at all, and a mark below ``_editions``
+    names its edition. One that has landed is left as it is, and an older one is kept below ``_superseded``.
     """
     store = FileSystem(spark)
-    targets = {
-        file: f"{root}/{LANDING_PATH % (file.taxi_type, file.file_month.year, file.file_month.month)}"
-        for file in files
-        if file.file_format == "csv.gz"
-    }
-    if pending := [file for file, target in targets.items() if not store.exists(target)]:
+    places = {found: _place(found.file) for found in surveyed}
+    marks = {found: f"{root}/_editions/{place}/{found.edition}" for found, place in places.items()}
+    if pending := [found for found, mark in marks.items() if not store.exists(mark)]:
+        archive = f"{root}/_superseded/{uuid.uuid4().hex}"
         with store.work_folder(f"{root}/_unpacking") as work:
-            _unpack(spark, pending, f"{work}/text")
-            for file in pending:
-                store.make_folder(month := f"{work}/text/file_id={file.file_id}")
-                parts = store.parts(month)
-                if len(parts) > len(store.parts(file.path)):
-                    raise RuntimeError(f"A part of {file.path} was unpacked in pieces, which would lack its header")
-                store.move(parts[0] if len(parts) == 1 else month, targets[file])
-    return [file._replace(path=target) for file, target in targets.items()]
+            _unpack(spark, [found.file for found in pending], f"{work}/text")
+            for found in pending:
+                for older in (f"_editions/{places[found]}", places[found]):
+                    if store.exists(f"{root}/{older}"):
+                        store.move(f"{root}/{older}", f"{archive}/{older}")
+                month = f"{work}/text/file_id={found.file.file_id}"
+                store.move(next(store.parts(month)) if store.is_file(found.file.path) else month, f"{root}/{places[found]}")
+                store.make_folder(marks[found])
+    return [it._replace(file=it.file._replace(path=f"{root}/{places[it]}", file_format="csv")) for it in surveyed]
+
+
+def _place(file: MonthlyFile) -> str:
+    return LANDING_PATH % (file.taxi_type, file.file_month.year, file.file_month.month)
 
 
 def _unpack(spark: SparkSession, files: Sequence[MonthlyFile], folder: str) -> None:
     """Copy all parts in one job, each to a plain file of its own with its lines in order."""
-    lines = spark.read.options(**FILE_OPTIONS).text([file.path for file in files])
+    scan = spark.read.options(**FILE_OPTIONS).text([file.path for file in files])
     (
-        with_file_ids(lines.withColumn("position", F.monotonically_increasing_id()), files, number_parts=True)
-        .sortWithinPartitions("file_id", "part_no", "position")
-        .drop("position")
+        with_file_ids(scan, files)
+        .select("file_id", F.xxhash64("part").alias("part_no"), F.monotonically_increasing_id().alias("line"), "value")
+        .sortWithinPartitions("file_id", "part_no", "line")
+        .drop("line")
         .write.partitionBy("file_id", "part_no")
         .option("maxRecordsPerFile", 0)
         .text(folder)
@@ -56,7 +62,7 @@ def _unpack(spark: SparkSession, files: Sequence[MonthlyFile], folder: str) -> N
 
 
 def replace_external_table(warehouse: Warehouse, taxi_type: str, root: str) -> Table:
-    """Define ``<type>_taxi_external`` over all landed files of a taxi type, without their headers.
+    """Define ``<type>_taxi_external`` over every line of all landed files of a taxi type.
 
     Its one column is ``line_text``, because a typed table would bind drifting columns by position.
     Replacing or dropping the table leaves the files alone.
@@ -65,26 +71,27 @@ def replace_external_table(warehouse: Warehouse, taxi_type: str, root: str) -> T
     folder = store.absolute(f"{root}/{LANDING_FOLDER % taxi_type}")
     store.make_folder(folder)
     table = warehouse.table(f"{taxi_type}_taxi_external")
-    options = ", ".join(f"{name} {sql_text(value)}" for name, value in WHOLE_LINE_OPTIONS.items())
+    options = ", ".join(f"{name} {sql_text(value)}" for name, value in FILE_OPTIONS.items())
     table.drop()
     warehouse.spark.sql(
-        f"CREATE TABLE {table.name} (line_text STRING) USING csv OPTIONS ({options}) LOCATION {sql_text(folder)}"
+        f"CREATE TABLE {table.name} (line_text STRING) USING text OPTIONS ({options}) LOCATION {sql_text(folder)}"
     )
     return table
 
 
+def landed_lines(warehouse: Warehouse, taxi_type: str, root: str, landed: Sequence[CsvFile]) -> DataFrame:
+    """The lines below the headers of a taxi type's files among ``landed``, read through its external table."""
+    own = [found for found in landed if found.file.taxi_type == taxi_type]
+    external = replace_external_table(warehouse, taxi_type, root)
+    return below_headers(with_file_ids(external.read(), [found.file for found in own]), own)
+
+
 def audit_landed_months(warehouse: Warehouse, files: Sequence[MonthlyFile], root: str) -> DataFrame:
-    """Land yellow and green files and count, per file, the pickups before, in and after its month."""
-    landed = land_files(warehouse.spark, files, root)
-    headers = read_headers(warehouse.spark, landed)
-    lines = union_all(
-        with_file_ids(
-            replace_external_table(warehouse, taxi_type, root).read(),
-            [file for file in landed if file.taxi_type == taxi_type],
-        )
-        for taxi_type in TAXI_LAYOUTS
-    )
-    return count_lines_by_month(headers, lines)
+    """Land the gzipped yellow and green files and count, per file, the pickups before, in and after its month."""
+    spark = warehouse.spark
+    landed = land_files(spark, intact_csv(spark, [file for file in files if file.file_format == "csv.gz"]), root)
+    lines = union_all(landed_lines(warehouse, taxi_type, root, landed) for taxi_type in TAXI_LAYOUTS)
+    return count_lines_by_month(headers_of(spark, landed), lines)
 
 
 def count_lines_by_month(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -100,19 +100,22 @@ def rejected(typed_lines: DataFrame, *identifiers: str) -> DataFrame:
     return typed_lines.where("reason IS NOT NULL").select(*identifiers, "reason", "bad_column", "line_text")
 
 
-def header_columns(files: DataFrame) -> list[str]:
-    """The snake-case names of all columns that the files have between them."""
-    headers = sorted(row.header_line for row in files.select("header_line").distinct().collect())
-    return list(dict.fromkeys(name for header in headers for name in normalized_names(header.split(","))))
+def header_columns(headers: Iterable[str]) -> list[str]:
+    """The snake-case names of all columns that the header lines have between them."""
+    return list(dict.fromkeys(name for header in sorted(set(headers)) for name in normalized_names(header.split(","))))
 
 
-def split_lines(files: DataFrame, lines: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+def split_lines(
+    files: DataFrame, lines: DataFrame, types: Mapping[str, DataType], keep: Sequence[str] = ()
+) -> DataFrame:
     """Cut the lines of sound files into ``file_id`` and typed columns that are named as headers in snake case.
 
-    Unlike in ``type_lines``, no line is rejected: an unreadable value becomes null.
+    Unlike in ``type_lines``, no line is rejected: an unreadable value becomes null. In place of its text, a
+    line may have an array of ``fields``. The columns in ``keep``, of the files or of the lines, come along.
     """
     names = F.transform(fields_of("header_line"), snake_case)
-    return _read_fields(files, lines, names, types).selectExpr("file_id", *_value_columns(types))
+    carry = [name for name in keep if name in files.columns]
+    return _read_fields(files, lines, names, types, carry).selectExpr("file_id", *keep, *_value_columns(types))
 
 
 def _read_fields(
@@ -121,8 +124,9 @@ def _read_fields(
     """The non-blank lines with a value for each column, and the position of the first ``_unreadable`` field."""
     positions = F.transform(_names(types), lambda name: F.array_position("_names", name).cast("int") - 1)
     layouts = files.withColumn("_names", header_names).select("file_id", *carry, positions.alias("_positions"))
-    start = {"_fields": fields_of("line_text"), "_unreadable": F.lit(None).cast("int")}
-    read = non_blank(lines).join(broadcast_if_small(layouts), "file_id").select("*", evaluated_once(start))
+    records, fields = (lines, F.col("fields")) if "fields" in lines.columns else (non_blank(lines), fields_of("line_text"))
+    start = {"_fields": fields, "_unreadable": F.lit(None).cast("int")}
+    read = records.join(broadcast_if_small(layouts), "file_id").select("*", evaluated_once(start))
 
     columns = list(enumerate(types.values()))
     for first in range(0, len(columns), COLUMNS_PER_STEP):

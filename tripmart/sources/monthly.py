@@ -1,4 +1,4 @@
-"""Monthly source files on storage: finding them, testing them and reading them.
+"""Monthly source files on storage: finding them, and telling which of them a row comes from.
 
 A *listing* is a DataFrame with one row per file and the columns of ``MonthlyFile``. A monthly file
 is a single file or, for a month too large for one, a folder of parts that each repeat the header.
@@ -7,31 +7,24 @@ Only listings and header lines are handled outside Spark's tasks.
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from typing import NamedTuple
-from urllib.parse import urlsplit
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.execution import concurrently, local_frame
+from tripmart.execution import local_frame
 from tripmart.filesystem import FileSystem
 from tripmart.functions.names import sql_text
-from tripmart.operators.joins import broadcast_if_small
-from tripmart.schemas import BIGINT, DATE, INT, TAXI_SCHEMAS, TEXT, schema_of
-from tripmart.sinks.warehouse import Table
-from tripmart.sources.lines import accepted, audit_files, rejected, type_lines
-from tripmart.sources.manifest import FILE_FORMATS, FILE_KEY
+from tripmart.schemas import BIGINT, DATE, TEXT, schema_of
+from tripmart.sources.manifest import FILE_KEY
 
-log = logging.getLogger(__name__)
+# A taxi type and the first day of a month.
+Month = tuple[str, date]
 
-_LISTING_COLUMNS = {
+LISTING_COLUMNS = {
     "file_id": BIGINT,
     "taxi_type": TEXT,
     "file_month": DATE,
@@ -39,17 +32,10 @@ _LISTING_COLUMNS = {
     "source_url": TEXT,
     "path": TEXT,
 }
-_FILE_NAME = re.compile(r"(\w+)_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.(csv\.gz|csv|parquet)")
+_FILE_NAME = re.compile(r"(\w+)_tripdata_((?!0000)[0-9]{4})-(0[1-9]|1[0-2])\.(csv\.gz|csv|parquet)")
 
-# Whatever the cluster's default, a damaged file must fail rather than yield a part of its rows.
-FILE_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
-# The CSV reader as a line reader that skips each file's header: no line can hold the separator.
-WHOLE_LINE_OPTIONS = {**FILE_OPTIONS, "header": "true", "sep": "\r", "quote": ""}
-
-# How Spark and Hadoop report a file that no retry could read. Any other error stops the run.
-_DAMAGE = re.compile(
-    r"FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|io\.compress\.DecompressorStream"
-)
+# Whatever the cluster's defaults, a damaged or vanished file must fail rather than yield a part of its rows.
+FILE_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
 class MonthlyFile(NamedTuple):
@@ -63,7 +49,7 @@ class MonthlyFile(NamedTuple):
     path: str
 
     @property
-    def month(self) -> tuple[str, date]:
+    def month(self) -> Month:
         return self.taxi_type, self.file_month
 
 
@@ -85,7 +71,7 @@ def list_monthly_files(spark: SparkSession, *folders: str) -> DataFrame:
 
 
 def as_listing(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
-    return local_frame(spark, files, schema_of(**_LISTING_COLUMNS))
+    return local_frame(spark, files, schema_of(**LISTING_COLUMNS))
 
 
 def listed_files(listing: DataFrame, manifest: DataFrame | None = None) -> list[MonthlyFile]:
@@ -94,108 +80,37 @@ def listed_files(listing: DataFrame, manifest: DataFrame | None = None) -> list[
     return sorted(MonthlyFile(*row) for row in wanted.select(*MonthlyFile._fields).collect())
 
 
-def read_headers(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
-    """The listing of some CSV files with their ``header_line``. Files without any line are left out."""
-    store = FileSystem(spark)
-    headed = [(*file, next(filter(None, map(store.first_line, store.parts(file.path))), None)) for file in files]
-    schema = schema_of(**_LISTING_COLUMNS, header_line=TEXT)
-    return local_frame(spark, [row for row in headed if row[-1] is not None], schema)
-
-
-def read_lines(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
-    """The lines below the header of plain and gzipped CSV files, with their ``file_id``, in one scan."""
-    scan = spark.read.options(**WHOLE_LINE_OPTIONS).csv([file.path for file in files], "line_text string")
-    return with_file_ids(scan, files)
-
+class Delivery(NamedTuple):
+    """A file's size in bytes, and a stamp that changes whenever any of its parts is written."""
 
-def scan_csv_typed(listing: DataFrame, taxi_type: str, quarantine: Table) -> DataFrame:
-    """A taxi type's plain and gzipped CSV files in its fixed schema, whatever their column order.
-
-    No unreadable value turns into null: its line is left out and stored in ``quarantine``.
-    """
-    spark = listing.sparkSession
-    files = listed_files(listing.where((F.col("taxi_type") == taxi_type) & (F.col("file_format") != "parquet")))
-    typed = type_lines(read_headers(spark, files), read_lines(spark, files), {taxi_type: TAXI_SCHEMAS[taxi_type]})
-    quarantine.replace(rejected(typed, "file_id"))
-    return accepted(typed)
+    size: int = 0
+    stamp: str = ""
 
 
-def read_parquet_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[DataFrame]:
-    """The rows of Parquet files with their ``file_id``, in one scan for each schema among them."""
-    schemas = concurrently(spark, [partial(lambda file: _scan_parquet(spark, [file]).schema, file) for file in files])
-    alike: dict[str, list[MonthlyFile]] = {}
-    for file, schema in zip(files, schemas, strict=True):
-        alike.setdefault(schema.simpleString(), []).append(file)
-    return [with_file_ids(_scan_parquet(spark, group), group) for group in alike.values()]
+def deliveries(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[MonthlyFile, Delivery]:
+    """What the storage says of each file. No content is read."""
+    if not files:
+        return {}
+    parts = spark.read.format("binaryFile").options(**FILE_OPTIONS).load([file.path for file in files])
+    stamp = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    summed = with_file_ids(parts, files).groupBy("file_id").agg(F.sum("length"), stamp)
+    found = {file_id: Delivery(*delivery) for file_id, *delivery in summed.collect()}
+    return {file: found.get(file.file_id, Delivery()) for file in files}
 
 
-def with_file_ids(scan: DataFrame, files: Sequence[MonthlyFile], number_parts: bool = False) -> DataFrame:
-    """The rows of a file scan that come from ``files``, with their ``file_id`` and, if asked, a ``part_no``.
+def with_file_ids(scan: DataFrame, files: Sequence[MonthlyFile], part_column: str | None = "part") -> DataFrame:
+    """The rows of a file scan that come from ``files``, with their ``file_id`` and the path of their part.
 
-    Any other files of the scan are not read.
+    A part is known by how its path begins, so no list of parts is made. Other files of the scan are not read.
     """
     store = FileSystem(scan.sparkSession)
-    owners = {store.uri(part): file.file_id for file in files for part in store.parts(file.path)}
-    scanned = {urlsplit(uri).path for uri in scan.inputFiles()}
-    if missed := [uri for uri in owners if urlsplit(uri).path not in scanned]:
-        raise FileNotFoundError(f"The scan does not include {missed[0]}")
-    if len(scanned) > len(owners):
-        scan = scan.where(f"_metadata.file_path IN ({', '.join(map(sql_text, owners)) or 'NULL'})")
-
-    parts = [(uri, file_id, number) for number, (uri, file_id) in enumerate(owners.items())]
-    known = local_frame(scan.sparkSession, parts, schema_of(_uri=TEXT, file_id=BIGINT, part_no=INT))
-    located = scan.withColumn("_uri", F.col("_metadata.file_path"))
-    return located.join(broadcast_if_small(known if number_parts else known.drop("part_no")), "_uri").drop("_uri")
-
-
-def first_sound_files(spark: SparkSession, candidates: Sequence[MonthlyFile]) -> list[MonthlyFile]:
-    """For each month, the file of the most preferred format that can be read from end to end.
-
-    A file is tested whole before any of it is used, so a damaged one contributes no rows. A less
-    preferred format is read only for the months that need it.
-    """
-    chosen: dict[tuple[str, date], MonthlyFile] = {}
-    for file_format in FILE_FORMATS:
-        tried = [file for file in candidates if file.file_format == file_format and file.month not in chosen]
-        sound = _sound_parquet_files(spark, tried) if file_format == "parquet" else _sound_csv_files(spark, tried)
-        chosen.update({file.month: file for file in sound})
-        for file in set(tried) - set(sound):
-            log.warning("Passing over the damaged file %s", file.source_url)
-    return sorted(chosen.values())
-
-
-def _sound_csv_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
-    """Audit all files in one job. If one cannot even be decompressed, find it by halving."""
-    if not files:
-        return []
-    try:
-        audit = audit_files(read_headers(spark, files), read_lines(spark, files))
-        return listed_files(audit.where("sound"))
-    except (Py4JJavaError, PySparkException) as error:
-        if not _DAMAGE.search(str(error)):
-            raise
-    half = len(files) // 2
-    return _sound_csv_files(spark, files[:half]) + _sound_csv_files(spark, files[half:]) if half else []
-
-
-def _sound_parquet_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
-    store = FileSystem(spark)
-
-    def decodes(file: MonthlyFile) -> bool:
-        # A cut download or an error page shows in the last four bytes, which costs no job.
-        if not all(store.ends_with(part, b"PAR1") for part in store.parts(file.path)):
-            return False
-        try:
-            _scan_parquet(spark, [file]).write.format("noop").mode("overwrite").save()
-        except (Py4JJavaError, PySparkException) as error:
-            if not _DAMAGE.search(str(error)):
-                raise
-            return False
-        return True
-
-    verdicts = concurrently(spark, [partial(decodes, file) for file in files])
-    return [file for file, sound in zip(files, verdicts, strict=True) if sound]
-
-
-def _scan_parquet(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
-    return spark.read.options(**FILE_OPTIONS).parquet(*[file.path for file in files])
+    owners = {store.uri(file.path): file.file_id for file in files}
+    depths = sorted({uri.count("/") + 1 for uri in owners}) or [0]
+    beginnings = [f"substring_index(_metadata.file_path, '/', {depth})" for depth in depths]
+    listed = ", ".join(map(sql_text, owners)) or "NULL"
+    wanted = scan.where(" OR ".join(f"{beginning} IN ({listed})" for beginning in beginnings))
+    part = [f"_metadata.file_path AS {part_column}"] if part_column else []
+    located = wanted.selectExpr("*", *part, f"explode(array({', '.join(beginnings)})) AS _uri")
+    known = local_frame(scan.sparkSession, owners.items(), schema_of(_uri=TEXT, file_id=BIGINT))
+    # A century has a few thousand monthly files. Broadcasting them also keeps each part's rows in order.
+    return located.join(F.broadcast(known), "_uri").drop("_uri")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.execution import cached
-from tripmart.models.cleaning import FULL_HISTORY, clean_trips
+from tripmart.models.cleaning import clean_trips
 from tripmart.models.reports import daily_trips_report
-from tripmart.periods import Period
+from tripmart.periods import ALL_TIME, Period
 from tripmart.plans.elt import Elt
 from tripmart.schemas import TAXI_SCHEMAS, TRIP_KEY
 from tripmart.sinks.incremental import upsert_newest
@@ -65,7 +65,7 @@ class LineLoader:
         )
 
 
-def start_staging(elt: Elt, raw: DataFrame, run: StreamRun, window: Period = FULL_HISTORY) -> StreamingQuery:
+def start_staging(elt: Elt, raw: DataFrame, run: StreamRun, window: Period = ALL_TIME) -> StreamingQuery:
     """Keep the staging table current from a stream of raw rows. An older copy never replaces a newer one."""
     trips = clean_trips(raw, window)
     elt.staging.create(trips.schema)
@@ -73,7 +73,7 @@ def start_staging(elt: Elt, raw: DataFrame, run: StreamRun, window: Period = FUL
 
 
 def start_daily_report(
-    elt: Elt, raw: DataFrame, payments: DataFrame, run: StreamRun, window: Period = FULL_HISTORY
+    elt: Elt, raw: DataFrame, payments: DataFrame, run: StreamRun, window: Period = ALL_TIME
 ) -> StreamingQuery:
     """Keep staging and the daily report, with payment names, current from a stream of raw rows.
 

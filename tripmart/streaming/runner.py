@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,7 +37,8 @@ class StreamRun:
     """Where a stream keeps its progress, and how often it looks for new rows.
 
     Without an ``interval`` such as ``"1 minute"``, it works through what has arrived and stops. A
-    checkpoint belongs with the tables that it has written: keep both or neither.
+    checkpoint belongs with the tables that it has written: keep both or neither. It also fixes the number
+    of state partitions, at the session's ``spark.sql.shuffle.partitions`` when the stream first starts.
     """
 
     checkpoint: str
@@ -53,8 +53,7 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-        with nullcontext() if mode == "append" else _one_state_store_per_core(rows.sparkSession):
-            return writer.start(checkpointLocation=self.checkpoint)
+        return writer.start(checkpointLocation=self.checkpoint)
 
 
 def _write_to_the_end(write: BatchWriter, batch: DataFrame, batch_id: int) -> None:
@@ -65,9 +64,3 @@ def _write_to_the_end(write: BatchWriter, batch: DataFrame, batch_id: int) -> No
     # A stream with state turns adaptive execution off, but writes need it to gather their files.
     with overridden(spark, "spark.sql.adaptive.enabled", "true"):
         write(batch, batch_id)
-
-
-def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Running totals are small, and every shuffle partition costs a state file in every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    return overridden(spark, setting, str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)))

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.execution import cached, sql_over
 from tripmart.functions.times import time_slot
 from tripmart.functions.trips import base_number
 from tripmart.operators.columns import evaluated_once
 from tripmart.operators.filters import filter_not_null
+from tripmart.periods import Grain
+from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Table, Warehouse
-from tripmart.streaming.runner import BY_BATCH, StreamRun, with_batch_id
+from tripmart.streaming.runner import StreamRun, with_batch_id
 
 SESSIONS_VIEW = "base_sessions"
 
@@ -23,54 +26,73 @@ class BaseSessions:
     """A base's trips stay in one session while each follows the last by at most ``gap_minutes``.
 
     A late trip can join any two sessions, so Spark's session windows would hold every session in its
-    state for ever and emit them all after each batch. Instead, each batch is stored as *bursts*: a
-    base's trips within one slot of the gap's length, which no gap can separate. A view chains them.
+    state for ever. Instead, sessions are stored as *bursts*, cut where a day or month ends, and a batch
+    is merged into the partitions that it has trips in. A view joins only the bursts near such a cut.
     """
 
     warehouse: Warehouse
     gap_minutes: int = 30
+    grain: Grain = "month"
 
     @property
     def bursts(self) -> Table:
-        return self.warehouse.table("base_bursts", BY_BATCH)
+        return self.warehouse.table("base_bursts", Partitioning(f"pickup_{self.grain}", "session_start", self.grain))
 
     def start(self, staged_fhv: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Start storing the bursts of a stream of typed for-hire trips, and define the view that chains them."""
+        """Start storing the bursts of a stream of typed for-hire trips, and define the view of sessions."""
         cleaned = {"base_num": base_number(F.col("dispatching_base_num")), "pickup": F.col("pickup_datetime")}
         dispatches = filter_not_null(staged_fhv.select(evaluated_once(cleaned)), *cleaned)
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.bursts.overwrite_partitions(self._bursts_of(batch, batch_id))
-
-        self.bursts.create(self._bursts_of(dispatches, 0).schema)
-        self.warehouse.replace_view(SESSIONS_VIEW, self._chaining_sql(), bursts=self.bursts)
-        return run.start(dispatches, write)
+        self.bursts.create(with_batch_id(self._bursts_of(dispatches), 0).schema)
+        self.warehouse.replace_view(SESSIONS_VIEW, self._sessions_sql(), bursts=self.bursts)
+        return run.start(dispatches, self._merge)
 
     def read(self) -> DataFrame:
         """One row per session so far, with its first and last pickup and its number of trips."""
         return self.warehouse.table(SESSIONS_VIEW).read()
 
-    def _bursts_of(self, dispatches: DataFrame, batch_id: int) -> DataFrame:
-        bursts = dispatches.groupBy("base_num", time_slot(F.col("pickup"), self.gap_minutes * 60).alias("slot")).agg(
-            F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup"), F.count("*").alias("trips")
+    def _merge(self, dispatches: DataFrame, batch_id: int) -> None:
+        """A partition's rows name the last batch that it has taken in, so a repeated batch is not added twice."""
+        table = self.bursts
+        with cached(self._bursts_of(dispatches)) as bursts:
+            touched = table.partitions_of(bursts)
+            done = table.partitions_of(table.read_partitions(touched).where(F.col("batch_id") >= batch_id))
+            if pending := set(touched) - set(done):
+                stored = table.read_partitions(pending).drop("batch_id")
+                pieces = bursts.where(table.layout.lies_in(pending)).unionByName(stored)
+                chaining = self._chaining_sql("{pieces}", f"base_num, {self._period_sql('session_start')}")
+                table.overwrite_partitions(with_batch_id(sql_over(chaining, pieces=pieces), batch_id))
+
+    def _bursts_of(self, dispatches: DataFrame) -> DataFrame:
+        """No gap can separate the trips in one slot of its length, so even the busiest base has few rows."""
+        slot = time_slot(F.col("pickup"), self.gap_minutes * 60).alias("slot")
+        bursts = dispatches.groupBy("base_num", slot, F.expr(f"{self._period_sql('pickup')} AS period")).agg(
+            F.min("pickup").alias("session_start"), F.max("pickup").alias("session_end"), F.count("*").alias("trip_count")
         )
-        return with_batch_id(bursts, batch_id)
+        return bursts.drop("slot", "period")
+
+    def _period_sql(self, time: str) -> str:
+        return f"CAST({time} AS DATE)" if self.grain == "day" else f"trunc(CAST({time} AS DATE), 'month')"
+
+    def _sessions_sql(self) -> str:
+        gap = f"INTERVAL {self.gap_minutes:d} MINUTES"
+        whole = f"{self._period_sql(f'session_start - {gap}')} = {self._period_sql(f'session_end + {gap}')}"
+        return f"""
+        SELECT base_num, session_start, session_end, trip_count FROM {{bursts}} WHERE {whole}
+        UNION ALL
+        {self._chaining_sql(f"{{bursts}} WHERE NOT {whole}", "base_num")}
+        """
 
-    def _chaining_sql(self) -> str:
-        """However busy a base is, its window holds one row per slot at most."""
+    def _chaining_sql(self, source: str, groups: str) -> str:
+        order = f"PARTITION BY {groups} ORDER BY session_start"
         return f"""
-        WITH slots AS (
-            SELECT base_num, slot, min(first_pickup) AS earliest, max(last_pickup) AS latest, sum(trips) AS trips
-            FROM {{bursts}}
-            GROUP BY base_num, slot
-        ), pauses AS (
-            SELECT *, earliest - lag(latest) OVER (PARTITION BY base_num ORDER BY slot) AS pause FROM slots
-        ), numbered AS (
-            SELECT *, count_if(pause > INTERVAL {self.gap_minutes:d} MINUTES)
-                          OVER (PARTITION BY base_num ORDER BY slot) AS session_no
-            FROM pauses
+        SELECT base_num, min(session_start) AS session_start, max(session_end) AS session_end,
+               sum(trip_count) AS trip_count
+        FROM (
+            SELECT *, count_if(session_start - so_far > INTERVAL {self.gap_minutes:d} MINUTES) OVER ({order}) AS gaps
+            FROM (
+                SELECT *, max(session_end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS so_far
+                FROM {source}
+            )
         )
-        SELECT base_num, min(earliest) AS session_start, max(latest) AS session_end, sum(trips) AS trip_count
-        FROM numbered
-        GROUP BY base_num, session_no
+        GROUP BY {groups}, gaps
         """
