@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.execution import concurrently
@@ -20,6 +21,7 @@ from tripmart.plans.backfill import FileBackfill
 from tripmart.plans.raw_tables import raw_trips
 from tripmart.quality.checks import CheckResult, check_table
 from tripmart.quality.suites import PAYMENT_CODE_CHECK
+from tripmart.schemas import TAXI_TYPES
 from tripmart.sinks.warehouse import Table, Warehouse
 
 REPORTING_VIEW = "monthly_revenue_per_location"
@@ -48,19 +50,36 @@ class StarSchema:
         return self.warehouse.table(REPORTING_VIEW).read()
 
     def summary(self) -> DataFrame:
-        """One row per model: how it is stored, its rows as read back, and its test's violations."""
+        """One row per model: how it is stored, its rows as read back, and its test's violations.
+
+        Two passes over the staged trips, through the union and through the report, count all that is built on them.
+        """
+        rows = F.count("*")
+        counts = {name: {name: rows} for name in (*self.tables, "dim_locations") if name not in self.tests}
+        counts["int_trips_unioned"] = {
+            **{_staging_name(service): F.count_if(F.col("service_type") == service) for service in TAXI_TYPES},
+            "int_trips_unioned": rows,
+            "dim_vendors": F.count_distinct("vendor_id"),
+        }
+        counts[REPORTING_VIEW] = {
+            "fct_trips": F.coalesce(F.sum("total_monthly_trips"), F.lit(0)),
+            "fct_monthly_zone_revenue": rows,
+            REPORTING_VIEW: rows,
+        }
         return union_all(
-            self.warehouse.table(name)
+            self.warehouse.table(source)
             .read()
-            .agg(
-                F.lit(name).alias("model_name"),
-                F.lit("view" if name in VIEWS else "table").alias("stored_as"),
-                F.count("*").alias("row_count"),
-                F.lit(self.tests[name].violations if name in self.tests else None)
-                .cast("bigint")
-                .alias("test_violations"),
-            )
-            for name in (*self.tables, *VIEWS)
+            .agg(F.array(*starmap(self._described, models.items())).alias("models"))
+            .select(F.inline("models"))
+            for source, models in counts.items()
+        )
+
+    def _described(self, name: str, row_count: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("model_name"),
+            F.lit("view" if name in VIEWS else "table").alias("stored_as"),
+            row_count.alias("row_count"),
+            F.lit(self.tests[name].violations if name in self.tests else None).cast("bigint").alias("test_violations"),
         )
 
 
