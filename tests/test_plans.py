@@ -24,7 +24,7 @@ from tripmart.plans.raw_tables import load_years, raw_table
 from tripmart.plans.star_schema import build_from_files, build_star_schema, staging_table
 from tripmart.schemas import INGESTED_TRIPS, YELLOW_TRIPS, ZONE_LOOKUP
 from tripmart.sinks.ledger import Ledger
-from tripmart.sinks.warehouse import Warehouse
+from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.sources.manifest import NoUsableSourceError
 from tripmart.sources.monthly import list_monthly_files
 from tripmart.sources.tables import SourceTables
@@ -129,6 +129,18 @@ def test_a_redelivered_late_batch_counts_once(spark, warehouse, awkward_data):
     assert_rows(revenue.read().drop("late_trips"), monthly_zone_revenue(fact, locations))
 
 
+def test_rows_remember_a_late_batch_only_until_it_is_recorded(spark, warehouse, awkward_data, monkeypatch):
+    fact, locations = read_star(spark, awkward_data)
+    revenue = MonthlyRevenue(warehouse, locations)
+    stop_at_call(monkeypatch, Table, "append", 1)
+    with pytest.raises(Stop):
+        revenue.add_late_trips(fact, "stopped")
+    for batch_id in ("next", "stopped", "last"):
+        revenue.add_late_trips(fact, batch_id)
+    assert sum(row.late_trips for row in revenue.read().collect()) == 3 * fact.count()
+    assert rows_of(revenue.table.read().select("applied_batches").distinct()) == [(["last"],)]
+
+
 def test_ingestion_unites_formats_and_reports_gaps(spark, warehouse, tmp_path):
     write_csv(tmp_path / "yellow_tripdata_2022-01.csv.gz", "VendorID,tpep_pickup_datetime", "n/a, soon ", "2.0,")
     pickup = datetime(2022, 3, 13, 2, 30)

@@ -7,21 +7,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.execution import cached
+from tripmart.execution import cached, local_frame
 from tripmart.models.star import monthly_zone_revenue
 from tripmart.operators.joins import join_null_safe
+from tripmart.schemas import TEXT, schema_of
 from tripmart.sinks.partitioning import Partitioning
 from tripmart.sinks.warehouse import Table, Warehouse
 
 _GROUP = ("revenue_month", "service_type", "pu_location_id")
+_BATCHES = schema_of(batch_id=TEXT)
 
 
 @dataclass(frozen=True)
 class MonthlyRevenue:
     """Monthly zone revenue, with ``late_trips``: how many of a row's trips came in late batches.
 
-    Adding to a total cannot safely be repeated, so each row lists the batches that it has taken in.
-    That list is written together with the totals, and a batch that comes again changes nothing.
+    Adding to a total cannot safely be repeated, so finished batches are recorded, and one that comes again
+    changes nothing. Until a batch is recorded, the rows that have taken it in say so themselves.
     """
 
     warehouse: Warehouse
@@ -31,6 +33,10 @@ class MonthlyRevenue:
     def table(self) -> Table:
         return self.warehouse.table("monthly_zone_revenue", Partitioning("month", "revenue_month", "month"))
 
+    @property
+    def _finished(self) -> Table:
+        return self.table.beside("batches")
+
     def read(self) -> DataFrame:
         return self.table.read().drop("applied_batches")
 
@@ -38,9 +44,16 @@ class MonthlyRevenue:
         """Replace the table by the totals of these fact trips."""
         no_batches = {"late_trips": F.lit(0).cast("bigint"), "applied_batches": F.array().cast("array<string>")}
         self.table.replace(monthly_zone_revenue(fact, self.locations).withColumns(no_batches))
+        self._finished.drop()
 
     def add_late_trips(self, late_fact: DataFrame, batch_id: str) -> None:
         """Add a batch of fact trips to the totals, rewriting only the months that it touches."""
+        self._finished.create(_BATCHES)
+        if self._finished.read().where(F.col("batch_id") == batch_id).isEmpty():
+            self._apply(late_fact, batch_id)
+            self._finished.append(local_frame(self.warehouse.spark, [(batch_id,)], _BATCHES))
+
+    def _apply(self, late_fact: DataFrame, batch_id: str) -> None:
         additions = monthly_zone_revenue(late_fact, self.locations).withColumns(
             {"late_trips": F.col("total_monthly_trips"), "applied_batches": F.array(F.lit(batch_id))}
         )
@@ -48,6 +61,9 @@ class MonthlyRevenue:
         with cached(additions):
             stored = self.table.read_partitions(self.table.partitions_of(additions))
             done = stored.where(F.array_contains("applied_batches", batch_id))
+            listed = stored.select(F.explode("applied_batches").alias("batch_id")).distinct()
+            unfinished = [row.batch_id for row in listed.join(self._finished.read(), "batch_id", "anti").collect()]
+            applied = F.array_intersect(F.flatten(F.collect_list("applied_batches")), F.lit([*unfinished, batch_id]))
             self.table.overwrite_partitions(
                 stored.unionByName(join_null_safe(additions, done, _GROUP, "anti"))
                 .groupBy(*_GROUP)
@@ -56,6 +72,6 @@ class MonthlyRevenue:
                     F.sum("revenue_monthly_total_amount").alias("revenue_monthly_total_amount"),
                     F.sum("total_monthly_trips").alias("total_monthly_trips"),
                     F.sum("late_trips").alias("late_trips"),
-                    F.sort_array(F.flatten(F.collect_list("applied_batches"))).alias("applied_batches"),
+                    applied.alias("applied_batches"),
                 )
             )
