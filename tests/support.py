@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -13,7 +14,6 @@ from pyspark.sql.types import StructType
 from tripmart.definitions import sql_definition
 from tripmart.execution import local_frame
 from tripmart.sinks.warehouse import Table
-from tripmart.sources.tables import SOURCE_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
@@ -34,10 +34,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with their Spark types, and the rows of a DuckDB query over the source tables."""
+    """The columns, with their Spark types, and the rows of a DuckDB query over a folder's tables."""
     with duckdb.connect() as database:
-        for table in SOURCE_SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
         result = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
