@@ -78,16 +78,20 @@ def test_a_cut_gzip_fails_alone_and_is_retried(warehouse, backfill, publish, run
     run(1, 3)
     assert_rows(
         backfill.outcomes(["yellow"]).drop("taxi_type", "file_month"),
-        [("loaded", "loaded", 1, 0, Decimal(1)), ("failed", "loaded", 1, 1, Decimal(2)), ("missing", "missing", 0, 0, None)],
+        [
+            ("loaded", "loaded", 1, 0, Decimal(1)),
+            ("failed", "loaded", 1, 1, Decimal(2)),
+            ("missing", "missing", 0, 0, None),
+        ],
     )
     tables = (raw_table(warehouse, "yellow"), backfill.rejects("yellow"), warehouse.table("file_loads"))
     before = files_of(*tables)
-    stop_at_call(monkeypatch, editions, "survey_csv", 1)
+    stop_at_call(monkeypatch, editions, "inspect_csv", 1)
     run(1, 3)
     assert files_of(*tables) == before
 
 
-def test_a_backfill_in_steps_survives_a_stop_between_writing_and_recording(warehouse, backfill, publish, run, monkeypatch):
+def test_a_backfill_in_steps_survives_a_stop_before_recording(warehouse, backfill, publish, run, monkeypatch):
     for month in (1, 2):
         publish(month, ("01-05", month), "cut")
     month_by_month = FileBackfill(warehouse, backfill.landing_root, step_bytes=1)

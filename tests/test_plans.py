@@ -247,7 +247,8 @@ def test_a_quoted_file_gives_the_same_report_as_its_plain_twin(spark, tmp_path):
 
 def test_a_refresh_reports_faults_outside_its_window(spark, warehouse):
     elt = Elt(warehouse, raw_rows=records(spark, [], INGESTED_TRIPS))
-    planted = [{"total_amount": 1.0}, {"pickup_datetime": datetime(2021, 6, 1), "total_amount": -1.0, "tip_amount": -1.0}]
+    refund = {"pickup_datetime": datetime(2021, 6, 1), "total_amount": -1.0, "tip_amount": -1.0}
+    planted = [{"total_amount": 1.0}, refund]
     elt.staging.replace(records(spark, planted, CLEAN_TRIPS))
     elt.refresh_report(Period.of_year(2021))
     failed = [result.check_name for result in elt.refresh(Period.of_year(2022)) if not result.passed]

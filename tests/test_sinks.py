@@ -167,7 +167,10 @@ def test_an_older_version_never_replaces_a_newer_one(spark, warehouse):
 
 @pytest.mark.parametrize(
     "upsert",
-    [lambda table, batch: merge(table, batch, ["time"]), lambda table, batch: upsert_newest(table, batch, ["time"], "id")],
+    [
+        lambda table, batch: merge(table, batch, ["time"]),
+        lambda table, batch: upsert_newest(table, batch, ["time"], "id"),
+    ],
     ids=["merge", "newest"],
 )
 def test_one_row_rewrites_only_the_day_in_which_it_replaces_another(spark, warehouse, upsert):
@@ -203,7 +206,8 @@ def crowded(spark, table):
 def test_compaction_rewrites_only_partitions_with_too_many_files(crowded):
     rows, before = rows_of(crowded.read()), files_of(crowded)
     report = compaction.compact(crowded, step_bytes=4_000).drop("bytes_before")
-    assert_rows(report, [(at(3).date(), 1, 1, False), *((day, 2, 1, True) for day in (at(1).date(), at(2).date(), None))])
+    rewritten = [(day, 2, 1, True) for day in (at(1).date(), at(2).date(), None)]
+    assert_rows(report, [(at(3).date(), 1, 1, False), *rewritten])
     assert_rows(crowded.read(), rows)
     assert len(before & files_of(crowded)) == 1
     assert not any(row.rewritten for row in compaction.compact(crowded).collect())
@@ -220,7 +224,12 @@ def test_a_large_partition_of_equal_rows_is_compacted_into_equal_files(spark, wa
 
 @pytest.mark.parametrize(
     ("owner", "method", "call_no"),
-    [(Table, "replace", 2), (Table, "drop_partitions", 1), (FileSystem, "move_content", 2), (Table, "add_partitions", 1)],
+    [
+        (Table, "replace", 2),
+        (Table, "drop_partitions", 1),
+        (FileSystem, "move_content", 2),
+        (Table, "add_partitions", 1),
+    ],
 )
 def test_a_stopped_compaction_loses_and_doubles_nothing(spark, crowded, monkeypatch, owner, method, call_no):
     rows = rows_of(crowded.read())

@@ -13,7 +13,7 @@ from tripmart.operators.columns import ColumnCollisionError
 from tripmart.schemas import BIGINT, LANDED_FILES, LANDED_LINES, TAXI_SCHEMAS, TEXT, schema_of
 from tripmart.sources import monthly
 from tripmart.sources.choice import first_sound_files
-from tripmart.sources.csv_files import read_records, scan_csv_typed, survey_csv
+from tripmart.sources.csv_files import read_records, scan_csv_typed, inspect_csv
 from tripmart.sources.damage import read_undamaged
 from tripmart.sources.files import scan_auto, scan_csv, scan_seed
 from tripmart.sources.headers import column_spellings, infer_column_types
@@ -144,7 +144,7 @@ def test_landing_unpacks_a_month_again_only_if_it_has_changed(spark, warehouse,
         write_csv(source / f"yellow_tripdata_2019-02.csv.gz/{part}.gz", YELLOW_HEADER, lines[0], "cut")
     write_csv(source / "green_tripdata_2018-12.csv.gz", GREEN_HEADER)
 
-    land_files(spark, survey_csv(spark, files_in(spark, source))[0], str(root))
+    land_files(spark, inspect_csv(spark, files_in(spark, source))[0], str(root))
     write_csv(source / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER, *lines)
     assert_rows(
         audit_landed_months(warehouse, files_in(spark, source), str(root)),
@@ -163,7 +163,7 @@ def test_landing_unpacks_a_month_again_only_if_it_has_changed(spark, warehouse,
 
 def test_other_months_of_an_external_table_are_not_read(spark, warehouse, tmp_path):
     write_csv(tmp_path / "source/green_tripdata_2019-01.csv.gz", GREEN_HEADER, trip_line(JANUARY))
-    wanted = land_files(spark, survey_csv(spark, files_in(spark, tmp_path / "source"))[0], str(tmp_path))
+    wanted = land_files(spark, inspect_csv(spark, files_in(spark, tmp_path / "source"))[0], str(tmp_path))
     (tmp_path / "taxi_data/green/2019/02.csv.gz").write_text("reading this would fail")
     assert_rows(landed_lines(warehouse, "green", str(tmp_path), wanted), [(1, trip_line(JANUARY))])
 
@@ -185,13 +185,14 @@ def test_a_line_of_tabs_is_not_blank(spark, warehouse, tmp_path):
 def test_only_the_first_line_of_each_part_is_its_header(spark, tmp_path):
     write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz/a.gz", "a,b", "1,2", "a,b", "a,b")
     write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz/deeper/b.gz", "a,b", "3,4")
-    surveyed, _ = survey_csv(spark, files_in(spark, tmp_path))
-    assert_rows(read_records(spark, surveyed), [(1, line) for line in ("1,2", "3,4", "a,b", "a,b")])
+    inspected, _ = inspect_csv(spark, files_in(spark, tmp_path))
+    assert_rows(read_records(spark, inspected), [(1, line) for line in ("1,2", "3,4", "a,b", "a,b")])
 
 
 def test_one_gzip_file_is_typed_by_several_tasks(spark, tmp_path):
-    write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER, *(trip_line(JANUARY, n) for n in range(20_000)))
-    lines = read_records(spark, survey_csv(spark, files_in(spark, tmp_path))[0])
+    lines = [trip_line(JANUARY, total) for total in range(20_000)]
+    write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz", YELLOW_HEADER, *lines)
+    lines = read_records(spark, inspect_csv(spark, files_in(spark, tmp_path))[0])
     with overridden(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         per_task = rows_of(lines.groupBy(F.spark_partition_id()).count())
     assert max(count for _, count in per_task) <= 20_000 / 2
@@ -217,7 +218,7 @@ def test_a_fault_of_the_storage_is_not_taken_for_damage(spark, tmp_path, file_fo
 def test_quoted_fields_keep_their_commas_quotes_and_line_breaks(spark, tmp_path):
     lines = ['" É,x ","say ""hi""\n\n  \nbye\\"', "   ", "", '"",""', '"a","b"', "1,\t"]
     write_csv(tmp_path / "yellow_tripdata_2019-01.csv.gz", " ", '"a","b"', *lines)
-    [found], _ = survey_csv(spark, files_in(spark, tmp_path), quoted=True)
+    [found], _ = inspect_csv(spark, files_in(spark, tmp_path), quoted=True)
     assert (found.header_line, found.sound) == ("a,b", True)
     expected = [[" É,x ", 'say "hi"\n\n  \nbye\\'], ["", ""], ["a", "b"], ["1", "\t"]]
     assert_rows(read_records(spark, [found]), [(1, fields) for fields in expected])

@@ -109,7 +109,8 @@ def test_streamed_staging_equals_the_batch_result(warehouse, source, stream_of,
 
 def test_the_streamed_report_equals_the_batch_result(warehouse, source, stream_of, run):
     elt = Elt(warehouse, "day")
-    run.until_done(partial(loads.start_daily_report, elt, stream_of(source.ingested), source.payments, window=FULL_HISTORY))
+    arriving = stream_of(source.ingested)
+    run.until_done(partial(loads.start_daily_report, elt, arriving, source.payments, window=FULL_HISTORY))
     assert_matches_sql(elt.report.read(), source.folder, sql_definition("daily_report_by_payment_name"))
 
 
@@ -179,7 +180,8 @@ def test_a_trip_of_another_batch_joins_two_sessions(spark, warehouse, stream_of,
 
 @pytest.mark.parametrize("grain", ["day", "month"])
 def test_bursts_do_not_pile_up_and_are_joined_across_partitions(spark, warehouse, stream_of, tmp_path, grain):
-    pickups = [datetime(2019, 1, 31, 23) + timedelta(minutes=20 * step) for step in range(6)] + [datetime(2019, 2, 1, 9)]
+    pickups = [datetime(2019, 1, 31, 23) + timedelta(minutes=20 * step) for step in range(6)]
+    pickups.append(datetime(2019, 2, 1, 9))
     rows = records(spark, [{"dispatching_base_num": "B1", "pickup_datetime": str(time)} for time in pickups], FHV_TRIPS)
     sessions = BaseSessions(warehouse, grain=grain)
     sessions.start(stage_fhv(stream_of(rows, batches=3)), StreamRun(str(tmp_path))).awaitTermination()

@@ -17,8 +17,10 @@ JANUARY, FEBRUARY = date(2019, 1, 1), date(2019, 2, 1)
 def trip(origin=1, destination=2, pickup=MONDAY, seconds=600, vendor=1, total=10.0, **others):
     """A row that fits both the yellow and the green table. Zones 1 to 7 are known."""
     dropoff = None if pickup is None or seconds is None else pickup + timedelta(seconds=seconds)
-    times = {f"{prefix}pep_{end}_datetime": time for prefix in "tl" for end, time in (("pickup", pickup), ("dropoff", dropoff))}
-    return {"vendorid": vendor, "pulocationid": origin, "dolocationid": destination, "total_amount": total} | times | others
+    ends = {"pickup": pickup, "dropoff": dropoff}
+    times = {f"{prefix}pep_{end}_datetime": time for prefix in "tl" for end, time in ends.items()}
+    route = {"pulocationid": origin, "dolocationid": destination}
+    return {"vendorid": vendor, "total_amount": total} | route | times | others
 
 
 @pytest.fixture
@@ -73,7 +75,8 @@ def test_half_and_twice_the_usual_volume_are_still_normal(run):
     # The Tuesdays, Wednesdays, Thursdays and Fridays of January have 4, 0, 6 and 6 trips: 4 on average.
     volumes = {7 * week + weekday: count for week, count in enumerate((4, 0, 6, 6)) for weekday in range(4)}
     volumes |= {28: 2, 29: 1, 30: 8, 31: 9, -1: 5}
-    yellow = [trip(pickup=datetime(2019, 1, 1) + timedelta(day)) for day, count in volumes.items() for _ in range(count)]
+    days = [day for day, count in volumes.items() for _ in range(count)]
+    yellow = [trip(pickup=datetime(2019, 1, 1) + timedelta(day)) for day in days]
     days = {row[:2]: row[2:] for row in rows_of(run(quality.daily_volume_anomalies, [*yellow, trip(pickup=None)]))}
     assert len(days) == 2 * 731 and days["green", date(2020, 12, 31)] == (0, 0.0, "missing")
     assert [days["yellow", JANUARY + timedelta(day)] for day in (0, 7, 27, 28, 29, 30, 31)] == [
@@ -91,7 +94,8 @@ def test_keys_are_tested_within_each_run(run):
     first, second = datetime(2022, 2, 1), datetime(2022, 3, 1)
     row = {"tpep_pickup_datetime": "2022-01-05 10:00:00", "tpep_dropoff_datetime": "2022-01-05 10:10:00"}
     row |= dict.fromkeys(("vendor_id", "pu_location_id", "do_location_id", "fare_amount", "total_amount"), 1.0)
-    changes = [{}, {}, {"vendor_id": None}, {"total_amount": 2.0, "fare_amount": None}, {"tpep_pickup_datetime": "soon"}]
+    changes = [{}, {}, {"vendor_id": None}, {"total_amount": 2.0, "fare_amount": None}]
+    changes.append({"tpep_pickup_datetime": "soon"})
     rows = [*(row | change | {"extracted_at": first} for change in changes), row | {"extracted_at": second}]
     assert_rows(
         run(quality.check_trip_keys, ingested_trips=rows),
@@ -107,7 +111,12 @@ def test_keys_are_tested_within_each_run(run):
 def test_a_trip_that_fails_at_both_ends_counts_at_each(run):
     fhv = [{"pulocationid": "7.0", "dolocationid": "8.0"}, {"pulocationid": "1.5", "dolocationid": " 8"}]
     assert_rows(
-        run(quality.check_location_references, [trip(), trip(99, 99, vendor=None), trip(99)], [trip(1, None)], fhv_tripdata=fhv),
+        run(
+            quality.check_location_references,
+            [trip(), trip(99, 99, vendor=None), trip(99)],
+            [trip(1, None)],
+            fhv_tripdata=fhv,
+        ),
         [
             ("yellow", "pickup", 99, 2),
             ("yellow", "dropoff", 99, 1),
@@ -137,7 +146,8 @@ def test_equal_revenue_ranks_the_smaller_zone_first(run):
 
 
 def test_a_null_borough_is_told_from_a_subtotal_by_its_depth(run):
-    yellow = [trip(1, tip_amount=0.1), trip(2, total=-4.0, tip_amount=0.2), trip(4, total=NAN), trip(99), trip(vendor=None)]
+    yellow = [trip(1, tip_amount=0.1), trip(2, total=-4.0, tip_amount=0.2), trip(4, total=NAN)]
+    yellow += [trip(99), trip(vendor=None)]
     assert_rows(
         run(analytics.revenue_rollup, yellow),
         [
@@ -182,7 +192,8 @@ def test_the_earlier_weekday_and_then_the_earlier_hour_is_the_peak(run):
 
 def test_shares_need_a_known_pickup_but_no_dropoff(run):
     yellow = [trip(1, 99), trip(1, None), trip(vendor=None), trip(pickup=None), trip(99)]
-    pickups = [("1.0", "2019-01-31 23:59:59"), ("2", "2019-02-01 00:00:00"), ("2", "2019-02-30 00:00:00"), ("n/a", str(MONDAY))]
+    pickups = [("1.0", "2019-01-31 23:59:59"), ("2", "2019-02-01 00:00:00")]
+    pickups += [("2", "2019-02-30 00:00:00"), ("n/a", str(MONDAY))]
     fhv = [{"pulocationid": zone, "pickup_datetime": time} for zone, time in pickups]
     assert_rows(
         run(analytics.service_share_by_zone, yellow, [trip(), trip(5)], fhv_tripdata=fhv),

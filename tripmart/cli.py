@@ -262,7 +262,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--warehouse", default="tripmart", help="the catalog database to work in")
     parser.add_argument("--location", help="where a new warehouse keeps its files")
     parser.add_argument("--grain", choices=("day", "month"), default="month", help="the schedule of windowed loads")
-    parser.add_argument("--strict", action="store_true", help="exit with status 1 if a check or the load of a month fails")
+    parser.add_argument("--strict", action="store_true", help="exit with status 1 if a check or a month's load fails")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -12,7 +12,7 @@ STEPS_PER_PLAN = 8
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """Each ``node`` with its ``score``, given edges (``src``, ``dst``) with a positive ``weight``. The scores add up to 1.
+    """Each ``node`` with its ``score``, given edges (``src``, ``dst``) with a positive ``weight``. Scores add up to 1.
 
     A walker is moved along until several steps together shift no more than ``tolerance`` of its chances.
     Random jumps pass through one extra node, the null *hub*, so a step is one join and one sum.

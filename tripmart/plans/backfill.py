@@ -92,7 +92,8 @@ class FileBackfill:
         stored = []
         for taxi_type in taxi_types:
             origin = (f"'{taxi_type}' AS taxi_type", "file_month")
-            stored.append(raw_table(self.warehouse, taxi_type).read().selectExpr(*origin, "true AS trip", "total_amount"))
+            trips = raw_table(self.warehouse, taxi_type).read()
+            stored.append(trips.selectExpr(*origin, "true AS trip", "total_amount"))
             stored.append(self.rejects(taxi_type).read().selectExpr(*origin, "false AS trip", "NULL AS total_amount"))
         totals = union_all(stored).groupBy(*MONTH_KEY).agg(
             F.count_if("trip").alias("trip_count"),

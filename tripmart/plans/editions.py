@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tripmart.execution import STEP_BYTES, in_steps, local_frame
 from tripmart.operators.dedup import first_per_key
 from tripmart.schemas import DATE, INT, TEXT, schema_of
 from tripmart.sinks.warehouse import Table
-from tripmart.sources.csv_files import CsvFile, survey_csv
+from tripmart.sources.csv_files import CsvFile, inspect_csv
 from tripmart.sources.landing import land_files
 from tripmart.sources.manifest import MONTH_KEY
 from tripmart.sources.monthly import Month, MonthlyFile, deliveries
@@ -67,7 +68,8 @@ class LoadRecord:
         entries = month_loads(table).collect() if table.exists() else []
         table.create(_ENTRIES)
         self.table = table
-        self.months = {(row.taxi_type, row.file_month): MonthLoad(*map(row.asDict().get, MonthLoad._fields)) for row in entries}
+        state = itemgetter(*MonthLoad._fields)
+        self.months = {(row.taxi_type, row.file_month): MonthLoad(*state(row)) for row in entries}
         self.run_no = run_no or max((row.run_no for row in entries), default=0) + 1
         self._saved, self._entry_no = dict(self.months), max((row.entry_no for row in entries), default=0)
 
@@ -103,19 +105,20 @@ def load_editions(
     delivered = deliveries(spark, files)
     finished = {(month, load.stamp) for month, load in record.months.items() if load.status == LOADED and not reload}
     pending = [file for file in files if (file.month, delivered[file].stamp) not in finished]
-    for step in in_steps(sorted(pending, key=lambda file: file.file_month), lambda file: delivered[file].size, step_bytes):
-        surveyed, damaged = survey_csv(spark, step)
+    pending.sort(key=lambda file: file.file_month)
+    for step in in_steps(pending, lambda file: delivered[file].size, step_bytes):
+        inspected, damaged = inspect_csv(spark, step)
         for file, damage in damaged.items():
             log.warning("Could not load %s: %s", file.source_url, damage)
             record.change(file.month, status=FAILED, cause=damage)
 
-        if changed := [found for found in surveyed if reload or found.edition != record.of(found.file.month).edition]:
+        if changed := [found for found in inspected if reload or found.edition != record.of(found.file.month).edition]:
             stored = [found.file.month for found in changed if record.of(found.file.month).edition is not None]
             for found in changed:
                 record.change(found.file.month, status=LOADING, edition="", loaded_in_run=record.run_no)
             record.save()
             write(land_files(spark, changed, landing_root), stored)
-        for found in surveyed:
+        for found in inspected:
             stamp = delivered[found.file].stamp
             record.change(found.file.month, status=LOADED, cause=None, stamp=stamp, edition=found.edition)
         record.save()

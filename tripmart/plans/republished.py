@@ -77,7 +77,8 @@ class PublishedTrips:
     def _write(self, landed: Sequence[CsvFile], stored: Sequence[Month]) -> None:
         spark = self.warehouse.spark
         headers = headers_of(spark, landed).withColumnRenamed("source_url", "_source_url")
-        raw = split_lines(headers, read_records(spark, landed), _PUBLISHED_TYPES, [*_ORIGIN, "header_line", "line_text"])
+        kept = [*_ORIGIN, "header_line", "line_text"]
+        raw = split_lines(headers, read_records(spark, landed), _PUBLISHED_TYPES, kept)
         misshapen = field_count("line_text") != field_count("header_line")
         reason = F.when(misshapen, WRONG_FIELD_COUNT).when(F.isnull("pickup_datetime"), NO_PICKUP)
         typed = raw.withColumns({name: typed_column(raw, name) for name in CLEAN_TRIPS.names})

@@ -65,7 +65,8 @@ def upsert_newest(table: Table, batch: DataFrame, keys: Sequence[str], version:
         touched = table.partitions_of(newest)
         rivals = _matching(table.read_partitions(touched), newest, keys, "semi")
         contest = rivals.withColumn("_new", F.lit(False)).unionByName(newest.withColumn("_new", F.lit(True)))
-        contested = contest.withColumn("_replaces", ~F.bool_and("_new").over(Window.partitionBy(*times_first(batch, keys))))
+        same_key = Window.partitionBy(*times_first(batch, keys))
+        contested = contest.withColumn("_replaces", ~F.bool_and("_new").over(same_key))
         with materialized(keep_newest(contested, keys, version).where("_new").drop("_new")) as winners:
             _upsert(table, winners, keys)
     return touched

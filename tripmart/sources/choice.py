@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.execution import concurrently
 from tripmart.filesystem import FileSystem
-from tripmart.sources.csv_files import CsvFile, survey_csv
+from tripmart.sources.csv_files import CsvFile, inspect_csv
 from tripmart.sources.damage import read_undamaged
 from tripmart.sources.manifest import FILE_FORMATS
 from tripmart.sources.monthly import FILE_OPTIONS, MonthlyFile, with_file_ids
@@ -40,7 +40,7 @@ def first_sound_files(
         if file_format == "parquet":
             sound = _sound_parquet_files(spark, tried)
         else:
-            sound = [found for found in survey_csv(spark, tried, quoted)[0] if found.sound]
+            sound = [found for found in inspect_csv(spark, tried, quoted)[0] if found.sound]
         chosen += sound
         for file in set(tried) - {found.file for found in sound}:
             log.warning("Passing over the damaged file %s", file.source_url)

@@ -1,8 +1,8 @@
-"""Reading plain and gzipped monthly CSV files in two passes: a survey of each file, then its records.
+"""Reading plain and gzipped monthly CSV files in two passes: an inspection of each file, then its records.
 
 Spark's CSV reader skips every line of white space along with the header, although only spaces make a
 line blank. So unquoted files are read as text. All copies of the header are dropped, and those that
-the survey has counted below the first are put back.
+the inspection has counted below the first are put back.
 """
 
 from __future__ import annotations
@@ -51,52 +51,52 @@ class CsvFile(NamedTuple):
     edition: str
 
 
-def survey_csv(
+def inspect_csv(
     spark: SparkSession, files: Sequence[MonthlyFile], quoted: bool = False
 ) -> tuple[list[CsvFile], dict[MonthlyFile, str]]:
     """The files that can be read to their end, and what is wrong with each of the others.
 
     A file is ``sound`` if each record has as many fields as its header and, if ``quoted``, all its quotes close.
     """
-    surveyed, damaged = read_undamaged(spark, files, partial(_survey, spark, quoted))
-    headless = set(files) - {found.file for found in surveyed} - set(damaged)
-    return sorted(surveyed), damaged | dict.fromkeys(headless, "The file has no header")
+    inspected, damaged = read_undamaged(spark, files, partial(_inspect, spark, quoted))
+    headless = set(files) - {found.file for found in inspected} - set(damaged)
+    return sorted(inspected), damaged | dict.fromkeys(headless, "The file has no header")
 
 
 def intact_csv(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[CsvFile]:
-    """``survey_csv`` for a job that only reports the files that it cannot read."""
-    surveyed, damaged = survey_csv(spark, files)
+    """``inspect_csv`` for a job that only reports the files that it cannot read."""
+    inspected, damaged = inspect_csv(spark, files)
     for file, damage in damaged.items():
         log.warning("Leaving out %s: %s", file.source_url, damage)
-    return surveyed
+    return inspected
 
 
-def headers_of(spark: SparkSession, surveyed: Sequence[CsvFile]) -> DataFrame:
+def headers_of(spark: SparkSession, inspected: Sequence[CsvFile]) -> DataFrame:
     """The listing of the files, with their ``header_line``."""
-    rows = [(*found.file, found.header_line) for found in surveyed]
+    rows = [(*found.file, found.header_line) for found in inspected]
     return local_frame(spark, rows, schema_of(**LISTING_COLUMNS, header_line=TEXT))
 
 
-def read_records(spark: SparkSession, surveyed: Sequence[CsvFile]) -> DataFrame:
+def read_records(spark: SparkSession, inspected: Sequence[CsvFile]) -> DataFrame:
     """What lies below the headers: each ``file_id`` with a ``line_text`` or, in quoted files, with ``fields``.
 
     A gzipped or quoted part is read by one task, so its records are spread before anything types them.
     """
-    headers = {found.file: found.header_line for found in surveyed}
-    if any(found.quoted for found in surveyed):
-        return below_headers(_scan_quoted(spark, headers).drop("part").hint("rebalance"), surveyed)
+    headers = {found.file: found.header_line for found in inspected}
+    if any(found.quoted for found in inspected):
+        return below_headers(_scan_quoted(spark, headers).drop("part").hint("rebalance"), inspected)
     packed = [file for file in headers if file.file_format == "csv.gz"]
     lines = _scan_lines(spark, [file for file in headers if file not in packed]).drop("part")
-    return below_headers(lines.union(_scan_lines(spark, packed).drop("part").hint("rebalance")), surveyed)
+    return below_headers(lines.union(_scan_lines(spark, packed).drop("part").hint("rebalance")), inspected)
 
 
-def below_headers(records: DataFrame, surveyed: Sequence[CsvFile]) -> DataFrame:
+def below_headers(records: DataFrame, inspected: Sequence[CsvFile]) -> DataFrame:
     """The records of whole files, without the first line of each part."""
     spark, schema = records.sparkSession, schema_of(file_id=BIGINT, header_line=TEXT, copies=BIGINT)
-    headers = local_frame(spark, [(it.file.file_id, it.header_line, it.repeated_headers) for it in surveyed], schema)
+    headers = local_frame(spark, [(it.file.file_id, it.header_line, it.repeated_headers) for it in inspected], schema)
     record, header = _record_and_header(records)
     below = records.join(broadcast_if_small(headers), "file_id").where(record != header).select("file_id", record)
-    if any(found.repeated_headers for found in surveyed):
+    if any(found.repeated_headers for found in inspected):
         return below.union(repeat_rows(headers, "copies").select("file_id", header))
     return below
 
@@ -109,13 +109,13 @@ def scan_csv_typed(listing: DataFrame, taxi_type: str, quarantine: Table) -> Dat
     """
     spark = listing.sparkSession
     files = listed_files(listing.where((F.col("taxi_type") == taxi_type) & (F.col("file_format") != "parquet")))
-    surveyed, schemas = _survey(spark, False, files), {taxi_type: TAXI_SCHEMAS[taxi_type]}
-    typed = materialize(type_lines(headers_of(spark, surveyed), read_records(spark, surveyed), schemas))
+    inspected, schemas = _inspect(spark, False, files), {taxi_type: TAXI_SCHEMAS[taxi_type]}
+    typed = materialize(type_lines(headers_of(spark, inspected), read_records(spark, inspected), schemas))
     quarantine.replace(rejected(typed, "file_id"))
     return accepted(typed)
 
 
-def _survey(spark: SparkSession, quoted: bool, files: Sequence[MonthlyFile]) -> list[CsvFile]:
+def _inspect(spark: SparkSession, quoted: bool, files: Sequence[MonthlyFile]) -> list[CsvFile]:
     store, headers = FileSystem(spark), {}
     for file in files:
         if line := next(filter(None, map(store.first_line, store.parts(file.path))), None):
@@ -135,9 +135,10 @@ def _survey(spark: SparkSession, quoted: bool, files: Sequence[MonthlyFile]) ->
         F.sum(F.xxhash64(record).cast("decimal(19)")).alias("digest"),
     )
     totals = findings.groupBy("file_id").agg(F.sum("repeats"), F.bool_and("sound"), F.sum("digest")).collect()
-    by_id, unclosed = {file.file_id: file for file in headers}, _with_open_quotes(spark, list(headers)) if quoted else ()
+    by_id = {file.file_id: (file, line) for file, line in headers.items()}
+    unclosed = _with_open_quotes(spark, list(headers)) if quoted else ()
     return [
-        CsvFile(by_id[file_id], headers[by_id[file_id]], quoted, repeats, sound and file_id not in unclosed, _hex(digest))
+        CsvFile(*by_id[file_id], quoted, repeats, sound and file_id not in unclosed, _hex(digest))
         for file_id, repeats, sound, digest in totals
     ]
 

@@ -19,7 +19,7 @@ from tripmart.sources.lines import type_lines
 from tripmart.sources.monthly import FILE_OPTIONS, MonthlyFile, with_file_ids
 
 
-def land_files(spark: SparkSession, surveyed: Sequence[CsvFile], root: str) -> list[CsvFile]:
+def land_files(spark: SparkSession, inspected: Sequence[CsvFile], root: str) -> list[CsvFile]:
     """Unpack gzipped files to ``<root>/taxi_data/<type>/<yyyy>/<MM>.csv``, and return them as they lie there.
 
     Gzip cannot be split, so each part is unpacked by one task; whatever reads the plain text later
@@ -27,7 +27,7 @@ def land_files(spark: SparkSession, surveyed: Sequence[CsvFile], root: str) -> l
     names its edition. One that has landed is left as it is, and an older one is kept below ``_superseded``.
     """
     store = FileSystem(spark)
-    places = {found: _place(found.file) for found in surveyed}
+    places = {found: _place(found.file) for found in inspected}
     marks = {found: f"{root}/_editions/{place}/{found.edition}" for found, place in places.items()}
     if pending := [found for found, mark in marks.items() if not store.exists(mark)]:
         archive = f"{root}/_superseded/{uuid.uuid4().hex}"
@@ -38,9 +38,10 @@ def land_files(spark: SparkSession, surveyed: Sequence[CsvFile], root: str) -> l
                     if store.exists(f"{root}/{older}"):
                         store.move(f"{root}/{older}", f"{archive}/{older}")
                 month = f"{work}/text/file_id={found.file.file_id}"
-                store.move(next(store.parts(month)) if store.is_file(found.file.path) else month, f"{root}/{places[found]}")
+                unpacked = next(store.parts(month)) if store.is_file(found.file.path) else month
+                store.move(unpacked, f"{root}/{places[found]}")
                 store.make_folder(marks[found])
-    return [it._replace(file=it.file._replace(path=f"{root}/{places[it]}", file_format="csv")) for it in surveyed]
+    return [it._replace(file=it.file._replace(path=f"{root}/{places[it]}", file_format="csv")) for it in inspected]
 
 
 def _place(file: MonthlyFile) -> str:

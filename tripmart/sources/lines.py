@@ -124,7 +124,8 @@ def _read_fields(
     """The non-blank lines with a value for each column, and the position of the first ``_unreadable`` field."""
     positions = F.transform(_names(types), lambda name: F.array_position("_names", name).cast("int") - 1)
     layouts = files.withColumn("_names", header_names).select("file_id", *carry, positions.alias("_positions"))
-    records, fields = (lines, F.col("fields")) if "fields" in lines.columns else (non_blank(lines), fields_of("line_text"))
+    already_split = "fields" in lines.columns
+    records, fields = (lines, F.col("fields")) if already_split else (non_blank(lines), fields_of("line_text"))
     start = {"_fields": fields, "_unreadable": F.lit(None).cast("int")}
     read = records.join(broadcast_if_small(layouts), "file_id").select("*", evaluated_once(start))
 

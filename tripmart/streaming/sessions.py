@@ -66,7 +66,9 @@ class BaseSessions:
         """No gap can separate the trips in one slot of its length, so even the busiest base has few rows."""
         slot = time_slot(F.col("pickup"), self.gap_minutes * 60).alias("slot")
         bursts = dispatches.groupBy("base_num", slot, F.expr(f"{self._period_sql('pickup')} AS period")).agg(
-            F.min("pickup").alias("session_start"), F.max("pickup").alias("session_end"), F.count("*").alias("trip_count")
+            F.min("pickup").alias("session_start"),
+            F.max("pickup").alias("session_end"),
+            F.count("*").alias("trip_count"),
         )
         return bursts.drop("slot", "period")
 
