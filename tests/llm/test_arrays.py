@@ -40,9 +40,9 @@ def test_every_byte_of_a_long_word_reaches_its_hash():
 
 
 def test_slices_and_groups_lose_no_row():
-    batch = pa.record_batch({"key": [1, 1, 2, 2, 2], "text": ["abc", None, "x" * 50, "", "abcdefgh"]})
+    batch = pa.record_batch({"key": [1, 1, 2, 2, 2], "text": ["abc", None, "x" * 50, "abcdefgh", ""]})
     slices = list(text_slices([batch, batch.slice(0, 0)], 10))
-    assert list(map(len, slices)) == [2, 2, 1]
+    assert list(map(len, slices)) == [3, 1, 1]
     assert [(key, sum(map(len, parts))) for key, parts in groups(slices, "key")] == [(1, 2), (2, 3)]
     values, bounds = unpack(pack(np.arange(5), [0, 2, 2, 5])[1:], np.int64)
     assert (values.tolist(), bounds.tolist()) == ([2, 3, 4], [0, 0, 3])

@@ -8,22 +8,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.llm.words import run_starts
+from tripmart.llm.words import offsets_of, run_starts
 
 SLICE_BYTES = 2**20
+ARROW_BATCH_BYTES = 8 * 2**20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make batches for Python smaller than Spark's default, unless the user has chosen their size.
+
+    A batch of texts is held several times over outside the heap. The setting lasts for the session,
+    because it is read only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: pa.Schema
 ) -> DataFrame:
@@ -33,6 +45,7 @@ def map_batches(
         for columns in work(batches):
             yield from pa.table(dict(columns), schema).to_batches()
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
@@ -44,17 +57,16 @@ def map_texts(
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``slice_bytes`` of ``text`` beyond their first row."""
+    """The same rows in batches that hold at most ``slice_bytes`` of ``text`` before their last row."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from _cut_at_changes(batch, np.cumsum(sizes, dtype=np.int64) // slice_bytes)
+        yield from _cut_at_changes(batch, offsets_of(sizes)[:-1] // slice_bytes)
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """Each value of the integer column by which the batches are sorted, with a stream of its rows."""
-    parts = ((part[key][0].as_py(), part) for batch in batches for part in _cut_at_changes(batch, batch[key].to_numpy()))
-    for value, group in groupby(parts, itemgetter(0)):
-        yield value, map(itemgetter(1), group)
+    parts = (part for batch in batches for part in _cut_at_changes(batch, batch[key].to_numpy()))
+    return groupby(parts, lambda part: part[key][0].as_py())
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
