@@ -45,7 +45,7 @@ def test_attention_finds_the_junk_that_only_document_labels_point_to(spark):
     assert [result[0].score, result[None].score] == pytest.approx([result[1].score, result[3].score])
 
 
-def test_a_few_insults_are_found_wherever_they_stand(spark):
+def test_a_few_insults_are_found_wherever_they_stand(spark, capsys):
     known = [(seed, (insulting if seed % 4 == 0 else prose)(seed, 30 + seed % 90)) for seed in range(300)]
     known += [(seed, f"{prose(seed, 3_000)} {(insulting if seed % 4 == 0 else prose)(seed, 60)}") for seed in range(300, 340)]
     # Copies of one toxic text must not make its harmless words look toxic.
@@ -56,6 +56,11 @@ def test_a_few_insults_are_found_wherever_they_stand(spark):
     verdicts = model.score(documents(spark, toxic + clean)).selectExpr("doc_id", "score >= 0.7", "score BETWEEN 0 AND 1")
     assert_rows(verdicts, [(row[0], row in toxic, True) for row in toxic + clean])
 
+    remaining = model.drop_toxic(documents(spark, toxic + clean))
+    assert_rows(remaining.select("doc_id", "text"), clean)
+    remaining.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
 
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 @pytest.mark.parametrize("label", [None, 0, 1])

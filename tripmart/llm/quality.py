@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.llm.attention import Network, train
 from tripmart.llm.batches import Columns, map_texts, text_slices
-from tripmart.llm.corpus import keyed_texts
+from tripmart.llm.corpus import texts
 from tripmart.llm.training import DEFAULT_BOUND, SampleBound, labelled_sample
 from tripmart.llm.words import VERBATIM, Words, even_parts, offsets_of, run_starts
 
@@ -29,31 +29,31 @@ _CLASS_OF_BYTE = bytes(
     for code in range(256)
 )
 _FEATURES = _CLASS_COUNT + _LONGEST_WORD + 4
-_SCORES = pa.schema(
-    {"doc_id": pa.int64(), "text_key": pa.int64(), "score": pa.float64(), "attention": pa.list_(pa.float32())}
-)
+_SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "attention": pa.list_(pa.float32())})
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A trained network, with the length of its passages and the standardisation of their features."""
+
     passage_words: int
     centre: np.ndarray
     scale: np.ndarray
     network: Network
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Return per row ``doc_id``, ``text_key``, the ``score`` (the probability of label 1) and each passage's ``attention``.
+        """Return per row ``doc_id``, the ``score`` (the probability of label 1) and each passage's ``attention``.
 
         Each row is scored on its own and on all its passages, whatever its ``doc_id``, and nothing is shuffled.
         A null or empty text is one empty passage. Other columns are ignored, and no rows give no rows.
         """
-        return map_texts(keyed_texts(docs), self._score_slice, _SCORES)
+        return map_texts(texts(docs), self._score_slice, _SCORES)
 
     def _score_slice(self, batch: pa.RecordBatch) -> Columns:
         features, sizes = describe_passages(batch["text"], self.passage_words)
         result = self.network.forward((features - self.centre) / self.scale, sizes)
         attention = pa.ListArray.from_arrays(offsets_of(sizes), result.attention.astype(np.float32))
-        return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "score": result.probability, "attention": attention}
+        return {"doc_id": batch["doc_id"], "score": result.probability, "attention": attention}
 
 
 def fit_quality(

@@ -12,19 +12,18 @@ whole stems match, and each dictionary is trained on what sets its class of text
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Columns, map_batches, text_slices
-from tripmart.llm.corpus import drop_listed, keyed_texts
+from tripmart.llm.batches import limit_arrow_batches, text_slices
+from tripmart.llm.corpus import texts, whole_text
 from tripmart.llm.signatures import shingle_sets
 from tripmart.llm.training import DEFAULT_BOUND, SampleBound, labelled_sample, sigmoid
 from tripmart.llm.words import ALPHANUMERIC, Words, even_parts, offsets_of, run_starts, scramble
@@ -42,27 +41,37 @@ CALIBRATION_FOLDS = 3
 # Zstandard stores a block as it is unless it saves several bytes. These zeros make sure that it always does.
 _LEAD_IN = bytes(48)
 _RIDGE = 0.1
-_SCORES = pa.schema({"doc_id": pa.int64(), "text_key": pa.int64(), "score": pa.float64(), "peak_gain": pa.int64()})
+_EVIDENCE_COLUMNS = 2 + 2 * len(GAIN_THRESHOLDS)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The two dictionaries, and the weights that turn the gains of a text's windows into a probability."""
+
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Return per row ``doc_id``, ``text_key``, the ``score`` (the probability of being toxic) and its ``peak_gain``.
+        """Return per row ``doc_id`` and the ``score``, which is the probability of being toxic.
 
         Each row is scored on its own and whole, whatever its ``doc_id``, and nothing is shuffled. A null or
         empty text is one empty window. Other columns are ignored, and no rows give no rows.
         """
-        dictionaries = [self.toxic_dictionary, self.ordinary_dictionary]
-        return map_batches(keyed_texts(docs), partial(_score_batches, dictionaries, self.weights), _SCORES)
+        limit_arrow_batches(docs.sparkSession)
+        return texts(docs).select("doc_id", self._score_of_text().alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """The rows that score below the threshold, with all their columns."""
-        return drop_listed(docs, self.score(docs).where(F.col("score") >= threshold))
+        """The rows that score below the threshold, with all their columns. This is one pass without a shuffle."""
+        limit_arrow_batches(docs.sparkSession)
+        return docs.where(self._score_of_text() < threshold)
+
+    def _score_of_text(self) -> Column:
+        def scores(column: pa.Array) -> pa.Array:
+            evidence = _evidence(pa.table({"text": column}), [self.toxic_dictionary, self.ordinary_dictionary])
+            return pa.array(sigmoid(evidence @ self.weights))
+
+        return F.arrow_udf(scores, "double")(whole_text())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAULT_BOUND) -> ToxicityModel:
@@ -73,22 +82,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFAUL
     toxic = sample["label"].to_numpy() == 1
 
     folds = np.arange(len(toxic)) % CALIBRATION_FOLDS
-    evidence = np.zeros((len(toxic), 2 * len(GAIN_THRESHOLDS) + 2))
+    evidence = np.zeros((len(toxic), _EVIDENCE_COLUMNS))
     for unseen in (folds == number for number in np.unique(folds)):
-        compressors = _compressors(_dictionaries(list(compress(vocabularies, ~unseen)), toxic[~unseen]))
-        slices = text_slices(sample.filter(unseen).to_batches())
-        evidence[unseen] = np.vstack([_evidence(batch, compressors)[0] for batch in slices])
+        dictionaries = _dictionaries(list(compress(vocabularies, ~unseen)), toxic[~unseen])
+        evidence[unseen] = _evidence(sample.filter(unseen), dictionaries)
     return ToxicityModel(*_dictionaries(vocabularies, toxic), _logistic_weights(evidence, toxic))
 
 
-def _score_batches(dictionaries: list[bytes], weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    compressors = _compressors(dictionaries)
-    for batch in text_slices(batches):
-        evidence, peaks = _evidence(batch, compressors)
-        scores = sigmoid(evidence @ weights)
-        yield {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "score": scores, "peak_gain": peaks}
-
-
 def _terms(words: Words) -> np.ndarray:
     """Two hashes for each word: that of its stem and its own."""
     return np.column_stack([~words.prefix_hashes(STEM_BYTES), words.hashes()])
@@ -121,7 +121,7 @@ def _vocabularies(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
 def _dictionaries(vocabularies: list[np.ndarray], toxic: np.ndarray) -> list[bytes]:
     """The toxic and the ordinary dictionary. They get equally many terms, so that size favours neither."""
     classes = [list(compress(vocabularies, chosen)) for chosen in (toxic, ~toxic)]
-    toxic_uses, ordinary_uses = (np.sort(np.concatenate([np.empty(0, np.uint64), *texts])) for texts in classes)
+    toxic_uses, ordinary_uses = (np.sort(np.concatenate([np.empty(0, np.uint64), *members])) for members in classes)
     toxic_terms = _telling_terms(toxic_uses, ordinary_uses, MIN_EVIDENCE)
     ordinary_terms = _telling_terms(ordinary_uses, toxic_uses, 0)[: len(toxic_terms)]
     return list(map(_trained, classes, (toxic_terms, ordinary_terms)))
@@ -140,10 +140,10 @@ def _telling_terms(own_uses: np.ndarray, other_uses: np.ndarray, min_evidence: f
     return terms[telling[np.argsort(-evidence[telling], kind="stable")]]
 
 
-def _trained(texts: list[np.ndarray], terms: np.ndarray) -> bytes:
+def _trained(vocabularies: list[np.ndarray], terms: np.ndarray) -> bytes:
     """A dictionary of the texts, reduced to these terms. If that is too little to train on, the terms themselves."""
     wanted = np.sort(np.append(terms, ~np.uint64(0)))
-    samples = [_coded(own[wanted[np.searchsorted(wanted, own)] == own]) for own in texts]
+    samples = [_coded(own[wanted[np.searchsorted(wanted, own)] == own]) for own in vocabularies]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, list(filter(None, samples)), k=64, d=8, split_point=1.0)
     except zstandard.ZstdError:
@@ -151,13 +151,16 @@ def _trained(texts: list[np.ndarray], terms: np.ndarray) -> bytes:
     return trained.as_bytes()
 
 
-def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor]:
+def _evidence(docs: pa.Table, dictionaries: Sequence[bytes]) -> np.ndarray:
+    """Per text, how densely and how often its windows pass each gain."""
+    bare = {"write_dict_id": False, "write_content_size": False}
     loaded = map(zstandard.ZstdCompressionDict, dictionaries)
-    return [zstandard.ZstdCompressor(dict_data=data, write_dict_id=False, write_content_size=False) for data in loaded]
+    compressors = [zstandard.ZstdCompressor(dict_data=data, **bare) for data in loaded]
+    parts = (_slice_evidence(batch, compressors) for batch in text_slices(docs.to_batches()))
+    return np.vstack([np.empty((0, _EVIDENCE_COLUMNS)), *parts])
 
 
-def _evidence(batch: pa.RecordBatch, compressors: Sequence[zstandard.ZstdCompressor]) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, how densely and how often its windows pass each gain; and its greatest gain."""
+def _slice_evidence(batch: pa.RecordBatch, compressors: Sequence[zstandard.ZstdCompressor]) -> np.ndarray:
     words = Words(batch["text"], ALPHANUMERIC)
     coded = _coded(_terms(words))
     window_bounds, counts = even_parts(words.bounds, WINDOW_WORDS)
@@ -172,7 +175,7 @@ def _evidence(batch: pa.RecordBatch, compressors: Sequence[zstandard.ZstdCompres
         passed = offsets_of(gains >= threshold)
         densest = np.maximum.reduceat(passed[stretch_ends] - passed[:-1], bounds[:-1])
         columns += [np.log1p(densest), 2 * np.sqrt(np.diff(passed[bounds]) / (counts + 1))]
-    return np.column_stack(columns), np.maximum.reduceat(gains, bounds[:-1])
+    return np.column_stack(columns)
 
 
 def _logistic_weights(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
