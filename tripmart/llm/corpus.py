@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.execution import materialize
+from tripmart.execution import materialize, materialized
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.tuning import overridden
 
@@ -45,6 +46,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """``store`` for one block, at whose end the files are removed."""
+    with ExitStack() as files:
+        with overridden(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+            written = files.enter_context(materialized(rows))
+        yield written
+
+
 def store_numbered(rows: DataFrame) -> DataFrame:
     """``store`` the rows with a unique ``row`` and the number of their ``partition``. No retry can change either."""
     return store(rows.withColumns({"row": F.monotonically_increasing_id(), "partition": F.spark_partition_id()}))
@@ -65,18 +75,31 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(answers, [*keys, "partition"], "left")
 
 
-def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_key`` in ``listed``."""
+def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``text_key`` are not in ``listed``."""
+    return _filtered(docs, store(listed.select("doc_id", "text_key").distinct()), "left_anti")
+
+
+def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose verdict (``doc_id``, ``text_key``) says ``kept``.
+
+    Of rows that repeat each other's id and text, one stays if any of their verdicts says so.
+    """
+    tallies = verdicts.groupBy("doc_id", "text_key").agg(F.every("kept").alias("all"), F.some("kept").alias("any"))
+    reduced = store(tallies.where(~F.col("all")))
+    untouched, repeated = _filtered(docs, reduced, "left_anti"), reduced.where(F.col("any"))
+    if repeated.isEmpty():
+        return untouched
     key = _unused_name(docs)
-    keyed = docs.withColumn(key, identity(F.xxhash64(whole_text())))
-    return keyed.join(listed.select(identity().alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
+    repeats = _filtered(docs, repeated, "left_semi").withColumn(key, identity(F.xxhash64(whole_text())))
+    return untouched.union(repeats.dropDuplicates([key]).drop(key))
 
 
-def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``text_key`` are not in ``listed``."""
+def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a stored list of identities. A short list spares the texts a shuffle."""
     key = _unused_name(docs)
-    unwanted = broadcast_if_small(store(listed.select(identity().alias(key)).distinct()))
-    return docs.withColumn(key, identity(F.xxhash64(whole_text()))).join(unwanted, key, "left_anti").drop(key)
+    identities = broadcast_if_small(listed).select(identity().alias(key))
+    return docs.withColumn(key, identity(F.xxhash64(whole_text()))).join(identities, key, how).drop(key)
 
 
 def _unused_name(rows: DataFrame) -> str:

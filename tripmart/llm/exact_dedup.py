@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.corpus import keep_listed, keyed_texts, look_up, seniority, store, store_numbered
+from tripmart.llm.corpus import keep_chosen, keyed_texts, look_up, seniority, store, store_numbered
 
 # Runs of white space other than a lone space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -54,7 +54,7 @@ def find_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return keep_listed(docs, find_copies(docs).where("kept"))
+    return keep_chosen(docs, find_copies(docs))
 
 
 def merge_tree(rows: DataFrame, fan_in: int) -> DataFrame:

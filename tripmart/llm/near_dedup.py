@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.graphs.components import connected_components, with_component
 from tripmart.llm.batches import Columns, map_texts
-from tripmart.llm.corpus import identity, keep_listed, keyed_texts, look_up, seniority, store, store_numbered
+from tripmart.llm.corpus import identity, keep_chosen, keyed_texts, look_up, seniority, store, store_numbered
 from tripmart.llm.signatures import band_hashes, band_width, shingle_sets, super_min_hash
 from tripmart.llm.verification import confirmed_links
 from tripmart.llm.words import CASELESS, Words
@@ -100,7 +100,7 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns. A repeated row stays at most once."""
-    return keep_listed(docs, find_near_copies(docs, shingle_words, threshold).where("kept"))
+    return keep_chosen(docs, find_near_copies(docs, shingle_words, threshold))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
