@@ -8,9 +8,11 @@ null id is judged by its text, and no rows give no rows.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.llm.corpus import store
+from tripmart.llm.corpus import store, stored
 from tripmart.llm.decontamination import drop_contaminated
 from tripmart.llm.exact_dedup import drop_copies
 from tripmart.llm.near_dedup import drop_near_copies
@@ -53,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet, read by the next stage, and removed once that stage has finished.
+    """
+    *filters, last = (stage for _, stage in STAGES)
     docs = CorpusTables(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as latest:
+        for stage in filters:
+            with latest.pop_all():
+                docs = latest.enter_context(stored(stage(spark, docs, sf_dir)))
+        return store(last(spark, docs, sf_dir))
