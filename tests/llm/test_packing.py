@@ -4,7 +4,7 @@ import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -19,7 +19,8 @@ from tripmart.llm.tokens import tokenize_pieces
 
 
 def pieces_of(rows, tokenizer_file, size):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
     for (doc_id, _), encoding in zip(rows, encodings, strict=True):
         ids = np.array([*encoding.ids, 0], "<u4")
         for start in range(0, len(ids), size):
@@ -58,6 +59,15 @@ def test_sequences_can_be_cut_back_into_their_pieces(spark):
     assert_rows(pack_sequences(pieces.repartition(7), 64, shard_pieces=100), packed.drop("shard"))
 
 
+def test_repeats_of_one_piece_are_spread_over_all_shards(spark):
+    rows = [(None, 0, 7)] * 1_000 + [(doc_id, 0, 3) for doc_id in range(1_000)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length long")
+    packed = rows_of(pack_sequences(pieces, 10, shard_pieces=100))
+    assert_rows([row[:3] for row in packed], rows)
+    assert max(Counter(row[3] >> 32 for row in packed).values()) <= 200
+    assert assert_gapless([(*row[3:], row[2]) for row in packed], 10) < 1_150
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(Exception, match="1 to 10 tokens"):

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.names import quoted
 from tripmart.llm.corpus import store
+from tripmart.operators.joins import broadcast_if_small
 
 Bin = list[int]
 
@@ -29,12 +31,10 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, shard_pieces: int =
     Other columns are carried along, except that these two results replace columns of their names.
     Larger shards waste less, about half a sequence each, and take more memory.
 
-    Repeated rows and rows with a null id are placed like any other, and ties are broken by ``doc_id``
-    and ``piece``, so the packing does not depend on the partitioning. No rows give no rows.
+    Ties are broken by ``doc_id`` and ``piece``, so the packing of distinct rows does not depend on their
+    partitioning. Repeated rows and rows with a null id are placed like any other. No rows give no rows.
     """
-    stored = store(pieces.drop("sequence_id", "offset"))
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(stored.count() // shard_pieces + 1))
-    dealt = stored.withColumns({"sequence_id": F.shiftleft(shard, 32), "offset": F.lit(0).cast("long")})
+    dealt = _dealt_into_shards(pieces.drop("sequence_id", "offset"), shard_pieces)
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
@@ -53,10 +53,31 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     return sequences.selectExpr(
-        "sequence_id", "length", "parts.doc_id AS doc_ids", "aggregate(parts.ids, X'', (done, ids) -> done || ids) AS ids"
+        "sequence_id",
+        "length",
+        "parts.doc_id AS doc_ids",
+        "aggregate(parts.ids, X'', (done, ids) -> done || ids) AS ids",
     )
 
 
+def _dealt_into_shards(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """The pieces with the first ``sequence_id`` of their shard, and a row number in place of their ``offset``.
+
+    Only repeats of a row can overfill a shard. The pieces of such a shard are dealt anew by their row numbers.
+    """
+    numbered = store(pieces.withColumn("offset", F.monotonically_increasing_id()))
+    shards = numbered.count() // shard_pieces + 1
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.withColumn("sequence_id", F.shiftleft(F.pmod(F.xxhash64(*keys), F.lit(shards)), 32))
+
+    by_content = dealt(numbered, "doc_id", "piece", "length")
+    sizes = by_content.groupBy("sequence_id").count()
+    overfull = broadcast_if_small(store(sizes.where(F.col("count") > 2 * shard_pieces)))
+    staying, moving = (by_content.join(overfull, "sequence_id", how) for how in ("left_anti", "left_semi"))
+    return staying.unionByName(dealt(moving, "offset")).select(*map(quoted, pieces.columns), "sequence_id", "offset")
+
+
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
     """Put each length, longest first, into the fullest bin that still holds it."""
     bins: list[Bin] = []
@@ -152,7 +173,7 @@ def _places_by_length(bins: list[Bin]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _BinsBySize:
-    """Numbers of bins filed under sizes. The sizes in use are the bits of one integer, so the nearest is found at once."""
+    """Numbers of bins filed under sizes. The sizes in use are bits of one integer, so the nearest is found at once."""
 
     def __init__(self) -> None:
         self._filed: dict[int, dict[int, None]] = defaultdict(dict)
