@@ -1,12 +1,13 @@
-"""The queries on a whole data folder, against brute force and held-out labels."""
+"""The queries on a whole data folder, against their SQL, brute force and held-out labels."""
 
 import zlib
 
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import table
-from tests.support import assert_rows, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table
+from tests.support import assert_matches_sql, assert_rows, rows_of
+from tripmart.definitions import sql_definition
 from tripmart.llm import queries
 
 
@@ -15,6 +16,23 @@ def docs(medium_data):
     return table(medium_data, "documents")
 
 
+@pytest.fixture(scope="module")
+def odd_data(spark, tmp_path_factory):
+    folder, passage = tmp_path_factory.mktemp("odd_corpus"), prose(0, 90)
+    texts = [*ODD_TEXTS, passage, edited(passage, 0, 1), f"{prose(1, 20)} {passage.upper()}", *ODD_TEXTS]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{folder}/documents.parquet")
+    items = documents(spark, [(9, passage[:200]), (10, "one, TWO"), (11, "one"), (12, None), (None, "la la")])
+    items.selectExpr("doc_id AS item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+@pytest.mark.parametrize("name", ["exact_copies", "near_copies", "repeated_passages", "benchmark_overlap"])
+def test_query_matches_its_statement(spark, request, name, data):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, sql_definition(name))
+
+
 def test_exact_copies(spark, medium_data, docs):
     assert_rows(queries.exact_copies(spark, medium_data), brute_force.exact_copies(docs))
 
@@ -24,7 +42,8 @@ def test_near_copies(spark, medium_data, docs):
 
 
 def test_repeated_passages(spark, medium_data, docs):
-    expected = [(*counts, brute_force.sha256(kept)) for *counts, kept in brute_force.without_repeated_passages(docs, 13)]
+    shortened = brute_force.without_repeated_passages(docs, 13)
+    expected = [(*counts, brute_force.sha256(kept)) for *counts, kept in shortened]
     assert_rows(queries.repeated_passages(spark, medium_data), expected)
 
 
@@ -43,13 +62,15 @@ def test_license_notices(spark, medium_data, docs):
     expected = []
     for doc_id, text in docs:
         words = brute_force.alphanumeric_words(text)
-        places = {at: phrases[run] for size in (2, 3) for at, run in enumerate(brute_force.runs(words, size)) if run in phrases}
+        runs = [*enumerate(brute_force.runs(words, 2)), *enumerate(brute_force.runs(words, 3))]
+        places = {at: phrases[run] for at, run in runs if run in phrases}
         ends = min(places, default=None), max(places, default=None)
         expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted(set(places.values())))))
     result = rows_of(queries.license_notices(spark, medium_data))
     assert_rows([row[:6] for row in result], expected)
     for *_, base_labels, labels, score in result:
-        assert set(base_labels.split(",")) - {""} <= set(labels.split(",")) and (0 < score <= 1 if labels else score == 0)
+        assert set(base_labels.split(",")) - {""} <= set(labels.split(","))
+        assert 0 < score <= 1 if labels else score == 0
     assert {"cc-by-nc", "proprietary"} <= {row[6] for row in result}
 
 
@@ -68,7 +89,7 @@ def test_personal_data(spark, medium_data, docs):
     ("query", "label", "folds", "held_out", "threshold"),
     [(queries.quality_scores, "quality", 5, 0, 0.3), (queries.toxicity_scores, "toxic", 3, 1, 0.7)],
 )
-def test_classifiers_get_both_classes_right_on_held_out_labels(spark, large_data, query, label, folds, held_out, threshold):
+def test_both_classes_are_told_on_held_out_labels(spark, large_data, query, label, folds, held_out, threshold):
     labels = dict(table(large_data, "labels", "doc_id", label))
     result = rows_of(query(spark, large_data))
     assert len(result) == len(table(large_data, "documents", "doc_id"))
