@@ -62,7 +62,8 @@ def without_repeated_passages(docs: Documents, size: int) -> list[tuple]:
         words = blank_words(text)
         starts = [start for start, window in enumerate(runs(words, size)) if first_holder[window] < doc_id]
         removed = {start + step for start in starts for step in range(size)}
-        results.append((doc_id, len(words), len(removed), " ".join(w for at, w in enumerate(words) if at not in removed)))
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        results.append((doc_id, len(words), len(removed), " ".join(kept)))
     return results
 
 
@@ -125,7 +126,8 @@ def backoff_scores(docs: Documents, reference: Documents | None, order: int, bac
     results = []
     for doc_id, text in docs:
         words, own = alphanumeric_words(text), ngrams(text) if reference is None else Counter()
-        log = math.fsum(math.log10(score(tuple(words[max(end - order, 0) : end]), own)) for end in range(1, len(words) + 1))
+        grams = (tuple(words[max(end - order, 0) : end]) for end in range(1, len(words) + 1))
+        log = math.fsum(math.log10(score(gram, own)) for gram in grams)
         unseen = sum(total[word,] == own[word,] for word in words)
         results.append((doc_id, len(words), unseen, log, 10 ** (-log / len(words)) if words else None))
     return results

@@ -19,7 +19,7 @@ CLASHING_NAMES = (
 
 def documents(spark: SparkSession, rows: Documents) -> DataFrame:
     """The rows beside columns that are named like the operators' own."""
-    return frame(spark, rows, "doc_id long, text string").select("*", *(F.lit("x").alias(name) for name in CLASHING_NAMES))
+    return frame(spark, rows, "doc_id long, text string").withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("x")))
 
 
 def table(data_dir: str, name: str, *columns: str) -> list[tuple]:

@@ -1,6 +1,7 @@
 """The array code below the operators, against plain Python."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ FEW_WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=30)
 def test_words_are_those_of_their_patterns_and_equal_words_alone_hash_alike(texts):
     for rule, split in ((VERBATIM, brute_force.blank_words), (ALPHANUMERIC, brute_force.alphanumeric_words)):
         words = Words(pa.array(["skipped", *texts], pa.string())[1:], rule)
-        assert [[word.decode() for word in words.of_text(text)] for text in range(len(texts))] == list(map(split, texts))
+        found = [[word.decode() for word in words.of_text(text)] for text in range(len(texts))]
+        assert found == list(map(split, texts))
         for size in (1, 3):
             runs, hashes = [run for text in texts for run in brute_force.runs(split(text), size)], words.grams(size)[1]
             assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes, strict=True)))
@@ -62,7 +64,8 @@ def test_texts_that_share_enough_words_share_a_fingerprint_among_them(guarantee,
 @given(FEW_WORDS, st.lists(FEW_WORDS, max_size=3), st.integers(1, 5))
 def test_long_factors_and_their_boundaries_cover_exactly_the_shared_windows(words, blocks, size):
     known = {run for block in blocks for run in brute_force.runs(block, size)}
-    covered = {at + step for at, run in enumerate(brute_force.runs(words, size)) if run in known for step in range(size)}
+    starts = [at for at, run in enumerate(brute_force.runs(words, size)) if run in known]
+    covered = {at + step for at in starts for step in range(size)}
     assert [at for span in duplicate_spans(words, blocks, size) for at in range(*span)] == sorted(covered)
 
 
@@ -70,7 +73,8 @@ def test_early_stopping_does_not_change_a_signature():
     def without_stopping(elements, size):
         signature = [size << 32] * size
         for element in elements:
-            slots, draws = list(range(size)), scramble(element + GOLDEN * np.arange(1, size + 1, dtype=np.uint64)).tolist()
+            slots = list(range(size))
+            draws = scramble(element + GOLDEN * np.arange(1, size + 1, dtype=np.uint64)).tolist()
             for rank, draw in enumerate(draws):
                 other = rank + ((draw >> 32) * (size - rank) >> 32)
                 slots[rank], slots[other] = slots[other], slots[rank]
@@ -138,10 +142,11 @@ def test_the_search_empties_bins_that_best_fit_needs():
 @given(st.lists(st.integers(1, 30), max_size=40))
 def test_in_the_end_no_bin_can_gain_from_an_emptier_one(lengths):
     bins = improve(best_fit_decreasing(lengths, 30), 30)
-    assert sorted(length for held in bins for length in held) == sorted(lengths) and all(0 < sum(held) <= 30 for held in bins)
+    assert sorted(length for held in bins for length in held) == sorted(lengths)
+    assert all(0 < sum(held) <= 30 for held in bins)
     for receiver in bins:
         for donor in (held for held in bins if sum(held) < sum(receiver)):
-            own_pairs, other_pairs = ([a + b for at, a in enumerate(held) for b in held[:at]] for held in (receiver, donor))
+            own_pairs, other_pairs = (list(map(sum, combinations(held, 2))) for held in (receiver, donor))
             gains = {taken - given for given in (0, *receiver, *own_pairs) for taken in donor}
             gains |= {taken - given for given in receiver for taken in other_pairs}
             assert not any(0 < gain <= 30 - sum(receiver) for gain in gains)

@@ -47,13 +47,15 @@ def test_attention_finds_the_junk_that_only_document_labels_point_to(spark):
 
 def test_a_few_insults_are_found_wherever_they_stand(spark, capsys):
     known = [(seed, (insulting if seed % 4 == 0 else prose)(seed, 30 + seed % 90)) for seed in range(300)]
-    known += [(seed, f"{prose(seed, 3_000)} {(insulting if seed % 4 == 0 else prose)(seed, 60)}") for seed in range(300, 340)]
+    endings = {seed: (insulting if seed % 4 == 0 else prose)(seed, 60) for seed in range(300, 340)}
+    known += [(seed, f"{prose(seed, 3_000)} {ending}") for seed, ending in endings.items()]
     # Copies of one toxic text must not make its harmless words look toxic.
     known += [(seed, f"{insulting(0, 80)} harmless {seed}") for seed in range(400, 600, 4)]
     model = fit_toxicity(documents(spark, known), labels(spark, [(seed, int(seed % 4 == 0)) for seed, _ in known]))
     toxic = [(100, insulting(700, 50)), (101, f"{prose(701, 100_000)} {insulting(702, 50)}")]
     clean = [(102, prose(703, 100_000)), (103, "harmless " * 50), (104, prose(0, 80)), *ODD_ROWS]
-    verdicts = model.score(documents(spark, toxic + clean)).selectExpr("doc_id", "score >= 0.7", "score BETWEEN 0 AND 1")
+    scores = model.score(documents(spark, toxic + clean))
+    verdicts = scores.selectExpr("doc_id", "score >= 0.7", "score BETWEEN 0 AND 1")
     assert_rows(verdicts, [(row[0], row in toxic, True) for row in toxic + clean])
 
     remaining = model.drop_toxic(documents(spark, toxic + clean))

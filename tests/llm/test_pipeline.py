@@ -34,7 +34,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, medium_data):
     clean = [(2, long), (3, None), (4, "short"), (4, "same id"), (None, prose(4, 100))]
     copies = [(4, "short"), (5, ""), (6, long.replace(" ", "\n ")), (None, "short")]
     near_copies = [(7, edited(long, 0, 300)), (8, "SHORT")]
-    leaks = [(doc_id, f"{prose(9 + item, 300)} {table(medium_data, 'benchmark', 'text')[item][0]}") for item, doc_id in enumerate((4, None))]
+    (first_item,), (second_item,), *_ = table(medium_data, "benchmark", "text")
+    leaks = [(4, f"{prose(9, 300)} {first_item}"), (None, f"{prose(10, 300)} {second_item}")]
     remaining = [toxic, copies, near_copies, leaks, clean]
     docs = start = documents(spark, [row for rows in remaining for row in rows])
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -35,7 +35,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     far = " the" * 40
     cases = {
         "the Zyxan thornby lives at ada@x.org": "the [removed] th* lives at [email]",
-        f"ADA@x.org is the zyxan of Thornby{far} ZYXAN remote": f"[email] is the [removed] of th*{far} [removed] remote",
+        f"ADA@x.org is the zyxan of Thornby{far} ZYXAN remote": (
+            f"[email] is the [removed] of th*{far} [removed] remote"
+        ),
         f"ada@x.org{far} thornby remote": f"[email]{far} th* remote",
         # Copies of one text are no evidence, and a term that goes with several entities reveals none.
         "unique at bob@x.org": "unique at [email]",
@@ -44,7 +46,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     clean = [f"the other {prose(seed, 5)} lives" for seed in range(40)]
     rows = [*enumerate([*cases, *clean]), (None, "unique at bob@x.org")]
     result = rows_of(sanitise(documents(spark, rows), threshold=0.8))
-    assert_rows([(doc_id, text) for doc_id, _, text in result], [*enumerate([*cases.values(), *clean]), (None, "unique at [email]")])
+    expected = [*enumerate([*cases.values(), *clean]), (None, "unique at [email]")]
+    assert_rows([(doc_id, text) for doc_id, _, text in result], expected)
     [spans] = [[tuple(span.values()) for span in spans] for doc_id, spans, _ in result if doc_id == 0]
     assert spans == [("removed", 4, 9), ("generalised", 10, 17), ("email", 27, 36)]
 
@@ -54,4 +57,5 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     texts = ["a harbour ada@x.org", "b harbour ada@x.org", "harbour", "Harbour!", *["hall"] * 12]
     docs = documents(spark, list(enumerate(texts)))
     for threshold, term in ((0.66, "ha*"), (0.67, "harbour")):
-        assert_rows(sanitise(docs, threshold).drop("spans"), enumerate([f"a {term} [email]", f"b {term} [email]", *texts[2:]]))
+        expected = [f"a {term} [email]", f"b {term} [email]", *texts[2:]]
+        assert_rows(sanitise(docs, threshold).drop("spans"), enumerate(expected))

@@ -50,8 +50,10 @@ def test_every_row_is_scanned_whole_and_alone(spark):
     rows = [(1, "mit"), (2, "license"), (None, "MIT License"), (3, "mit license " * 2), (3, "mit license " * 2)]
     rows += [(4, prose(0, 300_000) + " apache license"), *enumerate(ODD_TEXTS, start=10)]
     counts = [0, 0, 1, 2, 2, 1, *[0] * len(ODD_TEXTS)]
-    expected = [(row[0], len(brute_force.alphanumeric_words(row[1])), count) for row, count in zip(rows, counts, strict=True)]
-    assert_rows(scan_licenses(documents(spark, rows).coalesce(1)).selectExpr("doc_id", "n_words", "size(matches)"), expected)
+    lengths = [(doc_id, len(brute_force.alphanumeric_words(text))) for doc_id, text in rows]
+    expected = [(*length, count) for length, count in zip(lengths, counts, strict=True)]
+    scanned = scan_licenses(documents(spark, rows).coalesce(1))
+    assert_rows(scanned.selectExpr("doc_id", "n_words", "size(matches)"), expected)
 
 
 def test_a_notice_that_would_match_anything_is_refused(spark):
@@ -63,7 +65,8 @@ def test_a_notice_that_would_match_anything_is_refused(spark):
 def test_contamination_equals_brute_force(spark, monkeypatch, filter_bits):
     monkeypatch.setattr(decontamination, "FILTER_BITS", filter_bits)
     items = [(length, prose(length, length, vocabulary=3 if length > 4 else 40)) for length in range(25)]
-    items += [(100, prose(100, 200)), (100, "The Second, text!"), (101, None), (102, "la " * 12), (103, "straße İstanbul")]
+    items += [(100, prose(100, 200)), (100, "The Second, text!")]
+    items += [(101, None), (102, "la " * 12), (103, "straße İstanbul")]
     leaks = [" ".join(items[25][1].upper().split()[start:end]) for start, end in ((0, 9), (50, 60), (95, 200))]
     texts = [prose(seed, 200, vocabulary=3 + seed % 2 * 37) for seed in range(200, 260)]
     texts += [*leaks, f"{prose(1, 200_000)}, {leaks[1]}", "the second text", "the second", "text", *ODD_TEXTS]

@@ -159,7 +159,8 @@ def _extend_hits(guarantees: Sequence[int], batch: pa.RecordBatch) -> Columns:
     spans, item_ids = [], []
     for text, hits in enumerate(batch["hits"]):
         own = slice(bounds[text], bounds[text + 1])
-        shared, items = _shared_spans(words.of_text(text), firsts[own] - words.bounds[text], hashes[own], hits.as_py() or [])
+        places = firsts[own] - words.bounds[text]
+        shared, items = _shared_spans(words.of_text(text), places, hashes[own], hits.as_py() or [])
         spans.append(shared)
         item_ids.append(sorted(items - {None}))
     return {**{name: batch[name] for name in _DOCUMENT}, "spans": spans, "item_ids": item_ids}

@@ -122,7 +122,8 @@ class _Scanner:
     def scan(self, batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"], ALPHANUMERIC)
         joined, spaces = words.single_spaced()
-        found = [self._matches(joined[start : end + 1].decode(errors="replace")) for start, end in pairwise(spaces[words.bounds])]
+        normalised = (joined[start : end + 1].decode(errors="replace") for start, end in pairwise(spaces[words.bounds]))
+        found = map(self._matches, normalised)
         matches = [self._described(own, words, text) if own else [] for text, own in enumerate(found)]
         return {"doc_id": batch["doc_id"], "n_words": words.counts, "matches": matches}
 

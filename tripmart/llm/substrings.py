@@ -87,7 +87,8 @@ def duplicate_spans(words: list[bytes], blocks: Iterable[list[bytes]], min_words
 
     def longest_factor(at: int) -> int:
         places = index.get(windows[at], ())
-        return max((common_prefix(block[start:], words[at : at + len(block) - start]) for block, start in places), default=0)
+        lengths = (common_prefix(block[start:], words[at : at + len(block) - start]) for block, start in places)
+        return max(lengths, default=0)
 
     spans, at = [], 0
     while at < len(windows):
@@ -125,7 +126,9 @@ def _links_to_earlier_blocks(corpus: DataFrame, min_words: int, block_words: int
     return map_batches(index.repartition("bucket").sortWithinPartitions("bucket"), _link_buckets, _LINKS).distinct()
 
 
-def _index_slices(min_words: int, block_words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _index_slices(
+    min_words: int, block_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The first holder of each window of a slice. The links within the slice ride along in rows of their own."""
     for batch in text_slices(batches, INDEX_SLICE_BYTES):
         words = Words(batch["text"], VERBATIM)

@@ -102,16 +102,19 @@ class _Encoder:
         recalled = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(distinct)), recalled)
         new = distinct.take(unknown)
-        learned = [self._learn(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL)]
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        learned = [self._learn(words.to_pylist()) for words in calls]
         found = pa.chunked_array([*self._known["ids"].filter(places.is_valid()).chunks, *learned], pa.binary())
         if learned:
-            self._known = pa.concat_tables([self._known, pa.table([new, pa.concat_arrays(learned)], schema=_KNOWN_WORDS)])
+            added = pa.table([new, pa.concat_arrays(learned)], schema=_KNOWN_WORDS)
+            self._known = pa.concat_tables([self._known, added])
         return found.combine_chunks().take(np.argsort(np.concatenate([recalled, unknown])))
 
     def _learn(self, words: list[bytes]) -> pa.Array:
         """Encode the words in short texts, which is fastest, or one by one if the divider proves ambiguous."""
         divider = f" {_DIVIDER}".encode()
-        divided = (divider.join(words[at : at + _WORDS_PER_TEXT]) + divider for at in range(0, len(words), _WORDS_PER_TEXT))
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        divided = (divider.join(words[at : at + _WORDS_PER_TEXT]) + divider for at in starts)
         ids = self._encode_each([text.decode(errors="replace") for text in divided])[0]
         ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
         if len(ends) == len(words):

@@ -35,7 +35,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     several labels for one id the greatest holds. Repeated documents are drawn once, and one that
     would fill over a quarter of the bound is passed over.
     """
-    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     corpus, order = keyed_texts(docs), [F.xxhash64("doc_id"), "doc_id"]
     drawn = store(known.join(corpus, "doc_id", "left_semi").orderBy(*order).limit(bound.documents))
     found = store(corpus.join(F.broadcast(drawn), "doc_id").withColumn("size", F.octet_length("text")))
