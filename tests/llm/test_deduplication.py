@@ -1,6 +1,7 @@
 """Exact copies, near copies and repeated passages."""
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_rows, frame, rows_of
-from tripmart.llm import substrings
+from tripmart.llm import substrings, verification
 from tripmart.llm.exact_dedup import find_copies, merge_tree
 from tripmart.llm.near_dedup import find_near_copies
 from tripmart.llm.substrings import remove_repeated_passages
@@ -26,7 +27,14 @@ def test_one_of_repeated_rows_is_kept_and_a_null_id_loses(spark):
     rows = [(7, "a"), (7, "a"), (None, "a"), (7, "b"), (None, "c"), (None, "c")]
     assert_rows(
         find_copies(documents(spark, rows)).select("doc_id", "keep_id", "group_size", "kept"),
-        [(7, 7, 3, True), (7, 7, 3, False), (None, 7, 3, False), (7, 7, 1, True), (None, None, 2, True), (None, None, 2, False)],
+        [
+            (7, 7, 3, True),
+            (7, 7, 3, False),
+            (None, 7, 3, False),
+            (7, 7, 1, True),
+            (None, None, 2, True),
+            (None, None, 2, False),
+        ],
     )
 
 
@@ -40,7 +48,8 @@ def test_colliding_digests_are_kept_apart_by_their_witnesses(spark, capsys):
     assert_rows(root.select("keeper.doc_id", "group_size"), [(1, 2), (2, 1), (3, 1)])
 
 
-def test_near_copies_in_a_crowd_a_chain_and_odd_texts_equal_brute_force(spark):
+def test_near_copies_in_a_crowd_a_chain_and_odd_texts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(verification, "TILES_PER_LIST", 3)
     crowd = [edited(prose(1, 100), seed, 1 + seed % 3) for seed in range(150)]
     chain = [prose(2, 100)]
     for step in range(12):
@@ -48,7 +57,7 @@ def test_near_copies_in_a_crowd_a_chain_and_odd_texts_equal_brute_force(spark):
     long = prose(3, 60_000)
     # 17 of 20 shingles tie with the threshold, and 16 of 19 fall short.
     ties = [" ".join(prose(seed, 30).split()[:words]) for seed, words in ((4, 22), (4, 19), (5, 21), (5, 18))]
-    texts = [*crowd, *crowd[:9], *chain, long, edited(long, 0, 900), *ties, *ODD_TEXTS, *ODD_TEXTS, "ONE  two", "la la la"]
+    texts = [*crowd, *crowd[:9], *chain, long, edited(long, 0, 900), *ties, *ODD_TEXTS * 2, "ONE  two", "la la la"]
     rows = list(zip(random.Random(0).sample(range(-50, 500), len(texts)), texts, strict=True))
     expected = brute_force.near_copies(rows, 3, "0.85")
     assert 20 < len({component for _, _, component, _ in expected[:150]}) < 130
@@ -56,6 +65,25 @@ def test_near_copies_in_a_crowd_a_chain_and_odd_texts_equal_brute_force(spark):
     assert_rows(found.drop("text_key"), expected)
 
 
+def test_pages_of_one_template_are_set_aside_without_being_compared(spark):
+    pages = [f"{prose(0, 80)} {prose(seed, 20)}" for seed in range(1, 200)]
+    pages.append(edited(pages[7], 0, 1))
+    texts = frame(spark, enumerate(pages), "node long, text string")
+    cells = texts.selectExpr("0L AS cell", "node", "98L AS n_shingles", "node AS component", "true AS probe")
+    verifier = verification.Verifier(texts, 3, Fraction("0.85"), tile_shingles=1_000)
+    assert_rows(verifier.without_loners(cells).select("node"), [(7,), (199,)])
+    assert_rows(verifier.links(cells).distinct(), [(199, 7)])
+
+
+def test_a_node_that_can_just_reach_the_threshold_is_no_loner(spark):
+    words = prose(4, 23).split()
+    rows = [(size, " ".join(words[: size + 2])) for size in (17, 20)] + [(21, " ".join([*words[:19], *"abcd"]))]
+    texts = frame(spark, rows, "node long, text string")
+    cells = texts.selectExpr("0L AS cell", "node", "node AS n_shingles", "node AS component", "true AS probe")
+    verifier = verification.Verifier(texts, 3, Fraction("0.85"), tile_shingles=1)
+    assert_rows(verifier.without_loners(cells).select("node"), [(17,), (20,)])
+
+
 def test_near_copies_with_null_and_repeated_ids(spark):
     text = prose(1, 204)
     rows = [(5, text), (5, text), (None, edited(text, 1, 1)), (5, "other"), (None, "alone"), (None, None)]
@@ -82,11 +110,13 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, min_words, bloc
     texts += [long, edited(long, 0, 2_000), passage.upper(), *ODD_TEXTS, *ODD_TEXTS]
     rows = list(zip(random.Random(0).sample(range(-(2**62), 2**62, 2**50), len(texts)), texts, strict=True))
     result = remove_repeated_passages(documents(spark, rows).repartition(5), min_words, block_words)
-    assert_rows(result.select("doc_id", "n_words", "n_removed", "text"), brute_force.without_repeated_passages(rows, min_words))
+    expected = brute_force.without_repeated_passages(rows, min_words)
+    assert_rows(result.select("doc_id", "n_words", "n_removed", "text"), expected)
 
 
 def test_only_a_smaller_id_makes_a_passage_a_repeat(spark):
     rows = [(None, "a b c"), (2, "a b c a b c"), (2, "a b c"), (2, "x y z"), (3, "a b c - x y z"), (3, "a b c - x y z")]
     result = rows_of(remove_repeated_passages(documents(spark, rows), min_words=3).select("doc_id", "text", "spans"))
     assert_rows([row[:2] for row in result], [*rows[:4], (3, "-"), (3, "-")])
-    assert [spans for doc_id, _, spans in result if doc_id == 3] == [[{"start": 0, "end": 3}, {"start": 4, "end": 7}]] * 2
+    removed = [{"start": 0, "end": 3}, {"start": 4, "end": 7}]
+    assert [spans for doc_id, _, spans in result if doc_id == 3] == [removed, removed]

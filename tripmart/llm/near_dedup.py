@@ -5,6 +5,7 @@ share a bucket, and every two nodes of a bucket end up either compared or known
 
 1. Each node is compared with its bucket's leader. That takes linear work and connects most copies.
 2. Where a bucket still spans several components, those outside its largest are compared with all of it.
+   If they are many, the nodes that cannot reach the threshold with any other are set aside first.
 
 No bucket is capped and no list of its pairs is made. Comparisons happen in *tiles* of a fixed size,
 where a union-find reduces the confirmed links to a forest. The forests are joined by a distributed
@@ -13,6 +14,8 @@ search for components.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,7 +25,7 @@ from tripmart.graphs.components import connected_components, with_component
 from tripmart.llm.batches import Columns, map_texts
 from tripmart.llm.corpus import identity, keep_chosen, keyed_texts, look_up, seniority, store, store_numbered
 from tripmart.llm.signatures import band_hashes, band_width, shingle_sets, super_min_hash
-from tripmart.llm.verification import confirmed_links
+from tripmart.llm.verification import Verifier
 from tripmart.llm.words import CASELESS, Words
 from tripmart.operators.joins import broadcast_if_small
 
@@ -78,13 +81,11 @@ def find_near_copies(
     nodes = store(nodes.withColumn("node", F.col("row")))
 
     members = _bucket_members(nodes)
-    candidates = _candidate_texts(corpus, nodes, members)
-
-    def connect(cells: DataFrame) -> DataFrame:
-        return connected_components(store(confirmed_links(store(cells), candidates, shingle_words, threshold, tile_shingles)))
-
-    around_leaders = connect(_leader_cells(members))
-    across = connect(_open_cells(with_component(members, around_leaders, "node")))
+    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    verifier = Verifier(_candidate_texts(corpus, nodes, members), shingle_words, exact_threshold, tile_shingles)
+    around_leaders = connected_components(store(verifier.links(store(_leader_cells(members)))))
+    still_open = store(_open_cells(with_component(members, around_leaders, "node")))
+    across = connected_components(store(verifier.links(verifier.without_loners(still_open))))
 
     placed = with_component(with_component(nodes.drop("bands"), around_leaders, "node"), across, "component")
     keepers = placed.groupBy("component").agg(F.min(seniority()).alias("keeper"))
@@ -129,6 +130,6 @@ def _open_cells(members: DataFrame) -> DataFrame:
     """One cell per bucket that spans several components. The nodes of its largest need not meet each other."""
     shares = members.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("weight"))
     buckets = shares.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("component", "weight").alias("main"))
-    return members.join(buckets.where("parts > 1"), "bucket").selectExpr(
+    return members.join(broadcast_if_small(store(buckets.where("parts > 1"))), "bucket").selectExpr(
         "bucket AS cell", "node", "n_shingles", "component", "component != main AS probe"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import groupby
@@ -10,56 +11,118 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Columns, map_batches, text_slices
+from tripmart.llm.batches import Columns, map_batches, map_texts, text_slices
 from tripmart.llm.corpus import store
 from tripmart.llm.signatures import shingle_sets
 from tripmart.llm.words import CASELESS, Words, ranges
 from tripmart.operators.joins import broadcast_if_small
 
+# A node's tiles are listed so many at a time, so that even the leader of a huge cell makes no huge row.
+TILES_PER_LIST = 4_096
+
 _LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64()})
 _LINKS_PER_BATCH = 10_000
+_SHINGLES = pa.schema({"cell": pa.int64(), "node": pa.int64(), "shingle": pa.int64()})
 
 
-class _Member(NamedTuple):
-    cell: int
-    tile: int
-    component: int
-    probe: bool
-    target: bool
-    shingles: np.ndarray
+@dataclass(frozen=True)
+class Verifier:
+    """Compares the nodes whose ``texts`` (``node``, ``text``) it is given.
+
+    They come in stored *cells*, whose rows have ``cell``, ``node``, ``n_shingles``, the node's ``component``
+    so far, and whether it is a ``probe``. Two nodes of a cell need comparing only if one is a probe.
+    """
 
+    texts: DataFrame
+    shingle_words: int
+    threshold: Fraction
+    tile_shingles: int
 
-def confirmed_links(
-    cells: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, tile_shingles: int
-) -> DataFrame:
-    """Edges (``src``, ``dst``) that connect the components of every similar pair of a probe and a node of its cell.
+    def links(self, cells: DataFrame) -> DataFrame:
+        """Edges (``src``, ``dst``) that connect the components of every probe and every similar node of its cell."""
+        tiles = _tiles(cells, self.tile_shingles).join(self.texts, "node").repartition("cell", "tile")
+        link = partial(_link_tiles, self.shingle_words, self.threshold)
+        return map_batches(tiles.sortWithinPartitions("cell", "tile"), link, _LINKS)
+
+    def without_loners(self, cells: DataFrame) -> DataFrame:
+        """The cells without nodes that provably match no other there, because too many shingles are theirs alone.
+
+        Pages of one template crowd into the same cells without being similar. Counting their shingles
+        settles that in linear time. It is done where the probes fill more than one tile.
+        """
+        sizes = cells.groupBy("cell").agg(_probed(), F.min("n_shingles").alias("fewest"))
+        crowded = store(sizes.where(F.col("probed") > self.tile_shingles))
+        if crowded.isEmpty():
+            return cells
+        members = cells.join(broadcast_if_small(crowded), "cell")
+        with_texts = members.select("cell", "node").join(self.texts, "node")
+        shingles = map_texts(with_texts, partial(_explode_shingles, self.shingle_words), _SHINGLES)
+        holders = shingles.groupBy("cell", "shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        private = holders.where("holders = 1").groupBy("cell", "node").agg(F.count("*").alias("private"))
+
+        most_shared = F.col("n_shingles") - F.col("private")
+        least_united = F.col("private") + F.greatest("fewest", most_shared)
+        hopeless = most_shared * self.threshold.denominator < least_united * self.threshold.numerator
+        loners = members.join(private, ["cell", "node"]).where(hopeless)
+        return store(cells.join(loners, ["cell", "node"], "left_anti"))
 
-    ``cells`` has ``cell``, ``node``, ``n_shingles``, the node's ``component`` so far, and whether it is a ``probe``.
-    ``texts`` has each ``node`` with its ``text``.
-    """
-    tiles = _tiles(cells, tile_shingles).join(texts, "node").repartition("cell", "tile")
-    link = partial(_link_tiles, shingle_words, Fraction(threshold).limit_denominator(10**6))
-    return map_batches(tiles.sortWithinPartitions("cell", "tile"), link, _LINKS)
+
+def _probed() -> Column:
+    return F.sum(F.when(F.col("probe"), F.col("n_shingles"))).alias("probed")
+
+
+def _explode_shingles(shingle_words: int, batch: pa.RecordBatch) -> Columns:
+    sets = shingle_sets(Words(batch["text"], CASELESS), shingle_words)
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    shingles = np.concatenate(sets).view(np.int64)
+    return {"cell": batch["cell"].take(owners), "node": batch["node"].take(owners), "shingle": shingles}
 
 
 def _tiles(cells: DataFrame, tile_shingles: int) -> DataFrame:
-    """Lay a grid over each cell. A probe is sent along one of its rows, and every node down one of its columns."""
-    grids = cells.groupBy("cell").agg(
-        F.expr(f"ceil(sum(if(probe, n_shingles, 0)) / {tile_shingles}) AS height"),
-        F.expr(f"ceil(sum(n_shingles) / {tile_shingles}) AS width"),
+    """Lay a grid over each cell. Every node is sent down one of its columns, and a probe also along one of its rows.
+
+    A few probes cost little to repeat, so their cell is cut into narrower columns, which spread more evenly.
+    """
+    sizes = cells.groupBy("cell").agg(_probed(), F.count_if("probe").alias("probes"), F.sum("n_shingles").alias("all"))
+    column_shingles = F.least(F.greatest(4 * F.col("probed"), F.lit(tile_shingles / 8)), F.lit(tile_shingles))
+    grids = sizes.where("probes > 0").select(
+        "cell",
+        F.least(F.ceil(F.col("probed") / tile_shingles), "probes").alias("height"),
+        F.ceil(F.col("all") / F.greatest(column_shingles, F.col("probed") / F.col("probes"))).alias("width"),
     )
-    place = {"y": F.expr("pmod(xxhash64(node, 1), height)"), "x": F.expr("pmod(xxhash64(node, 2), width)")}
-    column, row = "sequence(x, x + (height - 1) * width, width)", "sequence(y * width, y * width + width - 1)"
-    placed = cells.join(broadcast_if_small(store(grids)), "cell").withColumns(place)
-    spread = placed.withColumn("tile", F.expr(f"explode(if(probe, array_union({column}, {row}), {column}))"))
-    return spread.selectExpr(
-        "cell", "tile", "node", "component", "probe AND tile div width = y AS probe", "tile % width = x AS target"
+    home = {
+        "own_y": F.expr("pmod(xxhash64(node, 1), height)"),
+        "own_x": F.expr("pmod(xxhash64(node, 2), width)"),
+        "last": F.expr("height - 1 + if(probe, width - 1, 0)"),
+    }
+    place = {
+        "y": F.expr("if(copy < height, copy, own_y)"),
+        "x": F.expr("(own_x + greatest(copy - height + 1, 0)) % width"),
+    }
+    return (
+        cells.join(broadcast_if_small(store(grids)), "cell")
+        .withColumns(home)
+        .withColumn("listed", F.expr(f"explode(sequence(0, last, {TILES_PER_LIST}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(listed, least(listed + {TILES_PER_LIST - 1}, last)))"))
+        .withColumns(place)
+        .selectExpr(
+            "cell", "y * width + x AS tile", "node", "component", "probe AND y = own_y AS probe", "x = own_x AS target"
+        )
     )
 
 
+class _Member(NamedTuple):
+    cell: int
+    tile: int
+    component: int
+    probe: bool
+    target: bool
+    shingles: np.ndarray
+
+
 def _link_tiles(shingle_words: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     links = {"src": [], "dst": []}
     for _, tile in groupby(_members(shingle_words, batches), lambda member: (member.cell, member.tile)):
