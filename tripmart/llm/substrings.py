@@ -68,10 +68,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_words:
     wanted = store(links.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks")))
     sources = corpus.join(broadcast_if_small(wanted), "doc_id")
     blocks = map_texts(sources, partial(_cut_blocks, min_words, block_words), _BLOCKS)
-    delivered = store(links.join(blocks, ["source_id", "block"]).select("doc_id", "words"))
-    references = delivered.groupBy("doc_id").agg(F.collect_list("words").alias("reference"))
+    delivered = links.join(blocks, ["source_id", "block"])
+    references = store(delivered.groupBy("doc_id").agg(F.collect_list("words").alias("reference")))
 
-    parsed = map_texts(corpus.join(references, "doc_id", "left"), partial(_parse_texts, min_words), _PARSED)
+    # A common block takes next to no room in Parquet, so the stored size must not tempt Spark to a broadcast.
+    with_references = corpus.join(references.hint("merge"), "doc_id", "left")
+    parsed = map_texts(with_references, partial(_parse_texts, min_words), _PARSED)
     return parsed.withColumns({"text": F.col("text").cast("string"), "n_removed": span_length("spans")})
 
 
