@@ -26,10 +26,11 @@ from tripmart.llm.batches import Columns, map_texts
 from tripmart.llm.corpus import drop_listed, keyed_texts, store, store_numbered, whole_text
 from tripmart.llm.spans import SPANS, common_prefix, merge_spans, no_spans, span_length
 from tripmart.llm.words import ALPHANUMERIC, Words
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import MAX_BROADCAST_BYTES
 
 FILTER_BITS = 2**26
 
+_SEED_ROW_BYTES = 64
 _SEED = pa.struct({"fingerprint": pa.int64(), "span": pa.int32(), "context": pa.binary(), "offset": pa.int32()})
 _SEEDED_ITEMS = pa.schema({"item_id": pa.string(), "seeds": pa.list_(_SEED)})
 _DOCUMENT = {"doc_id": pa.int64(), "text_key": pa.int64(), "n_words": pa.int64()}
@@ -53,7 +54,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span_words: int =
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text())
     seeded = map_texts(items, partial(_seed_items, span_words), _SEEDED_ITEMS)
     seeds = store(seeded.select("item_id", F.inline("seeds")))
-    spans = [row.span for row in seeds.select("span").distinct().collect()]
+    # Items that repeat each other take little room in Parquet, so the seeds are measured as they are in memory.
+    row_bytes = _SEED_ROW_BYTES + F.octet_length("context") + F.zeroifnull(F.octet_length("item_id"))
+    spans, seed_bytes = seeds.agg(F.collect_set("span"), F.zeroifnull(F.sum(row_bytes))).first()
+    lookup = F.broadcast(seeds) if seed_bytes <= MAX_BROADCAST_BYTES else seeds.hint("merge")
     guarantees = sorted({_guarantee(span, span_words) for span in spans})
 
     screen = partial(_screen, guarantees, _bit_filter(seeds))
@@ -61,7 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span_words: int =
     suspects = screened.where("size(fingerprints) > 0")
     hits = (
         suspects.select("row", F.explode(F.array_distinct("fingerprints")).alias("fingerprint"))
-        .join(broadcast_if_small(seeds), "fingerprint")
+        .join(lookup, "fingerprint")
         .groupBy("row")
         .agg(F.collect_list(F.struct("item_id", *_SEED.names)).alias("hits"))
     )
