@@ -19,33 +19,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tripmart.llm.words import offsets_of, run_starts
 
 SLICE_BYTES = 2**20
-ARROW_BATCH_BYTES = 8 * 2**20
-
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BYTES_PER_BUCKET = 6 * 2**20
 
 Columns = Mapping[str, object]
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Make batches for Python smaller than Spark's default, unless the user has chosen their size.
-
-    A batch of texts is held several times over outside the heap. The setting lasts for the session,
-    because it is read only when a result is computed.
-    """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
-
-
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: pa.Schema
 ) -> DataFrame:
     """Give ``work`` the batches of each partition. It yields the columns of ``schema`` by name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With one allocator, Arrow and NumPy can each reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(batches):
             yield from pa.table(dict(columns), schema).to_batches()
 
-    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 

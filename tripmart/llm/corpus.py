@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.execution import materialize, materialized
@@ -13,6 +13,18 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.tuning import overridden
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's own batch sizes suit rows of a hundred bytes. Batches of texts are far larger, and held several times over.
+_BATCH_SIZES = {
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20,
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the batch sizes that the user has not chosen. This lasts for the session, since results are lazy."""
+    for name, size in _BATCH_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, str(size))
 
 
 def whole_text() -> Column:
@@ -21,7 +33,11 @@ def whole_text() -> Column:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column can clash with those of an operator."""
+    """Only ``doc_id`` and ``text``, so that no other column can clash with those of an operator.
+
+    Every operator starts from this, so it also makes the session ``use_small_batches``.
+    """
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 
 

@@ -12,19 +12,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tripmart.llm.batches import Columns, map_batches, pack, text_slices, unpack
+from tripmart.llm.batches import Columns, map_batches, pack, text_slices
 from tripmart.llm.corpus import texts
-from tripmart.llm.words import VERBATIM, Words, offsets_of, ranges
+from tripmart.llm.words import offsets_of, ranges
 
 TOKEN_ID = np.dtype("<u4")
-SLICE_BYTES = 4 * 2**20
-MAX_REMEMBERED_BYTES = 48 * 2**20
+SLICE_BYTES = 2 * 2**20
+MAX_REMEMBERED_BYTES = 32 * 2**20
 
 _WORDS_PER_CALL, _WORDS_PER_TEXT = 2_048, 16
 # Byte-level tokenizers give this rare word one id, by which the ids of words encoded together can be told apart.
 _DIVIDER = "\a"
 _PROBE = " It's 42  words,\n(or\tless) naïve. "
-_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -87,39 +87,38 @@ class _Encoder:
         """The ids of all the texts, and the bounds of each text among them."""
         if not self._drops_space:
             return self._encode_each(column.to_pylist())
-        words = Words(column, VERBATIM)
-        joined, spaces = words.single_spaced()
-        coded = pack(np.frombuffer(joined, np.uint8), spaces).dictionary_encode()
-        ids, bounds = unpack(self._ids_of(coded.dictionary).take(coded.indices), TOKEN_ID)
-        return ids, bounds[words.bounds]
-
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of distinct words, each of which has a leading space."""
+        words = pc.ascii_split_whitespace(column)
+        coded = words.values.dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return ids.values.to_numpy(), ids.offsets.take(words.offsets).to_numpy()
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
         if self._known.nbytes > MAX_REMEMBERED_BYTES:
             # The words that came first are, on the whole, the frequent ones.
-            self._known = self._known[: len(self._known) // 2]
+            self._known = self._known[: len(self._known) * 3 // 4]
         places = pc.index_in(self._known["word"], value_set=distinct)
         recalled = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(distinct)), recalled)
         new = distinct.take(unknown)
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         learned = [self._learn(words.to_pylist()) for words in calls]
-        found = pa.chunked_array([*self._known["ids"].filter(places.is_valid()).chunks, *learned], pa.binary())
+        found = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *learned])
         if learned:
             added = pa.table([new, pa.concat_arrays(learned)], schema=_KNOWN_WORDS)
             self._known = pa.concat_tables([self._known, added])
-        return found.combine_chunks().take(np.argsort(np.concatenate([recalled, unknown])))
+        return found.take(np.argsort(np.concatenate([recalled, unknown])))
 
-    def _learn(self, words: list[bytes]) -> pa.Array:
+    def _learn(self, words: list[str]) -> pa.ListArray:
         """Encode the words in short texts, which is fastest, or one by one if the divider proves ambiguous."""
-        divider = f" {_DIVIDER}".encode()
-        starts = range(0, len(words), _WORDS_PER_TEXT)
-        divided = (divider.join(words[at : at + _WORDS_PER_TEXT]) + divider for at in starts)
-        ids = self._encode_each([text.decode(errors="replace") for text in divided])[0]
+        divider, starts = f" {_DIVIDER} ", range(0, len(words), _WORDS_PER_TEXT)
+        ids = self._encode_each([divider.join(words[at : at + _WORDS_PER_TEXT]) + divider for at in starts])[0]
         ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
         if len(ends) == len(words):
-            return pack(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        return pack(*self._encode_each([word.decode(errors="replace") for word in words]))
+            ids, bounds = np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        else:
+            ids, bounds = self._encode_each(words)
+        return pa.ListArray.from_arrays(bounds, ids)
 
     def _encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]

@@ -22,8 +22,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import limit_arrow_batches, text_slices
-from tripmart.llm.corpus import texts, whole_text
+from tripmart.llm.batches import text_slices
+from tripmart.llm.corpus import texts, use_small_batches, whole_text
 from tripmart.llm.signatures import shingle_sets
 from tripmart.llm.training import DEFAULT_BOUND, SampleBound, labelled_sample, sigmoid
 from tripmart.llm.words import ALPHANUMERIC, Words, even_parts, offsets_of, run_starts, scramble
@@ -58,12 +58,11 @@ class ToxicityModel:
         Each row is scored on its own and whole, whatever its ``doc_id``, and nothing is shuffled. A null or
         empty text is one empty window. Other columns are ignored, and no rows give no rows.
         """
-        limit_arrow_batches(docs.sparkSession)
         return texts(docs).select("doc_id", self._score_of_text().alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """The rows that score below the threshold, with all their columns. This is one pass without a shuffle."""
-        limit_arrow_batches(docs.sparkSession)
+        use_small_batches(docs.sparkSession)
         return docs.where(self._score_of_text() < threshold)
 
     def _score_of_text(self) -> Column:
