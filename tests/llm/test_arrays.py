@@ -17,7 +17,7 @@ from tripmart.llm.decontamination import winnow
 from tripmart.llm.packing import best_fit_decreasing, improve
 from tripmart.llm.signatures import band_width, super_min_hash
 from tripmart.llm.substrings import duplicate_spans
-from tripmart.llm.words import ALPHANUMERIC, GOLDEN, VERBATIM, Words, scramble
+from tripmart.llm.words import ALPHANUMERIC, GOLDEN, VERBATIM, Words, scramble, stable_order
 
 patient = settings(deadline=None, database=None)
 TEXTS = st.lists(st.none() | st.text("abZ9 \t\n.\x00é 😀") | st.sampled_from(ODD_TEXTS), max_size=5)
@@ -93,6 +93,12 @@ def test_signatures_estimate_similarity_without_bias_and_vary_less_than_independ
     assert estimates.var() < 0.7 * (0.5 * 0.5 / 64)
 
 
+@patient
+@given(st.lists(st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1)))
+def test_hashes_that_differ_only_in_their_low_bits_are_ordered_stably(values):
+    assert stable_order(np.array(values, np.uint64)).tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
 def test_bands_are_as_wide_as_the_miss_rate_allows():
     assert [band_width(256, threshold, 1e-5) for threshold in (0.8, 0.85, 1)] == [6, 7, 256]
     with pytest.raises(ValueError, match="too short"):

@@ -8,7 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame, rows_of
-from tripmart.llm import language_model
+from tripmart.llm import ngram_counts
 from tripmart.llm.language_model import score_fluency
 from tripmart.llm.quality import fit_quality
 from tripmart.llm.toxicity import fit_toxicity
@@ -83,13 +83,18 @@ def test_the_training_sample_keeps_within_its_bound(spark):
 
 @pytest.mark.parametrize(("order", "separate"), [(1, False), (4, False), (3, True)])
 def test_backoff_scores_equal_brute_force(spark, monkeypatch, order, separate):
-    monkeypatch.setattr(language_model, "MERGE_ENTRIES", 10)
+    monkeypatch.setattr(ngram_counts, "MERGE_ENTRIES", 10)
     rows = [(seed, prose(seed, seed, vocabulary=8)) for seed in range(60)] + ODD_ROWS + [(99, prose(99, 30_000))]
     reference = [(0, prose(100, 500, vocabulary=6)), (None, "one two"), (1, None)] if separate else None
     scores = score_fluency(documents(spark, rows), reference and documents(spark, reference), order)
     assert_rows(scores, brute_force.backoff_scores(rows, reference, order))
 
 
+def test_only_counts_are_shuffled_to_be_scored(spark, capsys):
+    score_fluency(documents(spark, ODD_ROWS), order=1).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_backoff_score_worked_out_by_hand(spark):
     [row] = score_fluency(documents(spark, [(1, "A b c, d new")]), documents(spark, [(1, "a b c a b a c d")])).collect()
     # a: 4/9. b after a: 2/3. c after a b: 1/2. d after c alone: 0.4 * 1/2. An unseen word: 0.4 * 0.4 * 1/9.

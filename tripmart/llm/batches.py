@@ -14,8 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripmart.llm.corpus import shuffle_partitions
 from tripmart.llm.words import offsets_of, run_starts
 
 SLICE_BYTES = 2**20
@@ -58,6 +60,18 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, I
     return groupby(parts, lambda part: part[key][0].as_py())
 
 
+def bucket_count(spark: SparkSession, text_bytes: int) -> int:
+    """Enough buckets for the n-grams of so much text, and equally many for each shuffle partition."""
+    partitions = shuffle_partitions(spark)
+    return partitions * (text_bytes // (partitions * TEXT_BYTES_PER_BUCKET) + 1)
+
+
+def dealt_by_bucket(rows: DataFrame) -> DataFrame:
+    """Give the shuffle partitions each ``bucket`` in turn. Hashing would give some several times their share."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(partitions, (F.col("bucket") % partitions).cast("int"))
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Buckets are ranges of hashes, so sorted hashes are also sorted by bucket."""
     return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))

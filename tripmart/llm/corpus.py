@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.execution import materialize, materialized
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.sinks.warehouse import Warehouse
 from tripmart.tuning import overridden
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -56,6 +57,10 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files behind them at once."""
     with overridden(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
@@ -76,6 +81,16 @@ def store_numbered(rows: DataFrame) -> DataFrame:
     return store(rows.withColumns({"row": F.monotonically_increasing_id(), "partition": F.spark_partition_id()}))
 
 
+def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``store`` the rows as a table that is bucketed by ``key``, so that grouping by it needs no further shuffle."""
+    spark = rows.sparkSession
+    table = Warehouse.scratch(spark).table("bucketed")
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with overridden(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).saveAsTable(table.name)
+    return table.read()
+
+
 def seniority(*carried: str) -> Column:
     """Orders numbered rows by ``doc_id``, with null last and without ties."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", *carried)

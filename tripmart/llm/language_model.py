@@ -12,13 +12,14 @@ The model is a relation, never an object in one place. For each order:
 3. In the same pass each bucket of the table is merge-joined with the chunks' entries.
 
 The joined counts then return to their chunks, where the scores are summed per document. Chunks and
-buckets have a fixed size, and their number grows with the corpus. N-grams are known by 64-bit hashes.
+buckets have a fixed size, and their number grows with the corpus. The chunks are stored as a bucketed
+table, so the texts are shuffled once for all of this. N-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +28,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.llm.batches import Columns, bucket_of, groups, map_batches, map_texts, pack, pack_by_bucket, unpack
-from tripmart.llm.corpus import store, texts
-from tripmart.llm.words import ALPHANUMERIC, Words, ranges, run_starts
+from tripmart.llm.batches import Columns, bucket_count, map_texts
+from tripmart.llm.corpus import store, store_bucketed, texts
+from tripmart.llm.ngram_counts import counts_of, explode_ngrams, join_counts
+from tripmart.llm.words import ALPHANUMERIC, Words, ranges, run_starts, stable_order
 
-CHUNK_WORDS = 500_000
-BUCKET_WORDS = 1_000_000
-MIN_CHUNKS, MIN_BUCKETS = 16, 256
-MERGE_ENTRIES = 2**20
+CHUNK_BYTES = 3 * 2**20
+MIN_CHUNKS = 16
 
-_SIZES = pa.schema({"words": pa.int64(), "rows": pa.int64()})
-_ENTRIES = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()})
-_JOINED = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "totals": pa.binary()})
+_SIZES = pa.schema({"words": pa.int64(), "bytes": pa.int64()})
 _SCORES = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_unseen": pa.int64(), "log10_score": pa.float64()})
 
 
-def score_fluency(docs: DataFrame, reference: DataFrame | None = None, order: int = 3, backoff: float = 0.4) -> DataFrame:
+class _Chunked(NamedTuple):
+    """Stored texts with the number of their ``chunk``, and how much they hold."""
+
+    rows: DataFrame
+    words: int
+    text_bytes: int
+
+
+def score_fluency(
+    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+) -> DataFrame:
     """Score each text by the n-gram counts of all of ``reference``, or else of all the other rows of ``docs``.
 
     Words are alphanumeric, with A-Z in lower case, and contexts do not reach across texts. Returns per
@@ -55,94 +63,35 @@ def score_fluency(docs: DataFrame, reference: DataFrame | None = None, order: in
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive, and backoff above 0 and at most 1")
-    (scored, scored_words), leave_out = _chunked(docs), reference is None
-    counted, counted_words = (scored, scored_words) if leave_out else _chunked(reference)
-    buckets = max(max(scored_words, counted_words) // BUCKET_WORDS, MIN_BUCKETS)
+    scored, leave_out = _chunked(docs), reference is None
+    counted = scored if leave_out else _chunked(reference)
+    counted_words = counted.words
+    buckets = bucket_count(docs.sparkSession, max(scored.text_bytes, counted.text_bytes))
 
     def joined_counts(size: int) -> DataFrame:
-        if leave_out:
-            entries = _entries(scored, size, buckets, probing=[False, True])
-        else:
-            entries = _entries(counted, size, buckets, probing=[False])
-            entries = entries.union(_entries(scored, size, buckets, probing=[True]))
-        in_turn = entries.repartition("bucket").withColumn("probing", F.explode("probing"))
-        joined = map_batches(in_turn.sortWithinPartitions("bucket", "probing"), _count_and_join, _JOINED)
-        return store(joined).withColumn("size", F.lit(size))
-
-    # One order at a time, the largest first, so that only one of these shuffles is on disk at once.
-    counts = reduce(DataFrame.union, map(joined_counts, range(order, 0, -1)))
+        others = None if leave_out else explode_ngrams(counted.rows, size, buckets)
+        return store(join_counts(explode_ngrams(scored.rows, size, buckets), others)).withColumn("size", F.lit(size))
 
     def score(chunk: pa.Table, joined: pa.Table) -> pa.Table:
         return _score_chunk(chunk, joined, order, backoff, counted_words, leave_out)
 
-    scores = scored.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, from_arrow_schema(_SCORES))
+    # One order at a time, the largest first, so that only one of these shuffles is on disk at once.
+    counts = reduce(DataFrame.union, map(joined_counts, range(order, 0, -1)))
+    by_chunk = scored.rows.groupBy("chunk").cogroup(counts.groupBy("chunk"))
+    scores = by_chunk.applyInArrow(score, from_arrow_schema(_SCORES))
     return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
 
 
-def _chunked(docs: DataFrame) -> tuple[DataFrame, int]:
-    """The texts with the number of their ``chunk``, and their number of words."""
-
+def _chunked(docs: DataFrame) -> _Chunked:
     def measure(batch: pa.RecordBatch) -> Columns:
-        return {"words": [len(Words(batch["text"], ALPHANUMERIC).starts)], "rows": [len(batch)]}
+        return {"words": [len(Words(batch["text"], ALPHANUMERIC).starts)], "bytes": [batch.nbytes]}
 
     corpus = texts(docs)
-    words, rows = (total or 0 for total in map_texts(corpus, measure, _SIZES).agg(F.sum("words"), F.sum("rows")).first())
-    chunks = max((words + rows) // CHUNK_WORDS, MIN_CHUNKS)
-    return corpus.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))), words
-
-
-def _entries(chunked: DataFrame, size: int, buckets: int, probing: list[bool]) -> DataFrame:
-    """Each chunk's distinct n-grams in order of hash. They add to the count table, probe it, or do both."""
-
-    def explode_ngrams(chunk: pa.Table) -> pa.Table:
-        hashes = np.sort(Words(chunk["text"], ALPHANUMERIC).grams(size)[1])
-        firsts = np.flatnonzero(run_starts(hashes))
-        counts = np.diff(firsts, append=len(hashes)).astype(np.uint32)
-        rows = pack_by_bucket(bucket_of(hashes[firsts], buckets), hashes=hashes[firsts], counts=counts)
-        return pa.table({"chunk": pa.repeat(chunk["chunk"][0], len(rows["bucket"])), **rows}, _ENTRIES)
-
-    entries = chunked.groupBy("chunk").applyInArrow(explode_ngrams, from_arrow_schema(_ENTRIES))
-    return entries.withColumn("probing", F.lit(probing))
-
-
-class _CountTable:
-    """One bucket of the count table. Its size follows the distinct n-grams, not the entries added."""
-
-    def __init__(self) -> None:
-        # A last entry with the greatest hash gives every search a place to end.
-        self._hashes = [np.array([np.iinfo(np.uint64).max], np.uint64)]
-        self._counts = [np.zeros(1, np.int64)]
-
-    def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        self._hashes.append(hashes)
-        self._counts.append(counts)
-        if sum(map(len, self._hashes[1:])) > MERGE_ENTRIES:
-            self._sum_up()
-
-    def totals(self, hashes: np.ndarray) -> np.ndarray:
-        if len(self._hashes) > 1:
-            self._sum_up()
-        places = np.searchsorted(self._hashes[0], hashes)
-        return np.where(self._hashes[0][places] == hashes, self._counts[0][places], 0)
-
-    def _sum_up(self) -> None:
-        hashes, counts = np.concatenate(self._hashes), np.concatenate(self._counts)
-        order = np.argsort(hashes)
-        firsts = np.flatnonzero(run_starts(hashes[order]))
-        self._hashes, self._counts = [hashes[order[firsts]]], [np.add.reduceat(counts[order], firsts)]
-
-
-def _count_and_join(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Sum a bucket's counting entries, then stream its probing entries past the sums."""
-    for _, parts in groups(batches, "bucket"):
-        table = _CountTable()
-        for part in parts:
-            counting, probing = part.slice(0, part["probing"].false_count), part.slice(part["probing"].false_count)
-            if len(counting):
-                table.add(unpack(counting["hashes"], np.uint64)[0], unpack(counting["counts"], np.uint32)[0])
-            if len(probing):
-                hashes, bounds = unpack(probing["hashes"], np.uint64)
-                yield {"chunk": probing["chunk"], "bucket": probing["bucket"], "totals": pack(table.totals(hashes), bounds)}
+    words, text_bytes = map_texts(corpus, measure, _SIZES).groupBy().sum().fillna(0).first()
+    # The partition is part of the hash, so that repeats of one row stay as widely spread as they were.
+    place = F.xxhash64("doc_id", "text", F.spark_partition_id())
+    chunk = F.pmod(place, F.lit(max(text_bytes // CHUNK_BYTES, MIN_CHUNKS)))
+    return _Chunked(store_bucketed(corpus.withColumn("chunk", chunk), "chunk"), words, text_bytes)
 
 
 def _score_chunk(
@@ -166,7 +115,7 @@ def _score_chunk(
 
     logs = np.log10(scores) + (longest - used) * np.log10(backoff)
     sums = np.bincount(owners, logs, texts_in_chunk).astype(np.float64)
-    return pa.table({"doc_id": chunk["doc_id"], "n_words": words.counts, "n_unseen": unseen, "log10_score": sums}, _SCORES)
+    return pa.table([chunk["doc_id"], words.counts, unseen, sums], schema=_SCORES)
 
 
 def _counts_ending_at(words: Words, joined: pa.Table, size: int, leave_out: bool) -> np.ndarray:
@@ -174,12 +123,12 @@ def _counts_ending_at(words: Words, joined: pa.Table, size: int, leave_out: bool
     counts = np.zeros(len(words.starts), np.int64)
     firsts, hashes = words.grams(size)
     if len(firsts):
-        answers = joined.filter(pc.equal(joined["size"], size)).sort_by("bucket")["totals"]
-        entry = np.unique(hashes, return_inverse=True)[1]
-        totals = unpack(answers.combine_chunks(), np.int64)[0][entry]
+        [answers] = joined.filter(pc.equal(joined["size"], size)).sort_by("bucket").combine_chunks().to_batches()
+        by_hash = stable_order(hashes)
+        firsts, new_entry = firsts[by_hash], run_starts(hashes[by_hash])
+        totals = counts_of(answers)[np.cumsum(new_entry) - 1]
         if leave_out:
-            entry_in_text = entry * len(words.counts) + words.owners()[firsts]
-            _, which, occurrences = np.unique(entry_in_text, return_inverse=True, return_counts=True)
-            totals -= occurrences[which]
+            own = np.diff(np.flatnonzero(new_entry | run_starts(words.owners()[firsts])), append=len(firsts))
+            totals -= np.repeat(own, own)
         counts[firsts + size - 1] = totals
     return counts

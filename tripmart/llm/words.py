@@ -125,6 +125,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort. A plain sort with the places in the low bits does nearly all of it, several times faster."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    nearly = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def even_parts(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut each stretch between two bounds into equal parts of at most ``size``; an empty stretch is one part.
 
