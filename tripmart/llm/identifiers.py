@@ -7,9 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.llm.offsets import located
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -24,8 +26,9 @@ class Kind:
     is_valid: Callable[[Column], Column]
     entity: Callable[[Column], Column]
 
-    def matches(self, text: Column) -> Column:
-        return F.when(text.rlike(self.clue), F.regexp_extract_all(text, F.lit(self.pattern), 0))
+    def occurs_in(self, text: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        return text.rlike(self.clue) & F.exists(matches, lambda value: self.is_valid(value))
 
 
 def _digits(value: Column) -> Column:
@@ -60,28 +63,24 @@ KINDS = (
 
 
 def has_identifier(text: Column) -> Column:
-    found = (F.coalesce(F.exists(kind.matches(text), lambda value: kind.is_valid(value)), F.lit(False)) for kind in KINDS)
-    return text.rlike("[0-9@]") & reduce(operator.or_, found)
+    """Whether ``mentions`` would find anything, at a fraction of its cost."""
+    return text.rlike("[0-9@]") & reduce(operator.or_, (kind.occurs_in(text) for kind in KINDS))
 
 
-def mentions(rows: DataFrame) -> DataFrame:
-    """The identifiers in the ``text`` of each ``row``: their ``kind``, ``start``, ``end`` and ``entity``."""
-    found = [
-        located(rows.where(F.col("text").rlike(kind.clue)), kind.pattern)
-        .where(kind.is_valid(F.col("value")))
-        .select("row", F.lit(kind.name).alias("kind"), "start", "end", kind.entity(F.col("value")).alias("entity"))
-        for kind in KINDS
-    ]
-    return reduce(DataFrame.union, found)
+def mentions(text: Column) -> Column:
+    """A sorted array of the identifiers: ``start``, the ``rank`` of their kind, ``end``, ``kind`` and ``entity``."""
 
+    def of_kind(rank: int, kind: Kind) -> Column:
+        def mention(match: Column) -> Column:
+            return F.struct(
+                match["start"].alias("start"),
+                F.lit(rank).alias("rank"),
+                match["end"].alias("end"),
+                F.lit(kind.name).alias("kind"),
+                kind.entity(match["value"]).alias("entity"),
+            )
 
-def located(rows: DataFrame, pattern: str) -> DataFrame:
-    """Each ``value`` that the pattern matches in the ``text`` of a ``row``, from ``start`` to ``end`` in code points.
+        valid = F.filter(located(text, kind.pattern), lambda match: kind.is_valid(match["value"]))
+        return F.when(text.rlike(kind.clue), F.transform(valid, mention)).otherwise(F.array())
 
-    Spark reports no offsets of matches. They are the running total of the matches and the gaps before them.
-    """
-    pieces = F.arrays_zip(F.split("text", pattern).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("value"))
-    matches = rows.select("row", F.posexplode(pieces).alias("number", "piece")).where("piece.value IS NOT NULL")
-    measured = matches.selectExpr("row", "number", "piece.value", "length(piece.gap) + length(piece.value) AS advance")
-    end = F.sum("advance").over(Window.partitionBy("row").orderBy("number").rowsBetween(Window.unboundedPreceding, 0))
-    return measured.select("row", "value", (end - F.length("value")).alias("start"), end.alias("end"))
+    return F.sort_array(F.concat(*(of_kind(rank, kind) for rank, kind in enumerate(KINDS))))

@@ -12,31 +12,34 @@ that mentions the entity. If even those reach the threshold, the term is removed
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import keyed_texts, store, store_numbered
-from tripmart.llm.identifiers import KINDS, has_identifier, located, mentions
+from tripmart.llm.identifiers import KINDS, has_identifier, mentions
+from tripmart.llm.offsets import cut, let, located, replaced, widened
 from tripmart.operators.joins import broadcast_if_small
 
 GENERALISED, REMOVED = "generalised", "removed"
-SPAN_KINDS = (*(kind.name for kind in KINDS), GENERALISED, REMOVED)
 STEM_LETTERS = 2
+# Forms are screened by their hash modulo this number, which bounds the list that is broadcast for it.
+FILTER_CELLS = 2**19
 
 _TERM = rf"\p{{L}}{{{STEM_LETTERS + 1},}}+"
+_CUT_WORDS = r"\A\p{L}++|\p{L}++\z"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, context_chars: int = 100, min_texts: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, context_chars: int = 100) -> DataFrame:
     """Mask identifiers, and generalise or remove the terms that disclose them.
 
-    Terms are runs of three or more letters, in any case. A term stands close to an identifier if at
-    most ``context_chars`` lie between them. A single text is no evidence, since its rare words would all
-    seem to be tied to its identifiers, so the two must stand close in ``min_texts`` different texts.
+    Terms are runs of three or more letters outside identifiers, in any case. A term stands close to an
+    identifier if it lies within ``context_chars`` of it. A single text is no evidence, since its rare
+    words would all seem to be tied to its identifiers, so the two must stand close in different texts.
 
-    Returns per row ``doc_id``, the ``spans`` (``kind``, ``start``, ``end``; code points, end exclusive; ordered by
-    start and then as ``SPAN_KINDS``) and the sanitised ``text``. In it an identifier reads ``[email]`` and so
-    on, a generalised term ``ab*`` and a removed one ``[removed]``.
+    Returns per row ``doc_id``, the ``spans`` (``kind``, ``start``, ``end``; code points, end exclusive; ordered
+    by start and then as ``KINDS``) and the sanitised ``text``. In it an identifier reads ``[email]`` and
+    so on, a generalised term ``ab*`` and a removed one ``[removed]``.
 
     A text without identifiers is unchanged, and a null text is empty. Each row counts and is sanitised
     on its own and whole, whatever its ``doc_id``. Overlapping identifiers are all reported and masked.
@@ -44,105 +47,110 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, context_chars: int = 100,
     """
     if context_chars < 1:
         raise ValueError(f"context_chars must be positive, not {context_chars}")
-    corpus = keyed_texts(docs)
-    personal = store_numbered(corpus.where(has_identifier(F.col("text"))))
-    mentioned = store(mentions(personal).join(personal.select("row", "text_key"), "row"))
+    corpus, is_personal = keyed_texts(docs), has_identifier(F.col("text"))
+    personal = store_numbered(corpus.where(is_personal).withColumn("mentions", mentions(F.col("text"))))
+    revealing = store(_disclosures(corpus, personal, context_chars).where(F.col("disclosure") >= threshold))
+    term_edits = _term_edits(personal, _risks(revealing))
 
-    recurring = _recurring_mentions(mentioned, min_texts)
-    terms = _terms_outside(mentioned, personal.join(recurring.select("row").distinct(), "row"))
-    disclosures = _disclosures(corpus, recurring, terms, context_chars, min_texts)
-    revealing = store(disclosures.where(F.col("disclosure") >= threshold).select("entity", "form"))
+    def mask(mention: Column) -> Column:
+        return mention.withField("replacement", F.format_string("[%s]", mention["kind"])).dropFields("entity")
 
-    masks = mentioned.selectExpr("row", "kind", "start", "end", "concat('[', kind, ']') AS replacement")
-    edits = _edits_per_row(masks.unionByName(_term_edits(terms, revealing, recurring)))
-    spans = F.transform("edits", lambda edit: F.struct(edit.kind, edit.start, edit.end)).cast(_SPANS)
-    changed = personal.join(edits, "row").select("doc_id", spans.alias("spans"), _edited_text().alias("text"))
-    clean = corpus.where(~has_identifier(F.col("text"))).select("doc_id", F.array().cast(_SPANS).alias("spans"), "text")
-    return changed.unionByName(clean)
+    edits = F.sort_array(F.concat(F.transform("mentions", mask), F.coalesce("term_edits", F.array())))
+    edited = personal.join(term_edits.hint("merge"), "row", "left").withColumn("edits", edits)
+    spans = F.transform("edits", lambda edit: F.struct(edit["kind"], edit["start"], edit["end"]))
+    text = replaced(F.col("text"), F.col("edits"), lambda edit, _: edit["replacement"])
+    changed = edited.select("doc_id", spans.cast(_SPANS).alias("spans"), text.alias("text"))
+    return changed.union(corpus.where(~is_personal).select("doc_id", F.array().cast(_SPANS), "text"))
 
 
 def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit("*"))
 
 
-def _counted(rows: DataFrame, *keys: str) -> DataFrame:
-    """In how many ``documents`` and different ``texts`` each key occurs, reduced step by step for hot keys."""
-    per_text = rows.select(*keys, "text_key", "row").distinct().groupBy(*keys, "text_key").count()
-    return per_text.groupBy(*keys).agg(F.sum("count").alias("documents"), F.count("*").alias("texts"))
+def _forms(text: Column) -> Column:
+    """The distinct terms of a text, and their distinct generalisations."""
+    terms = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term)))
+    return let(terms, lambda exact: F.concat(exact, F.array_distinct(F.transform(exact, _stem))))
 
 
-def _recurring_mentions(mentioned: DataFrame, min_texts: int) -> DataFrame:
-    """The mentions of those entities that occur in enough texts for any term to be tied to them."""
-    entities = _counted(mentioned, "entity").where(F.col("texts") >= min_texts)
-    return store(mentioned.join(broadcast_if_small(store(entities.selectExpr("entity", "documents AS with_entity"))), "entity"))
+def _blanked_text() -> Column:
+    """The ``text`` with spaces in place of its ``mentions``, so that all offsets stay."""
+    return replaced(F.col("text"), F.col("mentions"), lambda _, size: F.repeat(F.lit(" "), size))
 
 
-def _terms_outside(mentioned: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each term of the rows that does not begin within an identifier, in its exact and in its general ``form``."""
-    terms = located(rows, _TERM).select("row", "start", "end", F.lower("value").alias("term"))
-    masked_until = F.max(F.expr("if(term IS NULL, end, 0)")).over(Window.partitionBy("row").orderBy("start"))
-    mixed = terms.unionByName(mentioned.select("row", "start", "end"), allowMissingColumns=True)
-    outside = mixed.withColumn("masked_until", masked_until).where("term IS NOT NULL AND start >= masked_until")
-    return store(outside.drop("masked_until")).withColumn("form", F.explode(F.array("term", _stem(F.col("term")))))
+def _disclosures(corpus: DataFrame, personal: DataFrame, context_chars: int) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``form`` that stands close to it in different texts."""
+    pairs = store(_close_pairs(personal, context_chars))
+    entities = _entities(personal).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    counted = pairs.join(broadcast_if_small(store(entities.where("with_entity > 1"))), "entity")
+    counted = counted.join(broadcast_if_small(store(_document_frequencies(corpus, pairs))), "form")
 
+    information = F.log(F.lit(float(corpus.count())) / F.col("with_entity"))
+    mutual_information = information + F.log(F.col("together") / F.col("with_form"))
+    return counted.select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
 
-def _disclosures(corpus: DataFrame, mentioned: DataFrame, terms: DataFrame, context_chars: int, min_texts: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``form`` that stands close to it in enough texts."""
-    # Only what touches the same stretch of a text is paired, so the pairs grow in line with its length.
-    reach = f"sequence(greatest(start - {context_chars}, 0) div {context_chars}, end div {context_chars} + 1)"
-    contexts = mentioned.selectExpr(
-        "row", "text_key", "entity", "with_entity", "start AS opens", "end AS closes", f"explode({reach}) AS stretch"
-    )
-    placed = terms.selectExpr("*", f"explode(sequence(start div {context_chars}, end div {context_chars})) AS stretch")
-    close = contexts.join(placed, ["row", "stretch"]).where(f"greatest(start - closes, opens - end) <= {context_chars}")
-    pairs = store(_counted(close, "entity", "with_entity", "form").where(F.col("texts") >= min_texts))
-
-    total = F.lit(float(corpus.count()))
-    information = F.log(total / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("documents") / F.col("with_form"))
-    frequencies = _document_frequencies(corpus, store(pairs.select("form").distinct()))
-    return pairs.join(frequencies, "form").withColumn("disclosure", F.try_divide(mutual_information, information))
-
-
-def _document_frequencies(corpus: DataFrame, forms: DataFrame) -> DataFrame:
-    """In how many documents of the whole corpus each of the forms occurs."""
-    spelt = F.regexp_extract_all("text", F.lit(_TERM), 0)
-    terms = corpus.select(F.array_distinct(F.transform(spelt, lambda term: F.lower(term))).alias("terms"))
-    every_form = F.concat("terms", F.array_distinct(F.transform("terms", _stem)))
-    counts = terms.select(F.explode_outer(every_form).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
-    return store(counts.join(broadcast_if_small(forms), "form"))
-
-
-def _term_edits(terms: DataFrame, revealing: DataFrame, mentioned: DataFrame) -> DataFrame:
-    """The terms that reveal an entity of their own row, and what is to stand in their place."""
-    risks = terms.join(broadcast_if_small(revealing), "form").join(mentioned, ["row", "entity"], "left_semi")
-    verdicts = risks.groupBy("row", "start", "end", "term").agg(
-        F.expr("bool_or(form = term) AS term_reveals"), F.expr("bool_or(form != term) AS stem_reveals")
-    )
-    kind = F.when(F.col("stem_reveals"), REMOVED).otherwise(GENERALISED)
-    replacement = F.when(F.col("stem_reveals"), f"[{REMOVED}]").otherwise(_stem(F.col("term")))
-    return verdicts.where("term_reveals").select("row", kind.alias("kind"), "start", "end", replacement.alias("replacement"))
+
+def _entities(personal: DataFrame) -> DataFrame:
+    return personal.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
 
 
-def _edits_per_row(edits: DataFrame) -> DataFrame:
-    """Each row's ``edits`` in order, each knowing up to where the earlier ones have ``covered`` the text."""
-    ranked = edits.withColumn("rank", F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind")))
-    earlier = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranked.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    edit = F.struct("start", "rank", "end", "kind", "covered", "replacement")
-    return placed.groupBy("row").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+def _close_pairs(personal: DataFrame, context_chars: int) -> DataFrame:
+    """In how many documents an ``entity`` and a ``form`` stand close ``together``, unless all have the same text."""
 
+    def pairs_in(padded: Column) -> Column:
+        def pairs_around(mention: Column) -> Column:
+            # The context has one more code point at each end, which shows whether a word goes on beyond it.
+            start, end = F.greatest(mention["start"] - context_chars, F.lit(0)), mention["end"] + context_chars + 2
+            context = F.regexp_replace(cut(padded, start, end), _CUT_WORDS, "")
+            return F.transform(_forms(context), lambda form: F.concat_ws(" ", mention["entity"], form))
 
-def _edited_text() -> Column:
-    """Cuts are made in UTF-32, where finding a code point does not take a walk through the text before it."""
+        # A pair is one string, because Spark takes quadratic time to tell structs apart.
+        return F.array_distinct(F.flatten(F.transform("mentions", pairs_around)))
 
-    def cut(wide: Column, start: Column, end: Column) -> Column:
-        # The decoder swallows one byte order mark, which must not be one of the text.
-        piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-        return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), piece), "UTF-32")
+    pairs = let(widened(F.concat(F.lit(" "), _blanked_text(), F.lit(" "))), pairs_in)
+    varied = (F.min("text_key") != F.max("text_key")).alias("varied")
+    return (
+        personal.select("text_key", F.explode(pairs).alias("pair"))
+        .groupBy("pair")
+        .agg(F.count("*").alias("together"), varied)
+        .where("varied")
+        .selectExpr("split_part(pair, ' ', 1) AS entity", "split_part(pair, ' ', 2) AS form", "together")
+    )
 
-    def edited(wide: Column) -> Column:
-        pieces = F.transform("edits", lambda edit: F.concat(cut(wide, edit.covered, edit.start), edit.replacement))
-        return F.concat(F.array_join(pieces, ""), cut(wide, F.array_max("edits.end"), F.length("text")))
 
-    return F.transform(F.array(F.encode("text", "UTF-32")), edited)[0]
+def _document_frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In how many documents of the whole corpus each wanted ``form`` occurs, and some others."""
+    cell = F.pmod(F.hash("form"), F.lit(FILTER_CELLS)).alias("cell")
+    forms = corpus.select(F.explode(_forms(F.col("text"))).alias("form")).select("form", cell)
+    likely = forms.join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
+    return likely.groupBy("form").agg(F.count("*").alias("with_form"))
+
+
+def _risks(revealing: DataFrame) -> DataFrame:
+    """Each ``term`` that reveals an ``entity``, and whether its ``stem_reveals`` that entity too."""
+    is_stem = F.col("form").endswith("*")
+    terms = revealing.where(~is_stem).select("entity", F.col("form").alias("term"), _stem(F.col("form")).alias("form"))
+    stems = revealing.where(is_stem).select("entity", "form", F.lit(True).alias("stem_reveals"))
+    return store(terms.join(broadcast_if_small(stems), ["entity", "form"], "left").drop("form"))
+
+
+def _term_edits(personal: DataFrame, risks: DataFrame) -> DataFrame:
+    """Per ``row``, the terms that reveal one of its own entities, and what is to stand in their place."""
+    at_risk = broadcast_if_small(store(risks.select("entity").distinct()))
+    exposed = broadcast_if_small(store(_entities(personal).join(at_risk, "entity")))
+    terms = personal.join(exposed, "row", "left_semi").select("row", F.inline(located(_blanked_text(), _TERM)))
+    verdicts = (
+        terms.select("row", "start", "end", F.lower("value").alias("term"))
+        .join(broadcast_if_small(risks), "term")
+        .join(exposed, ["row", "entity"], "left_semi")
+        .groupBy("row", "start", "end", "term")
+        .agg(F.some("stem_reveals").alias("stem_reveals"))
+    )
+    edit = F.struct(
+        "start",
+        F.lit(len(KINDS)).alias("rank"),
+        "end",
+        F.when(F.col("stem_reveals"), REMOVED).otherwise(GENERALISED).alias("kind"),
+        F.when(F.col("stem_reveals"), f"[{REMOVED}]").otherwise(_stem(F.col("term"))).alias("replacement"),
+    )
+    return verdicts.groupBy("row").agg(F.collect_list(edit).alias("term_edits"))
