@@ -28,15 +28,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Columns, bucket_of, groups, map_batches, map_texts, pack_by_bucket, text_slices, unpack
+from tripmart.llm.batches import (
+    Columns,
+    bucket_count,
+    bucket_of,
+    dealt_by_bucket,
+    groups,
+    map_batches,
+    map_texts,
+    pack_by_bucket,
+    text_slices,
+    unpack,
+)
 from tripmart.llm.corpus import store, text_bytes, texts
 from tripmart.llm.spans import SPANS, common_prefix, merge_spans, span_length
 from tripmart.llm.words import VERBATIM, Words, run_starts, scramble
 from tripmart.operators.joins import broadcast_if_small
 
 INDEX_SLICE_BYTES = 4 * 2**20
-TEXT_BYTES_PER_BUCKET = 8 * 2**20
-MIN_BUCKETS = 256
 MERGE_ENTRIES = 2**20
 
 _LINK = np.dtype([("doc_id", np.int64), ("source_id", np.int64), ("block", np.int32)])
@@ -123,9 +132,9 @@ class _Entries(NamedTuple):
 
 def _links_to_earlier_blocks(corpus: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """For each ``doc_id``, blocks (``source_id``, ``block``) that hold all its windows that are not new."""
-    buckets = max(text_bytes(corpus) // TEXT_BYTES_PER_BUCKET, MIN_BUCKETS)
+    buckets = bucket_count(corpus.sparkSession, text_bytes(corpus))
     index = map_batches(corpus, partial(_index_slices, min_words, block_words, buckets), _INDEX_ROWS)
-    return map_batches(index.repartition("bucket").sortWithinPartitions("bucket"), _link_buckets, _LINKS).distinct()
+    return map_batches(dealt_by_bucket(index).sortWithinPartitions("bucket"), _link_buckets, _LINKS).distinct()
 
 
 def _index_slices(
