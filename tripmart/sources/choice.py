@@ -15,7 +15,7 @@ from tripmart.filesystem import FileSystem
 from tripmart.sources.csv_files import CsvFile, inspect_csv
 from tripmart.sources.damage import read_undamaged
 from tripmart.sources.manifest import FILE_FORMATS
-from tripmart.sources.monthly import FILE_OPTIONS, MonthlyFile, with_file_ids
+from tripmart.sources.monthly import MonthlyFile, scan_files, with_file_ids
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def read_parquet_files(spark: SparkSession, files: Sequence[ParquetFile]) -> lis
     batches = []
     for group in alike.values():
         members = [found.file for found in group]
-        scan = spark.read.options(**FILE_OPTIONS).schema(group[0].schema).parquet(*[file.path for file in members])
+        scan = scan_files(spark, members, "parquet", schema=group[0].schema)
         batches.append(with_file_ids(scan, members, part_column=None))
     return batches
 
@@ -64,7 +64,7 @@ def _sound_parquet_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> l
     store = FileSystem(spark)
 
     def opened(file: MonthlyFile) -> ParquetFile:
-        return ParquetFile(file, spark.read.options(**FILE_OPTIONS).parquet(file.path).schema)
+        return ParquetFile(file, scan_files(spark, [file], "parquet").schema)
 
     def decoded(group: Sequence[MonthlyFile]) -> list[ParquetFile]:
         found = concurrently(spark, [partial(opened, file) for file in group])

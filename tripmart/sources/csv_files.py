@@ -25,13 +25,12 @@ from tripmart.schemas import BIGINT, TAXI_SCHEMAS, TEXT, schema_of
 from tripmart.sinks.warehouse import Table
 from tripmart.sources.damage import read_undamaged
 from tripmart.sources.lines import accepted, field_count, fields_of, non_blank, rejected, type_lines
-from tripmart.sources.monthly import FILE_OPTIONS, LISTING_COLUMNS, MonthlyFile, listed_files, with_file_ids
+from tripmart.sources.monthly import LISTING_COLUMNS, MonthlyFile, listed_files, scan_files, with_file_ids
 
 log = logging.getLogger(__name__)
 
 # Fields in double quotes, with inner quotes doubled, may hold commas and line breaks.
 _QUOTED_OPTIONS = {
-    **FILE_OPTIONS,
     "multiLine": "true",
     "escape": '"',
     "unescapedQuoteHandling": "RAISE_ERROR",
@@ -157,7 +156,7 @@ def _record_and_header(records: DataFrame) -> tuple[Column, Column]:
 def _scan_lines(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
     if not files:
         return local_frame(spark, [], schema_of(file_id=BIGINT, part=TEXT, line_text=TEXT))
-    scan = spark.read.options(**FILE_OPTIONS).schema("line_text string").text([file.path for file in files])
+    scan = scan_files(spark, files, "text", schema="line_text string")
     return non_blank(with_file_ids(scan, files)).select("file_id", "part", "line_text")
 
 
@@ -170,7 +169,7 @@ def _scan_quoted(spark: SparkSession, headers: Mapping[MonthlyFile, str]) -> Dat
     for width, files in alike.items():
         names = [f"field_{number}" for number in range(width)]
         schema = schema_of(**dict.fromkeys([*names, "misshapen"], TEXT))
-        scan = with_file_ids(spark.read.options(**_QUOTED_OPTIONS).csv([file.path for file in files], schema), files)
+        scan = with_file_ids(scan_files(spark, files, "csv", schema=schema, **_QUOTED_OPTIONS), files)
         values = ", ".join(f"coalesce({name}, '')" for name in names)
         filled = scan.where(r"misshapen IS NULL OR misshapen RLIKE r'[^ \r\n]'")
         scans.append(filled.selectExpr("file_id", "part", f"IF(misshapen IS NULL, array({values}), array()) AS fields"))

@@ -16,7 +16,7 @@ from tripmart.schemas import TAXI_LAYOUTS, TIME, schema_of
 from tripmart.sinks.warehouse import Table, Warehouse
 from tripmart.sources.csv_files import CsvFile, below_headers, headers_of, intact_csv
 from tripmart.sources.lines import type_lines
-from tripmart.sources.monthly import FILE_OPTIONS, MonthlyFile, with_file_ids
+from tripmart.sources.monthly import FILE_OPTIONS, MonthlyFile, scan_files, with_file_ids
 
 
 def land_files(spark: SparkSession, inspected: Sequence[CsvFile], root: str) -> list[CsvFile]:
@@ -50,9 +50,8 @@ def _place(file: MonthlyFile) -> str:
 
 def _unpack(spark: SparkSession, files: Sequence[MonthlyFile], folder: str) -> None:
     """Copy all parts in one job, each to a plain file of its own with its lines in order."""
-    scan = spark.read.options(**FILE_OPTIONS).text([file.path for file in files])
     (
-        with_file_ids(scan, files)
+        with_file_ids(scan_files(spark, files, "text"), files)
         .select("file_id", F.xxhash64("part").alias("part_no"), F.monotonically_increasing_id().alias("line"), "value")
         .sortWithinPartitions("file_id", "part_no", "line")
         .drop("line")

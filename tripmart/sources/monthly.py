@@ -20,6 +20,7 @@ from tripmart.filesystem import FileSystem
 from tripmart.functions.names import sql_text
 from tripmart.schemas import BIGINT, DATE, TEXT, schema_of
 from tripmart.sources.manifest import FILE_KEY
+from tripmart.tuning import tuned_for_listing
 
 # A taxi type and the first day of a month.
 Month = tuple[str, date]
@@ -91,13 +92,19 @@ def deliveries(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[Monthl
     """What the storage says of each file. No content is read."""
     if not files:
         return {}
-    parts = spark.read.format("binaryFile").options(**FILE_OPTIONS).load([file.path for file in files])
+    parts = scan_files(spark, files, "binaryFile")
     stamp = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     summed = with_file_ids(parts, files).groupBy("file_id").agg(F.sum("length"), stamp)
     found = {file_id: Delivery(*delivery) for file_id, *delivery in summed.collect()}
     return {file: found.get(file.file_id, Delivery()) for file in files}
 
 
+def scan_files(spark: SparkSession, files: Sequence[MonthlyFile], source: str, **options: object) -> DataFrame:
+    """One scan of all parts of the files with one of Spark's sources. The options may include a ``schema``."""
+    with tuned_for_listing(spark):
+        return spark.read.load([file.path for file in files], source, **FILE_OPTIONS, **options)
+
+
 def with_file_ids(scan: DataFrame, files: Sequence[MonthlyFile], part_column: str | None = "part") -> DataFrame:
     """The rows of a file scan that come from ``files``, with their ``file_id`` and the path of their part.
 
